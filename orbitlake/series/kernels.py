@@ -1,0 +1,118 @@
+"""Step rules that `follow` runs inside tasks, one slice of one satellite at a time."""
+
+import math
+from bisect import bisect_left
+from dataclasses import dataclass
+from typing import Protocol
+
+
+class Recurrence(Protocol):
+    """A number that each row updates, given the seconds since the last row and the row's input."""
+
+    def step(self, state: float, seconds: float, value: float) -> float:
+        """The state after one more row."""
+
+    def effect(self, seconds: list[float], values: list[float]) -> list[float]:
+        """A short description of what these rows do to any state."""
+
+    def apply(self, effect: list[float], state: float) -> float:
+        """The state after the rows that `effect` describes."""
+
+
+@dataclass(frozen=True)
+class ExponentialAverage:
+    """An average whose memory fades by a factor of e every `time_constant_s`."""
+
+    time_constant_s: float
+
+    def step(self, state: float, seconds: float, value: float) -> float:
+        weight = math.exp(-seconds / self.time_constant_s)
+        mixed = weight * state + (1 - weight) * value
+        return _limit(mixed, state, value) if state < value else _limit(mixed, value, state)
+
+    def effect(self, seconds: list[float], values: list[float]) -> list[float]:
+        """The weight left to the old state, what the rows add to it, and their range."""
+        added = 0.0
+        for gap, value in zip(seconds, values):
+            added = self.step(added, gap, value)
+        weight = math.exp(-sum(seconds) / self.time_constant_s)
+        return [weight, added, min(values, default=math.inf), max(values, default=-math.inf)]
+
+    def apply(self, effect: list[float], state: float) -> float:
+        weight, added, low, high = effect
+        return _limit(weight * state + added, min(low, state), max(high, state))
+
+
+@dataclass(frozen=True)
+class BoundedSum:
+    """A sum that is pulled back between `low` and `high` after every addition."""
+
+    low: float
+    high: float
+
+    def step(self, state: float, seconds: float, value: float) -> float:
+        return _limit(state + value, self.low, self.high)
+
+    def effect(self, seconds: list[float], values: list[float]) -> list[float]:
+        """The plain total, and where the lowest and the highest possible state end up."""
+        floor, ceiling = -math.inf, math.inf
+        for gap, value in zip(seconds, values):
+            floor, ceiling = self.step(floor, gap, value), self.step(ceiling, gap, value)
+        return [sum(values), floor, ceiling]
+
+    def apply(self, effect: list[float], state: float) -> float:
+        total, floor, ceiling = effect
+        return _limit(state + total, floor, ceiling)
+
+
+@dataclass(frozen=True)
+class Deadband:
+    """A held value that jumps to each reading at least `threshold` away from it."""
+
+    threshold: float
+
+    def step(self, state: float, seconds: float, value: float) -> float:
+        return value if abs(value - state) >= self.threshold else state
+
+    def effect(self, seconds: list[float], values: list[float]) -> list[float]:
+        """Each reading that can be the first jump, followed by the final state it leads to.
+
+        Only a new high or low can be the first jump, and once the readings span more than two
+        thresholds, every state has jumped. So a sensor's resolution bounds the list.
+        """
+        pairs, low, high = [], math.inf, -math.inf
+        for value, final in zip(values, self._final_states(values)):
+            if not low <= value <= high:
+                pairs += [value, final]
+                low, high = min(low, value), max(high, value)
+                if high - low > 2 * self.threshold:
+                    break
+        return pairs
+
+    def apply(self, effect: list[float], state: float) -> float:
+        jumps = zip(effect[::2], effect[1::2])
+        return next((end for value, end in jumps if abs(value - state) >= self.threshold), state)
+
+    def _final_states(self, values: list[float]) -> list[float]:
+        """For each reading, the state at the end if that reading is held."""
+        finals = list(values)
+        # Positions of the successive highs and lows that lie ahead, the furthest first.
+        records: dict[int, list[int]] = {1: [], -1: []}
+        for position in reversed(range(len(values))):
+            held, jump = values[position], len(values)
+            for sign, ahead in records.items():
+                outside = bisect_left(
+                    ahead, True, key=lambda at: sign * (values[at] - held) < self.threshold
+                )
+                if outside:
+                    jump = min(jump, ahead[outside - 1])
+                while ahead and sign * (values[ahead[-1]] - held) <= 0:
+                    ahead.pop()
+                ahead.append(position)
+            if jump < len(values):
+                finals[position] = finals[jump]
+        return finals
+
+
+def _limit(value: float, low: float, high: float) -> float:
+    return low if value < low else high if value > high else value
