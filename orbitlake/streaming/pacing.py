@@ -1,0 +1,69 @@
+"""A cap on frames per micro-batch for folder topics.
+
+Spark's file source can only limit the number of files. So frames are first re-cut into files of
+a known size, which the file source then takes in the order of their modification times.
+"""
+
+import math
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orbitlake.operators.quality import PER_PARTITION
+from orbitlake.schemas import ARRIVAL_ORDER, FRAME, POSITION
+from orbitlake.series import Series, max_before, sum_before
+from orbitlake.sources.scratch import cached
+from orbitlake.sources.topics import FolderTopic
+
+_MAX_FRAMES_PER_FILE = 100_000
+
+# All partitions share one queue, so its slices are short.
+_QUEUE = Series(keys=(), time="due", ties=POSITION, slice_width=10)
+
+
+@dataclass(frozen=True)
+class Spool:
+    """A folder that gives out the frames put into it, `max_frames` at a time at most."""
+
+    topic: FolderTopic
+    max_frames: int
+
+    @property
+    def files_per_batch(self) -> int:
+        """A large micro-batch is spread over several files, and so over several tasks."""
+        return math.ceil(self.max_frames / _MAX_FRAMES_PER_FILE)
+
+    def stream(self) -> DataFrame:
+        """The spooled frames as a stream."""
+        return self.topic.stream(self.files_per_batch)
+
+    def put(self, frames: DataFrame, delivery_id: str) -> None:
+        """Queue frames, once per `delivery_id`."""
+        target = self.topic.folder / f"delivery-{delivery_id}"
+        if target.exists():
+            return
+        draft = self.topic.folder / f"_draft-{uuid.uuid4().hex}"
+        segment = F.floor(F.col("place") / (self.max_frames // self.files_per_batch))
+        with cached(_due_times(frames)) as queue:
+            places = sum_before(queue, _QUEUE, F.lit(1), "place")
+            cut = frames.join(places, list(POSITION)).select(*FRAME.names, segment.alias("segment"))
+            writer = cut.repartition("segment").write.option("maxRecordsPerFile", 0)
+            writer.partitionBy("segment").parquet(str(draft), compression="zstd")
+
+        stamp = 0
+        for number in range(len(draft.names())):
+            folder = draft / f"segment={number}"
+            (name,) = folder.names()
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            (folder / name).set_modified(stamp)
+        draft.move_to(target)
+
+
+def _due_times(frames: DataFrame) -> DataFrame:
+    """When each position is due: on arrival, but never before a lower offset of its partition."""
+    arrivals = frames.select(*ARRIVAL_ORDER)
+    blocked = max_before(arrivals, PER_PARTITION, F.col("frame_time"), "blocked_until")
+    return blocked.select(*POSITION, F.greatest("frame_time", "blocked_until").alias("due"))
