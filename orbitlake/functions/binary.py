@@ -36,5 +36,9 @@ def encode_base64(data: Column) -> Column:
 
 
 def decode_base64(text: Column) -> Column:
-    """The bytes of standard base64 with right padding or none; null for anything else."""
-    return F.try_to_binary(text, F.lit("base64"))
+    """The bytes of standard base64 with right padding or none; null for anything else.
+
+    White space is skipped. Spark does that by itself, except inside the padding.
+    """
+    spellings = (text, F.regexp_replace(text, r"\s", ""))
+    return F.coalesce(*(F.try_to_binary(spelling, F.lit("base64")) for spelling in spellings))

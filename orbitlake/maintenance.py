@@ -39,6 +39,7 @@ def merge_weather(table: DayTable, batch: DataFrame, quarantine: DayTable) -> Da
     Rows without a usable key go to the quarantine. They have nothing to be matched on, so that
     load is named after its content, and the same batch is set aside only once.
     """
+    batch = table.typed(batch)
     unusable = batch.where(~weather.has_station_and_time())
     quarantine.append(unusable, load_id=_fingerprint(batch))
 

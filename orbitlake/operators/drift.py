@@ -11,68 +11,77 @@ from orbitlake.operators.parsing import parse_objects
 
 _ANY_OBJECT = MapType(StringType(), VariantType())
 
-# A JSON value's first character gives its type away. Anything else is a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# JSON types by the first letters of what `schema_of_variant` calls them. The rest are numbers.
+_JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
 # The plainest spelling of each type, as a regular expression.
 _PLAIN_VALUE = {
-    "string": r'"[^"\\]*+"',
+    "string": r'"(?:[^"\\]++|\\.)*+"',
     "number": r"-?[0-9][0-9.eE+-]*+",
     "boolean": "(?:true|false)",
     "array": r"\[[^\]]*+\]",
+    "object": r"\{\}",
 }
 
 
 def message_schema_drift(frames: DataFrame, schema: StructType = schemas.WIRE_MESSAGE) -> DataFrame:
     """Per day, how many JSON objects have a field that is 'unknown', 'absent' or of 'wrong_type'.
 
-    Nested objects are examined too, but not the elements of lists.
+    The objects directly inside a message are examined too, but nothing deeper. Frames are first
+    reduced to their shape, the names and types of their fields, and each shape is judged once.
     """
     # Most frames spell out exactly the schema. A pattern clears those without parsing them.
     regular = F.col("frame_value").cast("string").rlike(rf"\A{_plain_spelling(schema)}\z")
-    objects = parse_objects(frames.where(~regular), _ANY_OBJECT)
-    issues = F.array_distinct(_issues(F.col("message"), schema, prefix=""))
+    objects = parse_objects(frames.where(~regular), _ANY_OBJECT).dropna(subset="message")
+
+    parts = {"": (F.col("message"), schema)}
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            value = F.try_element_at("message", F.lit(field.name))
+            inner = F.try_variant_get(value, "$", _ANY_OBJECT.simpleString())
+            parts[f"{field.name}."] = (inner, field.dataType)
+    shape = F.array(*(_field_types(fields) for fields, _ in parts.values())).alias("shape")
+    shapes = objects.groupBy(utc_day("frame_time").alias("day"), shape).agg(
+        F.count("*").alias("frames"), F.min("frame_time").alias("first_seen")
+    )
+
+    issues = [
+        _issues(F.get("shape", place), expected, prefix)
+        for place, (prefix, (_, expected)) in enumerate(parts.items())
+    ]
+    distinct = F.array_distinct(F.flatten(F.array_compact(F.array(*issues))))
     return (
-        objects.select("frame_time", F.inline(issues))
+        shapes.select("day", "frames", "first_seen", F.inline(distinct))
         .dropna(subset="issue")
-        .groupBy(utc_day("frame_time").alias("day"), "field_path", "issue")
-        .agg(F.count("*").alias("frames"), F.min("frame_time").alias("first_seen"))
+        .groupBy("day", "field_path", "issue")
+        .agg(F.sum("frames").alias("frames"), F.min("first_seen").alias("first_seen"))
     )
 
 
-def _issues(fields: Column, schema: StructType, prefix: str) -> Column:
-    """A `field_path` and an `issue`, null if none, for each field present or expected."""
+def _field_types(fields: Column) -> Column:
+    def describe(entry: Column) -> Column:
+        kind = lookup(F.substring(F.schema_of_variant(entry["value"]), 1, 3), _JSON_TYPES)
+        return F.struct(entry["key"].alias("name"), F.coalesce(kind, F.lit("number")).alias("kind"))
+
+    return F.transform(F.map_entries(fields), describe)
+
+
+def _issues(found: Column, schema: StructType, prefix: str) -> Column:
+    """A `field_path` and an `issue`, null if none, for each field that is found or expected."""
     expected_types = {field.name: _json_type(field.dataType) for field in schema}
 
     def examine(name: Column) -> Column:
-        expected, found = lookup(name, expected_types), _type_of(F.try_element_at(fields, name))
+        # As in the ingest, the last of several fields with one name counts.
+        kind = F.try_element_at(F.filter(found, lambda f: f["name"] == name), F.lit(-1))["kind"]
+        expected = lookup(name, expected_types)
         issue = (
             F.when(expected.isNull(), "unknown")
-            .when(found == "null", "absent")
-            .when(found != expected, "wrong_type")
+            .when(kind.isNull() | (kind == "null"), "absent")
+            .when(kind != expected, "wrong_type")
         )
         return F.struct(F.concat(F.lit(prefix), name).alias("field_path"), issue.alias("issue"))
 
-    names = F.array_union(F.map_keys(fields), F.lit(schema.names))
-    parts = [F.transform(names, examine)]
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            value = F.try_element_at(fields, F.lit(field.name))
-            inner = F.try_variant_get(value, "$", _ANY_OBJECT.simpleString())
-            parts.append(_issues(inner, field.dataType, f"{prefix}{field.name}."))
-    return F.flatten(F.array_compact(F.array(*parts)))
-
-
-def _type_of(value: Column) -> Column:
-    first = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
-    return F.coalesce(lookup(first, _TYPE_BY_FIRST_CHARACTER), F.lit("number"))
+    return F.transform(F.array_union(found["name"], F.lit(schema.names)), examine)
 
 
 def _json_type(kind: DataType) -> str:
@@ -85,6 +94,6 @@ def _json_type(kind: DataType) -> str:
 
 def _plain_spelling(kind: DataType) -> str:
     if not isinstance(kind, StructType):
-        return _PLAIN_VALUE.get(_json_type(kind), r"\{\}")
+        return _PLAIN_VALUE[_json_type(kind)]
     fields = (rf'"\Q{field.name}\E": ?{_plain_spelling(field.dataType)}' for field in kind)
     return r"\{" + ", ?".join(fields) + r"\}"

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from orbitlake.functions.packets import clock_millis, count_step, missing_packets, step_kind
 from orbitlake.functions.rows import one_row_each
 from orbitlake.operators.messages import message_day
-from orbitlake.operators.packets import INTACT, expand_copies, packet_elements, with_headers
+from orbitlake.operators.packets import (
+    INTACT,
+    expand_copies,
+    only_packet_fields,
+    packet_elements,
+    with_headers,
+)
 from orbitlake.schemas import MESSAGE_KEY
 from orbitlake.series import Measure, Series, runs
 from orbitlake.series.runs import Point
@@ -24,7 +30,7 @@ def sequence_gaps(telemetry: DataFrame) -> DataFrame:
     """One row per packet whose count does not follow the one before: duplicate, gap or reset."""
     order = Series(COUNTER, ties=("packet_index", "sequence_count"))
     packets = (
-        counted_packets(telemetry)
+        counted_packets(only_packet_fields(telemetry, "apid", "sequence_count"))
         .groupBy(*COUNTER, order.time, *order.ties)
         .agg((F.count("*") - 1).alias("repeats"))
     )
@@ -81,9 +87,8 @@ def packet_loss_daily(telemetry: DataFrame) -> DataFrame:
 def packet_clock_skew(telemetry: DataFrame) -> DataFrame:
     """How far the packet clock is ahead of the message clock, per satellite and day."""
     clock = ["cds_day", "cds_ms"]
-    lists = telemetry.select(*MESSAGE_KEY, *(f"payload_packets.{name}" for name in clock))
-    readings = lists.select(*MESSAGE_KEY, F.inline(F.arrays_zip(*clock)))
-    samples = readings.dropna(subset=clock).distinct()
+    elements = packet_elements(only_packet_fields(telemetry, *clock))
+    samples = elements.select(*MESSAGE_KEY, *clock).dropna(subset=clock).distinct()
     skew = clock_millis(F.col("cds_day"), F.col("cds_ms")) - F.unix_millis("timestamp_utc")
     return samples.groupBy("satellite_id", message_day()).agg(
         F.count("*").alias("samples"),

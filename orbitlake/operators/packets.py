@@ -77,6 +77,15 @@ def expand_copies(rows: DataFrame, copies: Column) -> DataFrame:
     return lots.repartition(*lots.columns).withColumn("copy", F.explode(numbers)).drop("_lot")
 
 
+def only_packet_fields(messages: DataFrame, *fields: str) -> DataFrame:
+    """Narrow the elements of `payload_packets`, so that a scan reads no other packet field.
+
+    Catalyst prunes an exploded list by itself only if a single field of it is used.
+    """
+    lists = (F.col("payload_packets")[name].alias(name) for name in fields)
+    return messages.withColumn("payload_packets", F.arrays_zip(*lists))
+
+
 def packet_elements(messages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """One row per element of `payload_packets`, with its place from 0 as `packet_index`.
 

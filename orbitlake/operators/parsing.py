@@ -1,6 +1,6 @@
 """Lenient parsing of JSON topics, for any message schema. It works alike on batch and stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,43 +8,43 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
-    DoubleType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
-from orbitlake.functions.rows import with_computed
+from orbitlake.functions.rows import named
 from orbitlake.schemas import record
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
-
-# Strings that Spark would read as numbers, although they are of the wrong JSON type.
-_NUMBER_WORDS = ("NaN", "INF", "Infinity")
+_LENIENT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+_STRICT = _LENIENT | {"allowNonNumericNumbers": "false"}
 
 
 def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     """Add `message`: `frame_value` read as `schema`, or null unless it is one UTF-8 JSON object.
 
-    The value is parsed once. `from_json` stops after the first object and ignores what follows,
-    so the value is put in a wrapper whose closing field shows that all of it was read.
+    `from_json` stops after the first object and ignores what follows, so the value is put in a
+    wrapper whose closing field shows that all of it was read. A sound value is parsed once. Only
+    one with a wrong type or broken syntax gets a second look. Its wrapped text is added as
+    `flawed`, which is null for all others.
     """
-    text = _without_number_words(F.try_validate_utf8(F.col("frame_value").cast("string")), schema)
+    text = F.try_validate_utf8(F.col("frame_value").cast("string"))
     wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"closed":true}'))
     wrapper = record(message=schema, closed=BooleanType(), flawed=StringType())
-    parsed = frames.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _JSON_OPTIONS))))
-
-    # `flawed` holds the text if any part failed, be it for a wrong type or for broken syntax.
-    message, flawed = F.col("message"), F.col("flawed")
-    checked = (
-        F.when(F.isnull("closed") | message.isNull(), None)
-        .when(flawed.isNull(), message)
-        .when(F.json_object_keys(flawed).isNotNull(), _with_lists_rescued(message, flawed, schema))
-    )
-    return with_computed(parsed, _message=checked).select(
-        *frames.columns, F.col("_message").alias("message")
+    parsed = frames.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
+
+    # Python producers write bare NaN and Infinity. The setting that reads those would also take
+    # the string "NaN" for a number, so it is used only for the values that need it.
+    flawed = F.col("flawed")
+    sound_apart_from_those = _is_json(F.regexp_replace(flawed, "NaN|Infinity", "0"))
+    first_reading = F.struct(*wrapper.names)
+    reading = F.when(flawed.isNull() | _is_json(flawed), first_reading).when(
+        sound_apart_from_those, F.from_json(flawed, wrapper, _LENIENT)
     )
+    checked = parsed.select(*frames.columns, F.inline(F.array(reading)))
+    message = F.when(F.isnotnull("closed"), F.col("message"))
+    return checked.select(*frames.columns, message.alias("message"), flawed)
 
 
 def parse_frames(frames: DataFrame, schema: StructType) -> DataFrame:
@@ -53,8 +53,13 @@ def parse_frames(frames: DataFrame, schema: StructType) -> DataFrame:
     Names are case-sensitive and unknown fields are ignored. A missing or wrongly typed field is
     null and leaves the others intact. No value can fail the job.
     """
+    message = F.col("message")
+    fields = {field.name: message[field.name] for field in schema}
+    for field in filter(_is_list_of_objects, schema):
+        rescued = F.when(message.isNotNull(), _parse_elements(F.col("flawed"), field))
+        fields[field.name] = F.coalesce(fields[field.name], rescued)
     return parse_objects(frames, schema).select(
-        *frames.columns, F.col("message").isNotNull().alias("is_object"), "message.*"
+        *frames.columns, message.isNotNull().alias("is_object"), *named(fields)
     )
 
 
@@ -63,40 +68,19 @@ def keep_complete(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where("is_object").dropna(subset=list(required))
 
 
-def _with_lists_rescued(message: Column, wrapped: Column, schema: DataType) -> Column:
-    """Read again, element by element, each list that one wrongly typed element made null."""
-    for field in schema if isinstance(schema, StructType) else ():
-        kind = field.dataType
-        if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-            rescued = F.coalesce(message[field.name], _parse_elements(wrapped, field))
-            message = message.withField(f"`{field.name}`", rescued)
-    return message
+def _is_json(wrapped: Column) -> Column:
+    return F.json_object_keys(wrapped).isNotNull()
+
+
+def _is_list_of_objects(field: StructField) -> bool:
+    kind = field.dataType
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
 
 
 def _parse_elements(wrapped: Column, field: StructField) -> Column:
+    """A list read element by element, since one wrongly typed element makes Spark drop it all."""
     untyped = record(message=record(**{field.name: ArrayType(VariantType())}))
     return F.transform(
         F.from_json(wrapped, untyped)["message"][field.name],
         lambda element: F.from_json(F.to_json(element), field.dataType.elementType),
     )
-
-
-def _without_number_words(text: Column, schema: DataType) -> Column:
-    names = "|".join(rf"\Q{name}\E" for name in _double_fields(schema))
-    if not names:
-        return text
-    suspect = F.lit(False)
-    for word in _NUMBER_WORDS:
-        suspect |= F.col("frame_value").cast("string").contains(f'{word}"')
-    pattern = rf'("(?:{names})"\s*:\s*)"[+-]?(?:{"|".join(_NUMBER_WORDS)})"'
-    return F.when(suspect, F.regexp_replace(text, pattern, "$1null")).otherwise(text)
-
-
-def _double_fields(schema: DataType) -> Iterator[str]:
-    if isinstance(schema, ArrayType):
-        yield from _double_fields(schema.elementType)
-    elif isinstance(schema, StructType):
-        for field in schema:
-            if isinstance(field.dataType, DoubleType):
-                yield field.name
-            yield from _double_fields(field.dataType)

@@ -7,6 +7,7 @@ from orbitlake.functions.orbit import cartesian
 from orbitlake.functions.rows import named
 from orbitlake.functions.times import MICROS_PER_SECOND, utc_day
 from orbitlake.operators.messages import merge_messages
+from orbitlake.sources.scratch import materialise
 
 _POSITION = ("altitude_km", "latitude_deg", "longitude_deg")
 _SPACE = ("x", "y", "z")
@@ -14,7 +15,7 @@ _SPACE = ("x", "y", "z")
 # A cell's side, in search distances. Larger cells mean fewer probes but more candidates.
 _CELL_SIDE = 4
 
-# Keeps rounding in the box test from losing a pair at exactly the search distance.
+# Keeps rounding from losing a pair at exactly the search distance.
 _SLACK = 1 + 1e-9
 
 
@@ -25,30 +26,28 @@ def close_approaches(
 
     Space and time are cut into a grid, in Earth-centred coordinates, so poles, date line and
     midnight need no special care. A satellite's messages in one cell form a track. Tracks are
-    joined on their cell, and points are compared only where two satellites' tracks nearly touch.
-    A fast satellite is therefore never paired with itself.
+    joined only with other satellites' tracks in the cells within their reach, so a fast satellite
+    is never paired with itself.
     """
     within_micros = within_s * MICROS_PER_SECOND
     reach = {"t": within_micros + 1, **dict.fromkeys(_SPACE, distance_km * _SLACK)}
-    tracks = _tracks(telemetry, reach)
+    tracks = materialise(_tracks(telemetry, reach))
 
     probes = tracks
-    touching = F.col("a.satellite_id") < F.col("b.satellite_id")
     for axis, margin in reach.items():
-        low, high = f"low_{axis}", f"high_{axis}"
-        cells = F.sequence(_cell(F.col(low) - margin, margin), _cell(F.col(high) + margin, margin))
+        low, high = F.col(f"low_{axis}") - margin, F.col(f"high_{axis}") + margin
+        cells = F.sequence(_cell(low, margin), _cell(high, margin))
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
-        touching &= F.col(f"a.cell_{axis}") == F.col(f"b.cell_{axis}")
-        touching &= F.col(f"a.{low}") - F.col(f"b.{high}") <= margin
-        touching &= F.col(f"b.{low}") - F.col(f"a.{high}") <= margin
 
-    candidates = probes.alias("a").join(tracks.alias("b"), touching)
-    pairs = candidates.select(
-        F.col("a.satellite_id").alias("satellite_a"),
-        F.col("b.satellite_id").alias("satellite_b"),
-        "b.points",
-        F.explode("a.points").alias("p"),
-    ).withColumn("q", F.explode("points"))
+    cell = F.xxhash64(*(f"cell_{axis}" for axis in reach)).alias("cell")
+    a = probes.select(cell, "satellite_id", "points").toDF("cell", "satellite_a", "points_a")
+    b = tracks.select(cell, "satellite_id", "points").toDF("cell", "satellite_b", "points_b")
+    pairs = (
+        a.join(b.hint("merge"), "cell")
+        .where(F.col("satellite_a") < F.col("satellite_b"))
+        .withColumn("p", F.explode("points_a"))
+        .withColumn("q", F.explode("points_b"))
+    )
 
     p, q = F.col("p"), F.col("q")
     distance = F.sqrt(sum((p[axis] - q[axis]) * (p[axis] - q[axis]) for axis in _SPACE))

@@ -85,7 +85,7 @@ def stuck_sensor_runs(telemetry: DataFrame, min_messages: int = 20) -> DataFrame
         max_gap_s=mission.MAX_GAP_S,
         same=("value_c",),
         measures={"messages": Measure.count()},
-        keep=F.col("messages") >= min_messages,
+        min_rows=min_messages,
     )
     return stuck.select(*_PER_SENSOR.keys, "start_time", "end_time", "messages", "value_c")
 

@@ -5,17 +5,20 @@ against it. Run them on a new cluster or storage system before trusting it with
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbitlake.operators.messages import merge_messages, message_day
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.schemas import MESSAGE_KEY
+from orbitlake.series.slices import so_far
 from orbitlake.sources import offsets
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
+from orbitlake.sources.parquet_tables import LOAD_COLUMN
 from orbitlake.sources.storage import TemporaryFolder
 from orbitlake.sources.tables import as_utc
 from orbitlake.sources.topics import FolderTopic
@@ -25,6 +28,8 @@ MARCH_31 = datetime(2026, 3, 31, tzinfo=UTC)
 APRIL_1 = datetime(2026, 4, 1, tzinfo=UTC)
 APRIL_2 = datetime(2026, 4, 2, tzinfo=UTC)
 
+_READ_PAUSE_S = 0.1
+
 
 def telemetry_ingest_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = APRIL_1
@@ -34,7 +39,7 @@ def telemetry_ingest_restart(
     The later starts ask for 'latest', which the checkpoint must override. Returns the stored
     rows per satellite and day.
     """
-    frames, drill = Dataset(spark, data_dir).frames, _Drill(spark)
+    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
     drill.topic.deliver(frames.where(_sent_before(stop_at)))
     drill.ingest()
     drill.topic.deliver(frames.where(~_sent_before(stop_at)))
@@ -50,7 +55,7 @@ def telemetry_ingest_from_latest(
 
     Returns the stored messages, which are those that arrived after the first start.
     """
-    frames, drill = Dataset(spark, data_dir).frames, _Drill(spark)
+    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
     later = offsets.at_or_after(offsets.end_offsets(frames.where(_sent_before(first_start))))
     drill.topic.deliver(frames.where(~later))
     drill.ingest(offsets.LATEST)
@@ -69,7 +74,7 @@ def telemetry_ingest_after_expiry(
 
     Returns the stored rows per satellite and day.
     """
-    frames, drill = Dataset(spark, data_dir).frames, _Drill(spark)
+    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
     unread = frames.where(~_sent_before(stop_at))
     with TemporaryFolder(drill.topic.folder) as folder:
         expiring = FolderTopic(spark, str(folder))
@@ -86,30 +91,35 @@ def bronze_read_during_ingest(
 ) -> DataFrame:
     """Keep counting the bronze table from a second session while the ingest appends to it.
 
-    Returns one row per commit, with the table's rows before and after it. `partial_reads`, the
-    number of counts that were neither of the two, must be 0.
+    Returns one row per commit, the history being number 0, with the table's rows before and after
+    it. `partial_reads`, the number of different counts seen between those two, must be 0.
     """
     data, drill = Dataset(spark, data_dir), _Drill(spark)
-    drill.bronze.append(data.telemetry)
+    drill.bronze.append(data.telemetry, load_id="history")
     notebook = spark.newSession()
-
-    def count_rows() -> int:
-        return notebook.sql(f"SELECT count(*) FROM {drill.bronze.name}").first()[0]
-
-    report, unsent, before = [], data.frames, count_rows()
-    for number, due in enumerate([*map(_sent_before, commits_at), F.lit(True)]):
-        drill.topic.deliver(unsent.where(due))
-        unsent = unsent.where(~due)
-        seen = []
-        with start_telemetry_ingest(drill.consumer(drill.topic), drill.bronze) as job:
-            while job.active:
-                seen.append(count_rows())
-            job.wait()
-        after = count_rows()
-        report.append((number, before, after, sum(rows not in (before, after) for rows in seen)))
-        before = after
-    columns = "commit_number int, rows_before long, rows_after long, partial_reads long"
-    return spark.createDataFrame(report, columns)
+    unsent, seen = data.telemetry_topic.read(), set()
+    consumer = drill.consumer(drill.topic, trigger_seconds=_READ_PAUSE_S)
+    with ThreadPoolExecutor(1) as pool, start_telemetry_ingest(consumer, drill.bronze) as job:
+        for due in (*map(_sent_before, commits_at), F.lit(True)):
+            drill.topic.deliver(unsent.where(due))
+            unsent = unsent.where(~due)
+            commit = pool.submit(job.catch_up)
+            while wait([commit], _READ_PAUSE_S).not_done:
+                seen.add(notebook.sql(f"SELECT count(*) FROM {drill.bronze.name}").first()[0])
+            commit.result()
+
+    batch = F.substring_index(LOAD_COLUMN, "-", -1).try_cast("int")
+    number = F.coalesce(batch + 1, F.lit(0)).alias("commit_number")
+    after = F.sum("count").over(so_far(Window.orderBy("commit_number")))
+    commits = (
+        spark.table(drill.bronze.loads_table)
+        .groupBy(number)
+        .count()
+        .withColumns({"rows_before": after - F.col("count"), "rows_after": after})
+    )
+    counts = F.lit(sorted(seen)).cast("array<long>")
+    partial = F.filter(counts, lambda n: (n > F.col("rows_before")) & (n < F.col("rows_after")))
+    return commits.drop("count").withColumn("partial_reads", F.array_size(partial))
 
 
 class _Drill:

@@ -69,12 +69,11 @@ def telemetry_replay_from_offsets(
     spark: SparkSession, data_dir: str, start: str | None = None
 ) -> DataFrame:
     """Replay the topic from a JSON map of offsets; by default, from each partition's middle."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
+    topic, sandbox = Dataset(spark, data_dir).telemetry_topic, Sandbox(spark)
     if start is None:
-        start = offsets.format_offsets(offsets.offsets_by_partition(data.frames, _middle_offset()))
+        start = offsets.format_offsets(offsets.offsets_by_partition(topic.read(), _middle_offset()))
     replayed = sandbox.table(streams.REPLAYED_TELEMETRY)
-    consumer = sandbox.consumer(data.telemetry_topic, start=start)
-    streams.start_telemetry_ingest(consumer, replayed).wait()
+    streams.start_telemetry_ingest(sandbox.consumer(topic, start=start), replayed).wait()
     return replayed.read().select(*POSITION, *MESSAGE_KEY, "state")
 
 

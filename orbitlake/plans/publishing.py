@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from orbitlake import maintenance, schemas
+from orbitlake.functions.times import utc_day
 from orbitlake.operators.export import keyed_records, wire_records
 from orbitlake.operators.messages import message_day, packet_bytes, reading
 from orbitlake.operators.parsing import parse_frames
@@ -27,15 +28,16 @@ def events_publish_keyed(
     spark: SparkSession, data_dir: str, topic_name: str = "events", key_column: str = "user_id"
 ) -> DataFrame:
     """Publish the events table as keyed JSON, and return the records with their fields."""
-    topic = Sandbox(spark).topic(topic_name)
-    topic.publish(keyed_records(Dataset(spark, data_dir).table("events"), key_column))
+    data, topic = Dataset(spark, data_dir), Sandbox(spark).topic(topic_name)
+    events = data.spread("events", data.table("events"), "event_id")
+    topic.publish(keyed_records(events, key_column))
     return _read_back(topic, _EVENT_RECORD).withColumnRenamed("ts", "ts_text")
 
 
 def telemetry_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bronze history as wire messages, and return the records with some fields."""
-    topic = Sandbox(spark).topic("telemetry-export")
-    topic.publish(wire_records(Dataset(spark, data_dir).telemetry))
+    data, topic = Dataset(spark, data_dir), Sandbox(spark).topic("telemetry-export")
+    topic.publish(_wire_records(data, data.telemetry))
     return _read_back(topic, schemas.WIRE_MESSAGE).select(
         "record_key",
         "record_value",
@@ -51,7 +53,7 @@ def telemetry_republish_round_trip(spark: SparkSession, data_dir: str) -> DataFr
     """Copy the bronze history through a topic, verify the copy, and summarise it."""
     data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
     topic, copy = sandbox.topic("telemetry-copy"), sandbox.table(BRONZE_TELEMETRY)
-    records = wire_records(data.stream("satellite_telemetry", schemas.TELEMETRY))
+    records = _wire_records(data, data.stream("satellite_telemetry", schemas.TELEMETRY))
     start_publishing(records, topic, sandbox.checkpoint("publisher")).wait()
     start_telemetry_ingest(sandbox.consumer(topic), copy).wait()
     maintenance.verify_copy(data.telemetry, copy.read())
@@ -71,6 +73,10 @@ def telemetry_republish_round_trip(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _wire_records(data: Dataset, telemetry: DataFrame) -> DataFrame:
+    return wire_records(data.spread("satellite_telemetry", telemetry, utc_day("timestamp_utc")))
+
+
 def _read_back(topic: FolderTopic, schema: StructType) -> DataFrame:
     return parse_frames(topic.read(), schema).select(
         F.col("frame_key").cast("string").alias("record_key"),

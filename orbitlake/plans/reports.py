@@ -30,7 +30,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that are missing from each partition of the telemetry topic."""
-    return quality.topic_offset_gaps(Dataset(spark, data_dir).frames)
+    return quality.topic_offset_gaps(Dataset(spark, data_dir).telemetry_topic.read())
 
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-WITH commits AS (
-    SELECT unnest([0, 1, 2]) AS commit_number, unnest([
-        count(*) FILTER (frame_time < TIMESTAMP '2026-03-31'),
-        count(*) FILTER (frame_time < TIMESTAMP '2026-04-02'),
-        count(*)
-    ]) AS ingested, (SELECT count(*) FROM satellite_telemetry) AS history
+WITH committed AS (
+    SELECT 0 AS commit_number FROM satellite_telemetry
+    UNION ALL
+    SELECT CASE WHEN frame_time < TIMESTAMP '2026-03-31' THEN 1
+                WHEN frame_time < TIMESTAMP '2026-04-02' THEN 2
+                ELSE 3 END
     FROM accepted_frames
 )
 SELECT commit_number,
-       history + lag(ingested, 1, 0) OVER (ORDER BY commit_number) AS rows_before,
-       history + ingested AS rows_after,
-       0::BIGINT AS partial_reads
-FROM commits
+       (sum(count(*)) OVER (ORDER BY commit_number) - count(*))::BIGINT AS rows_before,
+       rows_before + count(*) AS rows_after,
+       0 AS partial_reads
+FROM committed
+GROUP BY commit_number

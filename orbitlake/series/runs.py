@@ -58,12 +58,13 @@ def runs(
     breaks: Callable[[Point, Point], Column] | None = None,
     measures: Mapping[str, Measure] | None = None,
     keep: Column | None = None,
+    min_rows: int = 1,
 ) -> DataFrame:
     """One row per maximal run of a series.
 
     A run ends between two rows that are over `max_gap_s` apart, that differ in a `same` column,
     or for which `breaks(previous, current)` holds; it sees the time and the `watch` columns.
-    `keep` selects runs by their `same` columns and measures.
+    `keep` selects runs by their `same` columns and measures, and `min_rows` by their length.
 
     The result has the keys, the `same` columns, the measures, and:
 
@@ -76,10 +77,13 @@ def runs(
     Runs are found in each slice first. Only the pieces that touch an edge of their slice, two at
     most, then meet their key's other edge pieces to be joined.
     """
-    measures = measures or {}
+    wanted = list(measures or {})
+    measures = {**(measures or {}), "_rows": Measure.count()}
     keys, time = series.keys, series.time
     fields = (time, *watch)
     keep = F.lit(True) if keep is None else keep
+    if min_rows > 1:
+        keep &= F.col("_rows") >= min_rows
 
     before, first = ({name: F.col(f"_{end}_{name}") for name in fields} for end in _ENDS[:2])
     starts = ~_in_contact("before", "first", time, max_gap_s)
@@ -92,16 +96,18 @@ def runs(
     singles = series.spread(series.with_slice(rows)).selectExpr(
         "*", *(f"{name} AS _{end}_{name}" for end in ("first", "last") for name in fields)
     )
+    numbered = _number_runs(singles, (*keys, SLICE), (time, *series.ties), fields, same, starts)
+    inner = F.expr(f"_before_{time} IS NOT NULL AND _after_{time} IS NOT NULL")
+    if min_rows > 1:
+        numbered = numbered.where(~(inner & F.expr("_starts AND _ends")))
     partials = {name: measure.partial for name, measure in measures.items()}
     pieces = (
-        _number_runs(singles, (*keys, SLICE), (time, *series.ties), fields, same, starts)
-        .groupBy(*keys, SLICE, "_run", *same)
+        numbered.groupBy(*keys, SLICE, "_run", *same)
         .agg(*_run_ends(fields), *named(partials))
         .withColumnRenamed("_run", "_piece")
     )
 
     # Inner pieces are whole runs already. They keep their slice as a lane of their own.
-    inner = F.expr(f"_before_{time} IS NOT NULL AND _after_{time} IS NOT NULL")
     lanes = pieces.where(~inner | keep).withColumn("_lane", F.when(inner, F.col(SLICE)))
     lane, order = (*keys, "_lane"), (SLICE, "_piece")
     start_time = f"max(if(_starts, _first_{time}, NULL)) OVER ({_over(lane, order)} {_SO_FAR})"
@@ -121,7 +127,7 @@ def runs(
         *same,
         "start_time",
         F.expr(f"_last_{time} AS end_time"),
-        *measures,
+        *wanted,
         *(F.expr(f"struct({columns}) AS {end}") for end, columns in ends.items()),
         complete.alias("complete"),
     )

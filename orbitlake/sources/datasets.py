@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
+from orbitlake.sources.storage import StoragePath, spread_if_small
 from orbitlake.sources.topics import FolderTopic
 
 
@@ -30,6 +31,10 @@ class Dataset:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.path(name))
 
+    def spread(self, name: str, rows: DataFrame, *lot: Column | str) -> DataFrame:
+        """Rows of a table, in enough tasks for costly work on all cores even if it is small."""
+        return spread_if_small(rows, StoragePath(self.spark, self.path(name)), *lot)
+
     @property
     def telemetry(self) -> DataFrame:
         """The stored bronze history."""
@@ -38,17 +43,17 @@ class Dataset:
     @property
     def telemetry_topic(self) -> FolderTopic:
         """The archive of the telemetry topic."""
-        return FolderTopic(self.spark, self.path("telemetry_frames"))
+        return FolderTopic.existing(self.spark, self.path("telemetry_frames"))
 
     @property
     def frames(self) -> DataFrame:
-        """The frames of the telemetry topic."""
-        return self.table("telemetry_frames", schemas.FRAME)
+        """The frames of the telemetry topic, spread for parsing."""
+        return self.telemetry_topic.spread(self.telemetry_topic.read())
 
     @property
     def app_event_topic(self) -> FolderTopic:
         """The archive of the application event topic."""
-        return FolderTopic(self.spark, self.path("app_event_frames"))
+        return FolderTopic.existing(self.spark, self.path("app_event_frames"))
 
     @property
     def fleet(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from orbitlake.functions.times import SECONDS_PER_DAY
 from orbitlake.sources.scratch import cached
-from orbitlake.sources.tables import DEFAULT_FILE_BYTES, Day, DayTable, sql_text
+from orbitlake.sources.tables import DEFAULT_FILE_BYTES, TIME_PROPERTY, Day, DayTable, sql_text
 
 _LOAD_PROPERTY = "orbitlake-load-id"
 
@@ -22,8 +22,9 @@ class IcebergTable(DayTable):
         self.spark.sql(
             f"CREATE TABLE {'IF NOT EXISTS ' if if_missing else ''}{self.name} "
             f"({self._column_ddl(schema)}) USING iceberg "
-            f"PARTITIONED BY (days({self.time_column})) TBLPROPERTIES "
-            "('write.format.default' = 'parquet', 'write.parquet.compression-codec' = 'zstd')"
+            f"PARTITIONED BY (days({self.time_column})) "
+            f"TBLPROPERTIES ('{TIME_PROPERTY}' = {sql_text(self.time_column)}, "
+            "'write.format.default' = 'parquet', 'write.parquet.compression-codec' = 'zstd')"
         )
 
     def has_load(self, load_id: str) -> bool:

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from orbitlake import schemas
 from orbitlake.sources.iceberg_tables import IcebergTable
 from orbitlake.sources.parquet_tables import ParquetTable
-from orbitlake.sources.tables import DayTable, sql_text
+from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.tables import TIME_PROPERTY, DayTable, sql_text, table_properties
 
 NAMESPACES = ("climate", "bronze", "silver")
 
@@ -30,6 +31,7 @@ class TableSpec:
 
 BRONZE_TELEMETRY = TableSpec("bronze", "satellite_telemetry", schemas.TELEMETRY, "timestamp_utc")
 CLIMATE_WEATHER = TableSpec("climate", "weather", schemas.WEATHER, "datetime")
+BASE_TABLES = (CLIMATE_WEATHER, BRONZE_TELEMETRY)
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,7 @@ class Lakehouse:
 
     def table(self, spec: TableSpec) -> DayTable:
         """A handle on a table, which is neither created nor checked."""
-        name = f"{spec.namespace}{self.suffix}.{spec.name}"
-        if not self.warehouse:
-            return IcebergTable(self.spark, name, spec.time_column)
-        location = f"{self._folder(spec.namespace)}/{spec.name}"
-        return ParquetTable(self.spark, name, spec.time_column, location)
+        return self._handle(spec.namespace, spec.name, spec.time_column)
 
     def create(self, spec: TableSpec, *, if_missing: bool = False) -> DayTable:
         """Create a table in its namespace. Without `if_missing`, an existing one is refused."""
@@ -85,12 +83,38 @@ class Lakehouse:
         """Create whichever of the namespaces and the two base tables are missing."""
         for namespace in NAMESPACES:
             self.create_namespace(namespace)
-        for spec in (CLIMATE_WEATHER, BRONZE_TELEMETRY):
+        for spec in BASE_TABLES:
             self.table(spec).create(spec.schema, if_missing=True)
 
+    def reopen(self) -> None:
+        """Enter the warehouse's Parquet tables into a catalog that does not know them yet."""
+        for namespace in NAMESPACES if self.warehouse else ():
+            folder = StoragePath(self.spark, self._folder(namespace))
+            for name in folder.names():
+                self.create_namespace(namespace)
+                qualified = f"{namespace}{self.suffix}.{name}"
+                ParquetTable.reopen(self.spark, qualified, str(folder / name))
+
+    def open(self, name: str) -> DayTable:
+        """An existing table, by a name such as `climate.weather`."""
+        namespace, _, table = name.partition(".")
+        properties = table_properties(self.spark, f"{namespace}{self.suffix}.{table}")
+        # The base tables may have been created by other tools, without the property.
+        known = {str(spec): spec.time_column for spec in BASE_TABLES}
+        time_column = properties.get(TIME_PROPERTY, known.get(name))
+        if time_column is None:
+            raise ValueError(f"{name} lacks the table property {TIME_PROPERTY}")
+        return self._handle(namespace, table, time_column)
+
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a user's SQL on the catalog. Values are bound to `:name` markers, never pasted."""
         return self.spark.sql(statement, args=dict(parameters or {}))
 
+    def _handle(self, namespace: str, table: str, time_column: str) -> DayTable:
+        name = f"{namespace}{self.suffix}.{table}"
+        if not self.warehouse:
+            return IcebergTable(self.spark, name, time_column)
+        return ParquetTable(self.spark, name, time_column, f"{self._folder(namespace)}/{table}")
+
     def _folder(self, namespace: str) -> str:
         return f"{self.warehouse.rstrip('/')}/{namespace}{self.suffix}"

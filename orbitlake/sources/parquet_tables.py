@@ -8,6 +8,9 @@ so its tables can be neither backfilled nor compacted.
 The table's name is a view over those partitions. Replacing days takes two statements, one to add
 and one to drop, and the view's filter hides whichever side is not current in between.
 Files are never changed or deleted, so running queries are not disturbed.
+
+Spark's default catalog ends with its session. So each load also leaves a small receipt beside
+the files, from which a later session can enter the table into its own catalog.
 """
 
 import json
@@ -26,11 +29,20 @@ from pyspark.sql.types import StructType
 from orbitlake.functions.rows import lookup
 from orbitlake.functions.times import utc_day
 from orbitlake.sources.storage import StoragePath
-from orbitlake.sources.tables import DEFAULT_FILE_BYTES, Day, DayTable, as_utc, sql_text
+from orbitlake.sources.tables import (
+    DEFAULT_FILE_BYTES,
+    TIME_PROPERTY,
+    Day,
+    DayTable,
+    as_utc,
+    sql_text,
+    table_properties,
+)
 
 DAY_COLUMN = "event_date"
 LOAD_COLUMN = "load_id"
 
+_DEFINITION = "_definition.json"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST({DAY_COLUMN} AS STRING), '{_NULL_DAY}')"
 _HIDDEN_PROPERTY = "orbitlake.hidden"
@@ -58,6 +70,15 @@ class ParquetTable(DayTable):
         self.location = StoragePath(spark, location)
         self._receipts = self.location / "_receipts"
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, name: str, location: str) -> None:
+        """Enter the table that an earlier session left in a folder, if any, into the catalog."""
+        saved = StoragePath(spark, location) / _DEFINITION
+        if saved.exists():
+            definition = json.loads(saved.read_text())
+            table = cls(spark, name, definition["time_column"], location)
+            table.create(StructType.fromJson(definition["schema"]), if_missing=True)
+
     def create(self, schema: StructType, *, if_missing: bool = False) -> None:
         if if_missing and self.spark.catalog.tableExists(self.name):
             return
@@ -67,14 +88,19 @@ class ParquetTable(DayTable):
             "USING parquet OPTIONS (compression 'zstd') "
             f"PARTITIONED BY ({DAY_COLUMN}, {LOAD_COLUMN}) LOCATION {sql_text(str(self.location))}"
         )
-        self.location.make_folder()
-        # Spark's default catalog ends with the session, while the files stay.
+        definition = {"schema": schema.jsonValue(), "time_column": self.time_column}
+        (self.location / _DEFINITION).remember(lambda: json.dumps(definition))
         current, _ = self._recorded_folders()
         self._add(current)
         self._hide([])
 
     def has_load(self, load_id: str) -> bool:
-        return (self._receipts / load_id).exists() or bool(self.partitions(load_id))
+        if (self._receipts / load_id).exists():
+            return True
+        if not self.partitions(load_id):
+            return False
+        self._confirm(load_id)
+        return True
 
     def is_empty(self) -> bool:
         return self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").isEmpty()
@@ -114,9 +140,7 @@ class ParquetTable(DayTable):
     def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         if target_file_bytes <= 0:
             raise ValueError("the target file size must be positive")
-        # Until a load has its receipt, only its partitions tell a retry that it is stored.
-        settled = set(self._receipts.names())
-        stored = [partition for partition in self.partitions() if partition.load_id in settled]
+        stored = self.partitions()
         sizes = _count_files(self._read_partitions(stored))
         file_counts = {}
         for day, files, size in sizes.withColumn("day", F.col("day").cast("string")).collect():
@@ -168,18 +192,31 @@ class ParquetTable(DayTable):
     def _commit(
         self, load_id: str, written: dict[Partition, str], replaced: Sequence[Partition]
     ) -> None:
+        receipt = {"written": list(written.items()), "replaced": replaced}
+        (self._receipts / f"_{load_id}").write_text(json.dumps(receipt))
         if replaced:
-            # Whatever an interrupted run left hidden is either unpublished or replaced.
-            self._drop(self._hidden())
-            self._hide(list(written))
-            self._add(written)
-            self._hide(replaced)
-            self._drop(replaced)
-            self._hide([])
+            self._swap(written, replaced)
         else:
             self._add(written)
-        receipt = {"written": list(written.items()), "replaced": replaced}
-        (self._receipts / load_id).create_text(json.dumps(receipt))
+        self._confirm(load_id)
+
+    def _swap(self, written: dict[Partition, str], replaced: Sequence[Partition]) -> None:
+        """Exchange partitions. After each statement, readers see either all old or all new rows."""
+        for load_id in {partition.load_id for partition in replaced}:
+            self._confirm(load_id)
+        # Whatever an interrupted run left hidden is either unpublished or replaced.
+        self._drop(self._hidden())
+        self._hide(list(written))
+        self._add(written)
+        self._hide(replaced)
+        self._drop(replaced)
+        self._hide([])
+
+    def _confirm(self, load_id: str) -> None:
+        """Put a committed load's receipt in place, also for a writer that died before it could."""
+        receipt = self._receipts / load_id
+        if not receipt.exists():
+            (self._receipts / f"_{load_id}").move_to(receipt)
 
     def _recorded_folders(self) -> tuple[dict[Partition, str], list[str]]:
         """The current partitions with their folders, and the folders of replaced ones."""
@@ -215,13 +252,14 @@ class ParquetTable(DayTable):
             f"WHERE NOT {_is_among(partitions)}"
         )
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES "
-            f"('{_HIDDEN_PROPERTY}' = {sql_text(json.dumps(partitions))}) AS {query}"
+            f"CREATE OR REPLACE VIEW {self.name} "
+            f"TBLPROPERTIES ('{TIME_PROPERTY}' = {sql_text(self.time_column)}, "
+            f"'{_HIDDEN_PROPERTY}' = {sql_text(json.dumps(partitions))}) AS {query}"
         )
 
     def _hidden(self) -> list[Partition]:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return [Partition(*key) for key in json.loads(properties[_HIDDEN_PROPERTY])]
+        hidden = table_properties(self.spark, self.name)[_HIDDEN_PROPERTY]
+        return [Partition(*key) for key in json.loads(hidden)]
 
 
 def _folder_value(name: str) -> str | None:

@@ -3,7 +3,10 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+_MIN_TASK_BYTES = 256 * 1024
+_SPLIT_BYTES = 3 * 1024 * 1024
 
 
 class StoragePath:
@@ -58,21 +61,21 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
-        folder = self._text.rpartition("/")[0]
-        draft = StoragePath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._files.create(self._path)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self)
 
     def remember(self, first_value: Callable[[], str]) -> str:
-        """The text saved here. The first call computes and saves it."""
+        """The text saved here. The first call computes it, and saves it whole or not at all."""
         if not self.exists():
-            self.create_text(first_value())
+            folder = self._text.rpartition("/")[0]
+            draft = StoragePath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+            draft.write_text(first_value())
+            draft.move_to(self)
         return self.read_text()
 
 
@@ -88,3 +91,15 @@ class TemporaryFolder(StoragePath):
 
     def __exit__(self, *error: object) -> None:
         self._files.delete(self._path, True)
+
+
+def spread_if_small(rows: DataFrame, source: StoragePath, *lot: Column | str) -> DataFrame:
+    """Deal the rows of a small source over the idle cores, keeping each `lot` together.
+
+    Spark gives a task several megabytes of Parquet at least, which for JSON work is seconds of
+    computing. A source that fills all cores by itself is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = source.size()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *lot) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

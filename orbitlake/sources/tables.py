@@ -17,6 +17,9 @@ Day = str | None
 
 DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
+# The table property that names the column whose day partitions the table.
+TIME_PROPERTY = "orbitlake.time-column"
+
 
 def sql_text(value: str | None) -> str:
     """A string as a SQL literal, for DDL, which takes no parameters."""
@@ -25,6 +28,11 @@ def sql_text(value: str | None) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a table or view."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
 def as_utc(time: datetime) -> datetime:
     """An instant in UTC. A time without a zone is taken to be in UTC already."""
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)

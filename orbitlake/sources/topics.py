@@ -1,5 +1,6 @@
 """Topics of keyed records: on a Kafka broker, or as a folder of Parquet frames."""
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions.rows import lookup
 from orbitlake.sources import offsets
-from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.storage import StoragePath, spread_if_small
 
 # The connector's columns, in the order of the frame schema.
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -19,6 +20,12 @@ _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp",
 # Frames may expire between being listed and being read.
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 
+# Neighbouring frames stay in one task, so that it writes to few days.
+_LOT_BITS = 9
+
+# A capped micro-batch is not split further than this, to keep its files from getting tiny.
+_FRAMES_PER_TASK = 50_000
+
 # `monotonically_increasing_id` keeps a row's number within its task in these low bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
@@ -42,11 +49,13 @@ class BrokerTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
-            # A busy partition is read by several tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
+        tasks = self.spark.sparkContext.defaultParallelism
         if max_frames_per_batch:
             options["maxOffsetsPerTrigger"] = str(max_frames_per_batch)
+            tasks = min(tasks, math.ceil(max_frames_per_batch / _FRAMES_PER_TASK))
+        # With this, a busy partition is read by several tasks.
+        options["minPartitions"] = str(tasks)
         records = self.spark.readStream.format("kafka").options(**options).load()
         return records.select(*_BROKER_COLUMNS).toDF(*schemas.FRAME.names)
 
@@ -79,6 +88,13 @@ class FolderTopic:
     path: str
     name: str | None = None
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "FolderTopic":
+        """An archive that must be there. Otherwise a missing folder is just an empty topic."""
+        if not StoragePath(spark, path).exists():
+            raise FileNotFoundError(path)
+        return cls(spark, path)
+
     @property
     def folder(self) -> StoragePath:
         """Where the frames lie."""
@@ -100,6 +116,11 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return self._own(reader.parquet(self.path))
 
+    def spread(self, frames: DataFrame) -> DataFrame:
+        """Frames of this topic, in enough tasks to parse even a small archive on all cores."""
+        lot = F.shiftright("frame_offset", _LOT_BITS)
+        return spread_if_small(frames, self.folder, "frame_partition", lot)
+
     def deliver(self, frames: DataFrame, delivery_id: str | None = None) -> None:
         """Add frames that have their positions already, together and once per `delivery_id`."""
         target = self.folder / f"delivery-{delivery_id or uuid.uuid4().hex}"

@@ -56,6 +56,8 @@ class Consumer:
             if self.max_frames_per_batch:
                 frames, feeder = self._paced(frames)
                 feeders = feeder.queries
+            else:
+                frames = self.topic.spread(frames)
         try:
             job = start_batches(prepare(frames), store, self.checkpoint, self.trigger_seconds)
         except BaseException:

@@ -67,7 +67,7 @@ def _sort_key(row: Sequence) -> tuple:
             exact.append((0, 0))
         else:
             exact.append((2, repr(value) if isinstance(value, dict | list) else value))
-    return exact, inexact
+    return exact, inexact, repr(row)
 
 
 def _same(found: object, wanted: object) -> bool:

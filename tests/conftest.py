@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orbitlake.sources.lakehouse import Lakehouse
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
@@ -56,3 +58,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder full of faults and boundary cases."""
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
