@@ -37,6 +37,7 @@ MONITORS = {
     "status": (dashboards.start_fleet_status, dashboards.FLEET_STATUS),
     "health": (dashboards.start_health_windows, dashboards.HEALTH_WINDOWS),
     "sessions": (dashboards.start_contact_sessions, dashboards.CONTACT_SESSIONS),
+    "throughput": (dashboards.start_topic_throughput, dashboards.TOPIC_THROUGHPUT),
     "safe-mode": (alerts.start_safe_mode_alerts, alerts.SAFE_MODE_ALERTS, alerts.SAFE_MODE_RUNS),
     "silence": (alerts.start_silence_alerts, alerts.SILENCE_ALERTS, alerts.LAST_HEARD),
 }
@@ -144,7 +145,7 @@ def _ingest(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> N
     bronze = lakehouse.ensure(BRONZE_TELEMETRY)
     dead_letters = lakehouse.ensure(ingest.DEAD_LETTERS) if arguments.dead_letters else None
     ledger = lakehouse.ensure(ingest.FRAME_LEDGER) if arguments.ledger else None
-    consumer = settings.consumer(lakehouse.spark, "ingest", backlog_only=arguments.backlog_only)
+    consumer = settings.consumer(lakehouse.spark, backlog_only=arguments.backlog_only)
     _serve(arguments, ingest.start_telemetry_ingest, consumer, bronze, dead_letters, ledger)
 
 

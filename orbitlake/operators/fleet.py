@@ -117,12 +117,11 @@ def producer_restarts(telemetry: DataFrame, fleet: DataFrame) -> DataFrame:
     at_zero = F.exists(
         counts, lambda p: (p["apid"] == mission.HOUSEKEEPING_APID) & (p["sequence_count"] == 0)
     )
-    rows = telemetry.select(*MESSAGE_KEY, F.when(at_zero, reading("phase_rad")).alias("phase"))
-    first_tick = F.abs(F.col("phase") - phase_per_tick() % math.tau) <= _PHASE_RESOLUTION_RAD
-    messages = merge_messages(
-        with_fleet_settings(rows, fleet, "tick_interval_s", "period_s"),
-        restart=F.bool_or(is_true(first_tick)),
-    )
+    candidates = with_fleet_settings(telemetry.where(at_zero), fleet, "tick_interval_s", "period_s")
+    first_tick = F.abs(reading("phase_rad") - phase_per_tick() % math.tau) <= _PHASE_RESOLUTION_RAD
+    marks = candidates.where(first_tick).select(*MESSAGE_KEY, F.lit(True).alias("marked"))
+    rows = marks.union(telemetry.select(*MESSAGE_KEY, F.lit(False)))
+    messages = merge_messages(rows, restart=F.bool_or("marked"))
     lives = runs(
         messages,
         PER_SATELLITE,

@@ -9,12 +9,13 @@ from orbitlake import mission
 from orbitlake.functions import orbit
 from orbitlake.functions.numbers import wrap_angle
 from orbitlake.functions.rows import one_row_each
-from orbitlake.functions.times import SECONDS_PER_HOUR, seconds_between
+from orbitlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, seconds_between
 from orbitlake.operators.messages import (
     consecutive_pairs,
     in_state,
     merge_messages,
     message_day,
+    reading,
     with_fleet_settings,
 )
 from orbitlake.schemas import MESSAGE_KEY
@@ -151,3 +152,32 @@ def downlink_pass_report(telemetry: DataFrame) -> DataFrame:
         "peak_cpu_temp_c",
         seconds_between("before.timestamp_utc", "start_time").alias("wait_s"),
     )
+
+
+def next_zone_entries(telemetry: DataFrame, fleet: DataFrame) -> DataFrame:
+    """When each satellite will next enter and leave the eclipse arc and the downlink arc.
+
+    The orbit is carried forward, at its configured period, from the newest plausible phase.
+    """
+    phase, period = F.col("phase_rad"), F.col("period_s")
+    plausible = telemetry.where(reading("phase_rad").between(0, math.tau))
+    newest_then_least = F.struct("timestamp_utc", -reading("phase_rad"))
+    newest = plausible.groupBy("satellite_id").agg(
+        F.max("timestamp_utc").alias("last_heard"),
+        F.max_by(reading("phase_rad"), newest_then_least).alias("phase_rad"),
+    )
+
+    def after(angle: Column) -> Column:
+        micros = F.floor(angle / math.tau * period * MICROS_PER_SECOND)
+        return F.timestamp_micros(F.try_add(F.unix_micros("last_heard"), micros))
+
+    arcs = {
+        "eclipse": (mission.ECLIPSE_START_RAD, mission.ECLIPSE_END_RAD),
+        "downlink": (mission.DOWNLINK_START_RAD, mission.DOWNLINK_END_RAD + math.tau),
+    }
+    zones = {}
+    for zone, (start, end) in arcs.items():
+        ahead = F.pmod(start - phase, F.lit(math.tau))
+        zones[zone] = {"enters_at": after(ahead), "leaves_at": after(ahead + (end - start))}
+    configured = with_fleet_settings(newest, fleet, "period_s")
+    return one_row_each(configured, ["satellite_id", "last_heard"], "zone", zones)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitlake.functions.numbers import finite, is_finite
 from orbitlake.functions.times import micros_between, utc_day
 from orbitlake.operators.ingest import accepted_frames
-from orbitlake.operators.messages import message_day, reading
+from orbitlake.operators.messages import merge_messages, message_day, reading
 from orbitlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, POSITION, READINGS
 from orbitlake.series import Series, exact_percentiles, max_before, runs
 from orbitlake.sources.scratch import materialise
@@ -43,6 +43,50 @@ def bronze_quality_profile(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def message_conflicts(telemetry: DataFrame) -> DataFrame:
+    """The readings in which copies of one message disagree, with their range.
+
+    All other jobs settle such a conflict by taking the least value. This shows where that mattered.
+    """
+    ranges = {
+        name: F.struct(
+            F.min(finite(reading(name))).alias("least"),
+            F.max(finite(reading(name))).alias("greatest"),
+        )
+        for name in READINGS
+    }
+    return (
+        merge_messages(telemetry, copies=F.count("*"), **ranges)
+        .where(F.col("copies") > 1)
+        .unpivot([*MESSAGE_KEY, "copies"], list(READINGS), "reading", "range")
+        .select(*MESSAGE_KEY, "reading", "copies", "range.*")
+        .where(F.col("least") < F.col("greatest"))
+    )
+
+
+def frame_key_audit(frames: DataFrame) -> DataFrame:
+    """Per satellite and topic, the frames not keyed by its id, and the partitions that it uses.
+
+    A broker keeps order only within a partition, and picks the partition by the key. So a
+    satellite's messages are sure to arrive in order only if it is `ordered`: in one partition.
+    """
+    key = F.col("frame_key")
+    by_partition = (
+        accepted_frames(frames, *MESSAGE_KEY)
+        .groupBy("satellite_id", "topic", "frame_partition")
+        .agg(
+            F.count("*").alias("frames"),
+            F.count_if(key.isNull()).alias("unkeyed"),
+            F.count_if(key != F.col("satellite_id").cast("binary")).alias("miskeyed"),
+        )
+    )
+    return by_partition.groupBy("satellite_id", "topic").agg(
+        *(F.sum(name).alias(name) for name in ("frames", "unkeyed", "miskeyed")),
+        F.count("*").alias("partitions"),
+        (F.count("*") == 1).alias("ordered"),
+    )
+
+
 def topic_offset_gaps(frames: DataFrame) -> DataFrame:
     """Each hole in a partition's offsets: the data loss that the ingest tolerates."""
     unbroken = runs(

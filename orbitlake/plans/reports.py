@@ -23,6 +23,16 @@ def bronze_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bronze_quality_profile(Dataset(spark, data_dir).telemetry)
 
 
+def message_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings in which re-sent copies of a message contradict each other."""
+    return quality.message_conflicts(Dataset(spark, data_dir).telemetry)
+
+
+def frame_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each satellite's frames carry its id as their key and stay in one partition."""
+    return quality.frame_key_audit(Dataset(spark, data_dir).frames)
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown, absent and wrongly typed fields on the telemetry topic, per day."""
     return drift.message_schema_drift(Dataset(spark, data_dir).frames)
@@ -82,6 +92,12 @@ def downlink_pass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return orbits.downlink_pass_report(Dataset(spark, data_dir).telemetry)
 
 
+def next_zone_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each satellite's next eclipse and next downlink window after its last message."""
+    data = Dataset(spark, data_dir)
+    return orbits.next_zone_entries(data.telemetry, data.fleet)
+
+
 def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of satellites that came within 25 km of each other, per day."""
     return proximity.close_approaches(Dataset(spark, data_dir).telemetry)

@@ -46,6 +46,11 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, dashboards.start_contact_sessions, dashboards.CONTACT_SESSIONS)
 
 
+def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames and bytes that each partition of the topic received in each hour."""
+    return _run(spark, data_dir, dashboards.start_topic_throughput, dashboards.TOPIC_THROUGHPUT)
+
+
 def stream_safe_mode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry into safe mode, overrun of it and recovery from it."""
     tables = alerts.SAFE_MODE_ALERTS, alerts.SAFE_MODE_RUNS

@@ -112,11 +112,14 @@ class Settings:
             return FolderTopic(spark, self.topic_folder, name or self.topic_name)
         return BrokerTopic(spark, self.brokers, name or self.topic_name)
 
-    def consumer(self, spark: SparkSession, job: str, *, backlog_only: bool = False) -> Consumer:
-        """How a job reads the telemetry topic. Each job has its own folder in the checkpoint."""
+    def consumer(
+        self, spark: SparkSession, job: str | None = None, *, backlog_only: bool = False
+    ) -> Consumer:
+        """How the ingest reads the telemetry topic. Another `job` has its checkpoint beside it."""
+        checkpoint = self._checkpoint_folder(spark).rstrip("/")
         return Consumer(
             self.topic(spark),
-            f"{self._checkpoint_folder(spark).rstrip('/')}/{job}",
+            f"{checkpoint}-{job}" if job else checkpoint,
             self.start,
             self.max_frames_per_batch or None,
             None if backlog_only else self.trigger_seconds,

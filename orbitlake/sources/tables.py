@@ -116,6 +116,10 @@ class DayTable(ABC):
         days = rows.select(utc_day(self.time_column).cast("string")).distinct()
         return [day for (day,) in days.collect()]
 
+    def read_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs among `rows`, however often."""
+        return self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None
     ) -> None:
@@ -135,7 +139,7 @@ class DayTable(ABC):
         with cached(self.typed(rows)) as changes:
             touched = changes
             if self.time_column not in keys:
-                touched = changes.unionByName(self.read().join(changes, list(keys), "left_semi"))
+                touched = changes.unionByName(self.read_keys(changes, keys))
             days = self.days_of(touched)
             kept = self.read_days(days).join(changes, list(keys), "left_anti")
             self.replace_days(kept.unionByName(changes), days, load_id)

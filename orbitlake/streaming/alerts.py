@@ -94,7 +94,8 @@ def start_safe_mode_alerts(consumer: Consumer, alerts: DayTable, open_runs: DayT
 
     def store(batch: MicroBatch) -> None:
         # Alerts come first: a retry must still see the runs from before this batch.
-        with cached(batch.rows), cached(_stays(batch.rows, open_runs.read())) as stays:
+        carried = open_runs.read_keys(batch.rows, ["satellite_id"])
+        with cached(batch.rows), cached(_stays(batch.rows, carried)) as stays:
             alerts.append(_safe_mode_alerts(stays), batch.load_id)
             current = stays.where(F.isnull("left_at"))
             newest = current.withColumnRenamed("end_time", "timestamp_utc")
@@ -123,7 +124,7 @@ def start_silence_alerts(
         with cached(spans.select("satellite_id", "first_heard", "last_heard")) as fresh:
             changed = _silences(fresh, last_heard.read(), silence_s * MICROS_PER_SECOND)
             alerts.upsert(changed, list(_HEARD), batch.load_id)
-            known = last_heard.read().join(fresh, "satellite_id", "left_semi")
+            known = last_heard.read_keys(fresh, ["satellite_id"])
             heard = known.unionByName(fresh.select(*_HEARD)).groupBy("satellite_id")
             newest = heard.agg(F.max("last_heard").alias("last_heard"))
             last_heard.upsert(newest, ["satellite_id"], batch.load_id)
@@ -131,10 +132,9 @@ def start_silence_alerts(
     return consumer.consume(prepare, store)
 
 
-def _stays(frames: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """A batch's runs in and out of safe mode. Each satellite's first continues its stored one."""
+def _stays(frames: DataFrame, carried: DataFrame) -> DataFrame:
+    """A batch's runs in and out of safe mode. A satellite's first continues its `carried` one."""
     time = F.col("timestamp_utc")
-    carried = open_runs.join(frames, "satellite_id", "left_semi")
     arrivals = Series(time="frame_time", ties=POSITION)
     used = max_before(frames, arrivals, time, "newest", carried.withColumn("newest", time))
     used = used.where(F.isnull("newest") | (time > F.col("newest"))).select(*MESSAGE_KEY, "safe")
@@ -142,8 +142,9 @@ def _stays(frames: DataFrame, open_runs: DataFrame) -> DataFrame:
     def earliest(times: Column) -> Column:
         return F.slice(F.sort_array(times), 1, _OVERRUN)
 
+    seeds = carried.withColumn("safe", F.isnotnull("entered_at"))
     found = runs(
-        carried.withColumn("safe", F.isnotnull("entered_at")).unionByName(used, True),
+        seeds.unionByName(used, allowMissingColumns=True),
         PER_SATELLITE,
         same=("safe",),
         measures={

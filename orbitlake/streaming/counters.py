@@ -57,7 +57,7 @@ def start_sequence_watch(consumer: Consumer, findings: DayTable, counters: DayTa
         # Findings come first: a retry must still see the counters from before this batch.
         with cached(batch.rows) as packets:
             findings.append(_findings(packets, counters.read()), batch.load_id)
-            known = counters.read().join(packets, list(COUNTER), "left_semi")
+            known = counters.read_keys(packets, COUNTER)
             counters.upsert(_newest(known.unionByName(packets)), COUNTER, batch.load_id)
 
     return consumer.consume(prepare, store)

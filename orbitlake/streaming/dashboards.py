@@ -1,4 +1,4 @@
-"""Tables that a stream keeps current: fleet status, health windows and contact sessions."""
+"""Tables that a stream keeps current: fleet status, health, contact sessions and throughput."""
 
 from datetime import UTC, datetime
 
@@ -11,7 +11,7 @@ from orbitlake.functions.numbers import finite, is_true
 from orbitlake.functions.times import SECONDS_PER_HOUR, seconds_between, time_bucket
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.messages import in_state, reading
-from orbitlake.schemas import ARRIVAL_ORDER, record
+from orbitlake.schemas import ARRIVAL_ORDER, FRAME, fields_of, record
 from orbitlake.series.slices import so_far, strictly_before
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
@@ -62,6 +62,16 @@ CONTACT_SESSIONS = TableSpec(
     ),
     "end_time",
 )
+TOPIC_THROUGHPUT = TableSpec(
+    "silver",
+    "topic_throughput",
+    record(
+        **fields_of(FRAME, "topic", "frame_partition"),
+        window_start=TimestampType(),
+        **dict.fromkeys(("frames", "value_bytes", "first_offset", "last_offset"), LongType()),
+    ),
+    "window_start",
+)
 
 
 def start_fleet_status(consumer: Consumer, status: DayTable) -> StreamJob:
@@ -83,6 +93,34 @@ def start_fleet_status(consumer: Consumer, status: DayTable) -> StreamJob:
     )
 
 
+def start_topic_throughput(
+    consumer: Consumer, throughput: DayTable, length: str = "1 hour", max_lag: str = "7 days"
+) -> StreamJob:
+    """Keep `TOPIC_THROUGHPUT`: each partition's frames, bytes and offsets per window of arrival.
+
+    A window leaves the state store once the newest frame is `max_lag` past it, and frames that are
+    read later still are not counted. Set that to the topic's retention.
+    """
+    key = ("topic", "frame_partition", "window_start")
+
+    def prepare(frames: DataFrame) -> DataFrame:
+        windows = (
+            frames.withWatermark("frame_time", max_lag)
+            .groupBy("topic", "frame_partition", F.window("frame_time", length))
+            .agg(
+                F.count("*").alias("frames"),
+                F.sum(F.coalesce(F.length("frame_value"), F.lit(0))).alias("value_bytes"),
+                F.min("frame_offset").alias("first_offset"),
+                F.max("frame_offset").alias("last_offset"),
+            )
+        )
+        return throughput.typed(windows.withColumn("window_start", F.col("window.start")))
+
+    return consumer.consume(
+        prepare, lambda batch: throughput.upsert(batch.rows, key, batch.load_id)
+    )
+
+
 def start_health_windows(
     consumer: Consumer,
     windows: DayTable,

@@ -27,7 +27,7 @@ from tests.comparing import rows_of
 
 def test_the_defaults_read_new_frames_from_a_broker_every_thirty_seconds(spark):
     settings = Settings.from_environment({"KAFKA_TOPIC": ""})
-    consumer = settings.consumer(spark, "ingest")
+    consumer = settings.consumer(spark)
     assert consumer.topic == BrokerTopic(spark, "localhost:9092", TOPIC)
     assert (consumer.start, consumer.trigger_seconds) == ("latest", 30)
     assert consumer.max_frames_per_batch == 10_000
@@ -53,8 +53,9 @@ def test_catalog_and_storage_come_from_the_environment():
     session = MagicMock()
     session.conf.get = options.get
     assert isinstance(settings.lakehouse(session).table(CLIMATE_WEATHER), IcebergTable)
-    checkpoint = settings.consumer(session, "ingest").checkpoint
-    assert checkpoint == f"s3a://warehouse/checkpoints/{TOPIC}/ingest"
+    checkpoint = f"s3a://warehouse/checkpoints/{TOPIC}"
+    assert settings.consumer(session).checkpoint == checkpoint
+    assert settings.consumer(session, "status").checkpoint == f"{checkpoint}-status"
 
 
 @pytest.mark.parametrize(
@@ -173,7 +174,7 @@ def test_the_service_stops_cleanly_and_another_process_resumes(
     with subprocess.Popen(words, cwd=tmp_path, env=variables) as service:
         try:
             deadline = time.monotonic() + 180
-            while not list(tmp_path.glob("warehouse/checkpoints/*/ingest/commits/0")):
+            while not list(tmp_path.glob("warehouse/checkpoints/*/commits/0")):
                 assert service.poll() is None and time.monotonic() < deadline
                 time.sleep(0.2)
             service.send_signal(signal.SIGTERM)

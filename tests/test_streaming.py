@@ -34,6 +34,7 @@ PLAN_OF_MONITOR = {
     "status": "stream_latest_status",
     "health": "stream_window_health",
     "sessions": "stream_contact_sessions",
+    "throughput": "stream_topic_throughput",
     "safe-mode": "stream_safe_mode_alerts",
     "silence": "stream_silence_alerts",
 }
