@@ -40,7 +40,7 @@ def clock_millis(day: Column, millis: Column) -> Column:
     return day.cast("long") * _MS_PER_DAY + millis + _CLOCK_EPOCH_MS
 
 
-def packet_bytes(apid: Column, count: Column, time: Column, user_data: Column) -> Column:
+def build_packet(apid: Column, count: Column, time: Column, user_data: Column) -> Column:
     """A whole packet; null if a header field is null, or the time or the length does not fit.
 
     APID and count wrap to their bit widths. Null user data counts as empty.

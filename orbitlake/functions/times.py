@@ -1,5 +1,7 @@
 """UTC calendar arithmetic and the time format of wire messages."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
+def as_utc(time: datetime) -> datetime:
+    """A time in UTC. One without a zone is taken to be in UTC already, not in the machine's."""
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def instant(time: datetime) -> Column:
+    """A time as a literal, read as `as_utc` reads it."""
+    return F.lit(as_utc(time))
+
+
 def time_bucket(time: Column | str, seconds: int) -> Column:
     """The number of whole periods of `seconds` from the Unix epoch to `time`."""
     return F.floor(F.unix_seconds(time) / seconds)

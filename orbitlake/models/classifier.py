@@ -8,12 +8,12 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitlake.functions.times import instant
 from orbitlake.mission import STATES
 from orbitlake.models.scoring import cheapest, square
 from orbitlake.operators.messages import in_state, merge_messages
 from orbitlake.schemas import MESSAGE_KEY, SENSOR_READINGS
 from orbitlake.sources.scratch import cached
-from orbitlake.sources.tables import as_utc
 
 # These follow the state at once, while voltage and temperatures lag behind it.
 _PROMPT_READINGS = ("solar_w", "consumption_w")
@@ -68,6 +68,6 @@ def state_classifier(telemetry: DataFrame, cut: datetime) -> DataFrame:
         merged = merge_messages(telemetry.where(period), "state", *SENSOR_READINGS)
         return merged.dropna(subset=SENSOR_READINGS)
 
-    past = F.col("timestamp_utc") < F.lit(as_utc(cut))
+    past = F.col("timestamp_utc") < instant(cut)
     model = StateClassifier.train(messages(past).where(in_state(*STATES)))
     return messages(~past).select(*MESSAGE_KEY, "state", model.predict().alias("predicted_state"))

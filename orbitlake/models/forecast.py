@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from orbitlake import mission
 from orbitlake.functions.numbers import clamp
 from orbitlake.functions.orbit import in_eclipse
-from orbitlake.functions.times import MICROS_PER_SECOND, seconds_between
+from orbitlake.functions.times import MICROS_PER_SECOND, instant, seconds_between
 from orbitlake.operators.messages import merge_messages, with_fleet_settings
 from orbitlake.schemas import MESSAGE_KEY
 from orbitlake.series import Series, asof_join
 from orbitlake.sources.scratch import materialise
-from orbitlake.sources.tables import as_utc
 
 # A stretch counts as all sunlit, or all dark, if less than this share of it is not.
 _STRAY_SHARE = 0.01
@@ -73,7 +72,7 @@ def battery_forecast(
         outcomes = _with_outcome(messages.where(period), horizon_s)
         return with_fleet_settings(outcomes, fleet, "period_s")
 
-    past = F.col("timestamp_utc") < F.lit(as_utc(cut))
+    past = F.col("timestamp_utc") < instant(cut)
     forecast = ChargeModel.train(examples(past)).predict(horizon_s).alias("forecast_v")
     return examples(~past).select(*MESSAGE_KEY, "battery_v", "actual_v", forecast)
 

@@ -21,7 +21,7 @@ def has_apid(apid: int) -> Column:
     return is_true(F.array_contains("payload_packets.apid", apid))
 
 
-def packet_bytes() -> Column:
+def packets_size() -> Column:
     """The total length of a bronze row's packets; missing bytes and lists count as 0."""
     zero = F.lit(0).cast("long")
     lengths = F.array_compact(F.transform("payload_packets.raw_data", F.length))

@@ -9,7 +9,7 @@ from orbitlake import mission
 from orbitlake.functions import orbit
 from orbitlake.functions.numbers import wrap_angle
 from orbitlake.functions.rows import one_row_each
-from orbitlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, seconds_between
+from orbitlake.functions.times import MICROS_PER_SECOND, seconds_between
 from orbitlake.operators.messages import (
     consecutive_pairs,
     in_state,
@@ -18,6 +18,7 @@ from orbitlake.operators.messages import (
     reading,
     with_fleet_settings,
 )
+from orbitlake.operators.power import watt_hours
 from orbitlake.schemas import MESSAGE_KEY
 from orbitlake.series import PER_SATELLITE, Measure, runs
 
@@ -27,11 +28,6 @@ def phase_per_tick() -> Column:
     return math.tau * F.col("tick_interval_s") / F.col("period_s")
 
 
-def watt_hours(summed_watts: Column) -> Column:
-    """The energy of power readings that each stand for one `tick_interval_s`."""
-    return F.coalesce(summed_watts, F.lit(0.0)) * F.col("tick_interval_s") / SECONDS_PER_HOUR
-
-
 def orbit_residuals(telemetry: DataFrame, fleet: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Latitudes, longitudes and speeds that depart from the satellite's configured orbit."""
     phase, inclination = F.col("phase_rad"), F.col("inclination_deg")

@@ -9,7 +9,7 @@ from orbitlake.functions.binary import bit_field, encode_base64, float32_from_bi
 from orbitlake.functions.numbers import is_true
 from orbitlake.functions.rows import named, with_computed
 from orbitlake.schemas import MESSAGE_KEY
-from orbitlake.series import Series, sum_before
+from orbitlake.series import in_equal_slices, sum_before
 
 INTACT = "ok"
 
@@ -22,7 +22,7 @@ def encode_packets(payloads: DataFrame) -> DataFrame:
     A payload that does not fit the format keeps its row, with a null clock and no bytes.
     """
     apid, count, time = F.col("apid"), F.col("sequence_count"), F.col("ts")
-    packet = ccsds.packet_bytes(apid, count, time, F.col("user_data"))
+    packet = ccsds.build_packet(apid, count, time, F.col("user_data"))
     day, millis = ccsds.packet_clock(time)
     framed = F.col("packet").isNotNull()
     return with_computed(payloads.where(count.isNotNull()), packet=packet).select(
@@ -52,8 +52,9 @@ def assign_sequence(payloads: DataFrame) -> DataFrame:
         .groupBy(*counter, "ts", "user_data")
         .agg(F.count("*").alias("copies"))
     )
-    order = Series(tuple(counter), "ts", ties=("user_data",))
-    placed = sum_before(distinct, order, F.col("copies"), "earlier").join(starts, counter)
+    # A sender whose clock is unset gives all its payloads one time, so time cannot cut slices.
+    sliced, order = in_equal_slices(distinct, counter, ("ts", "user_data"))
+    placed = sum_before(sliced, order, F.col("copies"), "earlier").join(starts, counter)
     ordinal = F.col("earlier") + F.col("copy")
     return expand_copies(placed, F.col("copies")).select(
         *counter,

@@ -7,13 +7,10 @@ from orbitlake.functions.numbers import finite, is_finite
 from orbitlake.functions.times import micros_between, utc_day
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.messages import merge_messages, message_day, reading
-from orbitlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, POSITION, READINGS
-from orbitlake.series import Series, exact_percentiles, max_before, runs
+from orbitlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, READINGS
+from orbitlake.series import BY_ARRIVAL, PER_PARTITION, exact_percentiles, max_before, runs
 from orbitlake.sources.scratch import materialise
 
-# A partition's frames by offset. Offsets are unique, so a slice holds at most its width.
-PER_PARTITION = Series(("topic", "frame_partition"), "frame_offset", slice_width=16_384)
-
 
 def bronze_quality_profile(telemetry: DataFrame) -> DataFrame:
     """Nulls, non-finite values, range and affected satellites of each reading and day."""
@@ -115,7 +112,7 @@ def ingest_lag_report(frames: DataFrame) -> DataFrame:
     )
     made = F.col("timestamp_utc")
     counts = (
-        max_before(arrivals, Series(time="frame_time", ties=POSITION), made, "newest")
+        max_before(arrivals, BY_ARRIVAL, made, "newest")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("frames"),

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orbitlake.functions.times import instant
 from orbitlake.operators.messages import merge_messages, message_day
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.schemas import MESSAGE_KEY
@@ -20,7 +21,6 @@ from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
 from orbitlake.sources.parquet_tables import LOAD_COLUMN
 from orbitlake.sources.storage import TemporaryFolder
-from orbitlake.sources.tables import as_utc
 from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming.ingest import start_telemetry_ingest
 
@@ -150,4 +150,4 @@ class _Drill:
 
 
 def _sent_before(time: datetime) -> Column:
-    return F.col("frame_time") < F.lit(as_utc(time))
+    return F.col("frame_time") < instant(time)

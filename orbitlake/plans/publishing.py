@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 from orbitlake import maintenance, schemas
 from orbitlake.functions.times import utc_day
 from orbitlake.operators.export import keyed_records, wire_records
-from orbitlake.operators.messages import message_day, packet_bytes, reading
+from orbitlake.operators.messages import message_day, packets_size, reading
 from orbitlake.operators.parsing import parse_frames
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
@@ -66,7 +66,7 @@ def telemetry_republish_round_trip(spark: SparkSession, data_dir: str) -> DataFr
             F.count("*").alias("stored_rows"),
             F.max("timestamp_utc").alias("last_time"),
             F.sum(F.coalesce(packets, F.lit(0))).alias("packets"),
-            F.sum(packet_bytes()).alias("packet_bytes"),
+            F.sum(packets_size()).alias("packet_bytes"),
             F.count_if(packets.isNull()).alias("null_lists"),
             F.min(reading("battery_v")).alias("min_battery_v"),
         )

@@ -12,7 +12,7 @@ from orbitlake import maintenance
 from orbitlake.functions.numbers import finite
 from orbitlake.functions.times import SECONDS_PER_DAY, second_of_day, utc_day
 from orbitlake.operators import ingest, messages
-from orbitlake.operators.messages import message_day, packet_bytes, reading
+from orbitlake.operators.messages import message_day, packets_size, reading
 from orbitlake.operators.weather import READING_KEY
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
@@ -156,7 +156,7 @@ def bronze_compaction(
     bronze.compact(target_file_bytes)
     after = bronze.files_per_day().select("day", F.col("files").alias("files_after"))
     days = (
-        messages.merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packet_bytes()))
+        messages.merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packets_size()))
         .groupBy(message_day())
         .agg(
             F.sum("copies").alias("stored_rows"),

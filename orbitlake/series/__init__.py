@@ -11,9 +11,18 @@ from orbitlake.series.quantiles import exact_percentiles
 from orbitlake.series.recurrences import follow
 from orbitlake.series.running import max_before, min_after, sum_before
 from orbitlake.series.runs import Measure, runs
-from orbitlake.series.slices import PER_SATELLITE, SLICE_SETTING, Series
+from orbitlake.series.slices import (
+    BY_ARRIVAL,
+    PER_PARTITION,
+    PER_SATELLITE,
+    SLICE_SETTING,
+    Series,
+    in_equal_slices,
+)
 
 __all__ = [
+    "BY_ARRIVAL",
+    "PER_PARTITION",
     "PER_SATELLITE",
     "SLICE_SETTING",
     "Measure",
@@ -21,6 +30,7 @@ __all__ = [
     "asof_join",
     "exact_percentiles",
     "follow",
+    "in_equal_slices",
     "max_before",
     "min_after",
     "runs",

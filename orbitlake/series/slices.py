@@ -1,11 +1,14 @@
 """How rows are grouped, ordered and cut into slices."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orbitlake.functions.times import SECONDS_PER_HOUR
+from orbitlake.schemas import POSITION
+from orbitlake.sources.scratch import materialise
 
 SLICE = "_slice"
 
@@ -54,6 +57,23 @@ class Series:
 
 PER_SATELLITE = Series()
 
+# A replay can bring a satellite's whole history within the hour, so these slices are short.
+BY_ARRIVAL = Series(time="frame_time", ties=POSITION, slice_width=60)
+
+# A partition's frames by offset. Offsets are unique, so a slice holds at most its width.
+PER_PARTITION = Series(("topic", "frame_partition"), "frame_offset", slice_width=16_384)
+
+
+def in_equal_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Series]:
+    """Rows and their series, sliced by rank, for an order in which any number of rows share a time.
+
+    The cuts come from a sample and would differ if drawn again, so the rows are materialised.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return materialise(ranged), Series(tuple(keys), "_range", tuple(order), slice_width=1)
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame of a row and all before it."""

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
-from orbitlake.sources.storage import StoragePath, spread_if_small
+from orbitlake.sources.spreading import spread_if_small
+from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.topics import FolderTopic
 
 

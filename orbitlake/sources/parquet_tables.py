@@ -15,6 +15,7 @@ the files, from which a later session can enter the table into its own catalog.
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -27,14 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitlake.functions.rows import lookup
-from orbitlake.functions.times import utc_day
+from orbitlake.functions.times import as_utc, utc_day
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.tables import (
     DEFAULT_FILE_BYTES,
     TIME_PROPERTY,
     Day,
     DayTable,
-    as_utc,
     sql_text,
     table_properties,
 )
@@ -43,6 +43,7 @@ DAY_COLUMN = "event_date"
 LOAD_COLUMN = "load_id"
 
 _DEFINITION = "_definition.json"
+_LOAD_ID = re.compile(r"[A-Za-z0-9-]+")
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST({DAY_COLUMN} AS STRING), '{_NULL_DAY}')"
 _HIDDEN_PROPERTY = "orbitlake.hidden"
@@ -162,7 +163,8 @@ class ParquetTable(DayTable):
         """The partitions that readers see: all, or those of one load."""
         only = f" PARTITION ({LOAD_COLUMN} = {sql_text(load_id)})" if load_id else ""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.loads_table}{only}").collect()
-        found = [Partition(*map(_folder_value, path.split("/"))) for (path,) in listed]
+        names = (path.split("/") for (path,) in listed)
+        found = [Partition(_day_of(day), load.partition("=")[2]) for day, load in names]
         hidden = set(self._hidden()) if found else set()
         return [partition for partition in found if partition not in hidden]
 
@@ -182,12 +184,12 @@ class ParquetTable(DayTable):
 
     def _write(self, dated: DataFrame, load_id: str) -> dict[Partition, str]:
         """Write files that no reader sees yet. Each attempt has a folder of its own."""
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"a load id takes letters, digits and hyphens only: {load_id!r}")
         attempt = f"attempt={load_id}-{uuid.uuid4().hex[:8]}"
         folder = self.location / attempt
         dated.write.partitionBy(DAY_COLUMN).parquet(str(folder), compression="zstd")
-        return {
-            Partition(_folder_value(name), load_id): f"{attempt}/{name}" for name in folder.names()
-        }
+        return {Partition(_day_of(name), load_id): f"{attempt}/{name}" for name in folder.names()}
 
     def _commit(
         self, load_id: str, written: dict[Partition, str], replaced: Sequence[Partition]
@@ -262,8 +264,8 @@ class ParquetTable(DayTable):
         return [Partition(*key) for key in json.loads(hidden)]
 
 
-def _folder_value(name: str) -> str | None:
-    """The value in a `column=value` folder name."""
+def _day_of(name: str) -> Day:
+    """The day in a name such as `event_date=2026-04-01`."""
     value = unquote(name.partition("=")[2])
     return None if value in (_NULL_DAY, "null") else value
 

@@ -1,0 +1,21 @@
+"""Keeping all cores busy on a small input."""
+
+from pyspark.sql import Column, DataFrame
+
+from orbitlake.sources.storage import StoragePath
+
+# A task is not worth starting for less than the first; Spark splits by itself from the second.
+_MIN_TASK_BYTES = 256 * 1024
+_SPLIT_BYTES = 3 * 1024 * 1024
+
+
+def spread_if_small(rows: DataFrame, source: StoragePath, *lot: Column | str) -> DataFrame:
+    """Deal the rows of a small source over the idle cores, keeping each `lot` together.
+
+    Spark gives a task several megabytes of Parquet at least, which for JSON work is seconds of
+    computing. A source that fills all cores by itself is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = source.size()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *lot) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orbitlake.functions.times import utc_day
+from orbitlake.functions.times import instant, utc_day
 from orbitlake.sources.scratch import cached
 
 # A UTC date as `yyyy-MM-dd`; None is the partition of the rows without a time.
@@ -33,11 +33,6 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def as_utc(time: datetime) -> datetime:
-    """An instant in UTC. A time without a zone is taken to be in UTC already."""
-    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
-
-
 class DayTable(ABC):
     """A catalog table of zstd Parquet files, partitioned by the UTC day of `time_column`.
 
@@ -146,8 +141,8 @@ class DayTable(ABC):
 
     def _between(self, start: datetime, end: datetime | None) -> Column:
         time = F.col(self.time_column)
-        since = time >= F.lit(as_utc(start))
-        return since if end is None else since & (time < F.lit(as_utc(end)))
+        since = time >= instant(start)
+        return since if end is None else since & (time < instant(end))
 
     @staticmethod
     def _column_ddl(schema: StructType) -> str:

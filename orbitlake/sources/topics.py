@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions.rows import lookup
 from orbitlake.sources import offsets
-from orbitlake.sources.storage import StoragePath, spread_if_small
+from orbitlake.sources.spreading import spread_if_small
+from orbitlake.sources.storage import StoragePath
 
 # The connector's columns, in the order of the frame schema.
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")

@@ -21,7 +21,7 @@ from orbitlake.schemas import (
     fields_of,
     record,
 )
-from orbitlake.series import PER_SATELLITE, Measure, Series, max_before, runs
+from orbitlake.series import BY_ARRIVAL, PER_SATELLITE, Measure, max_before, runs
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.tables import DayTable
@@ -135,8 +135,7 @@ def start_silence_alerts(
 def _stays(frames: DataFrame, carried: DataFrame) -> DataFrame:
     """A batch's runs in and out of safe mode. A satellite's first continues its `carried` one."""
     time = F.col("timestamp_utc")
-    arrivals = Series(time="frame_time", ties=POSITION)
-    used = max_before(frames, arrivals, time, "newest", carried.withColumn("newest", time))
+    used = max_before(frames, BY_ARRIVAL, time, "newest", carried.withColumn("newest", time))
     used = used.where(F.isnull("newest") | (time > F.col("newest"))).select(*MESSAGE_KEY, "safe")
 
     def earliest(times: Column) -> Column:
@@ -195,6 +194,7 @@ def _silences(fresh: DataFrame, known: DataFrame, silence_micros: int) -> DataFr
     spans = fresh.unionByName(known, allowMissingColumns=True)
     old_clock, clock = spans.agg(F.max(F.when(stored, heard)), F.max(heard)).first()
 
+    # A satellite has one span per period here, however many frames it sent.
     satellite = Window.partitionBy("satellite_id")
     floor = F.max(F.when(stored, heard)).over(satellite)
     ahead = spans.withColumn("ahead", stored | floor.isNull() | (heard > floor)).where("ahead")

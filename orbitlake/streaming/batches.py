@@ -46,6 +46,8 @@ class StreamJob:
     def catch_up(self) -> None:
         """Block until all that the source holds is stored. The job keeps running."""
         for query in self.queries:
+            # The first wait can be ended by a trigger that had already looked at the source.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:

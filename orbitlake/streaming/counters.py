@@ -1,5 +1,7 @@
 """Lost, duplicate, reset and late packets, reported as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
@@ -8,7 +10,7 @@ from orbitlake.functions.packets import count_step, missing_packets, step_kind
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.link import COUNTER, counted_packets
 from orbitlake.schemas import ARRIVAL_ORDER, FRAME, POSITION, fields_of, record
-from orbitlake.series import Series, max_before
+from orbitlake.series import BY_ARRIVAL, max_before
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.tables import DayTable
@@ -40,7 +42,7 @@ PACKET_COUNTERS = TableSpec(
     "silver", "packet_counters", record(**fields_of(FRAME, *ARRIVAL_ORDER), **_PACKET), "frame_time"
 )
 
-_ARRIVALS = Series(COUNTER, "frame_time", ties=(*POSITION, "packet_index"))
+_ARRIVALS = replace(BY_ARRIVAL, keys=COUNTER, ties=(*POSITION, "packet_index"))
 _NEWNESS = ("timestamp_utc", *ARRIVAL_ORDER, "packet_index", "sequence_count")
 
 

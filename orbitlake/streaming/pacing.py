@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.operators.quality import PER_PARTITION
 from orbitlake.schemas import ARRIVAL_ORDER, FRAME, POSITION
-from orbitlake.series import Series, max_before, sum_before
+from orbitlake.series import PER_PARTITION, Series, max_before, sum_before
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.topics import FolderTopic
 
