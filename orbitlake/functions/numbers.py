@@ -28,7 +28,8 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 
 def wrap_angle(angle: Column, turn: float) -> Column:
     """An angle brought into [-turn / 2, turn / 2). Angles already there keep every digit."""
-    return angle - turn * F.floor((angle + turn / 2) / turn)
+    rest = angle % turn
+    return rest - turn * F.floor((rest + turn / 2) / turn)
 
 
 def noise_threshold(tolerance: float) -> float:

@@ -2,21 +2,26 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from orbitlake import schemas
 from orbitlake.functions.rows import lookup
 from orbitlake.functions.times import utc_day
 from orbitlake.operators.parsing import parse_objects
 
-_ANY_OBJECT = MapType(StringType(), VariantType())
+# Any object, with each value as its JSON text. Unlike a variant, this takes repeated names.
+_ANY_OBJECT = MapType(StringType(), StringType())
 
-# JSON types by the first letters of what `schema_of_variant` calls them. The rest are numbers.
-_JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
+# Strings lose their quotes in that map, so each first gets a mark in front of its content.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
+
+# JSON types by the first character of such a value. The rest are numbers.
+_JSON_TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 # The plainest spelling of each type, as a regular expression.
 _PLAIN_VALUE = {
-    "string": r'"(?:[^"\\]++|\\.)*+"',
+    "string": _STRING,
     "number": r"-?[0-9][0-9.eE+-]*+",
     "boolean": "(?:true|false)",
     "array": r"\[[^\]]*+\]",
@@ -31,15 +36,17 @@ def message_schema_drift(frames: DataFrame, schema: StructType = schemas.WIRE_ME
     reduced to their shape, the names and types of their fields, and each shape is judged once.
     """
     # Most frames spell out exactly the schema. A pattern clears those without parsing them.
-    regular = F.col("frame_value").cast("string").rlike(rf"\A{_plain_spelling(schema)}\z")
-    objects = parse_objects(frames.where(~regular), _ANY_OBJECT).dropna(subset="message")
+    text = F.col("frame_value").cast("string")
+    irregular = frames.where(~text.rlike(rf"\A{_plain_spelling(schema)}\z"))
+    marked = F.regexp_replace(F.try_validate_utf8(text), _STRING, f'"{_MARK}$1"')
+    parsed = parse_objects(irregular.withColumn("frame_value", marked), _ANY_OBJECT)
+    objects = parsed.dropna(subset="message")
 
     parts = {"": (F.col("message"), schema)}
     for field in schema:
         if isinstance(field.dataType, StructType):
-            value = F.try_element_at("message", F.lit(field.name))
-            inner = F.try_variant_get(value, "$", _ANY_OBJECT.simpleString())
-            parts[f"{field.name}."] = (inner, field.dataType)
+            inner = _last_value(F.map_entries("message"), F.lit(_MARK + field.name))
+            parts[f"{field.name}."] = (F.from_json(inner, _ANY_OBJECT), field.dataType)
     shape = F.array(*(_field_types(fields) for fields, _ in parts.values())).alias("shape")
     shapes = objects.groupBy(utc_day("frame_time").alias("day"), shape).agg(
         F.count("*").alias("frames"), F.min("frame_time").alias("first_seen")
@@ -59,29 +66,37 @@ def message_schema_drift(frames: DataFrame, schema: StructType = schemas.WIRE_ME
 
 
 def _field_types(fields: Column) -> Column:
+    """A parsed object as entries of each field's name and JSON type."""
+
     def describe(entry: Column) -> Column:
-        kind = lookup(F.substring(F.schema_of_variant(entry["value"]), 1, 3), _JSON_TYPES)
-        return F.struct(entry["key"].alias("name"), F.coalesce(kind, F.lit("number")).alias("kind"))
+        kind = F.coalesce(lookup(F.substring(entry["value"], 1, 1), _JSON_TYPES), F.lit("number"))
+        return F.struct(
+            F.substr(entry["key"], F.lit(len(_MARK) + 1)).alias("key"),
+            F.when(entry["value"].isNotNull(), kind).alias("value"),
+        )
 
     return F.transform(F.map_entries(fields), describe)
 
 
+def _last_value(entries: Column, key: Column) -> Column:
+    """As in the ingest, the last of several fields with one name counts."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
 def _issues(found: Column, schema: StructType, prefix: str) -> Column:
     """A `field_path` and an `issue`, null if none, for each field that is found or expected."""
     expected_types = {field.name: _json_type(field.dataType) for field in schema}
 
     def examine(name: Column) -> Column:
-        # As in the ingest, the last of several fields with one name counts.
-        kind = F.try_element_at(F.filter(found, lambda f: f["name"] == name), F.lit(-1))["kind"]
-        expected = lookup(name, expected_types)
+        kind, expected = _last_value(found, name), lookup(name, expected_types)
         issue = (
             F.when(expected.isNull(), "unknown")
-            .when(kind.isNull() | (kind == "null"), "absent")
+            .when(kind.isNull(), "absent")
             .when(kind != expected, "wrong_type")
         )
         return F.struct(F.concat(F.lit(prefix), name).alias("field_path"), issue.alias("issue"))
 
-    return F.transform(F.array_union(found["name"], F.lit(schema.names)), examine)
+    return F.transform(F.array_union(found["key"], F.lit(schema.names)), examine)
 
 
 def _json_type(kind: DataType) -> str:

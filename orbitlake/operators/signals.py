@@ -16,6 +16,9 @@ from orbitlake.series import PER_SATELLITE, with_previous
 _WATCHED = ("battery_v", "cpu_temp_c")
 _PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
+# Decimal readings can lie exactly on their limit. The order of a sum must not tip those over it.
+_TIE = 1e-11
+
 
 def telemetry_resample(
     telemetry: DataFrame, readings: Sequence[str] = _WATCHED, step_s: int = 30
@@ -84,11 +87,12 @@ def sensor_rolling_outliers(
             "deviation": F.col(name) - mean,
             "allowed": deviations * F.sqrt(variance) + margin,
         }
+    excess = F.abs("deviation") - F.col("allowed")
     return (
         rows.select("*", *named(parts))
         .where(at_home)
         .transform(one_row_each, MESSAGE_KEY, "reading", checks)
-        .where((F.col("baseline_count") >= min_baseline) & (F.abs("deviation") > F.col("allowed")))
+        .where((F.col("baseline_count") >= min_baseline) & (excess > _TIE))
     )
 
 

@@ -20,7 +20,10 @@ from orbitlake.streaming.supervisor import RestartPolicy, supervise
 
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the telemetry topic into the bronze table, and return the stored rows, flattened."""
+    """Stream the telemetry topic into the bronze table, and return the stored rows, flattened.
+
+    `python -m orbitlake ingest` runs the same job as a service, set up from the environment.
+    """
     sandbox = Sandbox(spark)
     bronze = sandbox.table(BRONZE_TELEMETRY)
     consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic)

@@ -5,4 +5,4 @@ FROM merged_messages UNPIVOT (observed FOR reading IN (battery_v, cpu_temp_c))
 WINDOW w AS (
     PARTITION BY satellite_id, reading ORDER BY micros
     RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING)
-QUALIFY baseline_count >= 8 AND abs(deviation) > allowed
+QUALIFY baseline_count >= 8 AND abs(deviation) - allowed > 1e-11

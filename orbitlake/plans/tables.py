@@ -17,7 +17,7 @@ from orbitlake.operators.weather import READING_KEY
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER, Lakehouse, TableSpec
-from orbitlake.sources.scratch import cached, materialise
+from orbitlake.sources.scratch import materialise
 from orbitlake.sources.tables import DEFAULT_FILE_BYTES
 
 # A notebook user's statement. `:telemetry` is bound to the bronze table's name.
@@ -64,7 +64,10 @@ def weather_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the whole weather table by its catalog name, and print its first 20 rows."""
+    """Read the whole weather table by its catalog name, and print its first 20 rows.
+
+    `python -m orbitlake scan` does the same in the catalog that the session's settings name.
+    """
     rows = Sandbox(spark).table(CLIMATE_WEATHER, Dataset(spark, data_dir).weather).read()
     rows.show(20)
     return rows
@@ -172,9 +175,8 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
     bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
     maintenance.refresh_hourly_rollup(sandbox.lakehouse)
-    with cached(ingest.to_bronze(data.frames)) as arrivals:
-        touched = bronze.days_of(arrivals)
-        bronze.append(arrivals, cluster=False)
+    bronze.append(ingest.to_bronze(data.frames), "arrivals", cluster=False)
+    touched = bronze.days_of_load("arrivals")
     return maintenance.refresh_hourly_rollup(sandbox.lakehouse, touched).read()
 
 

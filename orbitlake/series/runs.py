@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ Point = Mapping[str, Column]
 # The rows at a run's ends, and their neighbours outside it.
 _ENDS = ("before", "first", "last", "after")
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -77,108 +76,127 @@ def runs(
     Runs are found in each slice first. Only the pieces that touch an edge of their slice, two at
     most, then meet their key's other edge pieces to be joined.
     """
-    wanted = list(measures or {})
-    measures = {**(measures or {}), "_rows": Measure.count()}
-    keys, time = series.keys, series.time
-    fields = (time, *watch)
-    keep = F.lit(True) if keep is None else keep
+    measures = measures or {}
+    rule = _Rule(series.time, max_gap_s, tuple(same), tuple(watch), breaks)
+    counted = {**measures, "_rows": Measure.count()}
+    wanted = F.lit(True) if keep is None else keep
     if min_rows > 1:
-        keep &= F.col("_rows") >= min_rows
-
-    before, first = ({name: F.col(f"_{end}_{name}") for name in fields} for end in _ENDS[:2])
-    starts = ~_in_contact("before", "first", time, max_gap_s)
-    for name in same:
-        starts |= F.expr(f"_before_{name} IS DISTINCT FROM {name}")
-    if breaks is not None:
-        starts |= is_true(breaks(before, first))
-
-    # A single row is a piece whose first and last row are the same.
-    singles = series.spread(series.with_slice(rows)).selectExpr(
-        "*", *(f"{name} AS _{end}_{name}" for end in ("first", "last") for name in fields)
-    )
-    numbered = _number_runs(singles, (*keys, SLICE), (time, *series.ties), fields, same, starts)
-    inner = F.expr(f"_before_{time} IS NOT NULL AND _after_{time} IS NOT NULL")
+        wanted &= F.col("_rows") >= min_rows
+
+    # Within a slice, each row starts out as a piece of its own.
+    in_slice = (*series.keys, SLICE)
+    singles = rule.as_pieces(series.spread(series.with_slice(rows)))
+    singles = rule.number_runs(singles, in_slice, (series.time, *series.ties), rule.starts)
     if min_rows > 1:
-        numbered = numbered.where(~(inner & F.expr("_starts AND _ends")))
-    partials = {name: measure.partial for name, measure in measures.items()}
-    pieces = (
-        numbered.groupBy(*keys, SLICE, "_run", *same)
-        .agg(*_run_ends(fields), *named(partials))
-        .withColumnRenamed("_run", "_piece")
-    )
-
-    # Inner pieces are whole runs already. They keep their slice as a lane of their own.
-    lanes = pieces.where(~inner | keep).withColumn("_lane", F.when(inner, F.col(SLICE)))
-    lane, order = (*keys, "_lane"), (SLICE, "_piece")
-    start_time = f"max(if(_starts, _first_{time}, NULL)) OVER ({_over(lane, order)} {_SO_FAR})"
-    merged = {name: measure.merge(F.col(name)) for name, measure in measures.items()}
-    whole = (
-        _number_runs(lanes, lane, order, fields, same, F.expr("_piece > 1") | starts)
-        .withColumn("start_time", F.expr(start_time))
-        .groupBy(*lane, "_run", "start_time", *same)
-        .agg(*_run_ends(fields), *named(merged))
-    )
-
-    ends = {end: ", ".join(f"_{end}_{name} AS {name}" for name in fields) for end in _ENDS}
-    complete = _in_contact("before", "first", time, max_gap_s)
-    complete &= _in_contact("last", "after", time, max_gap_s)
-    return whole.where(keep).select(
-        *keys,
-        *same,
-        "start_time",
-        F.expr(f"_last_{time} AS end_time"),
-        *wanted,
-        *(F.expr(f"struct({columns}) AS {end}") for end, columns in ends.items()),
-        complete.alias("complete"),
-    )
-
-
-def _in_contact(earlier: str, later: str, time: str, max_gap_s: int | None) -> Column:
-    """Whether two of a piece's ends both exist and are not too far apart."""
-    earlier, later = f"_{earlier}_{time}", f"_{later}_{time}"
-    if max_gap_s is None:
-        return F.expr(f"{earlier} IS NOT NULL AND {later} IS NOT NULL")
-    return is_true(seconds_between(earlier, later) <= max_gap_s)
-
-
-def _over(partition: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-
-
-def _number_runs(
-    pieces: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    fields: Sequence[str],
-    same: Sequence[str],
-    starts: Column,
-) -> DataFrame:
-    """Give pieces the neighbours they do not know yet, and the number of their run."""
-    window = _over(partition, order)
-    neighbours = {f"_before_{name}": f"lag({name}) OVER ({window})" for name in same}
-    for side, look, end in (("before", "lag", "last"), ("after", "lead", "first")):
-        side_time = f"_{side}_{fields[0]}"
-        for name in fields:
-            value = f"{look}(_{end}_{name}) OVER ({window})"
-            if side_time in pieces.columns:
-                value = f"if({side_time} IS NULL, {value}, _{side}_{name})"
-            neighbours[f"_{side}_{name}"] = value
-    return (
-        pieces.withColumns({name: F.expr(value) for name, value in neighbours.items()})
-        .withColumn("_starts", starts)
-        .selectExpr(
-            "*",
-            f"sum(int(_starts)) OVER ({window} {_SO_FAR}) AS _run",
-            f"lead(_starts, 1, true) OVER ({window}) AS _ends",
-        )
-    )
+        singles = singles.where(~(rule.inner & F.expr("_starts AND _ends")))
+    elif not measures:
+        singles = singles.where("_starts OR _ends")
+    partials = {name: measure.partial for name, measure in counted.items()}
+    pieces = rule.collapse(singles, in_slice, partials).withColumnRenamed("_run", "_piece")
+
+    # Inner pieces are whole runs already, and keep their slice as a lane of their own. A key's
+    # edge pieces share the null lane, where only a slice's first can continue the one before.
+    in_lane = (*series.keys, "_lane")
+    pieces = pieces.where(~rule.inner | wanted)
+    pieces = pieces.withColumn("_lane", F.when(rule.inner, F.col(SLICE)))
+    starts = F.expr("_piece > 1") | rule.starts
+    pieces = rule.number_runs(pieces, in_lane, (SLICE, "_piece"), starts)
+    merged = {name: measure.merge(F.col(name)) for name, measure in counted.items()}
+    whole = rule.collapse(pieces, (*in_lane, "start_time"), merged).where(wanted)
+    return whole.select(*series.keys, *same, *measures, "start_time", *rule.describe_ends())
+
 
+@dataclass(frozen=True)
+class _Rule:
+    """Where runs begin, applied to *pieces*: stretches of rows that lie within one run.
+
+    For each of the four ends and each watched column, a piece has `_<end>_<column>`. These stay
+    flat until the end, so that Catalyst can prune the unused ones and aggregate by hashing.
+    """
+
+    time: str
+    max_gap_s: int | None
+    same: tuple[str, ...]
+    watch: tuple[str, ...]
+    breaks: Callable[[Point, Point], Column] | None
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The columns that are kept for each end."""
+        return (self.time, *self.watch)
+
+    @cached_property
+    def inner(self) -> Column:
+        """Whether a piece has a neighbour on both sides."""
+        return F.expr(f"_before_{self.time} IS NOT NULL AND _after_{self.time} IS NOT NULL")
+
+    @cached_property
+    def starts(self) -> Column:
+        """Whether a piece begins a new run."""
+        starts = ~self._in_contact("before", "first")
+        for name in self.same:
+            starts |= F.expr(f"_before_{name} IS DISTINCT FROM {name}")
+        if self.breaks is not None:
+            starts |= is_true(self.breaks(self._point("before"), self._point("first")))
+        return starts
+
+    def as_pieces(self, rows: DataFrame) -> DataFrame:
+        """Rows as pieces whose first and last row are the same."""
+        ends = (f"{name} AS _{end}_{name}" for end in ("first", "last") for name in self.fields)
+        return rows.selectExpr("*", *ends)
+
+    def number_runs(
+        self, pieces: DataFrame, partition: Sequence[str], order: Sequence[str], starts: Column
+    ) -> DataFrame:
+        """Give pieces the neighbours they do not know yet, and their run's number and start."""
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+        neighbours = {f"_before_{name}": f"lag({name}) OVER ({window})" for name in self.same}
+        for side, look, end in (("before", "lag", "last"), ("after", "lead", "first")):
+            known = f"_{side}_{self.time}"
+            for name in self.fields:
+                value = f"{look}(_{end}_{name}) OVER ({window})"
+                if known in pieces.columns:
+                    value = f"if({known} IS NULL, {value}, _{side}_{name})"
+                neighbours[f"_{side}_{name}"] = value
+        so_far = f"{window} ROWS UNBOUNDED PRECEDING"
+        return (
+            pieces.withColumns({name: F.expr(value) for name, value in neighbours.items()})
+            .withColumn("_starts", starts)
+            .selectExpr(
+                "*",
+                f"lead(_starts, 1, true) OVER ({window}) AS _ends",
+                f"sum(int(_starts)) OVER ({so_far}) AS _run",
+                f"max(if(_starts, _first_{self.time}, NULL)) OVER ({so_far}) AS start_time",
+            )
+        )
 
-def _run_ends(fields: Sequence[str]) -> list[Column]:
-    """Aggregates that take a run's ends from its one starting and its one ending piece."""
-    marks = dict(zip(_ENDS, ("_starts", "_starts", "_ends", "_ends")))
-    return [
-        F.expr(f"max(if({mark}, _{end}_{name}, NULL)) AS _{end}_{name}")
-        for end, mark in marks.items()
-        for name in fields
-    ]
+    def collapse(
+        self, pieces: DataFrame, partition: Sequence[str], aggregates: Mapping[str, Column]
+    ) -> DataFrame:
+        """Merge each run's pieces. Its ends come from its one starting and one ending piece."""
+        marks = dict(zip(_ENDS, ("_starts", "_starts", "_ends", "_ends")))
+        ends = [
+            F.expr(f"max(if({mark}, _{end}_{name}, NULL)) AS _{end}_{name}")
+            for end, mark in marks.items()
+            for name in self.fields
+        ]
+        return pieces.groupBy(*partition, "_run", *self.same).agg(*ends, *named(aggregates))
+
+    def describe_ends(self) -> list[Column]:
+        """A whole run's `end_time`, its four ends as structs, and `complete`."""
+        structs = {end: ", ".join(f"_{end}_{n} AS {n}" for n in self.fields) for end in _ENDS}
+        complete = self._in_contact("before", "first") & self._in_contact("last", "after")
+        return [
+            F.expr(f"_last_{self.time} AS end_time"),
+            *(F.expr(f"struct({columns}) AS {end}") for end, columns in structs.items()),
+            complete.alias("complete"),
+        ]
+
+    def _point(self, end: str) -> Point:
+        return {name: F.col(f"_{end}_{name}") for name in self.fields}
+
+    def _in_contact(self, earlier_end: str, later_end: str) -> Column:
+        earlier, later = f"_{earlier_end}_{self.time}", f"_{later_end}_{self.time}"
+        if self.max_gap_s is None:
+            return F.expr(f"{earlier} IS NOT NULL AND {later} IS NOT NULL")
+        return is_true(seconds_between(earlier, later) <= self.max_gap_s)

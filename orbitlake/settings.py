@@ -84,6 +84,8 @@ class Settings:
             "spark.app.name": self.app_name,
             "spark.master": self.master,
             "spark.sql.session.timeZone": "UTC",
+            # Lets a small cached micro-batch shrink to few tasks.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
             "spark.hadoop.fs.s3a.endpoint": self.storage_endpoint,
             "spark.hadoop.fs.s3a.access.key": self.access_key,
             "spark.hadoop.fs.s3a.secret.key": self.secret_key,

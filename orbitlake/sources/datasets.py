@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
-from orbitlake.sources.spreading import spread_if_small
+from orbitlake.sources.spreading import batch_limit, spread_if_small
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.topics import FolderTopic
 
@@ -30,7 +30,7 @@ class Dataset:
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """Any table as a stream."""
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path(name))
+        return reader.options(**batch_limit(self.spark)).parquet(self.path(name))
 
     def spread(self, name: str, rows: DataFrame, *lot: Column | str) -> DataFrame:
         """Rows of a table, in enough tasks for costly work on all cores even if it is small."""

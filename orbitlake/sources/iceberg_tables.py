@@ -28,9 +28,13 @@ class IcebergTable(DayTable):
         )
 
     def has_load(self, load_id: str) -> bool:
-        self.spark.catalog.refreshTable(self.name)
-        snapshots = self.spark.table(f"{self.name}.snapshots")
-        return not snapshots.where(F.col("summary")[_LOAD_PROPERTY] == load_id).isEmpty()
+        return not self._snapshots_of(load_id).isEmpty()
+
+    def days_of_load(self, load_id: str) -> list[Day]:
+        snapshots = self._snapshots_of(load_id)
+        files = self.spark.table(f"{self.name}.entries").join(snapshots, "snapshot_id", "left_semi")
+        days = files.select(F.col(f"data_file.partition.{self.time_column}_day").cast("string"))
+        return [day for (day,) in days.distinct().collect()]
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -71,6 +75,11 @@ class IcebergTable(DayTable):
             f"map('target-file-size-bytes', '{target_file_bytes:d}', 'min-input-files', '2'))"
         )
 
+    def _snapshots_of(self, load_id: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        snapshots = self.spark.table(f"{self.name}.snapshots")
+        return snapshots.where(F.col("summary")[_LOAD_PROPERTY] == load_id)
+
     def _writer(self, rows: DataFrame, load_id: str | None) -> DataFrameWriterV2:
         writer = self.typed(rows).writeTo(self.name)
         return writer.option(f"snapshot-property.{_LOAD_PROPERTY}", load_id) if load_id else writer

@@ -83,6 +83,7 @@ class ParquetTable(DayTable):
     def create(self, schema: StructType, *, if_missing: bool = False) -> None:
         if if_missing and self.spark.catalog.tableExists(self.name):
             return
+        self.location.make_folder()
         self.spark.sql(
             f"CREATE TABLE {'IF NOT EXISTS ' if if_missing else ''}{self.loads_table} "
             f"({self._column_ddl(schema)}, {DAY_COLUMN} DATE, {LOAD_COLUMN} STRING) "
@@ -103,6 +104,9 @@ class ParquetTable(DayTable):
         self._confirm(load_id)
         return True
 
+    def days_of_load(self, load_id: str) -> list[Day]:
+        return [partition.day for partition in self.partitions(load_id)]
+
     def is_empty(self) -> bool:
         return self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").isEmpty()
 

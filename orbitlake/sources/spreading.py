@@ -1,6 +1,6 @@
-"""Keeping all cores busy on a small input."""
+"""Sizing the work on a folder to the cluster, whether the folder is tiny or huge."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from orbitlake.sources.storage import StoragePath
 
@@ -8,6 +8,16 @@ from orbitlake.sources.storage import StoragePath
 _MIN_TASK_BYTES = 256 * 1024
 _SPLIT_BYTES = 3 * 1024 * 1024
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def batch_limit(spark: SparkSession) -> dict[str, int]:
+    """The file source option that cuts a large backlog into a few tasks per core and batch.
+
+    Progress is then committed every few minutes, and a cached batch fits on the executors.
+    """
+    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+
 
 def spread_if_small(rows: DataFrame, source: StoragePath, *lot: Column | str) -> DataFrame:
     """Deal the rows of a small source over the idle cores, keeping each `lot` together.

@@ -54,6 +54,10 @@ class DayTable(ABC):
     def has_load(self, load_id: str) -> bool:
         """Whether the load was committed."""
 
+    @abstractmethod
+    def days_of_load(self, load_id: str) -> list[Day]:
+        """The days that a load wrote to, until they are compacted or replaced."""
+
     @abstractmethod
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -118,23 +122,22 @@ class DayTable(ABC):
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None
     ) -> None:
-        """Append the rows whose key, which must include the time, the table does not hold."""
+        """Append the rows whose key the table lacks. Keys are unique and include the time."""
         if self.is_empty():
             self.append(rows, load_id)
             return
         with cached(rows):
             stored = self.read_days(self.days_of(rows)).select(*keys).distinct()
-            self.append(rows.join(stored, list(keys), "left_anti"), load_id)
+            # If the rows are few, Spark applies this join to the scan, and no day is shuffled.
+            held = stored.join(rows, list(keys), "left_semi")
+            self.append(rows.join(held, list(keys), "left_anti"), load_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
         """Let each row replace all stored rows with its key. Other days are not rewritten."""
-        if self.is_empty():
-            self.append(rows, load_id)
-            return
         with cached(self.typed(rows)) as changes:
             touched = changes
-            if self.time_column not in keys:
-                touched = changes.unionByName(self.read_keys(changes, keys))
+            if self.time_column not in keys and not self.is_empty():
+                touched = self.read_keys(changes, keys).unionByName(changes)
             days = self.days_of(touched)
             kept = self.read_days(days).join(changes, list(keys), "left_anti")
             self.replace_days(kept.unionByName(changes), days, load_id)

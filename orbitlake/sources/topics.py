@@ -107,15 +107,15 @@ class FolderTopic:
         reader = self.spark.read.schema(schemas.FRAME).options(**_FOLDER_OPTIONS)
         return self._own(reader.parquet(self.path))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The topic's frames, oldest file first, and those of files that arrive later."""
+    def stream(self, **limits: int) -> DataFrame:
+        """The topic's frames, oldest file first, and those of files that arrive later.
+
+        `limits` are options of Spark's file source, such as `maxFilesPerTrigger`.
+        """
         self.folder.make_folder()
-        reader = self.spark.readStream.schema(schemas.FRAME).options(**_FOLDER_OPTIONS)
+        reader = self.spark.readStream.schema(schemas.FRAME).options(**_FOLDER_OPTIONS, **limits)
         # By default Spark forgets, and then skips, files a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._own(reader.parquet(self.path))
+        return self._own(reader.option("maxFileAge", "36500d").parquet(self.path))
 
     def spread(self, frames: DataFrame) -> DataFrame:
         """Frames of this topic, in enough tasks to parse even a small archive on all cores."""

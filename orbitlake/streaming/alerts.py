@@ -101,7 +101,7 @@ def start_safe_mode_alerts(consumer: Consumer, alerts: DayTable, open_runs: DayT
             newest = current.withColumnRenamed("end_time", "timestamp_utc")
             open_runs.upsert(newest, ["satellite_id"], batch.load_id)
 
-    return consumer.consume(prepare, store)
+    return consumer.consume(prepare, store, in_order=True)
 
 
 def start_silence_alerts(
@@ -129,7 +129,7 @@ def start_silence_alerts(
             newest = heard.agg(F.max("last_heard").alias("last_heard"))
             last_heard.upsert(newest, ["satellite_id"], batch.load_id)
 
-    return consumer.consume(prepare, store)
+    return consumer.consume(prepare, store, in_order=True)
 
 
 def _stays(frames: DataFrame, carried: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from orbitlake.sources.storage import StoragePath
 
@@ -22,38 +21,59 @@ class MicroBatch:
     load_id: str
 
 
-@dataclass(frozen=True)
 class StreamJob:
-    """The running queries of one job, upstream first. A `with` block stops them at its end."""
-
-    queries: Sequence[StreamingQuery]
-
-    @property
-    def active(self) -> bool:
-        """Whether the job still runs."""
-        return self.queries[-1].isActive
+    """A running query that hands a stream to `store`, one micro-batch at a time.
+
+    Batches start every `trigger_seconds`; with None, the job ends after the backlog. A `feeder` is
+    a job that writes this one's source, and is watched and stopped along with it. A `with` block
+    stops the job at its end.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        store: Callable[[MicroBatch], None],
+        checkpoint: str,
+        trigger_seconds: float | None,
+        feeder: "StreamJob | None" = None,
+    ):
+        self._store = store
+        self._feeder = feeder
+        self._storing = threading.Lock()
+        self._stopping = False
+        saved_id = StoragePath(stream.sparkSession, checkpoint) / "writer-id"
+        self._writer_id = saved_id.remember(lambda: uuid.uuid4().hex[:16])
+
+        writer = stream.writeStream.foreachBatch(self._handle).outputMode("update")
+        if trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
+        self.query = writer.option("checkpointLocation", checkpoint).start()
 
     def wait(self, interrupted: threading.Event | None = None) -> None:
-        """Block until the job ends or the event is set. A failure of any query is raised."""
-        *feeders, last = self.queries
+        """Block until the job ends or the event is set. A failure is raised."""
         while not (interrupted and interrupted.is_set()):
-            if last.awaitTermination(_POLL_SECONDS):
+            if self.query.awaitTermination(_POLL_SECONDS):
                 return
-            for feeder in feeders:
-                if not feeder.isActive:
-                    feeder.awaitTermination()
+            if self._feeder and not self._feeder.query.isActive:
+                self._feeder.wait()
 
     def catch_up(self) -> None:
         """Block until all that the source holds is stored. The job keeps running."""
-        for query in self.queries:
-            # The first wait can be ended by a trigger that had already looked at the source.
-            query.processAllAvailable()
-            query.processAllAvailable()
+        if self._feeder:
+            self._feeder.catch_up()
+        # The first wait can be ended by a trigger that had already looked at the source.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
 
     def stop(self) -> None:
-        """Stop the job. A micro-batch that is cut short is redone at the next start."""
-        for query in self.queries:
-            query.stop()
+        """Let the micro-batch in progress finish, and stop."""
+        if self._feeder:
+            self._feeder.stop()
+        with self._storing:
+            self._stopping = True
+        self.query.stop()
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -61,24 +81,8 @@ class StreamJob:
     def __exit__(self, *error: object) -> None:
         self.stop()
 
-
-def start_batches(
-    stream: DataFrame,
-    store: Callable[[MicroBatch], None],
-    checkpoint: str,
-    trigger_seconds: float | None,
-) -> StreamJob:
-    """Hand a stream to `store` every `trigger_seconds`; with None, end after the backlog."""
-    writer_id = (StoragePath(stream.sparkSession, checkpoint) / "writer-id").remember(
-        lambda: uuid.uuid4().hex[:16]
-    )
-
-    def handle(rows: DataFrame, number: int) -> None:
-        store(MicroBatch(rows, number, f"{writer_id}-{number:010d}"))
-
-    writer = stream.writeStream.foreachBatch(handle).outputMode("update")
-    if trigger_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-    return StreamJob([writer.option("checkpointLocation", checkpoint).start()])
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        with self._storing:
+            if self._stopping:
+                raise InterruptedError("the job is stopping; this batch is left to its next start")
+            self._store(MicroBatch(rows, number, f"{self._writer_id}-{number:010d}"))

@@ -7,9 +7,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from orbitlake.sources import offsets
+from orbitlake.sources.spreading import batch_limit
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.topics import BrokerTopic, FolderTopic, Topic
-from orbitlake.streaming.batches import MicroBatch, StreamJob, start_batches
+from orbitlake.streaming.batches import MicroBatch, StreamJob
 from orbitlake.streaming.pacing import Spool
 
 DEFAULT_MAX_FRAMES = 10_000
@@ -21,9 +22,9 @@ class Consumer:
     """How one job reads a topic. Each job needs a `checkpoint` of its own.
 
     `start` is 'latest', 'earliest' or a JSON map of offsets. It counts only the first time;
-    afterwards the job resumes from its checkpoint. With `max_frames_per_batch` None, a
-    micro-batch takes all that is there. With `trigger_seconds` None, the job ends once it has
-    read the backlog.
+    afterwards the job resumes from its checkpoint. With `max_frames_per_batch` None, frames are
+    not counted and batches are large. With `trigger_seconds` None, the job ends once it has read
+    the backlog.
     """
 
     topic: Topic
@@ -45,25 +46,34 @@ class Consumer:
         return replace(cls(topic, checkpoint, offsets.EARLIEST, None, None), **changes)
 
     def consume(
-        self, prepare: Callable[[DataFrame], DataFrame], store: Callable[[MicroBatch], None]
+        self,
+        prepare: Callable[[DataFrame], DataFrame],
+        store: Callable[[MicroBatch], None],
+        *,
+        in_order: bool = False,
     ) -> StreamJob:
-        """Start a job: `prepare` transforms the stream of frames, and `store` gets each batch."""
-        feeders = []
-        if isinstance(self.topic, BrokerTopic):
-            frames = self.topic.stream(self.start, self.max_frames_per_batch)
-        else:
-            frames = self.topic.stream().where(offsets.at_or_after(self._first_offsets()))
-            if self.max_frames_per_batch:
-                frames, feeder = self._paced(frames)
-                feeders = feeder.queries
-            else:
-                frames = self.topic.spread(frames)
+        """Start a job: `prepare` transforms the stream of frames, and `store` gets each batch.
+
+        A job that needs its batches `in_order` of arrival must say so. A folder's files are in no
+        particular order, so without a cap such a job gets the whole backlog as one batch.
+        """
+        frames, feeder = self._open(in_order)
         try:
-            job = start_batches(prepare(frames), store, self.checkpoint, self.trigger_seconds)
+            return StreamJob(prepare(frames), store, self.checkpoint, self.trigger_seconds, feeder)
         except BaseException:
-            StreamJob(feeders).stop()
+            if feeder:
+                feeder.stop()
             raise
-        return StreamJob([*feeders, *job.queries])
+
+    def _open(self, in_order: bool) -> tuple[DataFrame, StreamJob | None]:
+        """The stream of frames, and the job that feeds it, if it needs one."""
+        if isinstance(self.topic, BrokerTopic):
+            return self.topic.stream(self.start, self.max_frames_per_batch), None
+        wanted = offsets.at_or_after(self._first_offsets())
+        if self.max_frames_per_batch is not None:
+            return self._paced(self.topic.stream().where(wanted))
+        limits = {} if in_order else batch_limit(self.topic.spark)
+        return self.topic.spread(self.topic.stream(**limits).where(wanted)), None
 
     def _first_offsets(self) -> offsets.Offsets:
         """Where a folder topic is read from: resolved at the first start, and saved."""
@@ -84,7 +94,7 @@ class Consumer:
         folder = FolderTopic(self.topic.spark, f"{self.checkpoint}/spool")
         spool = Spool(folder, self.max_frames_per_batch)
         paced = spool.stream()
-        feeder = start_batches(
+        feeder = StreamJob(
             frames,
             lambda batch: spool.put(batch.rows, batch.load_id),
             f"{self.checkpoint}/spooling",

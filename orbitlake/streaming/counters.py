@@ -62,7 +62,7 @@ def start_sequence_watch(consumer: Consumer, findings: DayTable, counters: DayTa
             known = counters.read_keys(packets, COUNTER)
             counters.upsert(_newest(known.unionByName(packets)), COUNTER, batch.load_id)
 
-    return consumer.consume(prepare, store)
+    return consumer.consume(prepare, store, in_order=True)
 
 
 def _findings(packets: DataFrame, counters: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that a stream keeps current: fleet status, health, contact sessions and throughput."""
 
+import time
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -117,7 +118,7 @@ def start_topic_throughput(
         return throughput.typed(windows.withColumn("window_start", F.col("window.start")))
 
     return consumer.consume(
-        prepare, lambda batch: throughput.upsert(batch.rows, key, batch.load_id)
+        prepare, lambda batch: throughput.upsert(batch.rows, key, batch.load_id), in_order=True
     )
 
 
@@ -186,7 +187,9 @@ def start_contact_sessions(
             (earliest,) = fresh.agg(F.unix_seconds(F.min("start_time"))).first()
             if earliest is None:
                 return
-            in_reach = sessions.read_range(datetime.fromtimestamp(earliest - max_gap_s, UTC))
+            # A broken clock can name a year that Python has no date for.
+            since = min(earliest - max_gap_s, time.time())
+            in_reach = sessions.read_range(datetime.fromtimestamp(since, UTC))
             days = sessions.days_of(in_reach.unionByName(fresh))
             united = _unite(sessions.read_days(days).unionByName(fresh), max_gap_s)
             sessions.replace_days(united, days, batch.load_id)

@@ -31,7 +31,7 @@ from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.tables import DayTable
 from orbitlake.sources.topics import Topic
-from orbitlake.streaming.batches import MicroBatch, StreamJob, start_batches
+from orbitlake.streaming.batches import MicroBatch, StreamJob
 from orbitlake.streaming.consumer import Consumer
 
 _TRACED = record(**fields_of(TELEMETRY), **fields_of(FRAME, *POSITION))
@@ -142,6 +142,7 @@ def start_deduplication(consumer: Consumer, table: DayTable) -> StreamJob:
         lambda batch: table.insert_missing(
             ingest.first_arrivals(batch.rows), MESSAGE_KEY, batch.load_id
         ),
+        in_order=True,
     )
 
 
@@ -149,7 +150,7 @@ def start_publishing(
     records: DataFrame, topic: Topic, checkpoint: str, trigger_seconds: float | None = None
 ) -> StreamJob:
     """Send a stream of `key` and `value` records to a topic. A failed delivery fails the job."""
-    return start_batches(
+    return StreamJob(
         records, lambda batch: topic.publish(batch.rows, batch.load_id), checkpoint, trigger_seconds
     )
 

@@ -37,7 +37,7 @@ class Spool:
 
     def stream(self) -> DataFrame:
         """The spooled frames as a stream."""
-        return self.topic.stream(self.files_per_batch)
+        return self.topic.stream(maxFilesPerTrigger=self.files_per_batch)
 
     def put(self, frames: DataFrame, delivery_id: str) -> None:
         """Queue frames, once per `delivery_id`."""

@@ -118,6 +118,8 @@ def _spoilt(dice: random.Random, row: dict) -> dict:
         packets[0] = packets[0] | dice.choice(damage)
     elif fault == 10 and packets:
         packets.append(dice.choice([None, packets[0]]))
+    elif fault == 11:
+        row[schemas.GROUP_OF_READING[name]][name] += dice.choice([-0.5, 9.0])
     return row
 
 

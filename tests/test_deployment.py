@@ -31,7 +31,11 @@ def test_the_defaults_read_new_frames_from_a_broker_every_thirty_seconds(spark):
     assert consumer.topic == BrokerTopic(spark, "localhost:9092", TOPIC)
     assert (consumer.start, consumer.trigger_seconds) == ("latest", 30)
     assert consumer.max_frames_per_batch == 10_000
-    assert set(settings.spark_options()) == {"spark.app.name", "spark.sql.session.timeZone"}
+    assert set(settings.spark_options()) == {
+        "spark.app.name",
+        "spark.sql.session.timeZone",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning",
+    }
 
 
 def test_catalog_and_storage_come_from_the_environment():

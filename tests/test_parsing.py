@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -96,7 +97,8 @@ def test_odd_list_elements_keep_their_places(spark):
     assert row["payload_packets"] == [blank] * 5 + [blank | {"apid": 100, "raw_data": b"A"}]
 
 
-def test_a_value_is_an_object_exactly_when_pythons_parser_says_so(spark):
+def mutated_values():
+    """A sound value cut at every length, and with a few bytes changed at random places."""
     dice = random.Random(3)
     sound = wire(message(packets=[packet(100, 1, b"ab"), packet(101, 2)]))
     values = [sound[:length] for length in range(len(sound) + 1)]
@@ -104,16 +106,51 @@ def test_a_value_is_an_object_exactly_when_pythons_parser_says_so(spark):
         place = dice.randrange(len(sound))
         noise = bytes(dice.choices(b'{}[]",:\\ \t\n0-.ex\'\xc3', k=dice.randrange(3)))
         values.append(sound[:place] + noise + sound[place + dice.randrange(3) :])
+    for old, new in [
+        (b'"apid": 100', b'"apid": 100, "apid": 100'),
+        (b'"solar_w"', b'"battery_v"'),
+        (b"28.0", b"NaN"),
+        (b"28.0", b"1e999"),
+        (b"28.0", b"9" * 50),
+    ]:
+        values += [sound.replace(old, new), sound.replace(old, new).replace(b"state", b"State")]
+    return values
+
+
+def as_object(value):
+    """What Python's parser makes of a value, if that is an object."""
+    try:
+        parsed = json.loads(value.decode())
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
 
-    def is_object(value):
-        try:
-            return isinstance(json.loads(value.decode()), dict)
-        except ValueError:
-            return False
 
-    parsed = parse_frames(frames(spark, values), schemas.WIRE_MESSAGE)
-    verdicts = rows_of(parsed, "frame_value", "is_object")
-    assert [value for value, verdict in verdicts if verdict != is_object(value)] == []
+def test_a_value_is_an_object_exactly_when_pythons_parser_says_so(spark):
+    parsed = parse_frames(frames(spark, mutated_values()), schemas.WIRE_MESSAGE)
+    found = rows_of(parsed, "frame_value", "is_object")
+    assert [value for value, is_object in found if is_object == (as_object(value) is None)] == []
+
+
+def test_drift_agrees_with_a_field_by_field_check(spark):
+    def issues(fields, expected, prefix=""):
+        for name in fields.keys() | expected.keys():
+            if name not in expected:
+                yield prefix + name, "unknown"
+            elif fields.get(name) is None:
+                yield prefix + name, "absent"
+            elif type(fields[name]) not in expected[name]:
+                yield prefix + name, "wrong_type"
+            elif name in schemas.READING_GROUPS:
+                numbers = dict.fromkeys(schemas.READING_GROUPS[name], (int, float))
+                yield from issues(fields[name], numbers, f"{name}.")
+
+    values = mutated_values()
+    top = {name: (type(value),) for name, value in json.loads(GOOD).items()}
+    objects = filter(None, map(as_object, values))
+    expected = Counter(issue for fields in objects for issue in issues(fields, top))
+    found = message_schema_drift(frames(spark, values)).groupBy("field_path", "issue").sum("frames")
+    assert {(path, issue): count for path, issue, count in rows_of(found)} == dict(expected)
 
 
 def test_drift_names_each_issue_once_per_frame(spark):

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -19,7 +20,7 @@ from orbitlake.operators.messages import merge_messages
 from orbitlake.plans import audits, models, reports, tables
 from orbitlake.sources.datasets import Dataset
 from tests.building import at, message, telemetry
-from tests.comparing import assert_same_rows, query_duckdb, records_of, rows_of
+from tests.comparing import assert_same_rows, records_of, rows_of
 
 key_of = itemgetter(*schemas.MESSAGE_KEY)
 CUT = models.TRAINING_CUT
@@ -243,13 +244,14 @@ def test_a_forecast_does_not_look_ahead(spark, data_root):
 
 
 def test_compaction_keeps_every_day_as_it_was(spark, data):
-    statement = """
-        SELECT make_timestamp(epoch_us(timestamp_utc))::DATE AS day, count(*) AS stored,
-               count(DISTINCT (satellite_id, timestamp_utc)) AS messages,
-               coalesce(sum(list_sum([octet_length(p.raw_data) FOR p IN payload_packets])), 0)
-        FROM satellite_telemetry GROUP BY day
-    """
+    days = defaultdict(list)
+    for row in records_of(data.telemetry):
+        size = sum(len(p["raw_data"] or b"") for p in row["payload_packets"] or () if p)
+        days[row["timestamp_utc"].date()].append((key_of(row), size))
     found = rows_of(tables.bronze_compaction(spark, data.folder))
-    assert [row[:4] for row in found] == rows_of(query_duckdb(statement, data.folder))
+    assert [row[:4] for row in found] == [
+        (day, len(rows), len(dict(rows)), sum(size for _, size in rows))
+        for day, rows in sorted(days.items())
+    ]
     assert max(row[4] for row in found) > 1
     assert {row[5] for row in found} == {1}

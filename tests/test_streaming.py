@@ -1,6 +1,7 @@
 """Streams store the same rows wherever batches end, and whenever they crash."""
 
 import threading
+import time
 from collections import Counter
 from functools import partial
 from itertools import pairwise
@@ -14,6 +15,7 @@ from orbitlake import schemas
 from orbitlake.cli import MONITORS
 from orbitlake.plans import sql
 from orbitlake.plans.ingest import telemetry_paced_ingest
+from orbitlake.sources import spreading
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
 from orbitlake.sources.parquet_tables import ParquetTable
@@ -21,7 +23,7 @@ from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming import alerts, ingest, pacing
 from orbitlake.streaming.consumer import Consumer
 from orbitlake.streaming.supervisor import RestartPolicy, supervise
-from tests.building import PROFILES, TOPIC, at, frame, frames, message, table, wire
+from tests.building import PROFILES, TOPIC, at, frame, frames, message, packet, table, wire
 from tests.comparing import assert_same_table, query_duckdb, rows_of
 
 NO_PAUSE = RestartPolicy(max_restarts=5, first_pause_s=0)
@@ -76,7 +78,7 @@ def send(topic, *offsets):
 
 
 def stored_offsets(bronze):
-    return [(time - at(0)).seconds for (time,) in rows_of(bronze.read(), "timestamp_utc")]
+    return [(made - at(0)).seconds for (made,) in rows_of(bronze.read(), "timestamp_utc")]
 
 
 @pytest.mark.parametrize("name", MONITORS)
@@ -95,7 +97,8 @@ def test_monitors_survive_batch_boundaries_and_crashes(
             crashes.set()
         restarts += supervise(lambda: start(consumer(), *tables), NO_PAUSE)
         crashes.clear()
-    assert restarts == len(tables)
+    # A job with a watermark commits once more, in a batch without data that moves the watermark.
+    assert restarts == len(tables) + (name == "throughput")
 
     expected = query_duckdb(sql.statement(PLAN_OF_MONITOR[name]), awkward_data)
     result = tables[0].read()
@@ -103,6 +106,19 @@ def test_monitors_survive_batch_boundaries_and_crashes(
     assert_same_table(result.select("*", *nested).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", MONITORS)
+def test_clocks_at_the_ends_of_the_calendar_stop_no_monitor(
+    spark, lakehouse, topic, consumer, name
+):
+    start, *specs = MONITORS[name]
+    tables = [lakehouse.create(spec) for spec in specs]
+    sent = message(state="SAFE_MODE", packets=[packet(102, 0, bytes(4))])
+    for offset, clock in enumerate(("9999-12-31T23:59:59-08:00", "0001-01-01T00:00:00+08:00")):
+        topic.deliver(frames(spark, [wire(sent, timestamp_utc=clock)], offset * 1000))
+        start(consumer(), *tables).wait()
+    assert tables[0].read().count() > 0
+
+
 def test_a_crash_between_tables_doubles_rows_in_none(
     spark, lakehouse, topic, consumer, bronze, crashes
 ):
@@ -114,6 +130,20 @@ def test_a_crash_between_tables_doubles_rows_in_none(
     assert [each.read().count() for each in (bronze, *others)] == [2, 1, 3]
 
 
+def test_a_stop_lets_the_batch_in_progress_finish(topic, consumer):
+    begun, counts = threading.Event(), []
+
+    def store_slowly(batch):
+        begun.set()
+        time.sleep(1)
+        counts.append(batch.rows.count())
+
+    send(topic, 0, 1)
+    with consumer(trigger_seconds=60).consume(lambda stream: stream, store_slowly) as job:
+        assert begun.wait(60)
+    assert counts == [2] and job.query.exception() is None
+
+
 def test_the_supervisor_gives_up_at_its_limit(topic, consumer, bronze, crashes):
     send(topic, 0)
     crashes.set()
@@ -170,8 +200,8 @@ def test_a_paced_job_on_a_timer_follows_the_topic_until_it_is_stopped(topic, con
         for offsets in ((0, 1, 2), (3, 4)):
             send(topic, *offsets)
             job.catch_up()
-        assert job.active
-    assert not any(query.isActive for query in job.queries)
+        assert job.query.isActive
+    assert not topic.spark.streams.active
     assert stored_offsets(bronze) == [0, 1, 2, 3, 4]
     assert len(bronze.partitions()) == 3
     with pytest.raises(ValueError, match="new checkpoint"):
@@ -190,6 +220,21 @@ def test_pacing_keeps_offset_order_when_frame_times_do_not(
     assert batches == [place // 8 for place in range(30)]
 
 
+def test_a_large_backlog_is_committed_in_parts_unless_order_matters(
+    lakehouse, topic, consumer, bronze, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(spreading, "_BATCH_BYTES_PER_CORE", 1)
+    for offset in (2, 1, 0):
+        topic.deliver(frames(topic.spark, [wire()], first_offset=offset))
+    ingest.start_telemetry_ingest(consumer(), bronze).wait()
+    assert len(bronze.partitions()) == bronze.read().count() == 3
+
+    first_arrivals = lakehouse.create(ingest.FIRST_ARRIVALS)
+    other = Consumer.backfill(topic, str(tmp_path / "other"))
+    ingest.start_deduplication(other, first_arrivals).wait()
+    assert rows_of(first_arrivals.read(), "frame_offset") == [(0,)]
+
+
 def test_the_paced_plan_reads_every_frame_once_within_the_cap(spark, awkward_data):
     ledger = rows_of(telemetry_paced_ingest(spark, str(awkward_data), 400))
     recorded = query_duckdb(sql.statement("frame_parse_permissive"), awkward_data)
