@@ -92,10 +92,11 @@ def packet_elements(messages: DataFrame, *, keep_empty: bool = False) -> DataFra
 
     With `keep_empty`, a message without packets stays as one row of null packet columns.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in messages.columns if name != "payload_packets"]
-    elements = messages.select(*others, explode("payload_packets").alias("packet_index", "packet"))
-    return elements.select(*others, "packet_index", "packet.*")
+    # Before an inner explode, Catalyst would compute the list twice more to test it for emptiness.
+    element = F.posexplode_outer("payload_packets").alias("packet_index", "packet")
+    elements = messages.select(*others, element).select(*others, "packet_index", "packet.*")
+    return elements if keep_empty else elements.dropna(subset="packet_index")
 
 
 def with_headers(elements: DataFrame) -> DataFrame:

@@ -37,10 +37,10 @@ def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     # Python producers write bare NaN and Infinity. The setting that reads those would also take
     # the string "NaN" for a number, so it is used only for the values that need it.
     flawed = F.col("flawed")
-    sound_apart_from_those = _is_json(F.regexp_replace(flawed, "NaN|Infinity", "0"))
+    sound_but_for_nan = _is_json(F.regexp_replace(flawed, "NaN|Infinity", "0"))
     first_reading = F.struct(*wrapper.names)
     reading = F.when(flawed.isNull() | _is_json(flawed), first_reading).when(
-        sound_apart_from_those, F.from_json(flawed, wrapper, _LENIENT)
+        sound_but_for_nan, F.from_json(flawed, wrapper, _LENIENT)
     )
     checked = parsed.select(*frames.columns, F.inline(F.array(reading)))
     message = F.when(F.isnotnull("closed"), F.col("message"))
@@ -53,6 +53,8 @@ def parse_frames(frames: DataFrame, schema: StructType) -> DataFrame:
     Names are case-sensitive and unknown fields are ignored. A missing or wrongly typed field is
     null and leaves the others intact. No value can fail the job.
     """
+    if taken := sorted({*frames.columns, "is_object"}.intersection(schema.names)):
+        raise ValueError(f"these message fields clash with columns of the frames: {taken}")
     message = F.col("message")
     fields = {field.name: message[field.name] for field in schema}
     for field in filter(_is_list_of_objects, schema):

@@ -24,25 +24,31 @@ from orbitlake.sources.storage import TemporaryFolder
 from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming.ingest import start_telemetry_ingest
 
+# Default points of the drills' timelines.
 MARCH_31 = datetime(2026, 3, 31, tzinfo=UTC)
 APRIL_1 = datetime(2026, 4, 1, tzinfo=UTC)
 APRIL_2 = datetime(2026, 4, 2, tzinfo=UTC)
 
-_READ_PAUSE_S = 0.1
+_PAUSE_S = 0.1
+_NEVER_AGAIN_S = 10**9
 
 
 def telemetry_ingest_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = APRIL_1
 ) -> DataFrame:
-    """Stop the ingest part of the way, resume it, and start it once more with nothing to do.
+    """Stop the ingest while frames are waiting, resume it, and start it once more for nothing.
 
     The later starts ask for 'latest', which the checkpoint must override. Returns the stored
     rows per satellite and day.
     """
     frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
     drill.topic.deliver(frames.where(_sent_before(stop_at)))
-    drill.ingest()
-    drill.topic.deliver(frames.where(~_sent_before(stop_at)))
+    # The first trigger fires at once; the job is stopped long before the second.
+    slow = drill.consumer(drill.topic, trigger_seconds=_NEVER_AGAIN_S)
+    with start_telemetry_ingest(slow, drill.bronze) as job:
+        while job.query.lastProgress is None:
+            job.query.awaitTermination(_PAUSE_S)
+        drill.topic.deliver(frames.where(~_sent_before(stop_at)))
     drill.ingest(offsets.LATEST)
     drill.ingest(offsets.LATEST)
     return drill.stored_per_day()
@@ -98,13 +104,13 @@ def bronze_read_during_ingest(
     drill.bronze.append(data.telemetry, load_id="history")
     notebook = spark.newSession()
     unsent, seen = data.telemetry_topic.read(), set()
-    consumer = drill.consumer(drill.topic, trigger_seconds=_READ_PAUSE_S)
+    consumer = drill.consumer(drill.topic, trigger_seconds=_PAUSE_S)
     with ThreadPoolExecutor(1) as pool, start_telemetry_ingest(consumer, drill.bronze) as job:
         for due in (*map(_sent_before, commits_at), F.lit(True)):
             drill.topic.deliver(unsent.where(due))
             unsent = unsent.where(~due)
             commit = pool.submit(job.catch_up)
-            while wait([commit], _READ_PAUSE_S).not_done:
+            while wait([commit], _PAUSE_S).not_done:
                 seen.add(notebook.sql(f"SELECT count(*) FROM {drill.bronze.name}").first()[0])
             commit.result()
 

@@ -97,6 +97,11 @@ def test_odd_list_elements_keep_their_places(spark):
     assert row["payload_packets"] == [blank] * 5 + [blank | {"apid": 100, "raw_data": b"A"}]
 
 
+def test_a_schema_may_not_reuse_a_frame_column(spark):
+    with pytest.raises(ValueError, match="topic"):
+        parse_frames(frames(spark, []), schemas.FRAME)
+
+
 def mutated_values():
     """A sound value cut at every length, and with a few bytes changed at random places."""
     dice = random.Random(3)
