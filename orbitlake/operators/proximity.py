@@ -42,6 +42,7 @@ def close_approaches(
     cell = F.xxhash64(*(f"cell_{axis}" for axis in reach)).alias("cell")
     a = probes.select(cell, "satellite_id", "points").toDF("cell", "satellite_a", "points_a")
     b = tracks.select(cell, "satellite_id", "points").toDF("cell", "satellite_b", "points_b")
+    # Both sides grow with the fleet, and Spark underestimates exploded rows: never broadcast.
     pairs = (
         a.join(b.hint("merge"), "cell")
         .where(F.col("satellite_a") < F.col("satellite_b"))

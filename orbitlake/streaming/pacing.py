@@ -17,10 +17,13 @@ from orbitlake.series import PER_PARTITION, Series, max_before, sum_before
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.topics import FolderTopic
 
+# A micro-batch is parsed by one task per file: by a few if it is small, by more if it is large.
+_FEW_FILES = 4
+_MIN_FRAMES_PER_FILE = 2_500
 _MAX_FRAMES_PER_FILE = 100_000
 
-# All partitions share one queue, so its slices are short.
-_QUEUE = Series(keys=(), time="due", ties=POSITION, slice_width=10)
+# All partitions share one queue. Only a count per five minutes of it comes together in one task.
+_QUEUE = Series(keys=(), time="due", ties=POSITION, slice_width=300)
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,9 @@ class Spool:
 
     @property
     def files_per_batch(self) -> int:
-        """A large micro-batch is spread over several files, and so over several tasks."""
-        return math.ceil(self.max_frames / _MAX_FRAMES_PER_FILE)
+        """How many files together hold one micro-batch."""
+        few = min(_FEW_FILES, self.max_frames // _MIN_FRAMES_PER_FILE)
+        return max(few, math.ceil(self.max_frames / _MAX_FRAMES_PER_FILE))
 
     def stream(self) -> DataFrame:
         """The spooled frames as a stream."""
