@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitlake import maintenance, schemas
+from orbitlake import maintenance, schemas, silver
 from orbitlake.operators.export import keyed_records, wire_records
 from orbitlake.plans import audits, drills, models, packets, publishing, reports, streams, tables
 from orbitlake.plans import ingest as ingest_plans
@@ -114,8 +114,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", nargs="?", default=str(BRONZE_TELEMETRY))
     option("--target-file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
-    option = command("rollup", _rollup)
+    option = command("build", _build)
+    option("table", choices=silver.TABLES)
     option("days", nargs="*", metavar="yyyy-MM-dd", help="the days to redo; all by default")
+    option("--fleet", help="Parquet file or folder of fleet settings, which `telemetry` needs")
 
     option = command("run", _run_plan)
     option("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
@@ -206,9 +208,14 @@ def _compact(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) ->
     lakehouse.open(arguments.table).compact(arguments.target_file_bytes)
 
 
-def _rollup(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
-    """Refresh the hourly rollup from the bronze table."""
-    maintenance.refresh_hourly_rollup(lakehouse, arguments.days or None)
+def _build(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
+    """Rebuild a silver table, or some of its days, from the bronze table."""
+    table, inputs = silver.TABLES[arguments.table], []
+    if table is silver.TELEMETRY:
+        if not arguments.fleet:
+            raise ValueError("silver.telemetry needs --fleet")
+        inputs.append(lakehouse.spark.read.schema(schemas.FLEET).parquet(arguments.fleet))
+    table.refresh(lakehouse, *inputs, days=arguments.days or None)
 
 
 def _run_plan(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:

@@ -1,6 +1,4 @@
-"""Jobs that change stored tables: backfills, corrections and refreshes. Each is safe to rerun."""
-
-from collections.abc import Sequence
+"""Looking after stored tables: backfills, corrections and checks. Each is safe to rerun."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +6,10 @@ from pyspark.sql import functions as F
 from orbitlake import schemas
 from orbitlake.functions.numbers import finite
 from orbitlake.operators import ingest, weather
-from orbitlake.operators.fleet import hourly_rollup
 from orbitlake.operators.messages import reading
-from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, Lakehouse, TableSpec
+from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import materialise
-from orbitlake.sources.tables import Day, DayTable
+from orbitlake.sources.tables import DayTable
 
 WEATHER_QUARANTINE = TableSpec("climate", "weather_quarantine", schemas.WEATHER, "datetime")
 
@@ -52,17 +49,6 @@ def merge_weather(table: DayTable, batch: DataFrame, quarantine: DayTable) -> Da
     return report
 
 
-def refresh_hourly_rollup(lakehouse: Lakehouse, days: Sequence[Day] | None = None) -> DayTable:
-    """Rebuild `silver.hourly_rollup` from the bronze table: some days, or all of them.
-
-    A re-sent message can change a stored one's values, so sums cannot just be added to. A day
-    holds all copies of its messages, which makes it the smallest unit that can be redone exactly.
-    """
-    bronze = lakehouse.table(BRONZE_TELEMETRY)
-    rows = bronze.read() if days is None else bronze.read_days(days)
-    return lakehouse.save_silver("hourly_rollup", hourly_rollup(rows), "hour_start")
-
-
 def verify_copy(source: DataFrame, copy: DataFrame) -> None:
     """Raise unless a copy made through a topic holds the source's bronze rows, equally often.
 

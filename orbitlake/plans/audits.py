@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitlake import silver
 from orbitlake.operators import orbits, power, signals, states, thermal
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
@@ -26,8 +27,8 @@ def state_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `silver.state_episodes`, one row per stay in a state, and return it."""
-    rows = states.state_episodes(Dataset(spark, data_dir).telemetry)
-    return Sandbox(spark).lakehouse.save_silver("state_episodes", rows, "start_time").read()
+    telemetry = Dataset(spark, data_dir).telemetry
+    return silver.STATE_EPISODES.build(Sandbox(spark).lakehouse, telemetry).read()
 
 
 def power_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ _NEVER_AGAIN_S = 10**9
 def telemetry_ingest_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = APRIL_1
 ) -> DataFrame:
-    """Stop the ingest while frames are waiting, resume it, and start it once more for nothing.
+    """Stop the ingest while frames are waiting, resume it, and start it with nothing to read.
 
     The later starts ask for 'latest', which the checkpoint must override. Returns the stored
     rows per satellite and day.

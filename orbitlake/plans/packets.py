@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitlake import silver
 from orbitlake.operators import link, packets, payload_audits
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
@@ -20,15 +21,14 @@ def packet_assign_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `silver.packets`, every packet with its header and status, and return it."""
-    rows = packets.packet_table(Dataset(spark, data_dir).telemetry)
-    table = Sandbox(spark).lakehouse.save_silver("packets", rows, "timestamp_utc")
+    table = silver.PACKETS.build(Sandbox(spark).lakehouse, Dataset(spark, data_dir).telemetry)
     return _with_hex_data(table.read())
 
 
 def payload_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `silver.payload_values`, what each intact packet reports, and return it."""
-    rows = packets.payload_values(Dataset(spark, data_dir).telemetry)
-    return Sandbox(spark).lakehouse.save_silver("payload_values", rows, "timestamp_utc").read()
+    telemetry = Dataset(spark, data_dir).telemetry
+    return silver.PAYLOAD_VALUES.build(Sandbox(spark).lakehouse, telemetry).read()
 
 
 def payload_mix_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlake import maintenance
+from orbitlake import maintenance, silver
 from orbitlake.functions.numbers import finite
 from orbitlake.functions.times import SECONDS_PER_DAY, second_of_day, utc_day
-from orbitlake.operators import ingest, messages
-from orbitlake.operators.messages import message_day, packets_size, reading
+from orbitlake.operators import ingest
+from orbitlake.operators.messages import merge_messages, message_day, packets_size, reading
 from orbitlake.operators.weather import READING_KEY
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
@@ -105,8 +105,7 @@ def adhoc_sql_state_summary(
 def silver_telemetry_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `silver.telemetry`, one flat row per message, and return it."""
     data = Dataset(spark, data_dir)
-    rows = messages.silver_telemetry(data.telemetry, data.fleet)
-    return Sandbox(spark).lakehouse.save_silver("telemetry", rows, "timestamp_utc").read()
+    return silver.TELEMETRY.build(Sandbox(spark).lakehouse, data.telemetry, data.fleet).read()
 
 
 def telemetry_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +158,7 @@ def bronze_compaction(
     bronze.compact(target_file_bytes)
     after = bronze.files_per_day().select("day", F.col("files").alias("files_after"))
     days = (
-        messages.merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packets_size()))
+        merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packets_size()))
         .groupBy(message_day())
         .agg(
             F.sum("copies").alias("stored_rows"),
@@ -174,10 +173,10 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly rollup, add the topic's messages to bronze, and refresh only their days."""
     data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
     bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
-    maintenance.refresh_hourly_rollup(sandbox.lakehouse)
+    silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse)
     bronze.append(ingest.to_bronze(data.frames), "arrivals", cluster=False)
     touched = bronze.days_of_load("arrivals")
-    return maintenance.refresh_hourly_rollup(sandbox.lakehouse, touched).read()
+    return silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse, days=touched).read()
 
 
 def _day_partitions(lakehouse: Lakehouse, spec: TableSpec) -> DataFrame:

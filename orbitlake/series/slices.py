@@ -58,7 +58,7 @@ class Series:
 PER_SATELLITE = Series()
 
 # A replay can bring a satellite's whole history within the hour, so these slices are short.
-BY_ARRIVAL = Series(time="frame_time", ties=POSITION, slice_width=60)
+BY_ARRIVAL = Series(time="frame_time", ties=POSITION, slice_width=300)
 
 # A partition's frames by offset. Offsets are unique, so a slice holds at most its width.
 PER_PARTITION = Series(("topic", "frame_partition"), "frame_offset", slice_width=16_384)

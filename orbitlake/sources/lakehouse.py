@@ -69,16 +69,6 @@ class Lakehouse:
         """A table, created first if it is missing."""
         return self.create(spec, if_missing=True)
 
-    def silver(self, name: str, schema: StructType, time_column: str) -> DayTable:
-        """A table of derived data, created first if it is missing."""
-        return self.ensure(TableSpec("silver", name, schema, time_column))
-
-    def save_silver(self, name: str, rows: DataFrame, time_column: str) -> DayTable:
-        """Store a job's result. A rerun replaces its days instead of appending."""
-        table = self.silver(name, rows.schema, time_column)
-        table.replace_days(rows)
-        return table
-
     def set_up(self) -> None:
         """Create whichever of the namespaces and the two base tables are missing."""
         for namespace in NAMESPACES:

@@ -1,12 +1,14 @@
 """Sizing the work on a folder to the cluster, whether the folder is tiny or huge."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from orbitlake.sources.storage import StoragePath
 
 # A task is not worth starting for less than the first; Spark splits by itself from the second.
 _MIN_TASK_BYTES = 256 * 1024
-_SPLIT_BYTES = 3 * 1024 * 1024
+_SPLIT_BYTES = 4 * 1024 * 1024
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -23,9 +25,9 @@ def spread_if_small(rows: DataFrame, source: StoragePath, *lot: Column | str) ->
     """Deal the rows of a small source over the idle cores, keeping each `lot` together.
 
     Spark gives a task several megabytes of Parquet at least, which for JSON work is seconds of
-    computing. A source that fills all cores by itself is not shuffled.
+    computing. A source that keeps half of the cores busy by itself is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = source.size()
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *lot) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    files, size = source.usage()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    splits = max(files, math.ceil(size / _SPLIT_BYTES), 1)
+    return rows.repartition(tasks, *lot) if tasks > 2 * splits else rows

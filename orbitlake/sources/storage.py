@@ -32,9 +32,10 @@ class StoragePath:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless the path exists."""

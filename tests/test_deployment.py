@@ -148,16 +148,18 @@ def test_weather_commands(spark, command, data_root):
     assert f"|{warm} " in command("sql", statement, "--set", "limit=60")
 
 
-def test_telemetry_commands(spark, command, environment, tmp_path):
+def test_telemetry_commands(spark, command, environment, data_root, tmp_path):
     FolderTopic(spark, environment["TOPIC_FOLDER"]).deliver(frames(spark, [wire(), None]))
     FolderTopic(spark, str(tmp_path / "archive")).deliver(frames(spark, [wire(), wire(message(1))]))
     command("ingest", "--backlog-only", "--dead-letters")
     command("backfill", tmp_path / "archive")
     command("compact")
-    command("rollup")
+    command("build", "hourly_rollup", "2026-03-31")
+    command("build", "telemetry", "--fleet", data_root / "sf0.001" / "satellite_fleet.parquet")
     command("publish", "bronze.satellite_telemetry", TOPIC)
     command("monitor", "status", "--backlog-only")
     assert spark.table("bronze.dead_letters").count() == 1
+    assert spark.table("silver.telemetry").count() == 2
     assert rows_of(spark.table("silver.hourly_rollup"), "messages") == [(2,)]
     assert rows_of(spark.table("silver.fleet_status"), "frames") == [(3,)]
 

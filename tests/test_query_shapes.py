@@ -7,6 +7,7 @@ import pytest
 from orbitlake.cli import all_plans
 from orbitlake.operators import ingest
 from orbitlake.sources.datasets import Dataset
+from orbitlake.sources.topics import FolderTopic
 
 
 @pytest.fixture
@@ -31,6 +32,14 @@ def test_the_ingest_neither_shuffles_nor_parses_in_a_filter(spark, data_root, pl
     assert not re.search(r"Filter .*(from_json|RLIKE)", plan)
 
 
+def test_an_archive_of_many_files_is_not_spread(spark, data_root, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    recorded = Dataset(spark, str(data_root / "sf0.1")).telemetry_topic.read()
+    topic.deliver(recorded.repartition(spark.sparkContext.defaultParallelism))
+    frames = topic.read()
+    assert topic.spread(frames) is frames
+
+
 @pytest.mark.parametrize("name", ["packet_encode", "frame_packet_decode"])
 def test_codecs_stay_in_the_jvm_and_do_not_shuffle(plan_text, name):
     assert not re.search("Exchange|Python|Pandas", plan_text(name))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from orbitlake import maintenance, schemas
+from orbitlake import maintenance, schemas, silver
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER
 from orbitlake.sources.storage import StoragePath
 from orbitlake.streaming.ingest import DEAD_LETTERS
@@ -214,10 +214,19 @@ def test_sql_parameters_are_bound_not_pasted(lakehouse, climate, readings):
     assert temps(lakehouse.sql(statement, {"sky": "' OR '' = '"})) == []
 
 
-def test_a_silver_rerun_replaces_its_days(lakehouse, readings):
-    for temp in (1.0, 2.0):
-        silver = lakehouse.save_silver("copy", readings(weather(0, temp)), "datetime")
-    assert temps(silver.read()) == [2.0]
+def test_a_silver_rerun_replaces_its_days(spark, lakehouse):
+    for volts in (27.0, 26.0):
+        rollup = silver.HOURLY_ROLLUP.build(lakehouse, telemetry(spark, [message(battery_v=volts)]))
+    assert rows_of(rollup.read(), "min_battery_v") == [(26.0,)]
+
+
+def test_a_late_message_can_unite_the_episodes_of_two_days(spark, lakehouse):
+    rows = [message(0), message(100)]
+    assert silver.STATE_EPISODES.build(lakehouse, telemetry(spark, rows)).read().count() == 2
+    episodes = silver.STATE_EPISODES.build(lakehouse, telemetry(spark, [*rows, message(50)]))
+    assert rows_of(episodes.read(), "messages") == [(3,)]
+    with pytest.raises(ValueError, match="as a whole"):
+        silver.STATE_EPISODES.refresh(lakehouse, days=["2026-04-01"])
 
 
 def test_a_backfill_adds_only_what_is_missing_and_rewrites_nothing(spark, lakehouse):
@@ -254,9 +263,9 @@ def test_merging_weather_twice_changes_nothing(lakehouse, climate, readings):
 def test_a_rollup_refresh_redoes_only_the_given_days(spark, lakehouse):
     bronze = lakehouse.create(BRONZE_TELEMETRY)
     bronze.append(telemetry(spark, [message(0), message(DAY)]))
-    before = files_of(maintenance.refresh_hourly_rollup(lakehouse))
+    before = files_of(silver.HOURLY_ROLLUP.refresh(lakehouse))
     bronze.append(telemetry(spark, [message(0, battery_v=26.0), message(1, battery_v=27.0)]))
     for _ in range(2):
-        rollup = maintenance.refresh_hourly_rollup(lakehouse, ["2026-03-31"])
+        rollup = silver.HOURLY_ROLLUP.refresh(lakehouse, days=["2026-03-31"])
     assert rows_of(rollup.read(), "messages", "mean_battery_v") == [(1, 28.0), (2, 26.5)]
     assert [file.parent.name for file in before & files_of(rollup)] == ["event_date=2026-04-01"]
