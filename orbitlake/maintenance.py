@@ -74,6 +74,7 @@ def verify_copy(source: DataFrame, copy: DataFrame) -> None:
 
 def _fingerprint(rows: DataFrame) -> str:
     """A name for a bag of rows that does not depend on their order."""
-    digest = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(38, 0)")
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.xxhash64(F.to_json(F.struct("*"), options)).cast("decimal(38, 0)")
     count, total = rows.agg(F.count("*"), F.sum(digest)).first()
     return f"batch-{count}-{int(total or 0) % 2**64:016x}"

@@ -26,6 +26,8 @@ def operating_mode_clusters(
     until at most `tolerance` of them lie nearer to another cluster's mean than to their own.
     Centres that are nearly right from the start keep that to two or three passes.
     """
+    if clusters < 1 or max_passes < 1 or not 0 <= tolerance < 1:
+        raise ValueError("clusters and passes must be positive, and the tolerance a share below 1")
     messages = merge_messages(telemetry, *SENSOR_READINGS).dropna(subset=SENSOR_READINGS)
     points = _standardised(materialise(messages))
     centres = _first_centres(points, clusters)

@@ -51,7 +51,8 @@ class Lakehouse:
         """Create a namespace if it is missing."""
         statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}{self.suffix}"
         if self.warehouse:
-            statement += f" LOCATION {sql_text(self._folder(namespace))}"
+            folder = StoragePath(self.spark, self._folder(namespace))
+            statement += f" LOCATION {sql_text(folder.absolute)}"
         self.spark.sql(statement)
 
     def table(self, spec: TableSpec) -> DayTable:

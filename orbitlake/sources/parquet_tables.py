@@ -88,7 +88,8 @@ class ParquetTable(DayTable):
             f"CREATE TABLE {'IF NOT EXISTS ' if if_missing else ''}{self.loads_table} "
             f"({self._column_ddl(schema)}, {DAY_COLUMN} DATE, {LOAD_COLUMN} STRING) "
             "USING parquet OPTIONS (compression 'zstd') "
-            f"PARTITIONED BY ({DAY_COLUMN}, {LOAD_COLUMN}) LOCATION {sql_text(str(self.location))}"
+            f"PARTITIONED BY ({DAY_COLUMN}, {LOAD_COLUMN}) "
+            f"LOCATION {sql_text(self.location.absolute)}"
         )
         definition = {"schema": schema.jsonValue(), "time_column": self.time_column}
         (self.location / _DEFINITION).remember(lambda: json.dumps(definition))
@@ -240,8 +241,9 @@ class ParquetTable(DayTable):
         # Spark would split a longer list into several catalog calls, each visible by itself.
         if len(folders) > int(self.spark.conf.get(_PARTITIONS_PER_CALL)):
             self.spark.conf.set(_PARTITIONS_PER_CALL, len(folders))
+        root = self.location.absolute
         specs = " ".join(
-            f"{partition.spec()} LOCATION {sql_text(f'{self.location}/{folder}')}"
+            f"{partition.spec()} LOCATION {sql_text(f'{root}/{folder}')}"
             for partition, folder in folders.items()
         )
         self.spark.sql(f"ALTER TABLE {self.loads_table} ADD IF NOT EXISTS {specs}")

@@ -21,6 +21,11 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def absolute(self) -> str:
+        """The path with scheme and root. A catalog would resolve a relative one differently."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)

@@ -117,6 +117,8 @@ class DayTable(ABC):
 
     def read_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose key occurs among `rows`, however often."""
+        if self.is_empty():
+            return self.read_days([])
         return self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
     def insert_missing(

@@ -58,8 +58,8 @@ def start_sequence_watch(consumer: Consumer, findings: DayTable, counters: DayTa
     def store(batch: MicroBatch) -> None:
         # Findings come first: a retry must still see the counters from before this batch.
         with cached(batch.rows) as packets:
-            findings.append(_findings(packets, counters.read()), batch.load_id)
             known = counters.read_keys(packets, COUNTER)
+            findings.append(_findings(packets, known), batch.load_id)
             counters.upsert(_newest(known.unionByName(packets)), COUNTER, batch.load_id)
 
     return consumer.consume(prepare, store, in_order=True)

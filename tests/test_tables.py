@@ -1,6 +1,8 @@
 """Parquet day tables: typed loads, pruning, atomic replacement and recovery."""
 
 import itertools
+import os
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -207,6 +209,13 @@ def test_a_new_catalog_finds_the_table_as_it_was_left(spark, lakehouse, climate,
     assert reopened.has_load("batch")
 
 
+def test_a_warehouse_may_have_a_relative_and_awkward_path(lakehouse, readings, tmp_path):
+    elsewhere = replace(lakehouse, warehouse=os.path.relpath(tmp_path / "it's 100% odd"))
+    climate = elsewhere.create(CLIMATE_WEATHER)
+    climate.append(readings(weather()))
+    assert temps(climate.read()) == [70.0]
+
+
 def test_sql_parameters_are_bound_not_pasted(lakehouse, climate, readings):
     climate.append(readings(weather()))
     statement = f"SELECT temp FROM {climate.name} WHERE cloud_coverage = :sky"
