@@ -33,7 +33,7 @@ def message_schema_drift(frames: DataFrame, schema: StructType = schemas.WIRE_ME
     """Per day, how many JSON objects have a field that is 'unknown', 'absent' or of 'wrong_type'.
 
     The objects directly inside a message are examined too, but nothing deeper. Frames are first
-    reduced to their shape, the names and types of their fields, and each shape is judged once.
+    reduced to their shape, the names and types of their fields, and each shape is checked once.
     """
     # Most frames spell out exactly the schema. A pattern clears those without parsing them.
     text = F.col("frame_value").cast("string")

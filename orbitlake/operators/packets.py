@@ -54,7 +54,10 @@ def assign_sequence(payloads: DataFrame) -> DataFrame:
     )
     # A sender whose clock is unset gives all its payloads one time, so time cannot cut slices.
     sliced, order = in_equal_slices(distinct, counter, ("ts", "user_data"))
-    placed = sum_before(sliced, order, F.col("copies"), "earlier").join(starts, counter)
+    # Each slice gets its own copy of the start, so that this join has no hot key either.
+    slice_key = [*counter, order.time]
+    starts = sliced.select(*slice_key).distinct().join(starts, counter)
+    placed = sum_before(sliced, order, F.col("copies"), "earlier").join(starts, slice_key)
     ordinal = F.col("earlier") + F.col("copy")
     return expand_copies(placed, F.col("copies")).select(
         *counter,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT satellite_id, frame_time::DATE AS day,
            epoch_us(frame_time) - epoch_us(timestamp_utc) AS lag_us,
            arrival > min(arrival) OVER (PARTITION BY satellite_id, timestamp_utc) AS again,
@@ -11,5 +11,5 @@ SELECT satellite_id, day, count(*) AS frames,
        list(lag_us ORDER BY lag_us)[(frames + 1) // 2] AS median_lag_us,
        list(lag_us ORDER BY lag_us)[(99 * frames + 99) // 100] AS p99_lag_us,
        max(lag_us) AS max_lag_us
-FROM judged
+FROM marked
 GROUP BY satellite_id, day

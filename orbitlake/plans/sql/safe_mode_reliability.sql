@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, previous_state IN ('NOMINAL', 'DOWNLINK_PASS') AND state <> 'ECLIPSE' AS at_risk
     FROM state_pairs LEFT JOIN satellite_fleet USING (satellite_id)
 )
@@ -9,5 +9,5 @@ SELECT satellite_id, count(*) FILTER (at_risk) AS exposed,
        coalesce(sum(span) FILTER (previous_state <> 'SAFE_MODE'), 0) / 1e6 AS working_s,
        working_s / (working_s + safe_s) AS availability,
        working_s / nullif(entries, 0) AS mtbf_s
-FROM judged
+FROM marked
 GROUP BY satellite_id, anomaly_probability

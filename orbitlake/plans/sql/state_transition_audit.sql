@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *,
            CASE WHEN previous_state = 'SAFE_MODE' THEN ['SAFE_MODE', 'NOMINAL']
                 WHEN phase_rad BETWEEN 0.64 * pi() AND 1.36 * pi() THEN ['ECLIPSE']
@@ -15,5 +15,5 @@ SELECT satellite_id, previous_state, state, count(*) AS pairs,
            'ECLIPSE>SAFE_MODE', 'ECLIPSE>DOWNLINK_PASS',
            'SAFE_MODE>ECLIPSE', 'SAFE_MODE>DOWNLINK_PASS') AS legal,
        count(*) FILTER (edge_distance > 0.000001 AND NOT list_contains(fitting, state)) AS misfits
-FROM judged
+FROM marked
 GROUP BY satellite_id, previous_state, state

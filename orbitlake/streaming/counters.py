@@ -71,14 +71,14 @@ def _findings(packets: DataFrame, counters: DataFrame) -> DataFrame:
     late = F.col("timestamp_utc") < F.col("newest.timestamp_utc")
     previous = F.col("newest.sequence_count")
     step = count_step(previous, F.col("sequence_count"))
-    judged = max_before(packets, _ARRIVALS, newness, "newest", known).withColumns(
+    compared = max_before(packets, _ARRIVALS, newness, "newest", known).withColumns(
         {
             "previous_count": previous,
             "kind": F.when(late, "late").otherwise(step_kind(step)),
             "missing": F.when(late, 0).otherwise(missing_packets(step)),
         }
     )
-    return judged.dropna(subset="kind")
+    return compared.dropna(subset="kind")
 
 
 def _newest(packets: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def start_health_windows(
 ) -> StreamJob:
     """Keep `HEALTH_WINDOWS`, sliding windows of message time, current up to the last frame.
 
-    Lateness is judged for each frame by its own arrival. A watermark on message time would let
+    Each frame is late or not by its own arrival time. A watermark on message time would let
     one satellite with a fast clock close everybody's windows. Each batch's windows are merged
     into the stored ones instead.
     """

@@ -50,7 +50,7 @@ def test_a_lost_message_is_one_extra_tick_and_a_full_turn_is_none(spark, no_flee
     assert rows_of(found, "timestamp_utc", "extra_ticks") == [(at(3), pytest.approx(1, abs=1e-2))]
 
 
-def test_transitions_are_judged_by_the_rules_and_the_zone(spark):
+def test_transitions_are_checked_against_the_rules_and_the_zone(spark):
     cases = [
         ("NOMINAL", "ECLIPSE", math.pi, True, 0),
         ("DOWNLINK_PASS", "ECLIPSE", math.pi, True, 0),
@@ -68,8 +68,8 @@ def test_transitions_are_judged_by_the_rules_and_the_zone(spark):
         for second, state in enumerate(case[:2])
     ]
     found = states.state_transition_audit(telemetry(spark, rows))
-    verdicts = rows_of(found, "satellite_id", "legal", "misfits")
-    assert [row[1:] for row in verdicts] == [case[3:] for case in cases]
+    findings = rows_of(found, "satellite_id", "legal", "misfits")
+    assert [row[1:] for row in findings] == [case[3:] for case in cases]
 
 
 def test_safe_mode_overruns_after_thirty_messages_also_across_midnight(spark):

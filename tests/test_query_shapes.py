@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitlake.cli import all_plans
 from orbitlake.operators import ingest
+from orbitlake.series import in_equal_slices, sum_before
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.topics import FolderTopic
 
@@ -74,6 +76,14 @@ def test_no_window_holds_a_whole_satellite(plan_text, configure, name):
     assert not re.search("SinglePartition|Broadcast|Cartesian", plan)
 
 
+def test_payloads_that_share_one_time_are_numbered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(8000).withColumns({"key": F.lit("hot"), "ts": F.lit(0)})
+    sliced, order = in_equal_slices(rows, ["key"], ["ts", "id"])
+    assert max(size for _, size in sliced.groupBy(order.time).count().collect()) < 2000
+    assert sum_before(sliced, order, F.lit(1), "place").where("place <> id").isEmpty()
+
+
 def test_close_approaches_is_an_equi_join(plan_text):
     assert not re.search("Cartesian|NestedLoop", plan_text("close_approaches"))
 
