@@ -223,9 +223,13 @@ class _Router:
     def _anchored(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every passage's start, its number of windows, and the address of its anchor."""
         window, limit = self.search.window, self.search.windows_per_passage
-        changes, anchors = _anchor_runs(block.symbols, window, self.search.gram)
+        changes, anchors, handovers = _anchor_runs(block.symbols, window, self.search.gram)
         window_ends = np.maximum(block.offsets[1:] - window + 1, block.offsets[:-1])
-        edges = np.sort(np.concatenate([changes, block.offsets, window_ends]), kind="stable")
+        edges = np.concatenate([changes, block.offsets, window_ends])
+        # A passage with a handover may repeat itself. Cut in two, it shares its anchor.
+        following = np.searchsorted(handovers, edges, "right")
+        edges = np.append(edges, handovers[following[following < len(handovers)]])
+        edges.sort(kind="stable")
         starts, counts = edges[:-1], np.diff(edges)
         starts, counts = starts[counts > 0], counts[counts > 0]
         inside = starts < window_ends[np.searchsorted(block.offsets, starts, "right") - 1]
@@ -299,17 +303,21 @@ def _stretches(symbols: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarr
         yield start, symbols[start : start + _CACHE_SYMBOLS + window - 1]
 
 
-def _anchor_runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor changes, and the anchor from there on."""
-    changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def _anchor_runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The windows at which the anchor changes, the anchor from there on, and the handovers.
+
+    At a handover the anchor's gram has just left the window, but a copy of it is still inside.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
     for start, stretch in _stretches(symbols, window):
-        least, reach = arrays.mix(arrays.window_hashes(stretch, gram)), 1
+        least = grams = arrays.mix(arrays.window_hashes(stretch, gram))
+        reach = 1
         while step := min(reach, window - gram + 1 - reach):
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        at, _ = arrays.runs(least)
-        changes.append(start + at)
-        anchors.append(least[at])
-    return np.concatenate(changes), np.concatenate(anchors)
+        changes, _ = arrays.runs(least)
+        handovers = 1 + np.flatnonzero(grams[: len(least) - 1] == least[1:])
+        found.append((start + changes, least[changes], start + handovers))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _hashes_at(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
