@@ -132,7 +132,7 @@ def _seeded_items(benchmark: DataFrame, settings: Contamination) -> DataFrame:
     frequent = F.count("*") > settings.template_count
     flagged = with_group_summary(seeds, "seed", "item", template=frequent)
     lists = flagged.groupBy("item").agg(
-        F.collect_list(F.struct("position", "seed", "template")).alias("probes"),
+        F.sort_array(F.collect_list(F.struct("position", "seed", "template"))).alias("probes"),
         F.collect_list(F.when(F.col("template"), F.col("position"))).alias("template_positions"),
     )
     under_template = _tokens_under(F.col("template_positions"), settings.min_tile)
