@@ -94,6 +94,7 @@ class Bags:
             matrix = np.zeros((len(self), min(width, count - low)), np.float32)
             matrix[bags[inside], elements[inside] - low] = 1
             overlap += matrix[rows] @ matrix.T
+        overlap[np.arange(len(rows)), rows] = self.totals()[rows]
         return overlap / (self.totals()[rows, None] + self.totals() - overlap)
 
 
