@@ -23,7 +23,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of non-null ids, in any order. Loops and repeated edges do no harm.
     """
-    edges = edges.toDF("node", "root")
+    # The shuffle also keeps whatever made the edges from running beside this in the same task.
+    edges = edges.toDF("node", "root").distinct()
     while True:
         edges = materialise(edges.mapInArrow(_contract_batches, EDGES).distinct())
         if _is_star_forest(edges):
