@@ -7,13 +7,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.llm.arrays import offsets_of, runs
 
 PORTION_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch exists in several copies outside the executor's heap, and Spark's default is large.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_of(column: str = "text") -> Column:
     """A text column as the kernels take it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -39,7 +51,9 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
         for texts in batches:
             for portion in portions(texts):
                 yield kernel(texts[portion])
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_portion, returns)
 
 

@@ -19,11 +19,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from orbitlake.llm import arrays
 from orbitlake.llm.sharing import share
-from orbitlake.llm.texts import portions, utf8_bytes
+from orbitlake.llm.texts import portions, use_small_batches, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 5 << 20
 _FRAGMENTS_PER_CALL = 128
 _CACHE_BYTES = 64 << 20
 
@@ -31,6 +31,7 @@ _CACHE_BYTES = 64 << 20
 def broadcast_encoder(spark: SparkSession, path: str | None, end_id: int) -> "Broadcast[Encoder]":
     """Send a tokenizer to the executors; by default the byte-level BPE in `$TOKENIZER_DIR`."""
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    use_small_batches(spark)
     return share(spark, Encoder(file.read_text(encoding="utf-8"), end_id))
 
 
@@ -49,6 +50,7 @@ class Encoder:
         for rows in batches:
             for portion in portions(rows["text"], size=_PORTION_BYTES):
                 yield rows["doc_id"][portion], *self.encode(rows["text"][portion])
+                pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, as ragged rows of unsigned 32-bit numbers."""
