@@ -141,5 +141,5 @@ class _Builder:
 def _decoded(text: str) -> str:
     """A reference beyond Unicode is U+FFFD, however many digits it has."""
     if "&#" in text:
-        text = re.sub(r"&#[0-9]{8,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", text))
+        text = re.sub(r"&#[0-9]{8,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", text))
     return html.unescape(text)

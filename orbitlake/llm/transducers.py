@@ -101,7 +101,7 @@ def _plain_at(match: re.Match) -> str:
 # Accented Latin letters are left alone: they are ordinary text, not disguises.
 HOMOGLYPHS = Transducer(
     trigger=r"[^\x00-\x7f\x{c0}-\x{17e}]",
-    pattern=re.compile(r"[^\x00-\x7f\xc0-ž]"),
+    pattern=re.compile(r"[^\x00-\x7f\xc0-\u017e]"),
     replacement=_plain_character,
 )
 SPELLED_DIGITS = Transducer(
