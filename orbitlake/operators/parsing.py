@@ -1,67 +1,70 @@
 """Lenient parsing of JSON topics, for any message schema. It works alike on batch and stream."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from orbitlake.functions.rows import named
-from orbitlake.schemas import record
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+
+from orbitlake.schemas import fields_of, record
 
 _LENIENT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 _STRICT = _LENIENT | {"allowNonNumericNumbers": "false"}
 
+# A field name that no sender can know.
+_SEAL = f"seal{secrets.token_hex(16)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"NaN|-?(?:Infinity|(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+_UP_TO_BARE_NAN = rf'\G((?:{_STRING}|[^"NI-]++|-(?!I))*+)(?:NaN|-?Infinity)'
+
 
 def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     """Add `message`: `frame_value` read as `schema`, or null unless it is one UTF-8 JSON object.
 
-    `from_json` stops after the first object and ignores what follows, so the value is put in a
-    wrapper whose closing field shows that all of it was read. A sound value is parsed once. Only
-    one with a wrong type or broken syntax gets a second look. Its wrapped text is added as
-    `flawed`, which is null for all others.
+    `from_json` stops after the first object and ignores what follows. So the value is put in a
+    list, followed by a seal, and counts only if that list has exactly those two elements. A value
+    cannot forge the list's name or the seal, so it cannot break out. A sound value is parsed
+    once; only one with a wrong type or broken syntax gets a second look.
     """
     text = F.try_validate_utf8(F.col("frame_value").cast("string"))
-    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"closed":true}'))
-    wrapper = record(message=schema, closed=BooleanType(), flawed=StringType())
+    # Spark would respell a number that is given for text, 1.50 as 1.5.
+    text = _replace_values(text, schema, StringType, rf"({_NUMBER})(?=\s*[,}}])", '"$2"')
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    sealed = schema
+    if isinstance(schema, StructType):
+        sealed = record(**fields_of(schema), **{_SEAL: StringType()})
+    wrapper = record(**{_SEAL: ArrayType(sealed)}, flawed=StringType())
     parsed = frames.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
 
     # Python producers write bare NaN and Infinity. The setting that reads those would also take
-    # the string "NaN" for a number, so it is used only for the values that need it.
+    # the string "NaN" for a number, so it gets only the values that need it, without such strings.
     flawed = F.col("flawed")
-    sound_but_for_nan = _is_json(F.regexp_replace(flawed, "NaN|Infinity", "0"))
-    first_reading = F.struct(*wrapper.names)
-    reading = F.when(flawed.isNull() | _is_json(flawed), first_reading).when(
-        sound_but_for_nan, F.from_json(flawed, wrapper, _LENIENT)
+    sound_but_for_nan = _is_json(F.regexp_replace(flawed, _UP_TO_BARE_NAN, "$1 0 "))
+    numbers_only = _replace_values(flawed, schema, DoubleType, _STRING, "[$2]")
+    reading = F.when(flawed.isNull() | _is_json(flawed), F.col(_SEAL)).when(
+        sound_but_for_nan, F.from_json(numbers_only, wrapper, _LENIENT)[_SEAL]
     )
-    checked = parsed.select(*frames.columns, F.inline(F.array(reading)))
-    message = F.when(F.isnotnull("closed"), F.col("message"))
-    return checked.select(*frames.columns, message.alias("message"), flawed)
+    checked = parsed.select(*frames.columns, F.explode(F.array(reading)).alias(_SEAL))
+    whole = (F.array_size(_SEAL) == 2) & F.get(_SEAL, 1)[_SEAL].isNotNull()
+    return checked.select(*frames.columns, F.when(whole, F.get(_SEAL, 0)).alias("message"))
 
 
 def parse_frames(frames: DataFrame, schema: StructType) -> DataFrame:
     """Add `is_object` and the message's fields to each frame.
 
     Names are case-sensitive and unknown fields are ignored. A missing or wrongly typed field is
-    null and leaves the others intact. No value can fail the job.
+    null and leaves the others intact. A list with a wrongly typed element is null as a whole. No
+    value can fail the job.
     """
     if taken := sorted({*frames.columns, "is_object"}.intersection(schema.names)):
         raise ValueError(f"these message fields clash with columns of the frames: {taken}")
     message = F.col("message")
-    fields = {field.name: message[field.name] for field in schema}
-    for field in filter(_is_list_of_objects, schema):
-        rescued = F.when(message.isNotNull(), _parse_elements(F.col("flawed"), field))
-        fields[field.name] = F.coalesce(fields[field.name], rescued)
     return parse_objects(frames, schema).select(
-        *frames.columns, message.isNotNull().alias("is_object"), *named(fields)
+        *frames.columns,
+        message.isNotNull().alias("is_object"),
+        *(message[name].alias(name) for name in schema.names),
     )
 
 
@@ -74,15 +77,20 @@ def _is_json(wrapped: Column) -> Column:
     return F.json_object_keys(wrapped).isNotNull()
 
 
-def _is_list_of_objects(field: StructField) -> bool:
-    kind = field.dataType
-    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+def _replace_values(text: Column, schema: DataType, kind: type, value: str, new: str) -> Column:
+    """Rewrite the values of the fields whose names the schema uses for one type only."""
+    fields = list(_all_fields(schema))
+    names = {name for name, _ in fields} - {name for name, own in fields if type(own) is not kind}
+    if not names:
+        return text
+    any_name = "|".join(rf"\Q{name}\E" for name in sorted(names))
+    return F.regexp_replace(text, rf'("(?:{any_name})"\s*+:\s*+)({value})', f"$1{new}")
 
 
-def _parse_elements(wrapped: Column, field: StructField) -> Column:
-    """A list read element by element, since one wrongly typed element makes Spark drop it all."""
-    untyped = record(message=record(**{field.name: ArrayType(VariantType())}))
-    return F.transform(
-        F.from_json(wrapped, untyped)["message"][field.name],
-        lambda element: F.from_json(F.to_json(element), field.dataType.elementType),
-    )
+def _all_fields(kind: DataType) -> Iterator[tuple[str, DataType]]:
+    if isinstance(kind, ArrayType):
+        yield from _all_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field.name, field.dataType
+            yield from _all_fields(field.dataType)

@@ -3,16 +3,19 @@
 import json
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import ArrayType, StructType
 
 from orbitlake import schemas
 from orbitlake.operators import ingest
 from orbitlake.operators.drift import message_schema_drift
 from orbitlake.operators.parsing import parse_frames
+from orbitlake.sources.datasets import Dataset
 from tests.building import frames, message, packet, wire
-from tests.comparing import records_of, rows_of
+from tests.comparing import assert_same_rows, records_of, rows_of
 
 GOOD = wire()
 REJECTED = {
@@ -28,6 +31,17 @@ REJECTED = {
         GOOD + b"}",
         GOOD + GOOD,
         GOOD + b" and more",
+        GOOD + b',"x":1',
+        b'17,"message":' + GOOD,
+        GOOD + b',"closed":true} junk',
+        GOOD + b',"message":' + wire(satellite_id="B"),
+        GOOD + b"," + GOOD,
+        GOOD + b",{}]} junk",
+        GOOD + b',{}],"x":[1',
+        GOOD.replace(b"28.0", b"1NaN"),
+        GOOD.replace(b"28.0", b"-NaN"),
+        GOOD.replace(b"28.0", b"+Infinity"),
+        GOOD.replace(b'"A"', b"01.5"),
         GOOD.replace(b'"', b"'"),
         GOOD.replace(b"28.0", b"28.0x"),
         GOOD.replace(b"28.0", b"oops"),
@@ -90,11 +104,61 @@ def test_the_bare_nan_and_infinity_of_python_producers_are_read(spark):
     assert (power["solar_w"], power["consumption_w"]) == (-math.inf, None)
 
 
+def test_quoted_text_stays_text_beside_a_bare_nan(spark):
+    row = stored(spark, wire(message(state="NaN", battery_v=math.nan, solar_w="Infinity")))
+    assert math.isnan(row["power"]["battery_v"])
+    assert row["state"] == "NaN"
+    assert (row["power"]["solar_w"], row["power"]["consumption_w"]) == (None, 90)
+
+
+def test_a_number_given_for_text_keeps_its_digits(spark):
+    numbers = ["12345678.5", "1.50", "-0", "1e3", "NaN"]
+    values = [GOOD.replace(b'"A"', number.encode()) for number in numbers]
+    rows = ingest.to_bronze(frames(spark, values)).collect()
+    assert [row.satellite_id for row in rows] == numbers
+
+
 def test_odd_list_elements_keep_their_places(spark):
-    elements = [None, 7, '{"apid": 1}', [1], {"apid": "1", "cds_ms": 2**31, "raw_b64": "QQ="}]
+    elements = [None, {"apid": "1", "cds_ms": 2**31, "raw_b64": "QQ="}]
     row = stored(spark, wire(payload_packets=[*elements, {"apid": 100, "raw_b64": "QQ"}]))
     blank = dict.fromkeys([*schemas.PACKET_ENVELOPE, "raw_data"])
-    assert row["payload_packets"] == [blank] * 5 + [blank | {"apid": 100, "raw_data": b"A"}]
+    assert row["payload_packets"] == [blank] * 2 + [blank | {"apid": 100, "raw_data": b"A"}]
+
+
+@pytest.mark.parametrize("wrong", [7, "", '{"apid": 1}', [], [{"apid": 1}], False])
+def test_an_element_that_is_no_object_spoils_its_list_only(spark, wrong):
+    fields = json.loads(wire(payload_packets=[{"apid": 1}, wrong, {"apid": 2, "state": "x"}]))
+    expected = message(packets=None)
+    assert stored(spark, json.dumps(fields, sort_keys=True).encode()) == expected
+
+
+class Number(str):
+    """A JSON number as it was spelled."""
+
+
+def typed(value, kind):
+    """What a parsed JSON value reads as, for a type."""
+    if isinstance(kind, StructType):
+        is_object = isinstance(value, dict)
+        return {f.name: typed(value.get(f.name), f.dataType) for f in kind} if is_object else None
+    if isinstance(kind, ArrayType):
+        sound = isinstance(value, list) and all(isinstance(item, dict | None) for item in value)
+        return [typed(item, kind.elementType) for item in value] if sound else None
+    if kind.typeName() == "string":
+        return value if isinstance(value, str | None) else json.dumps(value, separators=",:")
+    if kind.typeName() == "double":
+        return float(value) if isinstance(value, Number) else None
+    whole = isinstance(value, Number) and re.fullmatch(r"-?\d+", value)
+    return int(value) if whole and -(2**31) <= int(value) < 2**31 else None
+
+
+def test_relayed_frames_read_as_plain_python_reads_them(spark, data_root):
+    relayed = Dataset(spark, str(data_root / "sf0.1")).relay_topic.read()
+    for row in records_of(parse_frames(relayed, schemas.WIRE_MESSAGE)):
+        sent = as_object(row["frame_value"] or b"", Number)
+        assert row["is_object"] == (sent is not None)
+        expected = typed(sent or {}, schemas.WIRE_MESSAGE)
+        assert_same_rows([[row[name] for name in expected]], [list(expected.values())])
 
 
 def test_a_schema_may_not_reuse_a_frame_column(spark):
@@ -122,10 +186,12 @@ def mutated_values():
     return values
 
 
-def as_object(value):
+def as_object(value, number=None):
     """What Python's parser makes of a value, if that is an object."""
     try:
-        parsed = json.loads(value.decode())
+        parsed = json.loads(
+            value.decode(), parse_int=number, parse_float=number, parse_constant=number
+        )
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
