@@ -8,13 +8,20 @@ from orbitlake.functions.numbers import beyond_noise, clamp, noise_threshold
 from orbitlake.functions.times import SECONDS_PER_HOUR
 from orbitlake.operators.messages import merge_messages, with_fleet_settings
 from orbitlake.schemas import MESSAGE_KEY, READING_GROUPS
-from orbitlake.series import PER_SATELLITE, Measure, follow, runs
-from orbitlake.series.kernels import BoundedSum, Deadband
+from orbitlake.series import PER_SATELLITE, Measure, follow, hold, runs
+from orbitlake.series.recurrences import BoundedSum
+
+_MAX_BROADCAST_PROFILES = 10_000
 
 
 def with_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the designed behaviour of each row's state as `profile`; other states are dropped."""
-    return rows.join(profiles.select("state", F.struct("*").alias("profile")), "state")
+    """Add the designed behaviour of each row's state as `profile`; other states are dropped.
+
+    A few states would make a few huge partitions of a shuffle, so a short table is broadcast.
+    """
+    by_state = profiles.select("state", F.struct("*").alias("profile"))
+    is_short = profiles.limit(_MAX_BROADCAST_PROFILES + 1).count() <= _MAX_BROADCAST_PROFILES
+    return rows.join(F.broadcast(by_state) if is_short else by_state, "state")
 
 
 def off_profile(name: str, observed: Column) -> Column:
@@ -99,12 +106,11 @@ def battery_deadband_compress(
 
     Each kept row stands for `messages` readings up to `held_until`, all within the tolerance.
     """
-    held = follow(
+    held = hold(
         merge_messages(telemetry, "battery_v").dropna(subset="battery_v"),
         PER_SATELLITE,
-        Deadband(noise_threshold(tolerance_v)),
-        start="battery_v",
         value="battery_v",
+        threshold=noise_threshold(tolerance_v),
         max_gap_s=mission.MAX_GAP_S,
         name="held_v",
     )

@@ -16,7 +16,7 @@ from orbitlake.operators.messages import (
 from orbitlake.operators.power import with_profile
 from orbitlake.schemas import MESSAGE_KEY
 from orbitlake.series import PER_SATELLITE, Measure, Series, follow, runs
-from orbitlake.series.kernels import ExponentialAverage
+from orbitlake.series.recurrences import ExponentialAverage
 
 _PER_SENSOR = Series(("satellite_id", "sensor"))
 

@@ -6,13 +6,13 @@ let only a summary row or two per slice meet in one place. The results are exact
 depend on the slice width.
 """
 
+from orbitlake.series.deadband import hold
 from orbitlake.series.neighbours import asof_join, with_previous
 from orbitlake.series.quantiles import exact_percentiles
 from orbitlake.series.recurrences import follow
 from orbitlake.series.running import max_before, min_after, sum_before
 from orbitlake.series.runs import Measure, runs
 from orbitlake.series.slices import (
-    BY_ARRIVAL,
     PER_PARTITION,
     PER_SATELLITE,
     SLICE_SETTING,
@@ -21,7 +21,6 @@ from orbitlake.series.slices import (
 )
 
 __all__ = [
-    "BY_ARRIVAL",
     "PER_PARTITION",
     "PER_SATELLITE",
     "SLICE_SETTING",
@@ -30,6 +29,7 @@ __all__ = [
     "asof_join",
     "exact_percentiles",
     "follow",
+    "hold",
     "in_equal_slices",
     "max_before",
     "min_after",

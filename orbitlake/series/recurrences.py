@@ -1,36 +1,99 @@
-"""Recurrences, where each row's result depends on the result before it.
+"""Recurrences whose steps can be composed, as a parallel scan.
 
-No window function can express these. They still run slice by slice, in three steps: reduce each
-slice to its effect on any incoming state, chain those effects along each key to get every
-slice's opening state, and replay each slice from there.
+A row's *effect* on the state is a few numbers, and so is the effect of many rows in a row. Effects
+are composed within each slice, then the slices' totals along each key, and then the two are put
+together. Both scans are NumPy operations on whole Arrow batches.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Protocol, TypeVar
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitlake.functions.times import MICROS_PER_SECOND
-from orbitlake.series import kernels
-from orbitlake.series.slices import SLICE, Series
+from orbitlake.functions.times import seconds_between
+from orbitlake.series.neighbours import with_previous
+from orbitlake.series.slices import SLICE, Series, so_far
 
-# The step rules travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(kernels)
+# The rules travel with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARY = (
-    "first_micros long, first_start double, first_value double, "
-    "last_micros long, restart_micros long, effect array<double>"
-)
-_STATES = "state array<double>, since array<long>"
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
+
+class Recurrence(Protocol):
+    """A number that each row updates."""
+
+    def start(self, state: Column) -> Sequence[Column]:
+        """The effect that sets the state."""
+
+    def step(self, seconds: Column, value: Column) -> Sequence[Column]:
+        """The effect of a row, given the seconds since the row before."""
+
+    def compose(self, earlier: Sequence[Numbers], later: Sequence[Numbers]) -> Sequence[Numbers]:
+        """The effect of one after the other."""
+
+    def state(self, effect: Sequence[Column]) -> Column:
+        """The state after an effect that begins with a start."""
+
+
+@dataclass(frozen=True)
+class ExponentialAverage:
+    """An average whose memory fades by a factor of e every `time_constant_s`.
+
+    An effect is the weight left to the old state, what is added, and the range of the values.
+    """
+
+    time_constant_s: float
+
+    def start(self, state: Column) -> Sequence[Column]:
+        return F.lit(0.0), state, state, state
+
+    def step(self, seconds: Column, value: Column) -> Sequence[Column]:
+        weight = F.exp(-seconds / self.time_constant_s)
+        return weight, (1 - weight) * value, value, value
+
+    def compose(self, earlier: Sequence[Numbers], later: Sequence[Numbers]) -> Sequence[Numbers]:
+        (weight, added, low, high), (fade, more, lower, higher) = earlier, later
+        return weight * fade, added * fade + more, _least(low, lower), -_least(-high, -higher)
+
+    def state(self, effect: Sequence[Column]) -> Column:
+        return _limit(*effect[1:])
+
+
+@dataclass(frozen=True)
+class BoundedSum:
+    """A sum that is pulled back between `low` and `high` after every addition.
+
+    An effect is the plain total, and where the lowest and the highest possible state end up.
+    """
+
+    low: float
+    high: float
+
+    def start(self, state: Column) -> Sequence[Column]:
+        return F.lit(0.0), state, state
+
+    def step(self, seconds: Column, value: Column) -> Sequence[Column]:
+        return value, F.lit(self.low), F.lit(self.high)
+
+    def compose(self, earlier: Sequence[Numbers], later: Sequence[Numbers]) -> Sequence[Numbers]:
+        (total, floor, ceiling), (more, *limits) = earlier, later
+        return total + more, _limit(floor + more, *limits), _limit(ceiling + more, *limits)
+
+    def state(self, effect: Sequence[Column]) -> Column:
+        return effect[1]
 
 
 def follow(
     rows: DataFrame,
     series: Series,
-    recurrence: kernels.Recurrence,
+    recurrence: Recurrence,
     *,
     start: str,
     value: str,
@@ -42,108 +105,60 @@ def follow(
     At a key's first row, and after a gap over `max_gap_s`, the state is the row's `start`. Any
     other row updates it with its `value`. Both must be finite, and times unique within a key.
     """
-    keys = series.keys
-    others = [column for column in rows.columns if column not in (*keys, series.time)]
-    point = F.struct(F.unix_micros(series.time).alias("_micros"), *others)
-    slices = (
-        series.spread(series.with_slice(rows))
-        .groupBy(*keys, SLICE)
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
-    inputs = ("points._micros", f"points.{start}", f"points.{value}")
-
-    summary = _summariser(recurrence, max_gap_s)(*inputs).alias("summary")
-    opening = _chainer(recurrence, max_gap_s)("parts.summary").alias("at")
-    openings = (
-        slices.select(*keys, F.struct(SLICE, summary).alias("part"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .select(*keys, f"parts.{SLICE}", opening)
-        .select(*keys, F.inline(F.arrays_zip(SLICE, "at.state", "at.since")))
-    )
-
-    replayed = _replayer(recurrence, max_gap_s)("state", "since", *inputs).alias("replayed")
-    return (
-        slices.join(openings, [*keys, SLICE])
-        .select(*keys, "points", replayed)
-        .select(*keys, F.inline(F.arrays_zip("points", "replayed.state", "replayed.since")))
-        .select(
-            *keys,
-            F.timestamp_micros("points._micros").alias(series.time),
-            *(f"points.{column}" for column in others),
-            F.col("state").alias(name),
-            F.timestamp_micros("since").alias("stretch_start"),
-        )
+    seconds, slice_key = seconds_between("previous_time", series.time), [*series.keys, SLICE]
+    choices = zip(recurrence.start(F.col(start)), recurrence.step(seconds, F.col(value)))
+    effect = {
+        f"_effect{n}": F.when(seconds.isNull(), first).otherwise(later)
+        for n, (first, later) in enumerate(choices)
+    }
+    restart = F.when(seconds.isNull(), F.col(series.time))
+    steps = with_previous(rows, series, (), max_gap_s).withColumns(effect | {"_restart": restart})
+    steps = series.spread(series.with_slice(steps))
+    in_slices = _scanned(steps, slice_key, series.time, list(effect), recurrence)
+
+    last = F.max(F.struct(series.time, "_restart", *effect)).alias("last")
+    totals = in_slices.groupBy(*slice_key).agg(last).select(*slice_key, "last.*")
+    along_key = Window.partitionBy(*series.keys).orderBy(SLICE)
+    before = F.lag(F.struct("_restart", *effect)).over(along_key)
+    openings = _scanned(totals, series.keys, SLICE, list(effect), recurrence)
+
+    own, inherited = list(map(F.col, effect)), [F.col(f"_before.{part}") for part in effect]
+    state = F.when(F.isnotnull("_restart"), recurrence.state(own))
+    return in_slices.join(openings.select(*slice_key, before.alias("_before")), slice_key).select(
+        *rows.columns,
+        state.otherwise(recurrence.state(recurrence.compose(inherited, own))).alias(name),
+        F.coalesce("_restart", "_before._restart").alias("stretch_start"),
     )
 
 
-def _summariser(recurrence: kernels.Recurrence, max_gap_s: int) -> Callable[..., Column]:
-    """A slice's first row and the effect of the rest; or, if it restarts, its final state."""
-
-    def summarise(micros: np.ndarray, starts: np.ndarray, values: np.ndarray) -> tuple:
-        seconds = np.diff(micros) / MICROS_PER_SECOND
-        restart = np.flatnonzero(seconds > max_gap_s).max(initial=-1) + 1
-        gaps, steps = seconds[restart:].tolist(), values[restart + 1 :].tolist()
-        if restart:
-            state = float(starts[restart])
-            for gap, step in zip(gaps, steps):
-                state = recurrence.step(state, gap, step)
-            effect = [state]
-        else:
-            effect = recurrence.effect(gaps, steps)
-        return micros[0], starts[0], values[0], micros[-1], micros[restart], effect
-
-    @F.pandas_udf(_SUMMARY)
-    def summarise_slices(micros: pd.Series, starts: pd.Series, values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(summarise, micros, starts, values))
-
-    return summarise_slices
-
-
-def _chainer(recurrence: kernels.Recurrence, max_gap_s: int) -> Callable[..., Column]:
-    """The state at the first row of each of a key's slices, and since when it has run."""
-
-    def chain(summaries: list[dict]) -> tuple[list[float], list[int]]:
-        states, sinces = [], []
-        state, since, last_micros = 0.0, 0, -np.inf
-        for part in summaries:
-            gap = (part["first_micros"] - last_micros) / MICROS_PER_SECOND
-            if gap > max_gap_s:
-                state, since = part["first_start"], part["first_micros"]
-            else:
-                state = recurrence.step(state, gap, part["first_value"])
-            states.append(state)
-            sinces.append(since)
-            if part["restart_micros"] > part["first_micros"]:
-                (state,), since = part["effect"], part["restart_micros"]
-            else:
-                state = recurrence.apply(part["effect"], state)
-            last_micros = part["last_micros"]
-        return states, sinces
-
-    @F.pandas_udf(_STATES)
-    def chain_slices(summaries: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(chain, summaries))
-
-    return chain_slices
-
-
-def _replayer(recurrence: kernels.Recurrence, max_gap_s: int) -> Callable[..., Column]:
-    """The state at every row of a slice, and since when it has run, given both at the first."""
-
-    def replay(
-        state: float, since: int, micros: np.ndarray, starts: np.ndarray, values: np.ndarray
-    ) -> tuple[list[float], np.ndarray]:
-        seconds = np.diff(micros) / MICROS_PER_SECOND
-        states = [state]
-        for gap, start, step in zip(seconds.tolist(), starts[1:].tolist(), values[1:].tolist()):
-            state = start if gap > max_gap_s else recurrence.step(state, gap, step)
-            states.append(state)
-        restarts = np.where(seconds > max_gap_s, micros[1:], since)
-        return states, np.maximum.accumulate(np.append(since, restarts))
-
-    @F.pandas_udf(_STATES)
-    def replay_slices(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(replay, *columns))
-
-    return replay_slices
+def _scanned(
+    rows: DataFrame, keys: Sequence[str], order: str, effect: list[str], recurrence: Recurrence
+) -> DataFrame:
+    """Compose each row's effect with all since its key's latest `_restart`, and fill that in."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = np.zeros((len(effect), 1))
+        for batch in batches:
+            parts = np.hstack([carried, [batch[name].to_numpy() for name in effect]])
+            opens = np.append(True, batch["_opens"].to_numpy(zero_copy_only=False))
+            place = np.arange(len(opens))
+            depth, reach = place - np.maximum.accumulate(place * opens), 1
+            while len(later := np.flatnonzero(depth >= reach)):
+                parts[:, later] = recurrence.compose(parts[:, later - reach], parts[:, later])
+                reach *= 2
+            carried = parts[:, -1:]
+            columns = dict(zip(batch.schema.names, batch.columns)) | dict(zip(effect, parts[:, 1:]))
+            yield pa.record_batch(columns)
+
+    window = Window.partitionBy(*keys).orderBy(order)
+    opens = (F.row_number().over(window) == 1) | F.isnotnull("_restart")
+    marked = rows.withColumns({"_opens": opens, "_restart": F.max("_restart").over(so_far(window))})
+    return marked.sortWithinPartitions(*keys, order).mapInArrow(scan, marked.schema).drop("_opens")
+
+
+def _least(a: Numbers, b: Numbers) -> Numbers:
+    return np.minimum(a, b) if isinstance(a, np.ndarray) else F.least(a, b)
+
+
+def _limit(value: Numbers, low: Numbers, high: Numbers) -> Numbers:
+    return _least(-_least(-value, -low), high)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orbitlake.functions.times import SECONDS_PER_HOUR
-from orbitlake.schemas import POSITION
 from orbitlake.sources.scratch import materialise
 
 SLICE = "_slice"
@@ -57,9 +56,6 @@ class Series:
 
 PER_SATELLITE = Series()
 
-# A replay can bring a satellite's whole history within the hour, so these slices are short.
-BY_ARRIVAL = Series(time="frame_time", ties=POSITION, slice_width=300)
-
 # A partition's frames by offset. Offsets are unique, so a slice holds at most its width.
 PER_PARTITION = Series(("topic", "frame_partition"), "frame_offset", slice_width=16_384)
 

@@ -2,8 +2,10 @@
 
 import math
 import random
-from itertools import groupby
+from itertools import accumulate, chain, groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +14,17 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from orbitlake import series
 from orbitlake.schemas import record
-from orbitlake.series import Measure, Series
-from orbitlake.series.kernels import BoundedSum, Deadband, ExponentialAverage
+from orbitlake.series import Measure, Series, deadband
+from orbitlake.series.recurrences import BoundedSum, ExponentialAverage
 from tests.building import at, table
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = record(key=StringType(), time=TimestampType(), label=StringType(), value=DoubleType())
-RECURRENCES = [ExponentialAverage(60.0), BoundedSum(-2.0, 2.0), Deadband(2.5)]
+# Each recurrence with its step as a plain function of the state, the seconds and the value.
+RECURRENCES = {
+    ExponentialAverage(60.0): lambda state, gap, new: new + (state - new) * math.exp(-gap / 60),
+    BoundedSum(-2.0, 2.0): lambda state, gap, value: min(max(state + value, -2.0), 2.0),
+}
 
 
 def made_up_rows(seed, count=400):
@@ -129,34 +135,51 @@ def test_asof_join(spark, rows, sliced, forward):
     assert_same_rows(rows_of(matches), expected)
 
 
-@pytest.mark.parametrize("recurrence", RECURRENCES, ids=lambda r: type(r).__name__)
-def test_follow(rows, sliced, recurrence):
-    expected = []
+def followed(step):
+    """Each row with its state and the start of its stretch."""
     for history in BY_KEY:
         for before, row in zip([None, *history], history):
             if before is None or seconds(before, row) > 60:
                 state, since = row["value"], row["time"]
             else:
-                state = recurrence.step(state, seconds(before, row), row["value"])
-            expected.append((*row.values(), state, since))
+                state = step(state, seconds(before, row), row["value"])
+            yield (*row.values(), state, since)
+
+
+@pytest.mark.parametrize("recurrence", RECURRENCES, ids=lambda r: type(r).__name__)
+def test_follow(rows, sliced, recurrence, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
     found = series.follow(
         rows, sliced, recurrence, start="value", value="value", max_gap_s=60, name="state"
     )
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found), followed(RECURRENCES[recurrence]))
 
 
-@pytest.mark.parametrize("recurrence", RECURRENCES, ids=lambda r: type(r).__name__)
-@settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(
-    state=st.floats(-9, 9),
-    steps=st.lists(st.tuples(st.floats(0.001, 60), st.integers(-24, 24).map(lambda n: n / 4))),
+def test_hold(rows, sliced, monkeypatch):
+    monkeypatch.setattr(deadband, "_READINGS_PER_PIECE", 50)
+    expected = followed(lambda state, gap, value: value if abs(value - state) >= 2.5 else state)
+    found = series.hold(rows, sliced, value="value", threshold=2.5, max_gap_s=60, name="state")
+    assert_same_rows(rows_of(found), [(*row[:2], *row[3:5]) for row in expected])
+
+
+READINGS = st.fixed_dictionaries(
+    {
+        "value": st.integers(-16, 16).map(lambda n: n / 4),
+        "forced": st.integers(0, 30).map(lambda n: n == 30),
+    }
 )
-def test_an_effect_stands_for_its_rows(recurrence, state, steps):
-    effect = recurrence.effect([gap for gap, _ in steps], [value for _, value in steps])
-    jumped = recurrence.apply(effect, state)
-    for gap, value in steps:
-        state = recurrence.step(state, gap, value)
-    assert jumped == pytest.approx(state, abs=1e-9)
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(READINGS, min_size=1, max_size=80), min_size=1, max_size=4))
+def test_the_entries_of_a_piece_stand_for_its_readings(lists):
+    def step(held, reading):
+        jumps = reading["forced"] or abs(reading["value"] - held) >= 2.5
+        return reading["value"] if jumps else held
+
+    pieces = deadband._Pieces(pa.array(lists), 2.5)
+    held = pieces.held(np.array(deadband._chain(pieces.entries().to_pylist(), 2.5)))
+    assert [0.0, *held.flatten().to_pylist()] == list(accumulate(chain(*lists), step, initial=0.0))
 
 
 def test_exact_percentiles(spark):
