@@ -1,6 +1,8 @@
 """The fleet's operating regimes, found by k-means on the sensors alone."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from orbitlake.operators.messages import merge_messages
 from orbitlake.schemas import MESSAGE_KEY, SENSOR_READINGS
 from orbitlake.sources.scratch import materialise
 
-# The first centres are chosen on a grid: its step in standard deviations, the most cells that
-# are looked at, and the number of tries and of passes in each.
-_GRID_STEP = 0.5
-_SEED_CELLS = 2048
+# The first centres are chosen among those of a finer clustering of all messages: how much finer
+# that is, and the number of tries and of passes in each.
+_FINE_CLUSTERS_PER_CLUSTER = 10
+_FINE_PASSES = 3
 _SEED_TRIES = 12
 _SEED_PASSES = 20
 
@@ -24,17 +26,17 @@ def operating_mode_clusters(
 
     Readings are standardised. Each pass is one aggregation over all messages, and passes go on
     until at most `tolerance` of them lie nearer to another cluster's mean than to their own.
-    Centres that are nearly right from the start keep that to two or three passes.
+    Centres that are nearly right from the start keep that to two or three passes. If they have
+    not settled after `max_passes`, that is an error.
     """
     if clusters < 1 or max_passes < 1 or not 0 <= tolerance < 1:
         raise ValueError("clusters and passes must be positive, and the tolerance a share below 1")
     messages = merge_messages(telemetry, *SENSOR_READINGS).dropna(subset=SENSOR_READINGS)
     points = _standardised(materialise(messages))
-    centres = _first_centres(points, clusters)
-    if not centres:
+    if points.isEmpty():
         return points.select(*MESSAGE_KEY, F.lit(0).alias("cluster_id"))
 
-    previous, current = F.lit(-1), _nearest(centres)
+    previous, current = F.lit(-1), _nearest(_first_centres(points, clusters))
     for _ in range(max_passes):
         groups = (
             points.withColumn("cluster_id", current)
@@ -43,9 +45,9 @@ def operating_mode_clusters(
             .collect()
         )
         if sum(group["moved"] for group in groups) <= tolerance * sum(g["size"] for g in groups):
-            break
+            return points.select(*MESSAGE_KEY, previous.alias("cluster_id"))
         previous, current = current, _nearest({g["cluster_id"]: g["mean"] for g in groups})
-    return points.select(*MESSAGE_KEY, previous.alias("cluster_id"))
+    raise RuntimeError(f"the clusters did not settle within {max_passes} passes")
 
 
 def _standardised(messages: DataFrame) -> DataFrame:
@@ -73,19 +75,12 @@ def _nearest(centres: dict[int, list[float]]) -> Column:
 
 
 def _first_centres(points: DataFrame, clusters: int) -> dict[int, list[float]]:
-    """The best of several k-means runs on the grid cells that hold most of the variance."""
-    cell = [F.floor(F.col(name) / _GRID_STEP) for name in SENSOR_READINGS]
-    influence = F.sum(1 + sum(square(F.col(name)) for name in SENSOR_READINGS))
-    cells = (
-        points.groupBy(*cell)
-        .agg(*_size_and_mean(), influence.alias("influence"))
-        .orderBy(F.desc("influence"), "mean")
-        .take(_SEED_CELLS)
-    )
-    if not cells:
-        return {}
-    places = np.array([cell["mean"] for cell in cells])
-    sizes = np.array([cell["size"] for cell in cells], dtype=float)
+    """The best of several k-means runs on fine clusters, which together stand for all points."""
+    vectors = points.withColumn("features", array_to_vector(F.array(*SENSOR_READINGS)))
+    k_means = KMeans(k=clusters * _FINE_CLUSTERS_PER_CLUSTER, maxIter=_FINE_PASSES, seed=0)
+    fine = k_means.fit(vectors)
+    groups = fine.transform(vectors).groupBy("prediction").agg(*_size_and_mean()).collect()
+    _, sizes, places = (np.array(column, float) for column in zip(*sorted(groups)))
     random = np.random.default_rng(0)
     tries = (_weighted_k_means(places, sizes, clusters, random) for _ in range(_SEED_TRIES))
     _, centres = min(tries, key=lambda result: result[0])

@@ -171,6 +171,22 @@ def test_ground_coverage_keeps_its_error(spark, data):
 
 
 def test_clusters_are_settled_and_tighter_than_the_states(spark, data):
+    check_clusters(spark, data)
+
+
+def test_widely_scattered_readings_are_clustered_or_reported_as_unsettled(spark, tmp_path):
+    values = np.random.default_rng(0).uniform(0, 9, (12_000, 6))
+    values[:300] = values[:300] * 3 + 20
+    states = ["SAFE_MODE"] * 300 + ["NOMINAL" if v < 4.5 else "ECLIPSE" for v in values[300:, 0]]
+    readings = (dict(zip(schemas.SENSOR_READINGS, row)) for row in values)
+    rows = telemetry(spark, [message(n, states[n], **own) for n, own in enumerate(readings)])
+    rows.write.parquet(f"{tmp_path}/satellite_telemetry.parquet")
+    check_clusters(spark, Dataset(spark, str(tmp_path)))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        operating_mode_clusters(rows, tolerance=0, max_passes=2)
+
+
+def check_clusters(spark, data):
     messages = messages_with(data, *schemas.SENSOR_READINGS)
     found = rows_of(models.operating_mode_clusters(spark, data.folder))
     assert [row[:2] for row in found] == list(map(key_of, messages))
