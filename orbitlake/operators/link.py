@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitlake.functions.copies import expand_copies
 from orbitlake.functions.packets import clock_millis, count_step, missing_packets, step_kind
 from orbitlake.functions.rows import one_row_each
 from orbitlake.operators.messages import message_day
 from orbitlake.operators.packets import (
     INTACT,
-    expand_copies,
     only_packet_fields,
     packet_elements,
     with_headers,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orbitlake import mission
 from orbitlake.functions import packets as ccsds
 from orbitlake.functions.binary import bit_field, encode_base64, float32_from_bits, read_unsigned
+from orbitlake.functions.copies import expand_copies
 from orbitlake.functions.numbers import is_true
 from orbitlake.functions.rows import named, with_computed
 from orbitlake.schemas import MESSAGE_KEY
@@ -13,8 +14,6 @@ from orbitlake.series import in_equal_slices, sum_before
 
 INTACT = "ok"
 
-_COPIES_PER_ROW = 10_000
-
 
 def encode_packets(payloads: DataFrame) -> DataFrame:
     """Frame each numbered payload as a packet, in base64, with its wire envelope.
@@ -68,19 +67,6 @@ def assign_sequence(payloads: DataFrame) -> DataFrame:
     )
 
 
-def expand_copies(rows: DataFrame, copies: Column) -> DataFrame:
-    """Repeat each row `copies` times, one or more, numbered from 0 in `copy`.
-
-    A row with very many copies is first cut into lots, which are dealt to different tasks.
-    """
-    lot = F.col("_lot")
-    lots = rows.withColumn(
-        "_lot", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW)))
-    )
-    numbers = F.sequence(lot, F.least(lot + _COPIES_PER_ROW, copies) - 1)
-    return lots.repartition(*lots.columns).withColumn("copy", F.explode(numbers)).drop("_lot")
-
-
 def only_packet_fields(messages: DataFrame, *fields: str) -> DataFrame:
     """Narrow the elements of `payload_packets`, so that a scan reads no other packet field.
 

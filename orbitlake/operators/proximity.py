@@ -15,6 +15,9 @@ _SPACE = ("x", "y", "z")
 # A cell's side, in search distances. Larger cells mean fewer probes but more candidates.
 _CELL_SIDE = 4
 
+# A cell with more tracks, such as the one where all orbits cross, is joined in several parts.
+_TRACKS_PER_SALT = 128
+
 # Keeps rounding from losing a pair at exactly the search distance.
 _SLACK = 1 + 1e-9
 
@@ -27,7 +30,7 @@ def close_approaches(
     Space and time are cut into a grid, in Earth-centred coordinates, so poles, date line and
     midnight need no special care. A satellite's messages in one cell form a track. Tracks are
     joined only with other satellites' tracks in the cells within their reach, so a fast satellite
-    is never paired with itself.
+    is never paired with itself. Points are paired only if their tracks' boxes are within reach.
     """
     within_micros = within_s * MICROS_PER_SECOND
     reach = {"t": within_micros + 1, **dict.fromkeys(_SPACE, distance_km * _SLACK)}
@@ -40,21 +43,28 @@ def close_approaches(
         probes = probes.withColumn(f"cell_{axis}", F.explode(cells))
 
     cell = F.xxhash64(*(f"cell_{axis}" for axis in reach)).alias("cell")
-    a = probes.select(cell, "satellite_id", "points").toDF("cell", "satellite_a", "points_a")
-    b = tracks.select(cell, "satellite_id", "points").toDF("cell", "satellite_b", "points_b")
+    boxes = [f"{end}_{axis}" for axis in reach for end in ("low", "high")]
+    track = F.struct("satellite_id", "points", *boxes)
+    a, b = _salted(probes.select(cell, track.alias("a")), tracks.select(cell, track.alias("b")))
+    boxes_touch = " AND ".join(
+        f"a.low_{axis} - b.high_{axis} <= {margin}D AND b.low_{axis} - a.high_{axis} <= {margin}D"
+        for axis, margin in reach.items()
+    )
+    in_time = F.filter("b.points", lambda q: F.abs(F.col("p.t") - q["t"]) <= within_micros)
     # Both sides grow with the fleet, and Spark underestimates exploded rows: never broadcast.
     pairs = (
-        a.join(b.hint("merge"), "cell")
-        .where(F.col("satellite_a") < F.col("satellite_b"))
-        .withColumn("p", F.explode("points_a"))
-        .withColumn("q", F.explode("points_b"))
+        a.join(b.hint("merge"), ["cell", "salt"])
+        .where(f"a.satellite_id < b.satellite_id AND {boxes_touch}")
+        .withColumns({f"satellite_{side}": F.col(side)["satellite_id"] for side in "ab"})
+        .withColumn("p", F.explode("a.points"))
+        .withColumn("q", F.explode(in_time))
     )
 
     p, q = F.col("p"), F.col("q")
     distance = F.sqrt(sum((p[axis] - q[axis]) * (p[axis] - q[axis]) for axis in _SPACE))
     earlier = F.timestamp_micros(F.least(p["t"], q["t"]))
     return (
-        pairs.where((F.abs(p["t"] - q["t"]) <= within_micros) & (distance <= distance_km))
+        pairs.where(distance <= distance_km)
         .groupBy("satellite_a", "satellite_b", utc_day(earlier).alias("day"))
         .agg(
             F.count("*").alias("encounters"),
@@ -64,6 +74,20 @@ def close_approaches(
     )
 
 
+def _salted(probes: DataFrame, tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the tracks of a crowded cell over some salts, and give its probes all of them."""
+    salts = F.ceil(F.count("*") / _TRACKS_PER_SALT).alias("salts")
+    crowded = materialise(tracks.groupBy("cell").agg(salts).where("salts > 1"))
+    if crowded.isEmpty():
+        return probes.withColumn("salt", F.lit(0)), tracks.withColumn("salt", F.lit(0))
+    count = F.coalesce("salts", F.lit(1))
+    every, own = F.explode(F.sequence(F.lit(0), count - 1)), F.pmod(F.hash("b.satellite_id"), count)
+    return tuple(
+        side.join(crowded, "cell", "left").withColumn("salt", salt).drop("salts")
+        for side, salt in ((probes, every), (tracks, own))
+    )
+
+
 def _tracks(telemetry: DataFrame, reach: dict[str, float]) -> DataFrame:
     """Each satellite's few seconds of points in each cell, with the box around them."""
     messages = merge_messages(telemetry, *_POSITION).dropna(subset=_POSITION)

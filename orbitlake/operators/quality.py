@@ -8,8 +8,8 @@ from orbitlake.functions.times import micros_between, utc_day
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.messages import merge_messages, message_day, reading
 from orbitlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, READINGS
-from orbitlake.series import BY_ARRIVAL, PER_PARTITION, exact_percentiles, max_before, runs
-from orbitlake.sources.scratch import materialise
+from orbitlake.series import PER_PARTITION, exact_percentiles, in_equal_slices, max_before, runs
+from orbitlake.sources.scratch import cached
 
 
 def bronze_quality_profile(telemetry: DataFrame) -> DataFrame:
@@ -107,12 +107,15 @@ def ingest_lag_report(frames: DataFrame) -> DataFrame:
     """How late, how often repeated and how disordered messages arrive, per satellite and day."""
     keys = ["satellite_id", "day"]
     accepted = accepted_frames(frames, *MESSAGE_KEY).select(*MESSAGE_KEY, *ARRIVAL_ORDER)
-    arrivals = materialise(accepted).withColumns(
+    # A replay can give any number of frames one time, so time cannot cut the slices.
+    with cached(accepted):
+        sliced, order = in_equal_slices(accepted, ["satellite_id"], ARRIVAL_ORDER)
+    arrivals = sliced.withColumns(
         {"day": utc_day("frame_time"), "lag_us": micros_between("timestamp_utc", "frame_time")}
     )
     made = F.col("timestamp_utc")
     counts = (
-        max_before(arrivals, BY_ARRIVAL, made, "newest")
+        max_before(arrivals, order, made, "newest")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("frames"),
