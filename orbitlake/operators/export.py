@@ -24,23 +24,35 @@ def keyed_records(rows: DataFrame, key_column: str) -> DataFrame:
     Nulls are written out. NaN and infinities, which JSON lacks, become null. Times are in UTC,
     with microseconds.
     """
-    fields = [_json_safe(rows[f"`{f.name}`"], f.dataType).alias(f.name) for f in rows.schema]
-    return rows.select(
-        F.col(key_column).cast("string").cast("binary").alias("key"),
-        F.to_json(F.struct(*fields), _JSON_OPTIONS).cast("binary").alias("value"),
-    )
+    return rows.select(*_key_and_value(key_column, rows.schema))
 
 
 def wire_records(telemetry: DataFrame) -> DataFrame:
-    """Bronze rows as the messages that the ingest turns back into them, keyed by satellite."""
+    """Bronze rows as the messages that the ingest turns back into them, keyed by satellite.
+
+    Each record's `timestamp` is its message's, so a replay from a folder arrives in time order.
+    """
     packets = F.transform(
         "payload_packets",
         lambda p: p.withField("raw_b64", encode_base64(p["raw_data"])).dropFields("raw_data"),
     )
     messages = telemetry.select(*schemas.TELEMETRY.names).withColumns(
-        {"timestamp_utc": format_wire_time("timestamp_utc"), "payload_packets": packets}
+        {
+            "timestamp": F.col("timestamp_utc"),
+            "timestamp_utc": format_wire_time("timestamp_utc"),
+            "payload_packets": packets,
+        }
+    )
+    message = messages.drop("timestamp").schema
+    return messages.select(*_key_and_value("satellite_id", message), "timestamp")
+
+
+def _key_and_value(key_column: str, schema: StructType) -> tuple[Column, Column]:
+    fields = [_json_safe(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema]
+    return (
+        F.col(key_column).cast("string").cast("binary").alias("key"),
+        F.to_json(F.struct(*fields), _JSON_OPTIONS).cast("binary").alias("value"),
     )
-    return keyed_records(messages, "satellite_id")
 
 
 def _json_safe(value: Column, kind: DataType) -> Column:

@@ -14,14 +14,16 @@ from orbitlake.functions.times import parse_wire_time
 from orbitlake.operators.parsing import keep_complete, parse_frames
 
 
-def parse_telemetry(frames: DataFrame, *fields: str) -> DataFrame:
+def parse_telemetry(
+    frames: DataFrame, *fields: str, message: StructType = schemas.WIRE_MESSAGE
+) -> DataFrame:
     """Add the typed message to every frame, rejected ones too.
 
     The time as it was sent stays in `timestamp_text`. Naming `fields` saves work: only those are
     converted, besides the id and the time.
     """
-    wanted = {*schemas.MESSAGE_KEY, *(fields or schemas.WIRE_MESSAGE.names)}
-    schema = StructType([field for field in schemas.WIRE_MESSAGE if field.name in wanted])
+    wanted = {*schemas.MESSAGE_KEY, *(fields or message.names)}
+    schema = StructType([field for field in message if field.name in wanted])
     rows = parse_frames(frames, schema).withColumnRenamed("timestamp_utc", "timestamp_text")
     rows = with_computed(rows, timestamp_utc=parse_wire_time(F.col("timestamp_text")))
     if "payload_packets" in wanted:

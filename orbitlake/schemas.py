@@ -24,6 +24,30 @@ def fields_of(schema: StructType, *names: str) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema if not names or field.name in names}
 
 
+def with_field(schema: DataType, path: str, kind: DataType) -> StructType:
+    """A schema that has a field of some type at a path such as `power.bus_a`."""
+    name, _, rest = path.partition(".")
+    if not isinstance(schema, StructType):
+        raise ValueError(f"there is no struct to hold the field {path}")
+    fields = fields_of(schema)
+    wanted = with_field(fields.get(name), rest, kind) if rest else kind
+    if not rest and fields.get(name, kind) != kind:
+        raise ValueError(f"the field {name} exists with another type")
+    return schema if fields.get(name) == wanted else record(**fields | {name: wanted})
+
+
+def missing_fields(schema: StructType, wider: StructType) -> dict[str, DataType]:
+    """The paths and types of the fields that only the wider schema has."""
+    missing = {}
+    for name, kind in fields_of(wider).items():
+        if name not in schema.names:
+            missing[name] = kind
+        elif isinstance(kind, StructType):
+            inner = missing_fields(schema[name].dataType, kind)
+            missing |= {f"{name}.{path}": inner[path] for path in inner}
+    return missing
+
+
 def _doubles(*names: str) -> dict[str, DataType]:
     return dict.fromkeys(names, DoubleType())
 
@@ -68,6 +92,14 @@ def _telemetry(time_type: DataType, **packet_bytes: DataType) -> StructType:
 WIRE_MESSAGE = _telemetry(StringType(), raw_b64=StringType())
 TELEMETRY = _telemetry(TimestampType(), raw_data=BinaryType())
 
+
+def wire_message_of(stored: StructType) -> StructType:
+    """The JSON message that fills a bronze table, which may have been given further fields."""
+    encoded = fields_of(WIRE_MESSAGE, "timestamp_utc", "payload_packets")
+    fields = {name: kind for name, kind in fields_of(stored).items() if name not in FRAME.names}
+    return record(**fields | encoded)
+
+
 # One raw record of a topic.
 FRAME = record(
     frame_key=BinaryType(),

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
-from orbitlake.sources.spreading import batch_limit, spread_if_small
-from orbitlake.sources.storage import StoragePath
-from orbitlake.sources.topics import FolderTopic
+from orbitlake.sources.topics import FolderTopic, spread_frames
+
+_BATCH_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -30,11 +30,7 @@ class Dataset:
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """Any table as a stream."""
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        return reader.options(**batch_limit(self.spark)).parquet(self.path(name))
-
-    def spread(self, name: str, rows: DataFrame, *lot: Column | str) -> DataFrame:
-        """Rows of a table, in enough tasks for costly work on all cores even if it is small."""
-        return spread_if_small(rows, StoragePath(self.spark, self.path(name)), *lot)
+        return reader.option("maxBytesPerTrigger", _BATCH_BYTES).parquet(self.path(name))
 
     @property
     def telemetry(self) -> DataFrame:
@@ -49,7 +45,12 @@ class Dataset:
     @property
     def frames(self) -> DataFrame:
         """The frames of the telemetry topic, spread for parsing."""
-        return self.telemetry_topic.spread(self.telemetry_topic.read())
+        return spread_frames(self.telemetry_topic.read())
+
+    @property
+    def relay_topic(self) -> FolderTopic:
+        """The archive of the topic that relay stations feed."""
+        return FolderTopic.existing(self.spark, self.path("relay_frames"))
 
     @property
     def app_event_topic(self) -> FolderTopic:

@@ -1,16 +1,25 @@
 """Day tables in an Apache Iceberg catalog, where every load is a snapshot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriterV2
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from orbitlake.functions.times import SECONDS_PER_DAY
 from orbitlake.sources.scratch import cached
-from orbitlake.sources.tables import DEFAULT_FILE_BYTES, TIME_PROPERTY, Day, DayTable, sql_text
+from orbitlake.sources.tables import (
+    DEFAULT_FILE_BYTES,
+    KEEP_REPLACED_SECONDS,
+    TIME_PROPERTY,
+    Day,
+    DayTable,
+    sql_name,
+    sql_text,
+)
 
 _LOAD_PROPERTY = "orbitlake-load-id"
 
@@ -27,12 +36,15 @@ class IcebergTable(DayTable):
             "'write.format.default' = 'parquet', 'write.parquet.compression-codec' = 'zstd')"
         )
 
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def has_load(self, load_id: str) -> bool:
         return not self._snapshots_of(load_id).isEmpty()
 
     def days_of_load(self, load_id: str) -> list[Day]:
         snapshots = self._snapshots_of(load_id)
-        files = self.spark.table(f"{self.name}.entries").join(snapshots, "snapshot_id", "left_semi")
+        files = self._metadata("entries").join(snapshots, "snapshot_id", "left_semi")
         days = files.select(F.col(f"data_file.partition.{self.time_column}_day").cast("string"))
         return [day for (day,) in days.distinct().collect()]
 
@@ -56,15 +68,23 @@ class IcebergTable(DayTable):
         writer.append()
 
     def replace_days(
-        self, rows: DataFrame, days: Sequence[Day] = (), load_id: str | None = None
+        self,
+        rows: DataFrame,
+        days: Sequence[Day] = (),
+        load_id: str | None = None,
+        check: Callable[[], None] = lambda: None,
     ) -> None:
         if load_id and self.has_load(load_id):
             return
+        writer = self._writer(rows, load_id).option("isolation-level", "serializable")
+        if current := self._metadata("refs").where("name = 'main'").first():
+            writer = writer.option("validate-from-snapshot-id", current.snapshot_id)
+        check()
         with cached(rows):
-            self._writer(rows, load_id).overwrite(self._on_days([*days, *self.days_of(rows)]))
+            writer.overwrite(self._on_days([*days, *self.days_of(rows)]))
 
     def files_per_day(self) -> DataFrame:
-        files = self.spark.table(f"{self.name}.data_files")
+        files = self._metadata("data_files")
         return files.groupBy(F.col(f"partition.{self.time_column}_day").alias("day")).agg(
             F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes")
         )
@@ -75,10 +95,24 @@ class IcebergTable(DayTable):
             f"map('target-file-size-bytes', '{target_file_bytes:d}', 'min-input-files', '2'))"
         )
 
-    def _snapshots_of(self, load_id: str) -> DataFrame:
+    def expire(self, older_than_s: float = KEEP_REPLACED_SECONDS) -> list[str]:
+        limit = datetime.now(UTC) - timedelta(seconds=older_than_s)
+        self.spark.sql(
+            f"CALL system.expire_snapshots(table => {sql_text(self.name)}, "
+            f"older_than => TIMESTAMP '{limit.isoformat()}')"
+        )
+        return []
+
+    def _add_field(self, path: str, kind: DataType) -> None:
+        column = ".".join(map(sql_name, path.split(".")))
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {column} {kind.simpleString()}")
+
+    def _metadata(self, kind: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        snapshots = self.spark.table(f"{self.name}.snapshots")
-        return snapshots.where(F.col("summary")[_LOAD_PROPERTY] == load_id)
+        return self.spark.table(f"{self.name}.{kind}")
+
+    def _snapshots_of(self, load_id: str) -> DataFrame:
+        return self._metadata("snapshots").where(F.col("summary")[_LOAD_PROPERTY] == load_id)
 
     def _writer(self, rows: DataFrame, load_id: str | None) -> DataFrameWriterV2:
         writer = self.typed(rows).writeTo(self.name)

@@ -1,10 +1,10 @@
 """The namespaces and tables of one lakehouse."""
 
-from collections.abc import Mapping
+import os
 from dataclasses import dataclass
-from typing import Any
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
@@ -40,20 +40,29 @@ class Lakehouse:
 
     With a `warehouse` folder they are plain Parquet below it. Without one they are Iceberg
     tables, placed by their catalog. A `suffix` on the namespaces, as in `bronze_staging`, lets
-    several lakehouses share a catalog.
+    several lakehouses share a catalog. Parquet tables are `reopenable` by later processes if
+    their definitions are also saved as files; only that needs a session with a local JVM.
     """
 
     spark: SparkSession
     warehouse: str | None = None
     suffix: str = ""
+    reopenable: bool = False
+
+    def name_of(self, spec: TableSpec) -> str:
+        """A table's name in the catalog."""
+        return f"{spec.namespace}{self.suffix}.{spec.name}"
+
+    def folder_of(self, namespace: str) -> str:
+        """Where a namespace's Parquet tables lie. A catalog would misread a relative path."""
+        is_url = bool(urlparse(self.warehouse).scheme)
+        root = self.warehouse if is_url else os.path.abspath(self.warehouse)
+        return f"{root.rstrip('/')}/{namespace}{self.suffix}"
 
     def create_namespace(self, namespace: str) -> None:
         """Create a namespace if it is missing."""
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {namespace}{self.suffix}"
-        if self.warehouse:
-            folder = StoragePath(self.spark, self._folder(namespace))
-            statement += f" LOCATION {sql_text(folder.absolute)}"
-        self.spark.sql(statement)
+        location = f" LOCATION {sql_text(self.folder_of(namespace))}" if self.warehouse else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{self.suffix}{location}")
 
     def table(self, spec: TableSpec) -> DayTable:
         """A handle on a table, which is neither created nor checked."""
@@ -70,42 +79,43 @@ class Lakehouse:
         """A table, created first if it is missing."""
         return self.create(spec, if_missing=True)
 
+    def define(self, kind: str, name: str, definition: str) -> None:
+        """Create any other `TABLE` or `VIEW` if it is missing."""
+        self.spark.sql(f"CREATE {kind} IF NOT EXISTS {name} {definition}")
+
     def set_up(self) -> None:
         """Create whichever of the namespaces and the two base tables are missing."""
-        for namespace in NAMESPACES:
-            self.create_namespace(namespace)
+        self.create_namespace("silver")
         for spec in BASE_TABLES:
-            self.table(spec).create(spec.schema, if_missing=True)
+            self.ensure(spec)
 
     def reopen(self) -> None:
         """Enter the warehouse's Parquet tables into a catalog that does not know them yet."""
-        for namespace in NAMESPACES if self.warehouse else ():
-            folder = StoragePath(self.spark, self._folder(namespace))
-            for name in folder.names():
-                self.create_namespace(namespace)
-                qualified = f"{namespace}{self.suffix}.{name}"
-                ParquetTable.reopen(self.spark, qualified, str(folder / name))
+        for namespace in NAMESPACES if self.warehouse and self.reopenable else ():
+            for file in StoragePath(self.spark, self.folder_of(namespace)).names():
+                if file.endswith(".json"):
+                    self.create_namespace(namespace)
+                    self._handle(namespace, file.removesuffix(".json"), "").reopen()
+
+    def find(self, name: str) -> DayTable | None:
+        """The day table with a name such as `climate.weather`, if there is one."""
+        namespace, _, table = name.lower().partition(".")
+        if not self.spark.catalog.tableExists(qualified := f"{namespace}{self.suffix}.{table}"):
+            return None
+        # Iceberg's base tables may have been created by other tools, without the property.
+        known = {} if self.warehouse else {str(spec): spec.time_column for spec in BASE_TABLES}
+        time_column = table_properties(self.spark, qualified).get(TIME_PROPERTY, known.get(name))
+        return time_column and self._handle(namespace, table, time_column)
 
     def open(self, name: str) -> DayTable:
-        """An existing table, by a name such as `climate.weather`."""
-        namespace, _, table = name.partition(".")
-        properties = table_properties(self.spark, f"{namespace}{self.suffix}.{table}")
-        # The base tables may have been created by other tools, without the property.
-        known = {str(spec): spec.time_column for spec in BASE_TABLES}
-        time_column = properties.get(TIME_PROPERTY, known.get(name))
-        if time_column is None:
-            raise ValueError(f"{name} lacks the table property {TIME_PROPERTY}")
-        return self._handle(namespace, table, time_column)
-
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a user's SQL on the catalog. Values are bound to `:name` markers, never pasted."""
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        """An existing day table, by its name."""
+        if table := self.find(name):
+            return table
+        raise ValueError(f"{name} is missing, or lacks the table property {TIME_PROPERTY}")
 
     def _handle(self, namespace: str, table: str, time_column: str) -> DayTable:
         name = f"{namespace}{self.suffix}.{table}"
         if not self.warehouse:
             return IcebergTable(self.spark, name, time_column)
-        return ParquetTable(self.spark, name, time_column, f"{self._folder(namespace)}/{table}")
-
-    def _folder(self, namespace: str) -> str:
-        return f"{self.warehouse.rstrip('/')}/{namespace}{self.suffix}"
+        saved = f"{self.folder_of(namespace)}/{table}.json" if self.reopenable else None
+        return ParquetTable(self.spark, name, time_column, saved)

@@ -1,6 +1,7 @@
 """Where in a topic a consumer starts."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,14 +63,14 @@ def end_offsets(frames: DataFrame) -> Offsets:
     return offsets_by_partition(frames, F.max("frame_offset") + 1)
 
 
-def resolve_start(start: str, backlog: DataFrame) -> Offsets:
+def resolve_start(start: str, backlog: Callable[[], DataFrame]) -> Offsets:
     """A start setting as plain offsets. Partitions left out are read from their beginning."""
     if start == EARLIEST:
         return {}
     if start == LATEST:
-        return end_offsets(backlog)
+        return end_offsets(backlog())
     offsets = parse_offsets(start)
-    ends = end_offsets(backlog) if _LATEST_OFFSET in offsets.values() else {}
+    ends = end_offsets(backlog()) if _LATEST_OFFSET in offsets.values() else {}
     return {
         partition: ends.get(partition, 0) if offset == _LATEST_OFFSET else offset
         for partition, offset in offsets.items()

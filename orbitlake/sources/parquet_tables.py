@@ -1,40 +1,43 @@
 """Day tables in Spark's session catalog, for clusters without a transactional table format.
 
-A load is written to a folder of its own and then added to the catalog, as one partition per
-day, by a single `ALTER TABLE`. That statement is the commit. Spark's streaming file sink would
-be atomic too, but it hides all other writers' files and skips the batches of a new checkpoint,
-so its tables can be neither backfilled nor compacted.
+Rows lie in an ordinary Spark table, `<name>_days`, partitioned by day, generation and load. A load
+is one `INSERT`, which becomes visible when Spark adds its partitions to the catalog. The table's
+own name is a view that hides those three columns and shows one generation of each day.
 
-The table's name is a view over those partitions. Replacing days takes two statements, one to add
-and one to drop, and the view's filter hides whichever side is not current in between.
-Files are never changed or deleted, so running queries are not disturbed.
-
-Spark's default catalog ends with its session. So each load also leaves a small receipt beside
-the files, from which a later session can enter the table into its own catalog.
+A day is replaced by inserting a whole new generation and redefining the view. So no mixture of old
+and new rows can be seen, and a query keeps the generations that it was planned on until they are
+expired.
 """
 
 import json
 import math
-import re
+import threading
+import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from orbitlake.functions.rows import lookup
 from orbitlake.functions.times import as_utc, utc_day
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.tables import (
     DEFAULT_FILE_BYTES,
+    KEEP_REPLACED_SECONDS,
     TIME_PROPERTY,
+    ConcurrentWriteError,
     Day,
     DayTable,
+    sql_name,
     sql_text,
     table_properties,
 )
@@ -42,238 +45,316 @@ from orbitlake.sources.tables import (
 DAY_COLUMN = "event_date"
 LOAD_COLUMN = "load_id"
 
-_DEFINITION = "_definition.json"
-_LOAD_ID = re.compile(r"[A-Za-z0-9-]+")
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST({DAY_COLUMN} AS STRING), '{_NULL_DAY}')"
-_HIDDEN_PROPERTY = "orbitlake.hidden"
+_FIRST_GENERATION = "0"
+_VIEW_PROPERTY = "orbitlake.view"
+_EXISTS = "TABLE_OR_VIEW_ALREADY_EXISTS"
 _PARTITIONS_PER_CALL = "spark.sql.addPartitionInBatch.size"
 
+_commit_locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
+
 
 class Partition(NamedTuple):
-    """The rows that one load brought to one day."""
+    """The rows that one load brought to one generation of one day."""
 
     day: Day
+    generation: str
     load_id: str
 
     def spec(self) -> str:
         """The partition as DDL names it."""
-        day, load_id = sql_text(self.day), sql_text(self.load_id)
-        return f"PARTITION ({DAY_COLUMN} = {day}, {LOAD_COLUMN} = {load_id})"
+        pairs = zip((DAY_COLUMN, "generation", LOAD_COLUMN), self)
+        return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
+
+
+@dataclass(frozen=True)
+class _View:
+    """What a table's view shows.
+
+    `columns` are those that the table was created with. Spark cannot widen a stored struct, so
+    each `added` field is stored as a column of its own. `rewritten` holds the latest load of each
+    writer that is now part of a later generation: only that one can still be retried.
+    """
+
+    columns: dict
+    time_column: str
+    added: dict[str, str] = field(default_factory=dict)
+    generations: dict[str, str] = field(default_factory=dict)
+    rewritten: dict[str, str] = field(default_factory=dict)
+
+    def generation_of(self, day: Day) -> str:
+        return self.generations.get(day or _NULL_DAY, _FIRST_GENERATION)
+
+    def generation_sql(self) -> str:
+        pairs = ", ".join(sql_text(item) for pair in self.generations.items() for item in pair)
+        first = sql_text(_FIRST_GENERATION)
+        return f"coalesce(try_element_at(map({pairs}), {_DAY_TEXT}), {first})" if pairs else first
+
+    def stored_columns(self) -> list[Column]:
+        """The stored columns, taken from rows that have the shown ones."""
+        columns = {name: F.col(sql_name(name)) for name in StructType.fromJson(self.columns).names}
+        for top, _, inner in (path.partition(".") for path in self.added):
+            if inner:
+                columns[top] = columns[top].dropFields(inner).alias(top)
+        return [*columns.values(), *(F.col(path).alias(_flat(path)) for path in self.added)]
+
+    def shown_columns(self) -> list[str]:
+        """SQL for the shown columns, with each added field in its place."""
+
+        def fields(kind: StructType, *parents: str) -> dict[str, str]:
+            shown = {}
+            for item in kind:
+                path = (*parents, item.name)
+                shown[item.name] = value = ".".join(map(sql_name, path))
+                if any(added.startswith(".".join(path) + ".") for added in self.added):
+                    inner = ", ".join(aliased(fields(item.dataType, *path)))
+                    shown[item.name] = f"if({value} IS NULL, null, struct({inner}))"
+            own = (path for path in self.added if tuple(path.split(".")[:-1]) == parents)
+            return shown | {path.split(".")[-1]: sql_name(_flat(path)) for path in own}
+
+        def aliased(values: dict[str, str]) -> list[str]:
+            return [f"{value} AS {sql_name(name)}" for name, value in values.items()]
+
+        return aliased(fields(StructType.fromJson(self.columns)))
 
 
 class ParquetTable(DayTable):
-    """A day table on plain Parquet. SQL readers prune days by its extra `event_date` column."""
+    """A day table on plain Parquet.
+
+    Spark's default catalog ends with its process. With a `definition_file`, the view's definition
+    is also kept there, so that a later process can enter the table into its own catalog.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, time_column: str, location: str):
+    def __init__(
+        self, spark: SparkSession, name: str, time_column: str, definition_file: str | None = None
+    ):
         super().__init__(spark, name, time_column)
-        self.loads_table = f"{name}_loads"
-        self.location = StoragePath(spark, location)
-        self._receipts = self.location / "_receipts"
-
-    @classmethod
-    def reopen(cls, spark: SparkSession, name: str, location: str) -> None:
-        """Enter the table that an earlier session left in a folder, if any, into the catalog."""
-        saved = StoragePath(spark, location) / _DEFINITION
-        if saved.exists():
-            definition = json.loads(saved.read_text())
-            table = cls(spark, name, definition["time_column"], location)
-            table.create(StructType.fromJson(definition["schema"]), if_missing=True)
+        self.stored_name = f"{name}_days"
+        self._definition = definition_file and StoragePath(spark, definition_file)
 
     def create(self, schema: StructType, *, if_missing: bool = False) -> None:
-        if if_missing and self.spark.catalog.tableExists(self.name):
-            return
-        self.location.make_folder()
-        self.spark.sql(
-            f"CREATE TABLE {'IF NOT EXISTS ' if if_missing else ''}{self.loads_table} "
-            f"({self._column_ddl(schema)}, {DAY_COLUMN} DATE, {LOAD_COLUMN} STRING) "
-            "USING parquet OPTIONS (compression 'zstd') "
-            f"PARTITIONED BY ({DAY_COLUMN}, {LOAD_COLUMN}) "
-            f"LOCATION {sql_text(self.location.absolute)}"
-        )
-        definition = {"schema": schema.jsonValue(), "time_column": self.time_column}
-        (self.location / _DEFINITION).remember(lambda: json.dumps(definition))
-        current, _ = self._recorded_folders()
-        self._add(current)
-        self._hide([])
+        self.reopen()
+        if not self.spark.catalog.tableExists(self.name):
+            view = _View(schema.jsonValue(), self.time_column)
+            self._create_stored_table(view)
+            self._define(view, "CREATE")
+        elif not if_missing:
+            names = {"relationName": self.name}
+            message = f"[{_EXISTS}] The table {self.name} exists already."
+            raise AnalysisException(message, errorClass=_EXISTS, messageParameters=names)
+
+    def reopen(self) -> None:
+        """Enter the table that an earlier process left, if any. Spark does not own its files."""
+        if self._definition and self._definition.exists():
+            if not self.spark.catalog.tableExists(self.name):
+                view = _View(**json.loads(self._definition.read_text()))
+                folder = self._definition.absolute.removesuffix(".json") + "_days"
+                self._create_stored_table(view, f"LOCATION {sql_text(folder)}")
+                self.spark.sql(f"ALTER TABLE {self.stored_name} RECOVER PARTITIONS")
+                self.spark.sql(self._view_ddl(view, "CREATE"))
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.stored_name}")
 
     def has_load(self, load_id: str) -> bool:
-        if (self._receipts / load_id).exists():
-            return True
-        if not self.partitions(load_id):
-            return False
-        self._confirm(load_id)
-        return True
+        return load_id in self._view().rewritten.values() or bool(self.partitions(load_id))
 
     def days_of_load(self, load_id: str) -> list[Day]:
         return [partition.day for partition in self.partitions(load_id)]
 
     def is_empty(self) -> bool:
-        return self.spark.sql(f"SHOW PARTITIONS {self.loads_table}").isEmpty()
+        return self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(DAY_COLUMN)
+        return self.spark.table(self.name)
 
     def read_days(self, days: Sequence[Day]) -> DataFrame:
-        return self.spark.table(self.name).where(_on_days(days)).drop(DAY_COLUMN)
+        view = self._view()
+        return self._stored(view).where(_on_days(days)).selectExpr(*view.shown_columns())
 
-    def read_range(self, start: datetime, end: datetime | None = None) -> DataFrame:
-        days = F.col(DAY_COLUMN) >= as_utc(start).date()
+    def read_range(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
+        view, days = self._view(), F.lit(True)
+        if start is not None:
+            days &= F.col(DAY_COLUMN) >= as_utc(start).date()
         if end is not None:
             days &= F.col(DAY_COLUMN) <= (as_utc(end) - timedelta(microseconds=1)).date()
-        return self.spark.table(self.name).where(days & self._between(start, end)).drop(DAY_COLUMN)
+        in_range = self._stored(view).where(days & self._between(start, end))
+        return in_range.selectExpr(*view.shown_columns())
 
     def append(self, rows: DataFrame, load_id: str | None = None, *, cluster: bool = True) -> None:
-        if load_id and self.has_load(load_id):
-            return
-        load_id = load_id or uuid.uuid4().hex
-        self._commit(load_id, self._write(self._dated(rows, cluster), load_id), replaced=[])
+        with _commit_locks[self.name]:
+            view = self._view()
+            if load_id in view.rewritten.values():
+                return
+            dated = self._dated(rows, view, cluster)
+            # A process that was killed during its commit may have left only some of the days.
+            if load_id and (done := self.days_of_load(load_id)):
+                dated = dated.where(~_on_days(done).eqNullSafe(True))
+            load_id = load_id or _unnamed_load()
+            self._insert(dated, F.expr(view.generation_sql()), load_id)
+            if (latest := self._view()) != view and load_id not in latest.rewritten.values():
+                written = {partition.day for partition in self._listed(LOAD_COLUMN, load_id)}
+                if missed := written.difference(self.days_of_load(load_id)):
+                    raise ConcurrentWriteError(self.name, missed)
 
     def replace_days(
-        self, rows: DataFrame, days: Sequence[Day] = (), load_id: str | None = None
+        self,
+        rows: DataFrame,
+        days: Sequence[Day] = (),
+        load_id: str | None = None,
+        check: Callable[[], None] = lambda: None,
     ) -> None:
         if load_id and self.has_load(load_id):
             return
-        load_id = load_id or uuid.uuid4().hex
-        stored = self.partitions()
-        written = self._write(self._dated(rows, cluster=True), load_id)
-        affected = {*days, *(partition.day for partition in written)}
-        self._commit(load_id, written, [old for old in stored if old.day in affected])
+        view, before, load_id = self._view(), self.partitions(), load_id or _unnamed_load()
+        check()
+        generation, written = self._new_generation(self._dated(rows, view, True), view, load_id)
+        with _commit_locks[self.name]:
+            if changed := self._changed_since(before) & {*days, *written}:
+                raise ConcurrentWriteError(self.name, changed)
+            self._show({*days, *written}, generation, before, load_id)
 
     def files_per_day(self) -> DataFrame:
-        return _count_files(self._read_partitions(self.partitions()))
+        stored = self._stored(self._view())
+        files = stored.select(DAY_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+        return files.groupBy(F.col(DAY_COLUMN).alias("day")).agg(
+            F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        )
 
     def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         if target_file_bytes <= 0:
             raise ValueError("the target file size must be positive")
-        stored = self.partitions()
-        sizes = _count_files(self._read_partitions(stored))
-        file_counts = {}
-        for day, files, size in sizes.withColumn("day", F.col("day").cast("string")).collect():
-            if (needed := math.ceil(size / target_file_bytes)) < files:
-                file_counts[day] = needed
+        with _commit_locks[self.name]:
+            view, before = self._view(), self.partitions()
+        sizes = self.files_per_day().withColumn("day", F.col("day").cast("string")).collect()
+        needed = {day: (math.ceil(size / target_file_bytes), files) for day, files, size in sizes}
+        file_counts = {day: enough for day, (enough, files) in needed.items() if enough < files}
         if not file_counts:
             return
-        replaced = [partition for partition in stored if partition.day in file_counts]
         rows = (
-            self._read_partitions(replaced)
+            self._stored(view)
+            .where(_on_days(file_counts))
             .repartitionById(sum(file_counts.values()), _file_number(file_counts))
             .sortWithinPartitions(DAY_COLUMN, self.time_column)
-            .drop(LOAD_COLUMN)
+            .drop("generation", LOAD_COLUMN)
         )
-        load_id = uuid.uuid4().hex
-        self._commit(load_id, self._write(rows, load_id), replaced)
+        load_id = _unnamed_load()
+        generation, written = self._new_generation(rows, view, load_id)
+        with _commit_locks[self.name]:
+            self._show(written - self._changed_since(before), generation, before, load_id)
+
+    def expire(self, older_than_s: float = KEEP_REPLACED_SECONDS) -> list[str]:
+        view, limit = self._view(), _generation_at(time.time() - older_than_s + 0.001)
+        replaced = [p for p in self._listed() if p.generation < view.generation_of(p.day) < limit]
+        if not replaced:
+            return []
+        specs = ", ".join(partition.spec() for partition in replaced)
+        self.spark.sql(f"ALTER TABLE {self.stored_name} DROP IF EXISTS {specs}")
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.stored_name} AS JSON").first()
+        table = json.loads(described)
+        folders = {f"{DAY_COLUMN}={p.day or _NULL_DAY}/generation={p.generation}" for p in replaced}
+        left = sorted(f"{table['location']}/{folder}" for folder in folders)
+        return [] if table["type"] == "MANAGED" else left
 
     def partitions(self, load_id: str | None = None) -> list[Partition]:
         """The partitions that readers see: all, or those of one load."""
-        only = f" PARTITION ({LOAD_COLUMN} = {sql_text(load_id)})" if load_id else ""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.loads_table}{only}").collect()
-        names = (path.split("/") for (path,) in listed)
-        found = [Partition(_day_of(day), load.partition("=")[2]) for day, load in names]
-        hidden = set(self._hidden()) if found else set()
-        return [partition for partition in found if partition not in hidden]
-
-    def retired_folders(self) -> list[str]:
-        """Folders whose rows were replaced. They can go once no running query reads them."""
-        _, retired = self._recorded_folders()
-        return sorted(f"{self.location}/{folder}" for folder in retired)
-
-    def _dated(self, rows: DataFrame, cluster: bool) -> DataFrame:
-        dated = self.typed(rows).withColumn(DAY_COLUMN, utc_day(self.time_column))
+        found = self._listed(LOAD_COLUMN, load_id) if load_id else self._listed()
+        view = found and self._view()
+        return [part for part in found if part.generation == view.generation_of(part.day)]
+
+    def _add_field(self, path: str, kind: DataType) -> None:
+        view = self._view()
+        if any(path.startswith(f"{added}.") for added in view.added):
+            raise ValueError(f"{path} lies inside a field that was itself added")
+        if _flat(path) not in self.spark.table(self.stored_name).columns:
+            column = f"{sql_name(_flat(path))} {kind.simpleString()}"
+            self.spark.sql(f"ALTER TABLE {self.stored_name} ADD COLUMN {column}")
+        self._define(replace(view, added=view.added | {path: kind.simpleString()}))
+
+    def _create_stored_table(self, view: _View, location: str = "") -> None:
+        added = "".join(f"{sql_name(_flat(path))} {kind}, " for path, kind in view.added.items())
+        self.spark.sql(
+            f"CREATE TABLE {self.stored_name} "
+            f"({self._column_ddl(StructType.fromJson(view.columns))}, {added}"
+            f"{DAY_COLUMN} DATE, generation STRING, {LOAD_COLUMN} STRING) "
+            "USING parquet OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({DAY_COLUMN}, generation, {LOAD_COLUMN}) {location}"
+        )
+
+    def _view(self) -> _View:
+        return _View(**json.loads(table_properties(self.spark, self.name)[_VIEW_PROPERTY]))
+
+    def _view_ddl(self, view: _View, verb: str) -> str:
+        return (
+            f"{verb} VIEW {self.name} "
+            f"TBLPROPERTIES ('{TIME_PROPERTY}' = {sql_text(view.time_column)}, "
+            f"'{_VIEW_PROPERTY}' = {sql_text(json.dumps(asdict(view)))}) "
+            f"AS SELECT {', '.join(view.shown_columns())} FROM {self.stored_name} "
+            f"WHERE generation = {view.generation_sql()}"
+        )
+
+    def _define(self, view: _View, verb: str = "CREATE OR REPLACE") -> None:
+        self.spark.sql(self._view_ddl(view, verb))
+        if self._definition:
+            self._definition.replace_text(json.dumps(asdict(view)))
+
+    def _stored(self, view: _View) -> DataFrame:
+        return self.spark.table(self.stored_name).where(f"generation = {view.generation_sql()}")
+
+    def _dated(self, rows: DataFrame, view: _View, cluster: bool) -> DataFrame:
+        day = utc_day(self.time_column).alias(DAY_COLUMN)
+        dated = self.typed(rows).select(*view.stored_columns(), day)
         # Unlike a repartition, a rebalance splits a large day over many tasks.
         return dated.hint("rebalance", DAY_COLUMN) if cluster else dated
 
-    def _read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
-        days = _on_days({partition.day for partition in partitions})
-        return self.spark.table(self.loads_table).where(days).where(_is_among(partitions))
-
-    def _write(self, dated: DataFrame, load_id: str) -> dict[Partition, str]:
-        """Write files that no reader sees yet. Each attempt has a folder of its own."""
-        if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id takes letters, digits and hyphens only: {load_id!r}")
-        attempt = f"attempt={load_id}-{uuid.uuid4().hex[:8]}"
-        folder = self.location / attempt
-        dated.write.partitionBy(DAY_COLUMN).parquet(str(folder), compression="zstd")
-        return {Partition(_day_of(name), load_id): f"{attempt}/{name}" for name in folder.names()}
-
-    def _commit(
-        self, load_id: str, written: dict[Partition, str], replaced: Sequence[Partition]
-    ) -> None:
-        receipt = {"written": list(written.items()), "replaced": replaced}
-        (self._receipts / f"_{load_id}").write_text(json.dumps(receipt))
-        if replaced:
-            self._swap(written, replaced)
-        else:
-            self._add(written)
-        self._confirm(load_id)
-
-    def _swap(self, written: dict[Partition, str], replaced: Sequence[Partition]) -> None:
-        """Exchange partitions. After each statement, readers see either all old or all new rows."""
-        for load_id in {partition.load_id for partition in replaced}:
-            self._confirm(load_id)
-        # Whatever an interrupted run left hidden is either unpublished or replaced.
-        self._drop(self._hidden())
-        self._hide(list(written))
-        self._add(written)
-        self._hide(replaced)
-        self._drop(replaced)
-        self._hide([])
-
-    def _confirm(self, load_id: str) -> None:
-        """Put a committed load's receipt in place, also for a writer that died before it could."""
-        receipt = self._receipts / load_id
-        if not receipt.exists():
-            (self._receipts / f"_{load_id}").move_to(receipt)
-
-    def _recorded_folders(self) -> tuple[dict[Partition, str], list[str]]:
-        """The current partitions with their folders, and the folders of replaced ones."""
-        folders, replaced = {}, set()
-        for load_id in self._receipts.names():
-            receipt = json.loads((self._receipts / load_id).read_text())
-            folders.update((Partition(*key), folder) for key, folder in receipt["written"])
-            replaced.update(Partition(*key) for key in receipt["replaced"])
-        retired = [folders.pop(partition) for partition in replaced & folders.keys()]
-        return folders, retired
-
-    def _add(self, folders: dict[Partition, str]) -> None:
-        if not folders:
-            return
-        # Spark would split a longer list into several catalog calls, each visible by itself.
-        if len(folders) > int(self.spark.conf.get(_PARTITIONS_PER_CALL)):
-            self.spark.conf.set(_PARTITIONS_PER_CALL, len(folders))
-        root = self.location.absolute
-        specs = " ".join(
-            f"{partition.spec()} LOCATION {sql_text(f'{root}/{folder}')}"
-            for partition, folder in folders.items()
-        )
-        self.spark.sql(f"ALTER TABLE {self.loads_table} ADD IF NOT EXISTS {specs}")
-
-    def _drop(self, partitions: Sequence[Partition]) -> None:
-        if partitions:
-            specs = ", ".join(partition.spec() for partition in partitions)
-            self.spark.sql(f"ALTER TABLE {self.loads_table} DROP IF EXISTS {specs}")
-
-    def _hide(self, partitions: Sequence[Partition]) -> None:
-        """Redefine the view to show everything but these partitions."""
-        query = (
-            f"SELECT * EXCEPT ({LOAD_COLUMN}) FROM {self.loads_table} "
-            f"WHERE NOT {_is_among(partitions)}"
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} "
-            f"TBLPROPERTIES ('{TIME_PROPERTY}' = {sql_text(self.time_column)}, "
-            f"'{_HIDDEN_PROPERTY}' = {sql_text(json.dumps(partitions))}) AS {query}"
-        )
+    def _insert(self, dated: DataFrame, generation: Column, load_id: str) -> None:
+        """The overwrite is dynamic: it clears only what a failed attempt left of this load."""
+        # Spark would add a long list of partitions in several calls, each visible by itself.
+        dated.sparkSession.conf.set(_PARTITIONS_PER_CALL, 2**31 - 1)
+        rows = dated.withColumns({"generation": generation, LOAD_COLUMN: F.lit(load_id)})
+        rows.write.insertInto(self.stored_name, overwrite=True)
+
+    def _new_generation(self, dated: DataFrame, view: _View, load_id: str) -> tuple[str, set[Day]]:
+        """Write rows that no reader sees yet, and return their generation and its days."""
+        newest = max(map(_time_of, view.generations.values()), default=0)
+        generation = f"{_generation_at(max(time.time(), newest + 0.002))}-{uuid.uuid4().hex[:8]}"
+        self._insert(dated, F.lit(generation), load_id)
+        return generation, {partition.day for partition in self._listed("generation", generation)}
+
+    def _changed_since(self, before: Sequence[Partition]) -> set[Day]:
+        return {partition.day for partition in {*before} ^ {*self.partitions()}}
 
-    def _hidden(self) -> list[Partition]:
-        hidden = table_properties(self.spark, self.name)[_HIDDEN_PROPERTY]
-        return [Partition(*key) for key in json.loads(hidden)]
+    def _show(self, days: set[Day], generation: str, old: list[Partition], load_id: str) -> None:
+        view = self._view()
+        loads = {load_id, *view.rewritten.values(), *(p.load_id for p in old if p.day in days)}
+        generations = view.generations | {day or _NULL_DAY: generation for day in days}
+        rewritten = {load.partition(".")[0]: load for load in sorted(loads)}
+        self._define(replace(view, generations=generations, rewritten=rewritten))
 
+    def _listed(self, column: str | None = None, value: str | None = None) -> list[Partition]:
+        only = f" PARTITION ({column} = {sql_text(value)})" if column else ""
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.stored_name}{only}").collect()
+        found = ([unquote(part.partition("=")[2]) for part in path.split("/")] for (path,) in paths)
+        return [Partition(None if day == _NULL_DAY else day, *rest) for day, *rest in found]
 
-def _day_of(name: str) -> Day:
-    """The day in a name such as `event_date=2026-04-01`."""
-    value = unquote(name.partition("=")[2])
-    return None if value in (_NULL_DAY, "null") else value
+
+def _flat(path: str) -> str:
+    return path.replace(".", "__")
+
+
+def _unnamed_load() -> str:
+    return f"unnamed.{uuid.uuid4().hex}"
+
+
+def _generation_at(seconds: float) -> str:
+    """Generations begin with the time they were written at, so their names sort by age."""
+    return f"{int(seconds * 1000):014d}"
+
+
+def _time_of(generation: str) -> float:
+    return int(generation.partition("-")[0]) / 1000
 
 
 def _on_days(days: Iterable[Day]) -> Column:
@@ -283,18 +364,6 @@ def _on_days(days: Iterable[Day]) -> Column:
     return listed | F.isnull(DAY_COLUMN) if None in days else listed
 
 
-def _is_among(partitions: Sequence[Partition]) -> str:
-    keys = ", ".join(sql_text(f"{day or _NULL_DAY}/{load_id}") for day, load_id in partitions)
-    return f"(concat({_DAY_TEXT}, '/', {LOAD_COLUMN}) IN ({keys}))" if keys else "false"
-
-
-def _count_files(rows: DataFrame) -> DataFrame:
-    files = rows.select(
-        F.col(DAY_COLUMN).alias("day"), "_metadata.file_path", "_metadata.file_size"
-    ).distinct()
-    return files.groupBy("day").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-
-
 def _file_number(file_counts: dict[Day, int]) -> Column:
     """Deal each day's rows evenly over its files, the same way when a task is retried."""
     counts = {day or _NULL_DAY: count for day, count in file_counts.items()}

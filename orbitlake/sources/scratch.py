@@ -10,26 +10,25 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """The folder that the cluster names for checkpoints, ready for use.
 
-    Only a session on a single machine may fall back on a temporary folder.
+    Only a session on a single machine may fall back on a temporary folder. A remote session has
+    no context; its server takes the folder from the same setting.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="orbitlake-")
-    context.setCheckpointDir(folder)
+    context = getattr(spark, "sparkContext", None)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or (context and context.getCheckpointDir())
+    if not folder:
+        if not context or context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="orbitlake-")
+    if context and context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint, for a result that reads them repeatedly."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -37,11 +37,6 @@ class StoragePath:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self) -> None:
         """Create this folder and its parents, unless the path exists."""
         if not self.exists():
@@ -52,10 +47,6 @@ class StoragePath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def set_modified(self, unix_millis: int) -> None:
-        """Set the modification time, on file systems that allow it."""
-        self._files.setTimes(self._path, unix_millis, -1)
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -64,23 +55,32 @@ class StoragePath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file."""
-        stream = self._files.create(self._path)
+    def replace_text(self, text: str) -> None:
+        """Write a small UTF-8 file, whole or not at all."""
+        folder = self._text.rpartition("/")[0]
+        draft = StoragePath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")._path
+        stream = self._files.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not self._files.rename(draft, self._path):
+            self._rename_over(draft)
 
     def remember(self, first_value: Callable[[], str]) -> str:
-        """The text saved here. The first call computes it, and saves it whole or not at all."""
+        """The text saved here. The first call computes and saves it."""
         if not self.exists():
-            folder = self._text.rpartition("/")[0]
-            draft = StoragePath(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-            draft.write_text(first_value())
-            draft.move_to(self)
+            self.replace_text(first_value())
         return self.read_text()
 
+    def _rename_over(self, draft: object) -> None:
+        """HDFS and S3 let a rename replace a file only through Hadoop's second interface."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, self._path, options)
+
 
 class TemporaryFolder(StoragePath):
     """A new folder below `parent`, removed when its `with` block ends."""

@@ -1,15 +1,17 @@
 """What every table of the lakehouse offers, whatever its format."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from orbitlake.functions.times import instant, utc_day
+from orbitlake.functions.copies import join_repetitive
+from orbitlake.functions.times import SECONDS_PER_HOUR, instant, utc_day
+from orbitlake.schemas import with_field
 from orbitlake.sources.scratch import cached
 
 # A UTC date as `yyyy-MM-dd`; None is the partition of the rows without a time.
@@ -17,10 +19,25 @@ Day = str | None
 
 DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
+# Replaced rows are kept this long for the queries that are still reading them.
+KEEP_REPLACED_SECONDS = 6 * SECONDS_PER_HOUR
+
 # The table property that names the column whose day partitions the table.
 TIME_PROPERTY = "orbitlake.time-column"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write was not made to some days, because another one changed them meanwhile."""
+
+    def __init__(self, table: str, days: Iterable[Day]):
+        super().__init__(f"another job changed {table} on {sorted(map(str, days))}")
+
+
+def sql_name(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_text(value: str | None) -> str:
     """A string as a SQL literal, for DDL, which takes no parameters."""
     if value is None:
@@ -37,8 +54,9 @@ class DayTable(ABC):
     """A catalog table of zstd Parquet files, partitioned by the UTC day of `time_column`.
 
     Each write is a *load*, which readers see whole or not at all. A load given a `load_id` is
-    stored once, however often it is retried. Any number of jobs may append at the same time,
-    also during a compaction; a table whose days are replaced needs a single writer.
+    stored once, however often it is retried. A writer that makes many loads names them
+    `<writer>.<number>`, in ascending order, and may retry only its latest. Any number of jobs may
+    append at the same time. Of two writes that replace the same day, the second is refused.
     """
 
     def __init__(self, spark: SparkSession, name: str, time_column: str):
@@ -50,6 +68,10 @@ class DayTable(ABC):
     def create(self, schema: StructType, *, if_missing: bool = False) -> None:
         """Create the table. Without `if_missing`, an existing one is an `AnalysisException`."""
 
+    @abstractmethod
+    def drop(self) -> None:
+        """Drop the table from the catalog."""
+
     @abstractmethod
     def has_load(self, load_id: str) -> bool:
         """Whether the load was committed."""
@@ -72,9 +94,16 @@ class DayTable(ABC):
 
     @abstractmethod
     def replace_days(
-        self, rows: DataFrame, days: Sequence[Day] = (), load_id: str | None = None
+        self,
+        rows: DataFrame,
+        days: Sequence[Day] = (),
+        load_id: str | None = None,
+        check: Callable[[], None] = lambda: None,
     ) -> None:
-        """Replace every day that `rows` fall in, and `days` even if no row does."""
+        """Replace every day that `rows` fall in, and `days` even if no row does.
+
+        `check` may inspect the table and raise. What it saw is what gets replaced.
+        """
 
     @abstractmethod
     def files_per_day(self) -> DataFrame:
@@ -82,7 +111,21 @@ class DayTable(ABC):
 
     @abstractmethod
     def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-        """Rewrite fragmented days into files of about the target size, keeping every row."""
+        """Rewrite fragmented days into files of about the target size, keeping every row.
+
+        A day that another job changes meanwhile may be left as it is.
+        """
+
+    @abstractmethod
+    def expire(self, older_than_s: float = KEEP_REPLACED_SECONDS) -> list[str]:
+        """Have the catalog release replaced rows. Returns the folders that it does not own.
+
+        Nothing refers to those any more, but removing them is left to their owner.
+        """
+
+    @abstractmethod
+    def _add_field(self, path: str, kind: DataType) -> None:
+        """Add one field that the table lacks."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -92,7 +135,7 @@ class DayTable(ABC):
     def read_days(self, days: Sequence[Day]) -> DataFrame:
         """The rows of some days. No other day's files are opened."""
 
-    def read_range(self, start: datetime, end: datetime | None = None) -> DataFrame:
+    def read_range(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
         """The rows from `start` up to, but without, `end`. Only their days' files are opened."""
         return self.read().where(self._between(start, end))
 
@@ -101,6 +144,16 @@ class DayTable(ABC):
         """The columns as the catalog knows them."""
         return self.read().schema
 
+    def add_fields(self, fields: Mapping[str, DataType]) -> None:
+        """Add columns, or struct fields by paths such as `power.bus_a`, without rewriting rows.
+
+        Stored rows show null in them. A field that is there already, with that type, is skipped.
+        """
+        for path, kind in fields.items():
+            if with_field(self.schema, path, kind) != self.schema:
+                self._add_field(path, kind)
+                del self.schema
+
     def typed(self, rows: DataFrame | Iterable[tuple]) -> DataFrame:
         """Give rows the table's columns and types: a DataFrame by name, tuples by position."""
         if not isinstance(rows, DataFrame):
@@ -129,7 +182,7 @@ class DayTable(ABC):
             self.append(rows, load_id)
             return
         with cached(rows):
-            stored = self.read_days(self.days_of(rows)).select(*keys).distinct()
+            stored = self._read_around(rows).select(*keys).distinct()
             # If the rows are few, Spark applies this join to the scan, and no day is shuffled.
             held = stored.join(rows, list(keys), "left_semi")
             self.append(rows.join(held, list(keys), "left_anti"), load_id)
@@ -141,12 +194,22 @@ class DayTable(ABC):
             if self.time_column not in keys and not self.is_empty():
                 touched = self.read_keys(changes, keys).unionByName(changes)
             days = self.days_of(touched)
-            kept = self.read_days(days).join(changes, list(keys), "left_anti")
+            kept = join_repetitive(self.read_days(days), changes.select(*keys), keys, "left_anti")
             self.replace_days(kept.unionByName(changes), days, load_id)
 
-    def _between(self, start: datetime, end: datetime | None) -> Column:
+    def _read_around(self, rows: DataFrame) -> DataFrame:
+        """In each day of `rows`, the stored rows from their first to their last time."""
+        micros, day = F.unix_micros(self.time_column), utc_day(self.time_column).cast("string")
+        spans = rows.dropna(subset=self.time_column).groupBy(day).agg(F.min(micros), F.max(micros))
+        ranges = {
+            day: f"{self.time_column} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+            for day, low, high in spans.collect()
+        }
+        return self.read_days(list(ranges)).where(" OR ".join(ranges.values()) or "false")
+
+    def _between(self, start: datetime | None, end: datetime | None) -> Column:
         time = F.col(self.time_column)
-        since = time >= instant(start)
+        since = time.isNotNull() if start is None else time >= instant(start)
         return since if end is None else since & (time < instant(end))
 
     @staticmethod

@@ -1,34 +1,36 @@
 """Topics of keyed records: on a Kafka broker, or as a folder of Parquet frames."""
 
-import math
+import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake import schemas
-from orbitlake.functions.rows import lookup
-from orbitlake.sources import offsets
-from orbitlake.sources.spreading import spread_if_small
 from orbitlake.sources.storage import StoragePath
 
 # The connector's columns, in the order of the frame schema.
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
-# Frames may expire between being listed and being read.
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-
 # Neighbouring frames stay in one task, so that it writes to few days.
 _LOT_BITS = 9
 
-# A capped micro-batch is not split further than this, to keep its files from getting tiny.
 _FRAMES_PER_TASK = 50_000
 
-# `monotonically_increasing_id` keeps a row's number within its task in these low bits.
-_ROW_IN_TASK_MASK = (1 << 33) - 1
+
+def spread_single_file(rows: DataFrame, *lot: Column | str) -> DataFrame:
+    """Deal out the rows of a lone file, which may be one row group that only one task can read."""
+    return rows.repartition(*lot) if len(rows.inputFiles()) == 1 else rows
+
+
+def spread_frames(frames: DataFrame) -> DataFrame:
+    """Frames from a folder topic, ready to be parsed by many tasks."""
+    return spread_single_file(frames, "frame_partition", F.shiftright("frame_offset", _LOT_BITS))
 
 
 class DeliveryError(RuntimeError):
@@ -43,20 +45,17 @@ class BrokerTopic:
     servers: str
     name: str
 
-    def stream(self, start: str, max_frames_per_batch: int | None) -> DataFrame:
+    def stream(self, start: str, max_frames_per_batch: int) -> DataFrame:
         """The topic's frames. Offsets that have expired are skipped, not an error."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(max_frames_per_batch),
+            # With this, a busy partition is read by several tasks.
+            "maxRecordsPerPartition": str(_FRAMES_PER_TASK),
         }
-        tasks = self.spark.sparkContext.defaultParallelism
-        if max_frames_per_batch:
-            options["maxOffsetsPerTrigger"] = str(max_frames_per_batch)
-            tasks = min(tasks, math.ceil(max_frames_per_batch / _FRAMES_PER_TASK))
-        # With this, a busy partition is read by several tasks.
-        options["minPartitions"] = str(tasks)
         records = self.spark.readStream.format("kafka").options(**options).load()
         return records.select(*_BROKER_COLUMNS).toDF(*schemas.FRAME.names)
 
@@ -82,12 +81,14 @@ class BrokerTopic:
 class FolderTopic:
     """Frames in a Parquet file or folder: a topic's archive, or a stand-in for the broker.
 
-    With a `name`, only the frames of that topic are read.
+    With a `name`, only the frames of that topic are read, and records can be published to its
+    `partitions`.
     """
 
     spark: SparkSession
     path: str
     name: str | None = None
+    partitions: int = 3
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "FolderTopic":
@@ -102,25 +103,23 @@ class FolderTopic:
         return StoragePath(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The frames that the topic holds now."""
+        """The frames that the topic holds now. A file that vanishes fails the read."""
         self.folder.make_folder()
-        reader = self.spark.read.schema(schemas.FRAME).options(**_FOLDER_OPTIONS)
+        reader = self.spark.read.schema(schemas.FRAME).option("recursiveFileLookup", "true")
         return self._own(reader.parquet(self.path))
 
-    def stream(self, **limits: int) -> DataFrame:
-        """The topic's frames, oldest file first, and those of files that arrive later.
+    def read_files(self, urls: Sequence[str]) -> DataFrame:
+        """The frames in some files, named as Spark's `_metadata.file_path` names them."""
+        paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for url in urls)
+        return self._own(self.spark.read.schema(schemas.FRAME).parquet(*paths))
 
-        `limits` are options of Spark's file source, such as `maxFilesPerTrigger`.
-        """
+    def stream(self) -> DataFrame:
+        """The topic's frames, and those that arrive later. Files that have expired are skipped."""
         self.folder.make_folder()
-        reader = self.spark.readStream.schema(schemas.FRAME).options(**_FOLDER_OPTIONS, **limits)
         # By default Spark forgets, and then skips, files a week older than the newest one.
-        return self._own(reader.option("maxFileAge", "36500d").parquet(self.path))
-
-    def spread(self, frames: DataFrame) -> DataFrame:
-        """Frames of this topic, in enough tasks to parse even a small archive on all cores."""
-        lot = F.shiftright("frame_offset", _LOT_BITS)
-        return spread_if_small(frames, self.folder, "frame_partition", lot)
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(schemas.FRAME).options(**options)
+        return self._own(reader.parquet(self.path))
 
     def deliver(self, frames: DataFrame, delivery_id: str | None = None) -> None:
         """Add frames that have their positions already, together and once per `delivery_id`."""
@@ -134,7 +133,9 @@ class FolderTopic:
     def publish(self, records: DataFrame, delivery_id: str | None = None) -> None:
         """Add `key` and `value` records as frames, once per `delivery_id`.
 
-        Each task continues a partition of its own, so there is no shuffle and no hot key.
+        The key alone decides the partition. Offsets rise in the order of the records but leave
+        holes, so nothing is shuffled and a hot key stays spread. A `timestamp` column, if there is
+        one, gives each frame its time.
         """
         if self.name is None:
             raise ValueError("records can only be published to a topic with a name")
@@ -144,18 +145,14 @@ class FolderTopic:
             raise DeliveryError(f"delivery to {self.name} in {self.path} failed") from error
 
     def _as_frames(self, records: DataFrame) -> DataFrame:
-        offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        ends = offsets.end_offsets(self.read()) if self.folder.names() else {}
-        if ends:
-            by_partition = {partition: end for (_, partition), end in ends.items()}
-            offset += F.coalesce(lookup(F.spark_partition_id(), by_partition), F.lit(0))
+        last = self.read().agg(F.max("frame_offset")).first()[0] if self.folder.names() else None
         return records.select(
             "key",
             "value",
             F.lit(self.name),
-            F.spark_partition_id(),
-            offset,
-            F.current_timestamp(),
+            F.pmod(F.hash("key"), F.lit(self.partitions)),
+            F.monotonically_increasing_id() + (0 if last is None else last + 1),
+            F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp(),
             F.lit(0),
         ).toDF(*schemas.FRAME.names)
 
