@@ -21,13 +21,15 @@ from orbitlake.schemas import (
     fields_of,
     record,
 )
-from orbitlake.series import BY_ARRIVAL, PER_SATELLITE, Measure, max_before, runs
+from orbitlake.series import PER_SATELLITE, Measure, Series, in_equal_slices, max_before, runs
+from orbitlake.series.slices import so_far
 from orbitlake.sources.lakehouse import TableSpec
-from orbitlake.sources.scratch import cached
+from orbitlake.sources.scratch import cached, materialise
 from orbitlake.sources.tables import DayTable
 from orbitlake.sources.topics import Topic
 from orbitlake.streaming.batches import MicroBatch, StreamJob
 from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.summaries import Summary, SummarySpec, greatest_per_key
 
 _MESSAGE = fields_of(TELEMETRY, *MESSAGE_KEY)
 _SAFE_RUN = {"entered_at": TimestampType(), "safe_messages": LongType()}
@@ -49,16 +51,37 @@ SAFE_MODE_ALERTS = TableSpec(
     "timestamp_utc",
 )
 # Each satellite's newest message, and the safe-mode run that it belongs to, if any.
-SAFE_MODE_RUNS = TableSpec(
-    "silver", "safe_mode_runs", record(**_MESSAGE, **_SAFE_RUN), "timestamp_utc"
+SAFE_MODE_RUNS = SummarySpec(
+    "silver",
+    "safe_mode_runs",
+    record(**_MESSAGE, **_SAFE_RUN),
+    "timestamp_utc",
+    merge=greatest_per_key(["satellite_id"], ["timestamp_utc", *_SAFE_RUN]),
+    by_day=False,
 )
-SILENCE_ALERTS = TableSpec(
+# A silence ends at the earliest return that is known. One that ends before it was due is no alert.
+SILENCE_ALERTS = SummarySpec(
     "silver",
     "silence_alerts",
     record(**_HEARD, alert_time=TimestampType(), resumed_at=TimestampType()),
     "last_heard",
+    merge="""
+        SELECT satellite_id, last_heard, alert_time, min(resumed_at) AS resumed_at
+        FROM {parts} GROUP BY satellite_id, last_heard, alert_time
+    """,
+    shown="resumed_at IS NULL OR resumed_at > alert_time",
+)
+LAST_HEARD = SummarySpec(
+    "silver",
+    "last_heard",
+    record(**_HEARD, first_heard=TimestampType()),
+    "last_heard",
+    merge="""
+        SELECT satellite_id, max(last_heard) AS last_heard, min(first_heard) AS first_heard
+        FROM {parts} GROUP BY satellite_id
+    """,
+    by_day=False,
 )
-LAST_HEARD = TableSpec("silver", "last_heard", record(**_HEARD), "last_heard")
 
 _OVERRUN = mission.SAFE_MODE_MESSAGES + 1
 
@@ -82,7 +105,7 @@ def start_power_alerts(consumer: Consumer, profiles: DataFrame, alerts: Topic) -
     return consumer.consume(prepare, lambda batch: alerts.publish(batch.rows, batch.load_id))
 
 
-def start_safe_mode_alerts(consumer: Consumer, alerts: DayTable, open_runs: DayTable) -> StreamJob:
+def start_safe_mode_alerts(consumer: Consumer, alerts: DayTable, open_runs: Summary) -> StreamJob:
     """Alert when a satellite has 'entered' safe mode, has 'overrun' it, or has 'recovered'.
 
     A frame counts only if it is newer than all before it, so repeats and late ones are ignored.
@@ -93,23 +116,24 @@ def start_safe_mode_alerts(consumer: Consumer, alerts: DayTable, open_runs: DayT
         return known.select(*MESSAGE_KEY, *ARRIVAL_ORDER, in_state(mission.SAFE_MODE).alias("safe"))
 
     def store(batch: MicroBatch) -> None:
-        # Alerts come first: a retry must still see the runs from before this batch.
-        carried = open_runs.read_keys(batch.rows, ["satellite_id"])
-        with cached(batch.rows), cached(_stays(batch.rows, carried)) as stays:
-            alerts.append(_safe_mode_alerts(stays), batch.load_id)
-            current = stays.where(F.isnull("left_at"))
-            newest = current.withColumnRenamed("end_time", "timestamp_utc")
-            open_runs.upsert(newest, ["satellite_id"], batch.load_id)
+        with cached(batch.rows):
+            frames, arrivals = in_equal_slices(batch.rows, ["satellite_id"], ARRIVAL_ORDER)
+        carried = open_runs.before(batch, frames.select("satellite_id"))
+        stays = materialise(_stays(frames, arrivals, carried))
+        alerts.append(_safe_mode_alerts(stays), batch.load_id)
+        current = stays.where(F.isnull("left_at"))
+        open_runs.add(current.withColumnRenamed("end_time", "timestamp_utc"), batch)
 
     return consumer.consume(prepare, store, in_order=True)
 
 
 def start_silence_alerts(
-    consumer: Consumer, alerts: DayTable, last_heard: DayTable, silence_s: int = 300
+    consumer: Consumer, alerts: Summary, last_heard: Summary, silence_s: int = 300
 ) -> StreamJob:
     """Open an alert when a satellite has sent nothing for `silence_s`; close it on its return.
 
-    The clock is the newest arrival from any satellite, so a replay raises the same alerts.
+    The clock is the newest arrival from any satellite, so a replay raises the same alerts. If a
+    partition lags, its frames later shorten or withdraw the alerts that they disprove.
     """
 
     def prepare(frames: DataFrame) -> DataFrame:
@@ -122,20 +146,17 @@ def start_silence_alerts(
             F.min("frame_time").alias("first_heard"), F.max("frame_time").alias("last_heard")
         )
         with cached(spans.select("satellite_id", "first_heard", "last_heard")) as fresh:
-            changed = _silences(fresh, last_heard.read(), silence_s * MICROS_PER_SECOND)
-            alerts.upsert(changed, list(_HEARD), batch.load_id)
-            known = last_heard.read_keys(fresh, ["satellite_id"])
-            heard = known.unionByName(fresh.select(*_HEARD)).groupBy("satellite_id")
-            newest = heard.agg(F.max("last_heard").alias("last_heard"))
-            last_heard.upsert(newest, ["satellite_id"], batch.load_id)
+            known, raised = last_heard.before(batch), alerts.before(batch, fresh[["satellite_id"]])
+            alerts.add(_silence_changes(fresh, known, raised, silence_s * MICROS_PER_SECOND), batch)
+            last_heard.add(fresh, batch)
 
     return consumer.consume(prepare, store, in_order=True)
 
 
-def _stays(frames: DataFrame, carried: DataFrame) -> DataFrame:
+def _stays(frames: DataFrame, arrivals: Series, carried: DataFrame) -> DataFrame:
     """A batch's runs in and out of safe mode. A satellite's first continues its `carried` one."""
     time = F.col("timestamp_utc")
-    used = max_before(frames, BY_ARRIVAL, time, "newest", carried.withColumn("newest", time))
+    used = max_before(frames, arrivals, time, "newest", carried.withColumn("newest", time))
     used = used.where(F.isnull("newest") | (time > F.col("newest"))).select(*MESSAGE_KEY, "safe")
 
     def earliest(times: Column) -> Column:
@@ -187,21 +208,40 @@ def _safe_mode_alerts(stays: DataFrame) -> DataFrame:
     )
 
 
-def _silences(fresh: DataFrame, known: DataFrame, silence_micros: int) -> DataFrame:
-    """The alerts that a batch's spans open or close, given when each satellite was last heard."""
-    heard = F.unix_micros("last_heard")
-    stored = F.isnull("first_heard")
-    spans = fresh.unionByName(known, allowMissingColumns=True)
-    old_clock, clock = spans.agg(F.max(F.when(stored, heard)), F.max(heard)).first()
+def _silence_changes(
+    fresh: DataFrame, known: DataFrame, raised: DataFrame, silence_micros: int
+) -> DataFrame:
+    """The alerts that a batch's spans open, close, shorten or disprove."""
+    heard, first = F.unix_micros("last_heard"), F.unix_micros("first_heard")
+    old_clock = known.agg(F.max(heard)).first()[0]
+    earliest, latest = fresh.agg(F.min(first), F.max(heard)).first()
+    quiet = known.withColumn("resumed_at", F.lit(None).cast("timestamp"))
+    if None not in (old_clock, earliest) and earliest < old_clock:
+        in_reach = raised.where(F.unix_micros("resumed_at") > earliest).drop("alert_time")
+        quiet = quiet.unionByName(in_reach, allowMissingColumns=True)
 
     # A satellite has one span per period here, however many frames it sent.
     satellite = Window.partitionBy("satellite_id")
-    floor = F.max(F.when(stored, heard)).over(satellite)
-    ahead = spans.withColumn("ahead", stored | floor.isNull() | (heard > floor)).where("ahead")
-    paired = ahead.withColumn("resumed_at", F.lead("first_heard").over(satellite.orderBy(heard)))
-
-    deadline = heard + silence_micros
-    was_open = stored & (deadline < F.lit(old_clock))
-    is_due = deadline < F.coalesce(F.unix_micros("resumed_at"), F.lit(clock))
-    changed = paired.where(F.when(was_open, F.isnotnull("resumed_at")).otherwise(is_due))
-    return changed.withColumn("alert_time", F.timestamp_micros(deadline))
+    since = F.coalesce(
+        F.lag("resumed_at").over(satellite.orderBy(heard)), F.min("first_heard").over(satellite)
+    )
+    spans = quiet.select(*_HEARD, since.alias("first_heard")).unionByName(fresh)
+    in_order = satellite.orderBy("first_heard", "last_heard")
+    gaps = spans.select(
+        "satellite_id",
+        F.max("last_heard").over(so_far(in_order)).alias("last_heard"),
+        F.lead("first_heard").over(in_order).alias("resumed_at"),
+    )
+
+    def due(silences: DataFrame, clock: Column, name: str) -> DataFrame:
+        overdue = heard + silence_micros < F.coalesce(F.unix_micros("resumed_at"), clock)
+        return silences.where(overdue).select(*_HEARD, F.struct("resumed_at").alias(name))
+
+    before = F.lit(old_clock).cast("long")
+    was, now = due(quiet, before, "was"), due(gaps, F.greatest(before, F.lit(latest)), "now")
+    end = F.when(F.isnull("now"), F.col("last_heard")).otherwise(F.col("now.resumed_at"))
+    return (
+        now.join(was, list(_HEARD), "full")
+        .where(~F.col("now").eqNullSafe(F.col("was")))
+        .withColumns({"alert_time": F.timestamp_micros(heard + silence_micros), "resumed_at": end})
+    )

@@ -2,10 +2,11 @@
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orbitlake.sources.storage import StoragePath
 
@@ -21,58 +22,34 @@ class MicroBatch:
     load_id: str
 
 
-class StreamJob:
-    """A running query that hands a stream to `store`, one micro-batch at a time.
+def triggered(stream: DataFrame, checkpoint: str, seconds: float | None) -> DataStreamWriter:
+    """A writer that starts a batch every so many seconds or, with None, ends after the backlog."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    if seconds is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds")
 
-    Batches start every `trigger_seconds`; with None, the job ends after the backlog. A `feeder` is
-    a job that writes this one's source, and is watched and stopped along with it. A `with` block
-    stops the job at its end.
-    """
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        store: Callable[[MicroBatch], None],
-        checkpoint: str,
-        trigger_seconds: float | None,
-        feeder: "StreamJob | None" = None,
-    ):
-        self._store = store
-        self._feeder = feeder
-        self._storing = threading.Lock()
-        self._stopping = False
-        saved_id = StoragePath(stream.sparkSession, checkpoint) / "writer-id"
-        self._writer_id = saved_id.remember(lambda: uuid.uuid4().hex[:16])
+class StreamJob:
+    """A running query. A `with` block stops it at its end."""
 
-        writer = stream.writeStream.foreachBatch(self._handle).outputMode("update")
-        if trigger_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-        self.query = writer.option("checkpointLocation", checkpoint).start()
+    def __init__(self, query: StreamingQuery):
+        self.query = query
 
     def wait(self, interrupted: threading.Event | None = None) -> None:
         """Block until the job ends or the event is set. A failure is raised."""
         while not (interrupted and interrupted.is_set()):
             if self.query.awaitTermination(_POLL_SECONDS):
                 return
-            if self._feeder and not self._feeder.query.isActive:
-                self._feeder.wait()
 
     def catch_up(self) -> None:
         """Block until all that the source holds is stored. The job keeps running."""
-        if self._feeder:
-            self._feeder.catch_up()
         # The first wait can be ended by a trigger that had already looked at the source.
         self.query.processAllAvailable()
         self.query.processAllAvailable()
 
     def stop(self) -> None:
-        """Let the micro-batch in progress finish, and stop."""
-        if self._feeder:
-            self._feeder.stop()
-        with self._storing:
-            self._stopping = True
+        """Stop the job."""
         self.query.stop()
 
     def __enter__(self) -> "StreamJob":
@@ -81,8 +58,41 @@ class StreamJob:
     def __exit__(self, *error: object) -> None:
         self.stop()
 
-    def _handle(self, rows: DataFrame, number: int) -> None:
+
+class StoringJob(StreamJob):
+    """A job that hands a stream to `store`, one micro-batch at a time.
+
+    `cut` may turn what one trigger has found, and that trigger's number, into several batches
+    with numbers of their own.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        store: Callable[[MicroBatch], None],
+        checkpoint: str,
+        trigger_seconds: float | None,
+        cut: Callable[[DataFrame, int], Iterable[tuple[DataFrame, int]]] = lambda *whole: [whole],
+    ):
+        self._store, self._cut = store, cut
+        self._storing = threading.Lock()
+        self._stopping = False
+        saved_id = StoragePath(stream.sparkSession, checkpoint) / "writer-id"
+        self._writer_id = saved_id.remember(lambda: uuid.uuid4().hex[:16])
+        writer = triggered(stream, checkpoint, trigger_seconds)
+        super().__init__(writer.foreachBatch(self._handle).start())
+
+    def stop(self) -> None:
+        """Let the micro-batch in progress finish, and stop."""
+        self._stopping = True
         with self._storing:
-            if self._stopping:
+            self.query.stop()
+
+    def _handle(self, found: DataFrame, trigger: int) -> None:
+        for rows, number in self._cut(found, trigger):
+            if self._stopping or not self._storing.acquire(blocking=False):
                 raise InterruptedError("the job is stopping; this batch is left to its next start")
-            self._store(MicroBatch(rows, number, f"{self._writer_id}-{number:010d}"))
+            try:
+                self._store(MicroBatch(rows, number, f"{self._writer_id}.{number:010d}"))
+            finally:
+                self._storing.release()

@@ -1,19 +1,21 @@
 """A topic's consumer: where it starts, how fast it reads and where it keeps its progress."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orbitlake.schemas import ARRIVAL_ORDER, POSITION
 from orbitlake.sources import offsets
-from orbitlake.sources.spreading import batch_limit
 from orbitlake.sources.storage import StoragePath
-from orbitlake.sources.topics import BrokerTopic, FolderTopic, Topic
-from orbitlake.streaming.batches import MicroBatch, StreamJob
-from orbitlake.streaming.pacing import Spool
+from orbitlake.sources.topics import BrokerTopic, Topic, spread_frames
+from orbitlake.streaming.backlog import Backlog
+from orbitlake.streaming.batches import MicroBatch, StoringJob, StreamJob
 
 DEFAULT_MAX_FRAMES = 10_000
+BACKFILL_MAX_FRAMES = 20_000_000
 DEFAULT_TRIGGER_SECONDS = 30
 
 
@@ -22,28 +24,35 @@ class Consumer:
     """How one job reads a topic. Each job needs a `checkpoint` of its own.
 
     `start` is 'latest', 'earliest' or a JSON map of offsets. It counts only the first time;
-    afterwards the job resumes from its checkpoint. With `max_frames_per_batch` None, frames are
-    not counted and batches are large. With `trigger_seconds` None, the job ends once it has read
-    the backlog.
+    afterwards the job resumes from its checkpoint. `max_frames_per_batch` changes nothing but the
+    size of the batches, and may differ from one start to the next. With `trigger_seconds` None,
+    the job ends once it has read the backlog.
     """
 
     topic: Topic
     checkpoint: str
     start: str = offsets.LATEST
-    max_frames_per_batch: int | None = DEFAULT_MAX_FRAMES
+    max_frames_per_batch: int = DEFAULT_MAX_FRAMES
     trigger_seconds: float | None = DEFAULT_TRIGGER_SECONDS
 
     def __post_init__(self) -> None:
         offsets.check_start(self.start)
-        if self.max_frames_per_batch is not None and self.max_frames_per_batch < 1:
+        if self.max_frames_per_batch < 1:
             raise ValueError("a micro-batch must hold at least one frame")
         if self.trigger_seconds is not None and self.trigger_seconds < 0:
             raise ValueError("the trigger interval cannot be negative")
 
     @classmethod
     def backfill(cls, topic: Topic, checkpoint: str, **changes: object) -> "Consumer":
-        """A consumer that reads all the topic holds, at full speed, and then ends."""
-        return replace(cls(topic, checkpoint, offsets.EARLIEST, None, None), **changes)
+        """A consumer that reads all the topic holds, in large batches, and then ends."""
+        whole_topic = cls(topic, checkpoint, offsets.EARLIEST, BACKFILL_MAX_FRAMES, None)
+        return replace(whole_topic, **changes)
+
+    def stream(self) -> DataFrame:
+        """The topic's frames from the start on. A folder gives whole files, without the cap."""
+        if isinstance(self.topic, BrokerTopic):
+            return self.topic.stream(self.start, self.max_frames_per_batch)
+        return self.topic.stream().where(self._from_start())
 
     def consume(
         self,
@@ -52,55 +61,44 @@ class Consumer:
         *,
         in_order: bool = False,
     ) -> StreamJob:
-        """Start a job: `prepare` transforms the stream of frames, and `store` gets each batch.
+        """Start a job: `prepare` transforms frames row by row, and `store` gets each batch.
 
-        A job that needs its batches `in_order` of arrival must say so. A folder's files are in no
-        particular order, so without a cap such a job gets the whole backlog as one batch.
+        Batches follow each partition's offsets. From a folder they can instead come `in_order` of
+        arrival across all partitions; a broker orders only the frames of one key.
         """
-        frames, feeder = self._open(in_order)
-        try:
-            return StreamJob(prepare(frames), store, self.checkpoint, self.trigger_seconds, feeder)
-        except BaseException:
-            if feeder:
-                feeder.stop()
-            raise
-
-    def _open(self, in_order: bool) -> tuple[DataFrame, StreamJob | None]:
-        """The stream of frames, and the job that feeds it, if it needs one."""
+        frames, schedule = self.stream(), (self.checkpoint, self.trigger_seconds)
         if isinstance(self.topic, BrokerTopic):
-            return self.topic.stream(self.start, self.max_frames_per_batch), None
-        wanted = offsets.at_or_after(self._first_offsets())
-        if self.max_frames_per_batch is not None:
-            return self._paced(self.topic.stream().where(wanted))
-        limits = {} if in_order else batch_limit(self.topic.spark)
-        return self.topic.spread(self.topic.stream(**limits).where(wanted)), None
+            return StoringJob(prepare(frames), store, *schedule)
+        order, wanted = ARRIVAL_ORDER if in_order else POSITION, self._from_start()
+
+        def cut(listing: DataFrame, trigger: int) -> Iterator[tuple[DataFrame, int]]:
+            backlog = Backlog(self.topic, listing, order, wanted)
+            for batch, number in self._batches(backlog, trigger):
+                yield prepare(spread_frames(batch)), number
+
+        listing = frames.select(F.col("_metadata.file_path").alias("file"), *order)
+        return StoringJob(listing, store, *schedule, cut)
 
-    def _first_offsets(self) -> offsets.Offsets:
-        """Where a folder topic is read from: resolved at the first start, and saved."""
-        paced = self.max_frames_per_batch is not None
+    def _from_start(self) -> Column:
+        """Where a folder topic is read from is resolved at the first start, and saved."""
 
         def resolve() -> str:
-            start = offsets.resolve_start(self.start, self.topic.read())
-            return json.dumps({"paced": paced, "offsets": offsets.format_offsets(start)})
-
-        saved = StoragePath(self.topic.spark, self.checkpoint) / "first-start.json"
-        first_start = json.loads(saved.remember(resolve))
-        if first_start["paced"] != paced:
-            raise ValueError("to add or lift a folder topic's batch cap, use a new checkpoint")
-        return offsets.parse_offsets(first_start["offsets"])
-
-    def _paced(self, frames: DataFrame) -> tuple[DataFrame, StreamJob]:
-        """The frames as they come out of a spool, and the job that fills it."""
-        folder = FolderTopic(self.topic.spark, f"{self.checkpoint}/spool")
-        spool = Spool(folder, self.max_frames_per_batch)
-        paced = spool.stream()
-        feeder = StreamJob(
-            frames,
-            lambda batch: spool.put(batch.rows, batch.load_id),
-            f"{self.checkpoint}/spooling",
-            self.trigger_seconds,
-        )
-        if self.trigger_seconds is None:
-            with feeder:
-                feeder.wait()
-        return paced, feeder
+            return offsets.format_offsets(offsets.resolve_start(self.start, self.topic.read))
+
+        saved = StoragePath(self.topic.spark, self.checkpoint) / "first-offsets.json"
+        return offsets.at_or_after(offsets.parse_offsets(saved.remember(resolve)))
+
+    def _batches(self, backlog: Backlog, trigger: int) -> Iterator[tuple[DataFrame, int]]:
+        """Each range is saved before it is read, so a restart repeats that one and goes on."""
+        saved = StoragePath(self.topic.spark, self.checkpoint) / "range.json"
+        number, after = -1, None
+        if saved.exists():
+            last_trigger, number, start, end = json.loads(saved.read_text())
+            if last_trigger == trigger:
+                after = tuple(end)
+                yield backlog.read(start and tuple(start), after), number
+        for end in backlog.batch_ends(after, self.max_frames_per_batch):
+            number += 1
+            saved.replace_text(json.dumps([trigger, number, after, end]))
+            yield backlog.read(after, end), number
+            after = end

@@ -1,7 +1,5 @@
 """Lost, duplicate, reset and late packets, reported as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampType
@@ -10,12 +8,13 @@ from orbitlake.functions.packets import count_step, missing_packets, step_kind
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.link import COUNTER, counted_packets
 from orbitlake.schemas import ARRIVAL_ORDER, FRAME, POSITION, fields_of, record
-from orbitlake.series import BY_ARRIVAL, max_before
+from orbitlake.series import Series, in_equal_slices, max_before
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.tables import DayTable
 from orbitlake.streaming.batches import MicroBatch, StreamJob
 from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.summaries import Summary, SummarySpec, greatest_per_key
 
 _PACKET = {
     "packet_index": IntegerType(),
@@ -37,41 +36,46 @@ SEQUENCE_FINDINGS = TableSpec(
     ),
     "timestamp_utc",
 )
+_NEWNESS = ("timestamp_utc", *ARRIVAL_ORDER, "packet_index", "sequence_count")
+
 # The newest packet of each satellite and APID.
-PACKET_COUNTERS = TableSpec(
-    "silver", "packet_counters", record(**fields_of(FRAME, *ARRIVAL_ORDER), **_PACKET), "frame_time"
+PACKET_COUNTERS = SummarySpec(
+    "silver",
+    "packet_counters",
+    record(**fields_of(FRAME, *ARRIVAL_ORDER), **_PACKET),
+    "frame_time",
+    merge=greatest_per_key(COUNTER, _NEWNESS),
+    by_day=False,
 )
 
-_ARRIVALS = replace(BY_ARRIVAL, keys=COUNTER, ties=(*POSITION, "packet_index"))
-_NEWNESS = ("timestamp_utc", *ARRIVAL_ORDER, "packet_index", "sequence_count")
-
 
-def start_sequence_watch(consumer: Consumer, findings: DayTable, counters: DayTable) -> StreamJob:
+def start_sequence_watch(consumer: Consumer, findings: DayTable, counters: Summary) -> StreamJob:
     """Compare each arriving packet with the newest one so far of its satellite and APID.
 
     A packet older than that one is 'late', and does not move the counter.
     """
 
     def prepare(frames: DataFrame) -> DataFrame:
-        return counters.typed(counted_packets(accepted_frames(frames, "payload_packets")))
+        packets = counted_packets(accepted_frames(frames, "payload_packets"))
+        return packets.select(*PACKET_COUNTERS.schema.names)
 
     def store(batch: MicroBatch) -> None:
-        # Findings come first: a retry must still see the counters from before this batch.
-        with cached(batch.rows) as packets:
-            known = counters.read_keys(packets, COUNTER)
-            findings.append(_findings(packets, known), batch.load_id)
-            counters.upsert(_newest(known.unionByName(packets)), COUNTER, batch.load_id)
+        with cached(batch.rows):
+            packets, order = in_equal_slices(batch.rows, COUNTER, (*ARRIVAL_ORDER, "packet_index"))
+        known = counters.before(batch, packets.select(*COUNTER))
+        findings.append(_findings(packets, order, known), batch.load_id)
+        counters.add(packets, batch)
 
     return consumer.consume(prepare, store, in_order=True)
 
 
-def _findings(packets: DataFrame, counters: DataFrame) -> DataFrame:
+def _findings(packets: DataFrame, arrivals: Series, counters: DataFrame) -> DataFrame:
     newness = F.struct(*_NEWNESS)
     known = counters.select(*COUNTER, newness.alias("newest"))
     late = F.col("timestamp_utc") < F.col("newest.timestamp_utc")
     previous = F.col("newest.sequence_count")
     step = count_step(previous, F.col("sequence_count"))
-    compared = max_before(packets, _ARRIVALS, newness, "newest", known).withColumns(
+    compared = max_before(packets, arrivals, newness, "newest", known).withColumns(
         {
             "previous_count": previous,
             "kind": F.when(late, "late").otherwise(step_kind(step)),
@@ -79,8 +83,3 @@ def _findings(packets: DataFrame, counters: DataFrame) -> DataFrame:
         }
     )
     return compared.dropna(subset="kind")
-
-
-def _newest(packets: DataFrame) -> DataFrame:
-    newest = packets.groupBy(*COUNTER).agg(F.max(F.struct(*_NEWNESS)).alias("newest"))
-    return newest.select(*COUNTER, "newest.*")

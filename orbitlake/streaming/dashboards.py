@@ -1,28 +1,22 @@
 """Tables that a stream keeps current: fleet status, health, contact sessions and throughput."""
 
-import time
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from orbitlake import mission
 from orbitlake.functions.numbers import finite, is_true
-from orbitlake.functions.times import SECONDS_PER_HOUR, seconds_between, time_bucket
+from orbitlake.functions.times import SECONDS_PER_HOUR, floor_time, seconds_between, time_bucket
 from orbitlake.operators.ingest import accepted_frames
 from orbitlake.operators.messages import in_state, reading
 from orbitlake.schemas import ARRIVAL_ORDER, FRAME, fields_of, record
-from orbitlake.series.slices import so_far, strictly_before
-from orbitlake.sources.lakehouse import TableSpec
-from orbitlake.sources.scratch import cached
-from orbitlake.sources.tables import DayTable
 from orbitlake.streaming.batches import MicroBatch, StreamJob
 from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.summaries import Summary, SummarySpec, greatest_per_key
 
 _STATUS_READINGS = ("latitude_deg", "longitude_deg", "battery_v", "cpu_temp_c")
 
-FLEET_STATUS = TableSpec(
+FLEET_STATUS = SummarySpec(
     "silver",
     "fleet_status",
     record(
@@ -32,10 +26,17 @@ FLEET_STATUS = TableSpec(
         state=StringType(),
         **dict.fromkeys(_STATUS_READINGS, DoubleType()),
         frames=LongType(),
+        **fields_of(FRAME, *ARRIVAL_ORDER),
     ),
     "timestamp_utc",
+    merge=greatest_per_key(
+        ["satellite_id"],
+        ["timestamp_utc", *ARRIVAL_ORDER, "satellite_name", "state", *_STATUS_READINGS],
+        totals="sum(frames) AS frames",
+    ),
+    by_day=False,
 )
-HEALTH_WINDOWS = TableSpec(
+HEALTH_WINDOWS = SummarySpec(
     "silver",
     "health_windows",
     record(
@@ -49,8 +50,19 @@ HEALTH_WINDOWS = TableSpec(
         battery_readings=LongType(),
     ),
     "window_start",
+    merge="""
+        SELECT satellite_id, window_start,
+               sum(frames) AS frames,
+               sum(safe_mode_frames) AS safe_mode_frames,
+               min(min_battery_v) AS min_battery_v,
+               try_divide(sum(mean_battery_v * battery_readings), sum(battery_readings))
+                   AS mean_battery_v,
+               max(max_cpu_temp_c) AS max_cpu_temp_c,
+               sum(battery_readings) AS battery_readings
+        FROM {parts} GROUP BY satellite_id, window_start
+    """,
 )
-CONTACT_SESSIONS = TableSpec(
+CONTACT_SESSIONS = SummarySpec(
     "silver",
     "contact_sessions",
     record(
@@ -62,8 +74,25 @@ CONTACT_SESSIONS = TableSpec(
         packets=LongType(),
     ),
     "end_time",
+    # A satellite has a few spans per minute at most, however fast it sends.
+    merge=f"""
+        SELECT satellite_id, session AS start_time, max(end_time) AS end_time,
+               sum(frames) AS frames, sum(value_bytes) AS value_bytes, sum(packets) AS packets
+        FROM (
+            SELECT *, max(if(continues, null, start_time)) OVER (
+                PARTITION BY satellite_id ORDER BY start_time, end_time) AS session
+            FROM (
+                SELECT *, unix_micros(start_time) - unix_micros(max(end_time) OVER (
+                    PARTITION BY satellite_id ORDER BY start_time, end_time
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                )) <= {mission.MAX_GAP_S} * 1000000 AS continues
+                FROM {{parts}}
+            )
+        )
+        GROUP BY satellite_id, session
+    """,
 )
-TOPIC_THROUGHPUT = TableSpec(
+TOPIC_THROUGHPUT = SummarySpec(
     "silver",
     "topic_throughput",
     record(
@@ -72,59 +101,51 @@ TOPIC_THROUGHPUT = TableSpec(
         **dict.fromkeys(("frames", "value_bytes", "first_offset", "last_offset"), LongType()),
     ),
     "window_start",
+    merge="""
+        SELECT topic, frame_partition, window_start,
+               sum(frames) AS frames, sum(value_bytes) AS value_bytes,
+               min(first_offset) AS first_offset, max(last_offset) AS last_offset
+        FROM {parts} GROUP BY topic, frame_partition, window_start
+    """,
 )
 
 
-def start_fleet_status(consumer: Consumer, status: DayTable) -> StreamJob:
+def start_fleet_status(consumer: Consumer, status: Summary) -> StreamJob:
     """Keep `FLEET_STATUS` at each satellite's newest message; a late one only adds to `frames`."""
-    # Structs compare field by field: by message time first, and on a tie by arrival.
-    snapshot = F.struct(
-        "timestamp_utc", *ARRIVAL_ORDER, "satellite_name", "state", *map(reading, _STATUS_READINGS)
-    )
 
     def prepare(frames: DataFrame) -> DataFrame:
         messages = accepted_frames(frames, "satellite_name", "state", "orbital", "power", "thermal")
-        newest = messages.groupBy("satellite_id").agg(
-            F.max(snapshot).alias("newest"), F.count("*").alias("frames")
-        )
-        return status.typed(newest.select("satellite_id", "newest.*", "frames"))
+        readings = {name: reading(name) for name in _STATUS_READINGS}
+        return messages.withColumns(readings | {"frames": F.lit(1)})[FLEET_STATUS.schema.names]
 
-    return consumer.consume(
-        prepare, lambda batch: status.upsert(batch.rows, ["satellite_id"], batch.load_id)
-    )
+    return consumer.consume(prepare, lambda batch: status.add(batch.rows, batch))
 
 
 def start_topic_throughput(
-    consumer: Consumer, throughput: DayTable, length: str = "1 hour", max_lag: str = "7 days"
+    consumer: Consumer, throughput: Summary, window_s: int = SECONDS_PER_HOUR
 ) -> StreamJob:
     """Keep `TOPIC_THROUGHPUT`: each partition's frames, bytes and offsets per window of arrival.
 
-    A window leaves the state store once the newest frame is `max_lag` past it, and frames that are
-    read later still are not counted. Set that to the topic's retention.
+    Every frame counts, however far its time lies from the others'.
     """
-    key = ("topic", "frame_partition", "window_start")
 
     def prepare(frames: DataFrame) -> DataFrame:
-        windows = (
-            frames.withWatermark("frame_time", max_lag)
-            .groupBy("topic", "frame_partition", F.window("frame_time", length))
-            .agg(
-                F.count("*").alias("frames"),
-                F.sum(F.coalesce(F.length("frame_value"), F.lit(0))).alias("value_bytes"),
-                F.min("frame_offset").alias("first_offset"),
-                F.max("frame_offset").alias("last_offset"),
-            )
+        return frames.select(
+            "topic",
+            "frame_partition",
+            floor_time("frame_time", window_s).alias("window_start"),
+            F.lit(1).alias("frames"),
+            F.coalesce(F.length("frame_value"), F.lit(0)).alias("value_bytes"),
+            F.col("frame_offset").alias("first_offset"),
+            F.col("frame_offset").alias("last_offset"),
         )
-        return throughput.typed(windows.withColumn("window_start", F.col("window.start")))
 
-    return consumer.consume(
-        prepare, lambda batch: throughput.upsert(batch.rows, key, batch.load_id), in_order=True
-    )
+    return consumer.consume(prepare, lambda batch: throughput.add(batch.rows, batch))
 
 
 def start_health_windows(
     consumer: Consumer,
-    windows: DayTable,
+    windows: Summary,
     length: str = "10 minutes",
     slide: str = "5 minutes",
     max_delay_s: int = SECONDS_PER_HOUR,
@@ -132,8 +153,7 @@ def start_health_windows(
     """Keep `HEALTH_WINDOWS`, sliding windows of message time, current up to the last frame.
 
     Each frame is late or not by its own arrival time. A watermark on message time would let
-    one satellite with a fast clock close everybody's windows. Each batch's windows are merged
-    into the stored ones instead.
+    one satellite with a fast clock close everybody's windows.
     """
 
     def prepare(frames: DataFrame) -> DataFrame:
@@ -150,19 +170,11 @@ def start_health_windows(
             battery.isNotNull().cast("int").alias("battery_readings"),
         )
 
-    def store(batch: MicroBatch) -> None:
-        with cached(_merge_windows(batch.rows)) as fresh:
-            stored = windows.read_days(windows.days_of(fresh))
-            windows.replace_days(_merge_windows(stored.unionByName(fresh)), load_id=batch.load_id)
-
-    return consumer.consume(prepare, store)
+    return consumer.consume(prepare, lambda batch: windows.add(batch.rows, batch))
 
 
 def start_contact_sessions(
-    consumer: Consumer,
-    sessions: DayTable,
-    max_gap_s: int = mission.MAX_GAP_S,
-    max_delay_s: int = SECONDS_PER_HOUR,
+    consumer: Consumer, sessions: Summary, max_delay_s: int = SECONDS_PER_HOUR
 ) -> StreamJob:
     """Keep `CONTACT_SESSIONS`, each satellite's unbroken periods of contact, open ones included.
 
@@ -182,51 +194,16 @@ def start_contact_sessions(
 
     def store(batch: MicroBatch) -> None:
         # Frames within one gap's length share a session, however many they are.
-        spans = batch.rows.withColumn("session", time_bucket("start_time", max_gap_s))
-        with cached(_merge_sessions(spans)) as fresh:
-            (earliest,) = fresh.agg(F.unix_seconds(F.min("start_time"))).first()
-            if earliest is None:
-                return
-            # A broken clock can name a year that Python has no date for.
-            since = min(earliest - max_gap_s, time.time())
-            in_reach = sessions.read_range(datetime.fromtimestamp(since, UTC))
-            days = sessions.days_of(in_reach.unionByName(fresh))
-            united = _unite(sessions.read_days(days).unionByName(fresh), max_gap_s)
-            sessions.replace_days(united, days, batch.load_id)
+        periods = batch.rows.groupBy("satellite_id", time_bucket("start_time", mission.MAX_GAP_S))
+        spans = periods.agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            *(F.sum(name).alias(name) for name in ("frames", "value_bytes", "packets")),
+        )
+        sessions.add(spans, batch)
 
     return consumer.consume(prepare, store)
 
 
 def _timely(messages: DataFrame, max_delay_s: int) -> DataFrame:
     return messages.where(seconds_between("timestamp_utc", "frame_time") <= max_delay_s)
-
-
-def _merge_windows(parts: DataFrame) -> DataFrame:
-    readings = F.col("battery_readings")
-    mean = F.try_divide(F.sum(F.col("mean_battery_v") * readings), F.sum(readings))
-    return parts.groupBy("satellite_id", "window_start").agg(
-        F.sum("frames").alias("frames"),
-        F.sum("safe_mode_frames").alias("safe_mode_frames"),
-        F.min("min_battery_v").alias("min_battery_v"),
-        mean.alias("mean_battery_v"),
-        F.max("max_cpu_temp_c").alias("max_cpu_temp_c"),
-        F.sum(readings).alias("battery_readings"),
-    )
-
-
-def _merge_sessions(spans: DataFrame) -> DataFrame:
-    merged = spans.groupBy("satellite_id", "session").agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        *(F.sum(name).alias(name) for name in ("frames", "value_bytes", "packets")),
-    )
-    return merged.drop("session")
-
-
-def _unite(spans: DataFrame, max_gap_s: int) -> DataFrame:
-    """Merge spans that overlap or nearly do. A satellite has two per `max_gap_s` at most."""
-    order = Window.partitionBy("satellite_id").orderBy("start_time", "end_time")
-    covered_until = F.max("end_time").over(strictly_before(order))
-    opens = ~is_true(seconds_between(covered_until, "start_time") <= max_gap_s)
-    opened = spans.withColumn("opened_at", F.when(opens, F.col("start_time")))
-    return _merge_sessions(opened.withColumn("session", F.max("opened_at").over(so_far(order))))

@@ -1,6 +1,7 @@
 """Streams from a topic into append-only tables, and from any stream into a topic."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ from orbitlake.schemas import (
     TELEMETRY,
     fields_of,
     record,
+    wire_message_of,
 )
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
 from orbitlake.sources.tables import DayTable
 from orbitlake.sources.topics import Topic
-from orbitlake.streaming.batches import MicroBatch, StreamJob
+from orbitlake.streaming.batches import MicroBatch, StoringJob, StreamJob
 from orbitlake.streaming.consumer import Consumer
 
 _TRACED = record(**fields_of(TELEMETRY), **fields_of(FRAME, *POSITION))
@@ -73,13 +75,13 @@ def start_telemetry_ingest(
     """The main job: append every accepted message to the bronze table.
 
     Rejected frames are dropped, or kept in `dead_letters`. A `ledger` records which micro-batch
-    read each frame. Frames are parsed once for all three tables, and a retry skips the tables
-    that have the batch already.
+    read each frame. Frames are parsed once for all three tables, and a retry adds nothing to the
+    tables that have the batch already. Fields that were added to the bronze table are filled too.
     """
-    stored = bronze.schema.names
+    parse = partial(ingest.parse_telemetry, message=wire_message_of(bronze.schema))
     if dead_letters is None and ledger is None:
         return consumer.consume(
-            lambda frames: ingest.accepted_frames(frames).select(*stored),
+            lambda frames: ingest.accepted(parse(frames)).select(*bronze.schema.names),
             lambda batch: _append(bronze, batch.rows, batch),
         )
 
@@ -88,7 +90,7 @@ def start_telemetry_ingest(
     def prepare(frames: DataFrame) -> DataFrame:
         # Only rejected frames need their bytes from here on.
         raw = F.when(~is_accepted, F.col("frame_value"))
-        return ingest.parse_telemetry(frames).withColumn("frame_value", raw).drop("timestamp_text")
+        return parse(frames).withColumn("frame_value", raw).drop("timestamp_text")
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as parsed:
@@ -134,7 +136,7 @@ def start_deduplication(consumer: Consumer, table: DayTable) -> StreamJob:
     """Append each message's first arrival to `FIRST_ARRIVALS`, and drop all later copies.
 
     A copy may come days later, so no watermark could bound a state store. The table itself is the
-    memory: a batch is checked against the keys of just the days that it touches.
+    memory: a batch is checked against the keys of just the times that it spans.
     """
     columns = dict.fromkeys((*table.schema.names, *ARRIVAL_ORDER))
     return consumer.consume(
@@ -150,7 +152,7 @@ def start_publishing(
     records: DataFrame, topic: Topic, checkpoint: str, trigger_seconds: float | None = None
 ) -> StreamJob:
     """Send a stream of `key` and `value` records to a topic. A failed delivery fails the job."""
-    return StreamJob(
+    return StoringJob(
         records, lambda batch: topic.publish(batch.rows, batch.load_id), checkpoint, trigger_seconds
     )
 

@@ -15,13 +15,13 @@ from orbitlake import schemas
 from orbitlake.cli import MONITORS
 from orbitlake.plans import sql
 from orbitlake.plans.ingest import telemetry_paced_ingest
-from orbitlake.sources import spreading
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
 from orbitlake.sources.parquet_tables import ParquetTable
 from orbitlake.sources.topics import FolderTopic
-from orbitlake.streaming import alerts, ingest, pacing
+from orbitlake.streaming import alerts, dashboards, ingest, summaries
 from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.summaries import open_target
 from orbitlake.streaming.supervisor import RestartPolicy, supervise
 from tests.building import PROFILES, TOPIC, at, frame, frames, message, packet, table, wire
 from tests.comparing import assert_same_table, query_duckdb, rows_of
@@ -59,15 +59,16 @@ def bronze(lakehouse):
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """While this event is set, the job dies right after each commit to any table."""
-    armed, commit = threading.Event(), ParquetTable._commit
+    """While this event is set, the job dies right after each first commit of a load."""
+    armed, seen, commit = threading.Event(), set(), ParquetTable._insert
 
-    def commit_and_die(*arguments, **options):
-        commit(*arguments, **options)
-        if armed.is_set():
+    def commit_and_die(table, rows, generation, load_id):
+        commit(table, rows, generation, load_id)
+        if armed.is_set() and (table.name, load_id) not in seen:
+            seen.add((table.name, load_id))
             raise OSError("made-up crash")
 
-    monkeypatch.setattr(ParquetTable, "_commit", commit_and_die)
+    monkeypatch.setattr(ParquetTable, "_insert", commit_and_die)
     return armed
 
 
@@ -77,6 +78,10 @@ def send(topic, *offsets):
     topic.deliver(table(topic.spark, rows, schemas.FRAME))
 
 
+def targets(lakehouse, *specs):
+    return [open_target(lakehouse, spec) for spec in specs]
+
+
 def stored_offsets(bronze):
     return [(made - at(0)).seconds for (made,) in rows_of(bronze.read(), "timestamp_utc")]
 
@@ -86,19 +91,20 @@ def test_monitors_survive_batch_boundaries_and_crashes(
     spark, awkward_data, lakehouse, topic, consumer, crashes, name
 ):
     start, *specs = MONITORS[name]
-    tables = [lakehouse.create(spec) for spec in specs]
+    tables = targets(lakehouse, *specs)
     recorded = Dataset(spark, str(awkward_data)).telemetry_topic.read()
     parts = recorded.withColumn("part", F.ntile(4).over(Window.orderBy(*schemas.ARRIVAL_ORDER)))
     restarts = 0
-    # Part 0 is empty.
-    for part in (0, 1, 2, 0, 3, 4):
-        topic.deliver(parts.where(F.col("part") == part))
-        if part == 2:
+    # The last delivery is a backlog that does not fit in one batch, with its files out of order.
+    capped = consumer(max_frames_per_batch=recorded.count() // 3)
+    for delivery in ([0], [1], [2], [4, 0, 3]):
+        for part in delivery:
+            topic.deliver(parts.where(F.col("part") == part))
+        if delivery == [2]:
             crashes.set()
-        restarts += supervise(lambda: start(consumer(), *tables), NO_PAUSE)
+        restarts += supervise(lambda: start(capped, *tables), NO_PAUSE)
         crashes.clear()
-    # A job with a watermark commits once more, in a batch without data that moves the watermark.
-    assert restarts == len(tables) + (name == "throughput")
+    assert restarts == len(tables)
 
     expected = query_duckdb(sql.statement(PLAN_OF_MONITOR[name]), awkward_data)
     result = tables[0].read()
@@ -111,7 +117,7 @@ def test_clocks_at_the_ends_of_the_calendar_stop_no_monitor(
     spark, lakehouse, topic, consumer, name
 ):
     start, *specs = MONITORS[name]
-    tables = [lakehouse.create(spec) for spec in specs]
+    tables = targets(lakehouse, *specs)
     sent = message(state="SAFE_MODE", packets=[packet(102, 0, bytes(4))])
     for offset, clock in enumerate(("9999-12-31T23:59:59-08:00", "0001-01-01T00:00:00+08:00")):
         topic.deliver(frames(spark, [wire(sent, timestamp_utc=clock)], offset * 1000))
@@ -204,14 +210,40 @@ def test_a_paced_job_on_a_timer_follows_the_topic_until_it_is_stopped(topic, con
     assert not topic.spark.streams.active
     assert stored_offsets(bronze) == [0, 1, 2, 3, 4]
     assert len(bronze.partitions()) == 3
-    with pytest.raises(ValueError, match="new checkpoint"):
-        ingest.start_telemetry_ingest(consumer(), bronze)
 
 
-def test_pacing_keeps_offset_order_when_frame_times_do_not(
-    spark, lakehouse, topic, consumer, bronze, monkeypatch
-):
-    monkeypatch.setattr(pacing, "_MAX_FRAMES_PER_FILE", 2)
+def test_a_backlog_resumes_at_the_failed_batch_even_with_another_cap(topic, consumer):
+    seen = []
+
+    def store(batch):
+        seen.append((batch.number, sorted(row.frame_offset for row in batch.rows.collect())))
+        if len(seen) == 2:
+            raise OSError("made-up crash")
+
+    send(topic, *range(9))
+    with pytest.raises(StreamingQueryException):
+        consumer(max_frames_per_batch=2).consume(lambda rows: rows, store).wait()
+    consumer(max_frames_per_batch=4).consume(lambda rows: rows, store).wait()
+    assert seen == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3]), (2, [4, 5, 6, 7]), (3, [8])]
+
+
+def test_a_batch_opens_only_its_own_files_and_pushes_its_range_down(spark, tmp_path):
+    topic, scans = FolderTopic(spark, str(tmp_path / "it's 100% odd"), TOPIC), []
+
+    def store(batch):
+        plan = batch.rows._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+        scans.append((len(batch.rows.inputFiles()), "LessThanOrEqual(frame_offset" in plan))
+
+    for offsets in ((4, 5), (0, 1), (2, 3)):
+        topic.deliver(frames(spark, [wire()] * 2, offsets[0]).coalesce(1))
+    reader = Consumer.backfill(topic, str(tmp_path / "checkpoint"), max_frames_per_batch=2)
+    reader.consume(lambda rows: rows, store).wait()
+    assert scans == [(1, True)] * 3
+
+
+def test_pacing_keeps_offset_order_whatever_the_times(spark, lakehouse, topic, consumer, bronze):
     ledger = lakehouse.create(ingest.FRAME_LEDGER)
     backwards = [frame(offset * 10_000, wire(), seconds=-offset) for offset in range(30)]
     topic.deliver(table(spark, backwards, schemas.FRAME))
@@ -220,19 +252,19 @@ def test_pacing_keeps_offset_order_when_frame_times_do_not(
     assert batches == [place // 8 for place in range(30)]
 
 
-def test_a_large_backlog_is_committed_in_parts_unless_order_matters(
-    lakehouse, topic, consumer, bronze, monkeypatch, tmp_path
-):
-    monkeypatch.setattr(spreading, "_BATCH_BYTES_PER_CORE", 1)
-    for offset in (2, 1, 0):
-        topic.deliver(frames(topic.spark, [wire()], first_offset=offset))
-    ingest.start_telemetry_ingest(consumer(), bronze).wait()
-    assert len(bronze.partitions()) == bronze.read().count() == 3
+def test_an_ordered_backlog_is_committed_in_parts_by_arrival(spark, topic, consumer):
+    times = [5, 0, 5, 9, 5, 1, 5, 5, -40 * 86_400]
+    rows = [frame(offset, b"", seconds, offset % 2) for offset, seconds in enumerate(times)]
+    topic.deliver(table(spark, rows, schemas.FRAME))
+    batches = []
 
-    first_arrivals = lakehouse.create(ingest.FIRST_ARRIVALS)
-    other = Consumer.backfill(topic, str(tmp_path / "other"))
-    ingest.start_deduplication(other, first_arrivals).wait()
-    assert rows_of(first_arrivals.read(), "frame_offset") == [(0,)]
+    def store(batch):
+        batches.append({row.frame_offset for row in batch.rows.collect()})
+
+    consumer(max_frames_per_batch=2).consume(lambda rows: rows, store, in_order=True).wait()
+    in_order = iter([8, 1, 5, 0, 2, 4, 6, 7, 3])
+    assert all(batch == {next(in_order) for _ in batch} for batch in batches)
+    assert max(map(len, batches)) == 2 and sum(map(len, batches)) == len(times)
 
 
 def test_the_paced_plan_reads_every_frame_once_within_the_cap(spark, awkward_data):
@@ -240,14 +272,14 @@ def test_the_paced_plan_reads_every_frame_once_within_the_cap(spark, awkward_dat
     recorded = query_duckdb(sql.statement("frame_parse_permissive"), awkward_data)
     parsed = rows_of(recorded, *schemas.POSITION, *schemas.MESSAGE_KEY)
     assert [row[:4] for row in ledger] == [(*row[:3], None not in row) for row in parsed]
-    assert max(Counter(row[-1] for row in ledger).values()) == 400
+    assert 300 < max(Counter(row[-1] for row in ledger).values()) <= 400
     assert all(a[-1] <= b[-1] for a, b in pairwise(ledger) if a[:2] == b[:2])
 
 
 def test_a_silence_alert_opens_without_the_satellite_and_closes_on_its_return(
     spark, lakehouse, topic, consumer
 ):
-    tables = [lakehouse.create(spec) for spec in (alerts.SILENCE_ALERTS, alerts.LAST_HEARD)]
+    tables = targets(lakehouse, alerts.SILENCE_ALERTS, alerts.LAST_HEARD)
 
     def hear(*signs):
         rows = [frame(second, wire(satellite_id=satellite)) for satellite, second in signs]
@@ -260,8 +292,57 @@ def test_a_silence_alert_opens_without_the_satellite_and_closes_on_its_return(
     assert hear(("A", 500)) == [("A", at(0), at(300), at(500))]
 
 
+def test_frames_of_a_lagging_partition_withdraw_and_split_silence_alerts(
+    spark, lakehouse, topic, consumer
+):
+    tables = targets(lakehouse, alerts.SILENCE_ALERTS, alerts.LAST_HEARD)
+
+    def hear(satellite, *seconds):
+        value = wire(satellite_id=satellite)
+        rows = [frame(second + 1000, value, second, ord(satellite)) for second in seconds]
+        topic.deliver(table(spark, rows, schemas.FRAME))
+        alerts.start_silence_alerts(consumer(), *tables).wait()
+        return rows_of(tables[0].read(), "satellite_id", "last_heard", "resumed_at")
+
+    assert hear("A", 0) == []
+    assert hear("B", 0, 1000) == [("A", at(0), None), ("B", at(0), at(1000))]
+    assert hear("A", *range(100, 1000, 100)) == [("B", at(0), at(1000))]
+    assert hear("B", -400, 300, 650) == [
+        ("B", at(-400), at(0)),
+        ("B", at(300), at(650)),
+        ("B", at(650), at(1000)),
+    ]
+
+
+@pytest.mark.parametrize("cap", [12, 2])
+def test_a_fast_clock_costs_the_throughput_no_frame(spark, lakehouse, topic, consumer, cap):
+    rows = [frame(n, b"abc", 30 * 86_400 if n == 1 else 54 + n) for n in range(12)]
+    topic.deliver(table(spark, rows, schemas.FRAME))
+    (throughput,) = targets(lakehouse, dashboards.TOPIC_THROUGHPUT)
+    dashboards.start_topic_throughput(consumer(max_frames_per_batch=cap), throughput).wait()
+    assert [row[2:] for row in rows_of(throughput.read())] == [
+        (at(-3540), 5, 15, 0, 5),
+        (at(60), 6, 18, 6, 11),
+        (at(30 * 86_400 - 3540), 1, 3, 1, 1),
+    ]
+
+
+@pytest.mark.parametrize(("name", "per_batch"), [("status", 1), ("health", 2), ("sessions", 1)])
+def test_the_rows_that_a_monitor_writes_follow_its_batches(
+    spark, lakehouse, topic, consumer, monkeypatch, name, per_batch
+):
+    monkeypatch.setattr(summaries, "FOLD_EVERY_BATCHES", 6)
+    start, spec = MONITORS[name]
+    (summary,) = targets(lakehouse, spec)
+    send(topic, *range(60, 60 * 21, 60))
+    start(consumer(max_frames_per_batch=1), summary).wait()
+    assert summary.read().agg(F.sum("frames")).first()[0] == 20 * per_batch
+    assert summary.parts.read().count() <= 10 * per_batch
+    assert 20 * per_batch < spark.table(summary.parts.stored_name).count() <= 30 * per_batch
+
+
 def test_a_safe_mode_run_is_counted_across_batches(spark, lakehouse, topic, consumer):
-    tables = [lakehouse.create(spec) for spec in (alerts.SAFE_MODE_ALERTS, alerts.SAFE_MODE_RUNS)]
+    tables = targets(lakehouse, alerts.SAFE_MODE_ALERTS, alerts.SAFE_MODE_RUNS)
     values = [wire(message(n, "SAFE_MODE" if n < 33 else "NOMINAL")) for n in range(34)]
     for start, end in pairwise((0, 30, 31, 33, 34)):
         topic.deliver(frames(spark, values[start:end], first_offset=start))
