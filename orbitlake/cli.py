@@ -5,20 +5,36 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from orbitlake import maintenance, schemas, silver
 from orbitlake.operators.export import keyed_records, wire_records
-from orbitlake.plans import audits, drills, models, packets, publishing, reports, streams, tables
+from orbitlake.plans import (
+    audits,
+    drills,
+    models,
+    notebooks,
+    packets,
+    publishing,
+    reports,
+    streams,
+    tables,
+)
 from orbitlake.plans import ingest as ingest_plans
 from orbitlake.settings import Settings
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER, Lakehouse
-from orbitlake.sources.tables import DEFAULT_FILE_BYTES
+from orbitlake.sources.scripts import run_script
+from orbitlake.sources.tables import DEFAULT_FILE_BYTES, KEEP_REPLACED_SECONDS
 from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming import alerts, counters, dashboards, ingest
 from orbitlake.streaming.batches import StreamJob
 from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.sinks import start_snapshot_ingest
+from orbitlake.streaming.summaries import SummarySpec, open_target
 from orbitlake.streaming.supervisor import RestartPolicy, interrupt_signals, supervise
 
 Arguments = argparse.Namespace
@@ -59,6 +75,9 @@ def run(arguments: Arguments, settings: Settings, spark: SparkSession) -> None:
     """Run a parsed command in the caller's session."""
     lakehouse = settings.lakehouse(spark)
     lakehouse.reopen()
+    for spec in (spec for _, *specs in MONITORS.values() for spec in specs):
+        if isinstance(spec, SummarySpec) and spark.catalog.tableExists(str(spec.parts)):
+            open_target(lakehouse, spec)
     arguments.command(arguments, settings, lakehouse)
 
 
@@ -80,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("ingest", _ingest, streaming=True)
     option("--dead-letters", action="store_true", help="keep rejected frames in a table")
     option("--ledger", action="store_true", help="record which micro-batch read each frame")
+    option("--snapshot-sink", action="store_true", help="write through the table format's own sink")
 
     option = command("monitor", _monitor, streaming=True)
     option("name", choices=MONITORS)
@@ -92,8 +112,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", nargs="?", default=str(CLIMATE_WEATHER))
 
     option = command("sql", _sql)
-    option("statement")
+    option("statements", nargs="+", metavar="statement", help="SQL text, or @ and a file's name")
     option("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
+    option("--input", action="append", default=[], type=_parameter, metavar="TABLE=PARQUET_PATH")
+    option("--since", type=datetime.fromisoformat, help="read day tables from this time on")
+    option("--until", type=datetime.fromisoformat, help="read day tables up to this time")
+    option("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to print")
+    option("--output", help="a new folder for the whole result, as Parquet")
+
+    option = command("add-field", _add_field)
+    option("table")
+    option("path", help="a column, or a field such as power.bus_a")
+    option("type", help="its SQL type")
 
     option = command("append", _append)
     option("table")
@@ -114,6 +144,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", nargs="?", default=str(BRONZE_TELEMETRY))
     option("--target-file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
+    option = command("archive", _archive)
+    option("cutoff", type=date.fromisoformat, help="the first day to keep, as yyyy-MM-dd")
+
+    option = command("expire", _expire)
+    option("table", nargs="?", default=str(BRONZE_TELEMETRY))
+    option("--older-than-s", type=float, default=KEEP_REPLACED_SECONDS)
+
+    command("bundles", _bundles)
+
     option = command("build", _build)
     option("table", choices=silver.TABLES)
     option("days", nargs="*", metavar="yyyy-MM-dd", help="the days to redo; all by default")
@@ -122,16 +161,17 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("run", _run_plan)
     option("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
     option("data_dir")
+    option("--rows", type=int, default=PREVIEW_ROWS, help="how many rows to print")
     option("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made plans by name."""
-    modules = (ingest_plans, drills, tables, publishing, packets, audits, reports, streams, models)
+    writing = (ingest_plans, drills, tables, notebooks, publishing, streams)
     return {
         name: plan
-        for module in modules
+        for module in (*writing, packets, audits, reports, models)
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -144,10 +184,15 @@ def _setup(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> No
 
 def _ingest(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Stream the telemetry topic into the bronze table."""
+    consumer = settings.consumer(lakehouse.spark, backlog_only=arguments.backlog_only)
+    if arguments.snapshot_sink:
+        if arguments.dead_letters or arguments.ledger:
+            raise ValueError("a table format's own sink writes the bronze table only")
+        _serve(arguments, start_snapshot_ingest, consumer, lakehouse)
+        return
     bronze = lakehouse.ensure(BRONZE_TELEMETRY)
     dead_letters = lakehouse.ensure(ingest.DEAD_LETTERS) if arguments.dead_letters else None
     ledger = lakehouse.ensure(ingest.FRAME_LEDGER) if arguments.ledger else None
-    consumer = settings.consumer(lakehouse.spark, backlog_only=arguments.backlog_only)
     _serve(arguments, ingest.start_telemetry_ingest, consumer, bronze, dead_letters, ledger)
 
 
@@ -156,7 +201,7 @@ def _monitor(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) ->
     name = arguments.name
     start, *specs = MONITORS[name]
     consumer = settings.consumer(lakehouse.spark, name, backlog_only=arguments.backlog_only)
-    _serve(arguments, start, consumer, *map(lakehouse.ensure, specs))
+    _serve(arguments, start, consumer, *(open_target(lakehouse, spec) for spec in specs))
 
 
 def _power_alerts(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
@@ -170,12 +215,20 @@ def _power_alerts(arguments: Arguments, settings: Settings, lakehouse: Lakehouse
 
 def _scan(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Print the first rows of a table."""
-    lakehouse.open(arguments.table).read().show(PREVIEW_ROWS)
+    lakehouse.spark.table(arguments.table).show(PREVIEW_ROWS)
 
 
 def _sql(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
-    """Run a SQL statement, binding its :NAME markers, and print the first rows."""
-    lakehouse.sql(arguments.statement, dict(arguments.set)).show(PREVIEW_ROWS, truncate=False)
+    """Run SQL statements in order, binding their :NAME markers, and give out the last result."""
+    texts = [Path(s[1:]).read_text() if s.startswith("@") else s for s in arguments.statements]
+    inputs = {name: lakehouse.spark.read.parquet(path) for name, path in arguments.input}
+    times = (arguments.since, arguments.until) if arguments.since or arguments.until else None
+    _give_out(arguments, run_script(lakehouse, texts, dict(arguments.set), times, inputs))
+
+
+def _add_field(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
+    """Widen a table. The ingest fills a new bronze field from its next start on."""
+    lakehouse.open(arguments.table).add_fields({arguments.path: DataType.fromDDL(arguments.type)})
 
 
 def _append(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
@@ -185,7 +238,7 @@ def _append(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> N
 
 def _publish(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Send a table's rows to a topic as keyed JSON records."""
-    rows = lakehouse.open(arguments.table).read()
+    rows = lakehouse.spark.table(arguments.table)
     records = keyed_records(rows, arguments.key) if arguments.key else wire_records(rows)
     settings.topic(lakehouse.spark, arguments.topic).publish(records)
 
@@ -208,6 +261,23 @@ def _compact(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) ->
     lakehouse.open(arguments.table).compact(arguments.target_file_bytes)
 
 
+def _archive(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
+    """Move the bronze rows of old days to the archive table."""
+    bronze, archive = map(lakehouse.ensure, (BRONZE_TELEMETRY, maintenance.TELEMETRY_ARCHIVE))
+    maintenance.archive_old_days(bronze, archive, arguments.cutoff)
+
+
+def _expire(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
+    """Release a table's replaced and archived rows, and print the folders left to remove."""
+    for folder in lakehouse.open(arguments.table).expire(arguments.older_than_s):
+        print(folder)
+
+
+def _bundles(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
+    """Store the bronze table's packets as daily bundles, with their manifest."""
+    silver.deliver_bundles(lakehouse, lakehouse.table(BRONZE_TELEMETRY).read())
+
+
 def _build(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Rebuild a silver table, or some of its days, from the bronze table."""
     table, inputs = silver.TABLES[arguments.table], []
@@ -220,11 +290,14 @@ def _build(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> No
 
 def _run_plan(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Run a ready-made plan on a folder of recorded data."""
-    result = all_plans()[arguments.plan](lakehouse.spark, arguments.data_dir)
+    _give_out(arguments, all_plans()[arguments.plan](lakehouse.spark, arguments.data_dir))
+
+
+def _give_out(arguments: Arguments, result: DataFrame) -> None:
     if arguments.output:
         result.write.parquet(arguments.output, compression="zstd")
     else:
-        result.show(PREVIEW_ROWS)
+        result.show(arguments.rows, truncate=False)
 
 
 def _serve(

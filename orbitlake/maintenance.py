@@ -1,7 +1,10 @@
-"""Looking after stored tables: backfills, corrections and checks. Each is safe to rerun."""
+"""Backfills, corrections, retention and checks for stored tables. Each is safe to rerun."""
+
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from orbitlake import schemas
 from orbitlake.functions.numbers import finite
@@ -12,6 +15,12 @@ from orbitlake.sources.scratch import materialise
 from orbitlake.sources.tables import DayTable
 
 WEATHER_QUARANTINE = TableSpec("climate", "weather_quarantine", schemas.WEATHER, "datetime")
+TELEMETRY_ARCHIVE = TableSpec(
+    "bronze",
+    "telemetry_archive",
+    schemas.record(**schemas.fields_of(schemas.TELEMETRY), archive_run=IntegerType()),
+    "timestamp_utc",
+)
 
 
 class CopyMismatchError(RuntimeError):
@@ -20,7 +29,8 @@ class CopyMismatchError(RuntimeError):
 
 def backfill_missing(bronze: DayTable, frames: DataFrame) -> None:
     """Add the first arrival of each message that the table lacks. Stored rows stay as they are."""
-    messages = ingest.accepted_frames(frames).select(*bronze.schema.names, *schemas.ARRIVAL_ORDER)
+    parsed = ingest.parse_telemetry(frames, message=schemas.wire_message_of(bronze.schema))
+    messages = ingest.accepted(parsed).select(*bronze.schema.names, *schemas.ARRIVAL_ORDER)
     bronze.insert_missing(ingest.first_arrivals(messages), schemas.MESSAGE_KEY)
 
 
@@ -49,6 +59,36 @@ def merge_weather(table: DayTable, batch: DataFrame, quarantine: DayTable) -> Da
     return report
 
 
+def archive_old_days(bronze: DayTable, archive: DayTable, cutoff: date) -> None:
+    """Move the rows of all UTC days before `cutoff` to a `TELEMETRY_ARCHIVE`.
+
+    Archived rows carry the number of their run, and a run ends when the bronze table drops its
+    days. An unfinished run is taken up again, with only the rows that it has not yet copied. Late
+    rows of an archived day come with a later run. `bronze.expire` then frees the files.
+    """
+    archive.add_fields(schemas.missing_fields(archive.schema, bronze.schema))
+    run = archive.read().agg(F.max("archive_run")).first()[0] or 0
+    unfinished = run > 0 and not bronze.has_load(f"archive.{run:010d}")
+    run += not unfinished
+
+    def copied() -> DataFrame:
+        return archive.read().where(F.col("archive_run") == run).select(*bronze.schema.names)
+
+    days = set(bronze.days_of(bronze.read_range(None, datetime.combine(cutoff, time()))))
+    days = sorted(days.union(archive.days_of(copied()) if unfinished else ()))
+    if not days:
+        return
+    due = bronze.read_days(days)
+    missing = due.exceptAll(copied()) if unfinished else due
+    archive.append(missing.withColumn("archive_run", F.lit(run)))
+
+    def check() -> None:
+        if _fingerprint(bronze.read_days(days)) != _fingerprint(copied()):
+            raise CopyMismatchError(f"the archive lacks rows before {cutoff}; run this again")
+
+    bronze.replace_days(due.limit(0), days, f"archive.{run:010d}", check)
+
+
 def verify_copy(source: DataFrame, copy: DataFrame) -> None:
     """Raise unless a copy made through a topic holds the source's bronze rows, equally often.
 

@@ -84,3 +84,17 @@ def silver_telemetry(telemetry: DataFrame, fleet: DataFrame) -> DataFrame:
         "fleet_name",
         "tick_interval_s",
     )
+
+
+def stored_per_day(telemetry: DataFrame) -> DataFrame:
+    """The stored rows, and their distinct, first and last times, per satellite and day."""
+    return (
+        merge_messages(telemetry, copies=F.count("*"))
+        .groupBy("satellite_id", message_day())
+        .agg(
+            F.sum("copies").alias("stored_rows"),
+            F.count("*").alias("distinct_times"),
+            F.min("timestamp_utc").alias("first_time"),
+            F.max("timestamp_utc").alias("last_time"),
+        )
+    )

@@ -4,25 +4,29 @@ A drill plays the recorded frames, unchanged, into a topic of its own, and runs
 against it. Run them on a new cluster or storage system before trusting it with the live stream.
 """
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.functions.times import instant
-from orbitlake.operators.messages import merge_messages, message_day
+from orbitlake.operators.messages import stored_per_day
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.schemas import MESSAGE_KEY
-from orbitlake.series.slices import so_far
 from orbitlake.sources import offsets
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
-from orbitlake.sources.parquet_tables import LOAD_COLUMN
 from orbitlake.sources.storage import TemporaryFolder
 from orbitlake.sources.topics import FolderTopic
-from orbitlake.streaming.ingest import start_telemetry_ingest
+from orbitlake.streaming.batches import MicroBatch, StreamJob
+from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.ingest import FRAME_LEDGER, start_telemetry_ingest
+from orbitlake.streaming.supervisor import RestartPolicy, supervise
 
 # Default points of the drills' timelines.
 MARCH_31 = datetime(2026, 3, 31, tzinfo=UTC)
@@ -41,17 +45,38 @@ def telemetry_ingest_restart(
     The later starts ask for 'latest', which the checkpoint must override. Returns the stored
     rows per satellite and day.
     """
-    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
-    drill.topic.deliver(frames.where(_sent_before(stop_at)))
-    # The first trigger fires at once; the job is stopped long before the second.
-    slow = drill.consumer(drill.topic, trigger_seconds=_NEVER_AGAIN_S)
-    with start_telemetry_ingest(slow, drill.bronze) as job:
-        while job.query.lastProgress is None:
-            job.query.awaitTermination(_PAUSE_S)
-        drill.topic.deliver(frames.where(~_sent_before(stop_at)))
-    drill.ingest(offsets.LATEST)
-    drill.ingest(offsets.LATEST)
-    return drill.stored_per_day()
+    frames = Dataset(spark, data_dir).telemetry_topic.read()
+    with Sandbox(spark) as sandbox:
+        drill = _Drill(sandbox)
+        drill.topic.deliver(frames.where(_sent_before(stop_at)))
+        # The first trigger fires at once; the job is stopped long before the second.
+        slow = sandbox.consumer(drill.topic, trigger_seconds=_NEVER_AGAIN_S)
+        with start_telemetry_ingest(slow, drill.bronze) as job:
+            while job.query.lastProgress is None:
+                job.query.awaitTermination(_PAUSE_S)
+            drill.topic.deliver(frames.where(~_sent_before(stop_at)))
+        drill.ingest(offsets.LATEST)
+        drill.ingest(offsets.LATEST)
+        return sandbox.keep(stored_per_day(drill.bronze.read()))
+
+
+def telemetry_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest as the service does, on a timer and under its supervisor, through two crashes.
+
+    The job fails once before and once after it has stored a batch, and ends when it is idle.
+    Returns the stored rows per satellite and day, and the `restarts`. `python -m orbitlake ingest`
+    is the same job without the crashes and without an end, on any topic and catalog.
+    """
+    topic = Dataset(spark, data_dir).telemetry_topic
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY)
+        consumer = _Crashing.backfill(topic, sandbox.checkpoint("live"), trigger_seconds=_PAUSE_S)
+        restarts = supervise(
+            lambda: start_telemetry_ingest(consumer, bronze),
+            RestartPolicy(max_restarts=3, first_pause_s=_PAUSE_S),
+            until_caught_up=True,
+        )
+        return sandbox.keep(stored_per_day(bronze.read()).withColumn("restarts", F.lit(restarts)))
 
 
 def telemetry_ingest_from_latest(
@@ -61,13 +86,15 @@ def telemetry_ingest_from_latest(
 
     Returns the stored messages, which are those that arrived after the first start.
     """
-    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
+    frames = Dataset(spark, data_dir).telemetry_topic.read()
     later = offsets.at_or_after(offsets.end_offsets(frames.where(_sent_before(first_start))))
-    drill.topic.deliver(frames.where(~later))
-    drill.ingest(offsets.LATEST)
-    drill.topic.deliver(frames.where(later))
-    drill.ingest(offsets.LATEST)
-    return drill.bronze.read().select(*MESSAGE_KEY, "state", "power.battery_v")
+    with Sandbox(spark) as sandbox:
+        drill = _Drill(sandbox)
+        drill.topic.deliver(frames.where(~later))
+        drill.ingest(offsets.LATEST)
+        drill.topic.deliver(frames.where(later))
+        drill.ingest(offsets.LATEST)
+        return sandbox.keep(drill.bronze.read().select(*MESSAGE_KEY, "state", "power.battery_v"))
 
 
 def telemetry_ingest_after_expiry(
@@ -80,79 +107,93 @@ def telemetry_ingest_after_expiry(
 
     Returns the stored rows per satellite and day.
     """
-    frames, drill = Dataset(spark, data_dir).telemetry_topic.read(), _Drill(spark)
+    frames = Dataset(spark, data_dir).telemetry_topic.read()
     unread = frames.where(~_sent_before(stop_at))
-    with TemporaryFolder(drill.topic.folder) as folder:
-        expiring = FolderTopic(spark, str(folder))
-        expiring.deliver(frames.where(_sent_before(stop_at)))
+    with Sandbox(spark) as sandbox:
+        drill = _Drill(sandbox)
+        with TemporaryFolder(drill.topic.folder) as folder:
+            expiring = FolderTopic(spark, str(folder))
+            expiring.deliver(frames.where(_sent_before(stop_at)))
+            drill.ingest()
+            expiring.deliver(unread.where(_sent_before(expired_before)))
+            drill.topic.deliver(unread.where(~_sent_before(expired_before)))
         drill.ingest()
-        expiring.deliver(unread.where(_sent_before(expired_before)))
-        drill.topic.deliver(unread.where(~_sent_before(expired_before)))
-    drill.ingest()
-    return drill.stored_per_day().drop("distinct_times")
+        return sandbox.keep(stored_per_day(drill.bronze.read()).drop("distinct_times"))
 
 
 def bronze_read_during_ingest(
-    spark: SparkSession, data_dir: str, commits_at: Sequence[datetime] = (MARCH_31, APRIL_2)
+    spark: SparkSession, data_dir: str, deliveries_at: Sequence[datetime] = (MARCH_31, APRIL_2)
 ) -> DataFrame:
     """Keep counting the bronze table from a second session while the ingest appends to it.
 
-    Returns one row per commit, the history being number 0, with the table's rows before and after
-    it. `partial_reads`, the number of different counts seen between those two, must be 0.
+    Returns per delivery of frames the counts that the reader saw before and after it, and whether
+    it has also `read_meanwhile`. `partial_reads` is the number of different counts that match no
+    commit in the ingest's own ledger. It must be 0.
     """
-    data, drill = Dataset(spark, data_dir), _Drill(spark)
-    drill.bronze.append(data.telemetry, load_id="history")
-    notebook = spark.newSession()
-    unsent, seen = data.telemetry_topic.read(), set()
-    consumer = drill.consumer(drill.topic, trigger_seconds=_PAUSE_S)
-    with ThreadPoolExecutor(1) as pool, start_telemetry_ingest(consumer, drill.bronze) as job:
-        for due in (*map(_sent_before, commits_at), F.lit(True)):
+    data, notebook = Dataset(spark, data_dir), spark.newSession()
+    with Sandbox(spark) as sandbox, ThreadPoolExecutor(1) as pool:
+        drill, ledger = _Drill(sandbox), sandbox.table(FRAME_LEDGER)
+        drill.bronze.append(data.telemetry)
+
+        def count() -> int:
+            return notebook.sql(f"SELECT count(*) FROM {drill.bronze.name}").first()[0]
+
+        def ingest_once(reading: threading.Event) -> None:
+            reading.wait()
+            start_telemetry_ingest(sandbox.consumer(drill.topic), drill.bronze, None, ledger).wait()
+
+        unsent, seen = data.telemetry_topic.read(), []
+        for due in (*map(_sent_before, deliveries_at), F.lit(True)):
             drill.topic.deliver(unsent.where(due))
-            unsent = unsent.where(~due)
-            commit = pool.submit(job.catch_up)
-            while wait([commit], _PAUSE_S).not_done:
-                seen.add(notebook.sql(f"SELECT count(*) FROM {drill.bronze.name}").first()[0])
-            commit.result()
-
-    batch = F.substring_index(LOAD_COLUMN, "-", -1).try_cast("int")
-    number = F.coalesce(batch + 1, F.lit(0)).alias("commit_number")
-    after = F.sum("count").over(so_far(Window.orderBy("commit_number")))
-    commits = (
-        spark.table(drill.bronze.loads_table)
-        .groupBy(number)
-        .count()
-        .withColumns({"rows_before": after - F.col("count"), "rows_after": after})
-    )
-    counts = F.lit(sorted(seen)).cast("array<long>")
-    partial = F.filter(counts, lambda n: (n > F.col("rows_before")) & (n < F.col("rows_after")))
-    return commits.drop("count").withColumn("partial_reads", F.array_size(partial))
+            unsent, counts, reading = unsent.where(~due), [count()], threading.Event()
+            ingesting = pool.submit(ingest_once, reading)
+            while not ingesting.done():
+                reading.set()
+                counts.append(count())
+            ingesting.result()
+            seen.append([*counts, count()])
+
+        batches = sorted(ledger.read().groupBy("batch_id").agg(F.count_if("accepted")).collect())
+        whole = set(accumulate((rows for _, rows in batches), initial=data.telemetry.count()))
+    report = [
+        (delivery, counts[0], counts[-1], len(counts) > 2, len(set(counts) - whole))
+        for delivery, counts in enumerate(seen, 1)
+    ]
+    sizes = "delivery int, rows_before long, rows_after long"
+    return spark.createDataFrame(report, f"{sizes}, read_meanwhile boolean, partial_reads int")
 
 
 class _Drill:
     """An empty topic, an empty bronze table and the checkpoint of the ingest between them."""
 
-    def __init__(self, spark: SparkSession):
-        sandbox = Sandbox(spark)
-        self.topic = FolderTopic(spark, f"{sandbox.folder}/topic")
+    def __init__(self, sandbox: Sandbox):
+        self.topic = FolderTopic(sandbox.spark, f"{sandbox.folder}/topic")
         self.bronze = sandbox.table(BRONZE_TELEMETRY)
-        self.consumer = sandbox.consumer
+        self._sandbox = sandbox
 
     def ingest(self, start: str = offsets.EARLIEST) -> None:
         """Run the ingest until it has read what the topic holds."""
-        start_telemetry_ingest(self.consumer(self.topic, start=start), self.bronze).wait()
-
-    def stored_per_day(self) -> DataFrame:
-        """The bronze table's rows and times per satellite and day."""
-        return (
-            merge_messages(self.bronze.read(), copies=F.count("*"))
-            .groupBy("satellite_id", message_day())
-            .agg(
-                F.sum("copies").alias("stored_rows"),
-                F.count("*").alias("distinct_times"),
-                F.min("timestamp_utc").alias("first_time"),
-                F.max("timestamp_utc").alias("last_time"),
-            )
-        )
+        start_telemetry_ingest(self._sandbox.consumer(self.topic, start=start), self.bronze).wait()
+
+
+@dataclass(frozen=True)
+class _Crashing(Consumer):
+    """A consumer whose job fails once before, and once after, storing a batch."""
+
+    crashes: set[str] = field(default_factory=lambda: {"before", "after"})
+
+    def consume(self, prepare: Callable, store: Callable, **options: bool) -> StreamJob:
+        def crash(moment: str) -> None:
+            if moment in self.crashes:
+                self.crashes.remove(moment)
+                raise OSError(f"this drill crashes the job {moment} it stores a batch")
+
+        def store_between_crashes(batch: MicroBatch) -> None:
+            crash("before")
+            store(batch)
+            crash("after")
+
+        return super().consume(prepare, store_between_crashes, **options)
 
 
 def _sent_before(time: datetime) -> Column:

@@ -1,12 +1,15 @@
 """Plans that read a topic: the ingest in its several modes, and views of the raw frames."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from orbitlake import maintenance, schemas
 from orbitlake.functions.times import utc_day
 from orbitlake.operators import ingest
-from orbitlake.operators.messages import merge_messages, message_day
+from orbitlake.operators.messages import merge_messages, message_day, stored_per_day
 from orbitlake.operators.packets import packet_elements
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.schemas import MESSAGE_KEY, POSITION
@@ -14,9 +17,13 @@ from orbitlake.sources import offsets
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
 from orbitlake.sources.scratch import materialise
+from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming import ingest as streams
 from orbitlake.streaming.consumer import DEFAULT_MAX_FRAMES
-from orbitlake.streaming.supervisor import RestartPolicy, supervise
+from orbitlake.streaming.sinks import snapshot_table, start_snapshot_ingest
+
+# Fields that newer satellites send.
+NEW_FIELDS = {"firmware": StringType(), "power.bus_a": DoubleType()}
 
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +31,11 @@ def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `python -m orbitlake ingest` runs the same job as a service, set up from the environment.
     """
-    sandbox = Sandbox(spark)
-    bronze = sandbox.table(BRONZE_TELEMETRY)
-    consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic)
-    streams.start_telemetry_ingest(consumer, bronze).wait()
-    return ingest.flatten_bronze(bronze.read())
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY)
+        consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic)
+        streams.start_telemetry_ingest(consumer, bronze).wait()
+        return sandbox.keep(ingest.flatten_bronze(bronze.read()))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,80 +43,92 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.flatten_bronze(ingest.to_bronze(Dataset(spark, data_dir).frames))
 
 
-def telemetry_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest as the service does, on a timer and restarted on failure, until it is idle.
+def bronze_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest through the table format's own sink; return the stored rows per satellite and day.
 
-    Returns the stored rows, flattened. `python -m orbitlake ingest` is the same without an end.
+    `python -m orbitlake ingest --snapshot-sink` runs the same job as a service.
     """
-    sandbox = Sandbox(spark)
-    bronze = sandbox.table(BRONZE_TELEMETRY)
-    consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic, trigger_seconds=0.1)
-    supervise(
-        lambda: streams.start_telemetry_ingest(consumer, bronze),
-        RestartPolicy(max_restarts=3, first_pause_s=1),
-        until_caught_up=True,
-    )
-    return ingest.flatten_bronze(bronze.read())
+    with Sandbox(spark) as sandbox:
+        consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic)
+        start_snapshot_ingest(consumer, sandbox.lakehouse).wait()
+        name = sandbox.lakehouse.name_of(snapshot_table(sandbox.lakehouse))
+        spark.catalog.refreshTable(f"{name}_days")
+        return sandbox.keep(stored_per_day(spark.table(name)))
 
 
 def telemetry_backfill_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all that the topic holds to a table with history; count each day before and after."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
-    bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
-    before = materialise(bronze.read().groupBy(message_day()).count())
-    streams.start_telemetry_ingest(sandbox.consumer(data.telemetry_topic), bronze).wait()
-    after = (
-        merge_messages(bronze.read(), copies=F.count("*"))
-        .groupBy(message_day())
-        .agg(F.sum("copies").alias("rows_after"), F.count("*").alias("distinct_messages"))
-    )
-    return after.join(before, "day", "left").select(
-        "day", F.coalesce("count", F.lit(0)).alias("rows_before"), "rows_after", "distinct_messages"
-    )
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
+        before = materialise(bronze.read().groupBy(message_day()).count())
+        streams.start_telemetry_ingest(sandbox.consumer(data.telemetry_topic), bronze).wait()
+        after = (
+            merge_messages(bronze.read(), copies=F.count("*"))
+            .groupBy(message_day())
+            .agg(F.sum("copies").alias("rows_after"), F.count("*").alias("distinct_messages"))
+        )
+        rows_before = F.coalesce("count", F.lit(0)).alias("rows_before")
+        days = after.join(before, "day", "left")
+        return sandbox.keep(days.select("day", rows_before, "rows_after", "distinct_messages"))
+
+
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, DataType] = NEW_FIELDS
+) -> DataFrame:
+    """Add fields to a table with history, ingest into it, and return old and new rows together."""
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
+        for _ in range(2):
+            bronze.add_fields(fields)
+        streams.start_telemetry_ingest(sandbox.consumer(data.telemetry_topic), bronze).wait()
+        shown = sorted(dict.fromkeys(["state", "power.battery_v", *fields]), key=lambda p: "." in p)
+        return sandbox.keep(spark.table(bronze.name).select(*MESSAGE_KEY, *shown))
 
 
 def telemetry_replay_from_offsets(
     spark: SparkSession, data_dir: str, start: str | None = None
 ) -> DataFrame:
     """Replay the topic from a JSON map of offsets; by default, from each partition's middle."""
-    topic, sandbox = Dataset(spark, data_dir).telemetry_topic, Sandbox(spark)
+    topic = Dataset(spark, data_dir).telemetry_topic
     if start is None:
         start = offsets.format_offsets(offsets.offsets_by_partition(topic.read(), _middle_offset()))
-    replayed = sandbox.table(streams.REPLAYED_TELEMETRY)
-    streams.start_telemetry_ingest(sandbox.consumer(topic, start=start), replayed).wait()
-    return replayed.read().select(*POSITION, *MESSAGE_KEY, "state")
+    with Sandbox(spark) as sandbox:
+        replayed = sandbox.table(streams.REPLAYED_TELEMETRY)
+        streams.start_telemetry_ingest(sandbox.consumer(topic, start=start), replayed).wait()
+        return sandbox.keep(replayed.read().select(*POSITION, *MESSAGE_KEY, "state"))
 
 
 def telemetry_paced_ingest(
     spark: SparkSession, data_dir: str, max_frames_per_batch: int = DEFAULT_MAX_FRAMES
 ) -> DataFrame:
     """Ingest in micro-batches of limited size, and return which batch read each frame."""
-    sandbox = Sandbox(spark)
-    bronze, ledger = sandbox.table(BRONZE_TELEMETRY), sandbox.table(streams.FRAME_LEDGER)
     topic = Dataset(spark, data_dir).telemetry_topic
-    consumer = sandbox.consumer(topic, max_frames_per_batch=max_frames_per_batch)
-    streams.start_telemetry_ingest(consumer, bronze, ledger=ledger).wait()
-    return ledger.read().select(*POSITION, "accepted", "batch_id")
+    with Sandbox(spark) as sandbox:
+        bronze, ledger = sandbox.table(BRONZE_TELEMETRY), sandbox.table(streams.FRAME_LEDGER)
+        consumer = sandbox.consumer(topic, max_frames_per_batch=max_frames_per_batch)
+        streams.start_telemetry_ingest(consumer, bronze, ledger=ledger).wait()
+        return sandbox.keep(ledger.read().select(*POSITION, "accepted", "batch_id"))
 
 
 def stream_ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with a dead-letter table, and account for every frame by outcome and day."""
-    sandbox = Sandbox(spark)
-    bronze, dead_letters = sandbox.table(BRONZE_TELEMETRY), sandbox.table(streams.DEAD_LETTERS)
-    consumer = sandbox.consumer(Dataset(spark, data_dir).telemetry_topic)
-    streams.start_telemetry_ingest(consumer, bronze, dead_letters).wait()
-    stored = bronze.read().select(F.lit("stored").alias("outcome"), message_day())
-    rejected = dead_letters.read().select("reason", utc_day("frame_time"))
-    return stored.union(rejected).groupBy("outcome", "day").agg(F.count("*").alias("frames"))
+    return _outcomes(Dataset(spark, data_dir).telemetry_topic)
+
+
+def relay_ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same account for the topic of the relay stations, whose frames are far less tidy."""
+    return _outcomes(Dataset(spark, data_dir).relay_topic)
 
 
 def app_events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application event topic into a table of its own, and return the stored rows."""
-    sandbox = Sandbox(spark)
-    table = sandbox.table(streams.json_table("app_events", schemas.APP_EVENT))
-    consumer = sandbox.consumer(Dataset(spark, data_dir).app_event_topic)
-    streams.start_json_ingest(consumer, table, schemas.APP_EVENT, ("user_id", "event")).wait()
-    return table.read()
+    with Sandbox(spark) as sandbox:
+        table = sandbox.table(streams.json_table("app_events", schemas.APP_EVENT))
+        consumer = sandbox.consumer(Dataset(spark, data_dir).app_event_topic)
+        streams.start_json_ingest(consumer, table, schemas.APP_EVENT, ("user_id", "event")).wait()
+        return sandbox.keep(table.read())
 
 
 def frame_parse_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +159,20 @@ def frame_packet_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the rejected frames aside in a table, and return them with their bytes as hex."""
-    quarantine = Sandbox(spark).table(streams.DEAD_LETTERS)
-    maintenance.quarantine_frames(quarantine, Dataset(spark, data_dir).frames)
-    return quarantine.read().select(
-        *POSITION,
-        "frame_time",
-        "reason",
-        F.hex("frame_key").alias("key_hex"),
-        F.hex("frame_value").alias("value_hex"),
-    )
+    key, value = F.hex("frame_key").alias("key_hex"), F.hex("frame_value").alias("value_hex")
+    with Sandbox(spark) as sandbox:
+        quarantine = sandbox.table(streams.DEAD_LETTERS)
+        maintenance.quarantine_frames(quarantine, Dataset(spark, data_dir).frames)
+        return sandbox.keep(quarantine.read().select(*POSITION, "frame_time", "reason", key, value))
+
+
+def _outcomes(topic: FolderTopic) -> DataFrame:
+    with Sandbox(topic.spark) as sandbox:
+        bronze, dead_letters = sandbox.table(BRONZE_TELEMETRY), sandbox.table(streams.DEAD_LETTERS)
+        streams.start_telemetry_ingest(sandbox.consumer(topic), bronze, dead_letters).wait()
+        stored = bronze.read().select(F.lit("stored").alias("outcome"), message_day())
+        outcomes = stored.union(dead_letters.read().select("reason", utc_day("frame_time")))
+        return sandbox.keep(outcomes.groupBy("outcome", "day").agg(F.count("*").alias("frames")))
 
 
 def _middle_offset() -> Column:

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from orbitlake import maintenance, schemas
-from orbitlake.functions.times import utc_day
 from orbitlake.operators.export import keyed_records, wire_records
 from orbitlake.operators.messages import message_day, packets_size, reading
 from orbitlake.operators.parsing import parse_frames
 from orbitlake.plans.sandbox import Sandbox
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
-from orbitlake.sources.topics import FolderTopic
+from orbitlake.sources.topics import FolderTopic, spread_single_file
 from orbitlake.streaming.ingest import start_publishing, start_telemetry_ingest
 
 _EVENT_RECORD = schemas.record(
@@ -28,53 +27,52 @@ def events_publish_keyed(
     spark: SparkSession, data_dir: str, topic_name: str = "events", key_column: str = "user_id"
 ) -> DataFrame:
     """Publish the events table as keyed JSON, and return the records with their fields."""
-    data, topic = Dataset(spark, data_dir), Sandbox(spark).topic(topic_name)
-    events = data.spread("events", data.table("events"), "event_id")
-    topic.publish(keyed_records(events, key_column))
-    return _read_back(topic, _EVENT_RECORD).withColumnRenamed("ts", "ts_text")
+    events = spread_single_file(Dataset(spark, data_dir).table("events"), "event_id")
+    with Sandbox(spark) as sandbox:
+        topic = sandbox.topic(topic_name)
+        topic.publish(keyed_records(events, key_column))
+        return sandbox.keep(_read_back(topic, _EVENT_RECORD).withColumnRenamed("ts", "ts_text"))
 
 
 def telemetry_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the bronze history as wire messages, and return the records with some fields."""
-    data, topic = Dataset(spark, data_dir), Sandbox(spark).topic("telemetry-export")
-    topic.publish(_wire_records(data, data.telemetry))
-    return _read_back(topic, schemas.WIRE_MESSAGE).select(
-        "record_key",
-        "record_value",
-        F.col("timestamp_utc").alias("timestamp_text"),
-        "satellite_name",
-        "state",
-        "power.battery_v",
-        F.array_join("payload_packets.raw_b64", ",", "-").alias("packets_b64"),
-    )
+    telemetry = spread_single_file(Dataset(spark, data_dir).telemetry, *schemas.MESSAGE_KEY)
+    with Sandbox(spark) as sandbox:
+        topic = sandbox.topic("telemetry-export")
+        topic.publish(wire_records(telemetry))
+        records = _read_back(topic, schemas.WIRE_MESSAGE).select(
+            "record_key",
+            "record_value",
+            F.col("timestamp_utc").alias("timestamp_text"),
+            "satellite_name",
+            "state",
+            "power.battery_v",
+            F.array_join("payload_packets.raw_b64", ",", "-").alias("packets_b64"),
+        )
+        return sandbox.keep(records)
 
 
 def telemetry_republish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the bronze history through a topic, verify the copy, and summarise it."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
-    topic, copy = sandbox.topic("telemetry-copy"), sandbox.table(BRONZE_TELEMETRY)
-    records = _wire_records(data, data.stream("satellite_telemetry", schemas.TELEMETRY))
-    start_publishing(records, topic, sandbox.checkpoint("publisher")).wait()
-    start_telemetry_ingest(sandbox.consumer(topic), copy).wait()
-    maintenance.verify_copy(data.telemetry, copy.read())
-
-    packets = F.array_size("payload_packets.raw_data")
-    return (
-        copy.read()
-        .groupBy("satellite_id", message_day())
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.max("timestamp_utc").alias("last_time"),
-            F.sum(F.coalesce(packets, F.lit(0))).alias("packets"),
-            F.sum(packets_size()).alias("packet_bytes"),
-            F.count_if(packets.isNull()).alias("null_lists"),
-            F.min(reading("battery_v")).alias("min_battery_v"),
+    data, packets = Dataset(spark, data_dir), F.array_size("payload_packets.raw_data")
+    with Sandbox(spark) as sandbox:
+        topic, copy = sandbox.topic("telemetry-copy"), sandbox.table(BRONZE_TELEMETRY)
+        records = wire_records(data.stream("satellite_telemetry", schemas.TELEMETRY))
+        start_publishing(records, topic, sandbox.checkpoint("publisher")).wait()
+        start_telemetry_ingest(sandbox.consumer(topic), copy).wait()
+        maintenance.verify_copy(data.telemetry, copy.read())
+        return sandbox.keep(
+            copy.read()
+            .groupBy("satellite_id", message_day())
+            .agg(
+                F.count("*").alias("stored_rows"),
+                F.max("timestamp_utc").alias("last_time"),
+                F.sum(F.coalesce(packets, F.lit(0))).alias("packets"),
+                F.sum(packets_size()).alias("packet_bytes"),
+                F.count_if(packets.isNull()).alias("null_lists"),
+                F.min(reading("battery_v")).alias("min_battery_v"),
+            )
         )
-    )
-
-
-def _wire_records(data: Dataset, telemetry: DataFrame) -> DataFrame:
-    return wire_records(data.spread("satellite_telemetry", telemetry, utc_day("timestamp_utc")))
 
 
 def _read_back(topic: FolderTopic, schema: StructType) -> DataFrame:

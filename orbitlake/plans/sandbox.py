@@ -1,25 +1,94 @@
-"""A lakehouse of its own for each run of a plan."""
+"""A lakehouse that lasts for one run of a plan."""
 
+import threading
 import uuid
+from contextlib import ExitStack
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitlake.sources.lakehouse import Lakehouse, TableSpec
-from orbitlake.sources.scratch import shared_folder
-from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.lakehouse import NAMESPACES, Lakehouse, TableSpec
+from orbitlake.sources.scratch import materialise, shared_folder
+from orbitlake.sources.storage import StoragePath, TemporaryFolder
 from orbitlake.sources.tables import DayTable
 from orbitlake.sources.topics import FolderTopic
-from orbitlake.streaming.consumer import Consumer
+from orbitlake.streaming.consumer import BACKFILL_MAX_FRAMES, Consumer
+
+# A session setting: the most frames in a micro-batch of a plan. It changes no result.
+BATCH_SETTING = "spark.orbitlake.framesPerBatch"
+
+_plain_names = threading.RLock()
+
+
+@dataclass(frozen=True)
+class _DisposableLakehouse(Lakehouse):
+    """A lakehouse that notes how to drop what it creates, and nothing that was there before."""
+
+    run: str = ""
+    cleanup: ExitStack = field(default_factory=ExitStack)
+
+    def folder_of(self, namespace: str) -> str:
+        return f"{super().folder_of(namespace)}-{self.run}"
+
+    def create_namespace(self, namespace: str) -> None:
+        if not self.spark.catalog.databaseExists(name := namespace + self.suffix):
+            super().create_namespace(namespace)
+            self.cleanup.callback(self._drop_if_empty, name)
+
+    def create(self, spec: TableSpec, *, if_missing: bool = False) -> DayTable:
+        is_new = not self.spark.catalog.tableExists(self.name_of(spec))
+        table = super().create(spec, if_missing=if_missing)
+        if is_new:
+            self.cleanup.callback(table.drop)
+        return table
+
+    def define(self, kind: str, name: str, definition: str) -> None:
+        self.expect(kind, name)
+        super().define(kind, name, definition)
+
+    def expect(self, kind: str, name: str) -> None:
+        """Count a table or view that is about to be created as the sandbox's own."""
+        if not self.spark.catalog.tableExists(name):
+            self.cleanup.callback(self.spark.sql, f"DROP {kind} IF EXISTS {name}")
+
+    def _drop_if_empty(self, namespace: str) -> None:
+        if self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty():
+            self.spark.sql(f"DROP NAMESPACE {namespace}")
 
 
 class Sandbox:
-    """New namespaces, topics and checkpoints, all in the cluster's shared checkpoint folder."""
+    """Tables, topics and checkpoints below the cluster's shared folder, for one `with` block.
+
+    Tables have their plain names, such as `bronze.satellite_telemetry`. If those namespaces are in
+    use, the sandbox makes its own with a suffix. With `plain_names` it joins them instead, and
+    creating a table that exists there is refused. At the end it drops only what it has created.
+    """
+
+    def __init__(self, spark: SparkSession, *, plain_names: bool = False):
+        self.spark, self._cleanup = spark, ExitStack()
+        run, folder = uuid.uuid4().hex[:12], shared_folder(spark)
+        in_use = not plain_names and any(map(spark.catalog.databaseExists, NAMESPACES))
+        if plain := not in_use and _plain_names.acquire(blocking=plain_names):
+            self._cleanup.callback(_plain_names.release)
+        suffix = "" if plain else f"_{run}"
+        self.lakehouse = _DisposableLakehouse(spark, folder, suffix, run=run, cleanup=self._cleanup)
+
+    def __enter__(self) -> "Sandbox":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cleanup.close()
+
+    @cached_property
+    def folder(self) -> StoragePath:
+        """A new folder for topics and checkpoints."""
+        shared = StoragePath(self.spark, shared_folder(self.spark))
+        return self._cleanup.enter_context(TemporaryFolder(shared))
 
-    def __init__(self, spark: SparkSession):
-        run = uuid.uuid4().hex[:12]
-        self.spark = spark
-        self.folder = StoragePath(spark, shared_folder(spark)) / f"sandbox-{run}"
-        self.lakehouse = Lakehouse(spark, f"{self.folder}/warehouse", suffix=f"_{run}")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Rows that outlive the sandbox."""
+        return materialise(rows)
 
     def table(self, spec: TableSpec, rows: DataFrame | None = None) -> DayTable:
         """Create a table, empty or loaded with rows."""
@@ -38,4 +107,6 @@ class Sandbox:
 
     def consumer(self, topic: FolderTopic, **settings: object) -> Consumer:
         """A consumer that works off a topic's backlog. All calls share one checkpoint."""
+        limit = int(self.spark.conf.get(BATCH_SETTING, str(BACKFILL_MAX_FRAMES)))
+        settings.setdefault("max_frames_per_batch", limit)
         return Consumer.backfill(topic, self.checkpoint("consumer"), **settings)

@@ -1,14 +1,10 @@
-WITH committed AS (
-    SELECT 0 AS commit_number FROM satellite_telemetry
-    UNION ALL
-    SELECT CASE WHEN frame_time < TIMESTAMP '2026-03-31' THEN 1
-                WHEN frame_time < TIMESTAMP '2026-04-02' THEN 2
-                ELSE 3 END
-    FROM accepted_frames
+WITH deliveries(delivery, sent_before) AS (
+    VALUES (1, TIMESTAMP '2026-03-31'), (2, TIMESTAMP '2026-04-02'), (3, TIMESTAMP 'infinity')
+), counted AS (
+    SELECT delivery, (SELECT count(*) FROM satellite_telemetry) AS history,
+           (SELECT count(*) FROM accepted_frames WHERE frame_time < sent_before) AS ingested
+    FROM deliveries
 )
-SELECT commit_number,
-       (sum(count(*)) OVER (ORDER BY commit_number) - count(*))::BIGINT AS rows_before,
-       rows_before + count(*) AS rows_after,
-       0 AS partial_reads
-FROM committed
-GROUP BY commit_number
+SELECT delivery, history + lag(ingested, 1, 0) OVER (ORDER BY delivery) AS rows_before,
+       history + ingested AS rows_after, true AS read_meanwhile, 0 AS partial_reads
+FROM counted

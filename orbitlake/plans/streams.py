@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitlake.operators.parsing import parse_frames
 from orbitlake.plans.sandbox import Sandbox
-from orbitlake.schemas import MESSAGE_KEY, POSITION
+from orbitlake.schemas import ARRIVAL_ORDER, MESSAGE_KEY, POSITION
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.streaming import alerts, counters, dashboards, ingest
 from orbitlake.streaming.batches import StreamJob
+from orbitlake.streaming.summaries import open_target
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def stream_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite's newest message, and the number of its frames."""
-    return _run(spark, data_dir, dashboards.start_fleet_status, dashboards.FLEET_STATUS)
+    rows = _run(spark, data_dir, dashboards.start_fleet_status, dashboards.FLEET_STATUS)
+    return rows.drop(*ARRIVAL_ORDER)
 
 
 def stream_window_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,18 +67,19 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_power_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power alerts, as read back from the topic that they were published to."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
-    topic = sandbox.topic("power-alerts")
-    alerts.start_power_alerts(sandbox.consumer(data.telemetry_topic), data.profiles, topic).wait()
-    published = parse_frames(topic.read().select("frame_value"), alerts.POWER_ALERT)
-    return published.select(*alerts.POWER_ALERT.names)
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        consumer, topic = sandbox.consumer(data.telemetry_topic), sandbox.topic("power-alerts")
+        alerts.start_power_alerts(consumer, data.profiles, topic).wait()
+        published = parse_frames(topic.read().select("frame_value"), alerts.POWER_ALERT)
+        return sandbox.keep(published.select(*alerts.POWER_ALERT.names))
 
 
 def _run(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *specs: TableSpec
 ) -> DataFrame:
     """Run a job on new tables until it has read the topic, and return the first table."""
-    sandbox = Sandbox(spark)
-    tables = [sandbox.table(spec) for spec in specs]
-    start(sandbox.consumer(Dataset(spark, data_dir).telemetry_topic), *tables).wait()
-    return tables[0].read()
+    with Sandbox(spark) as sandbox:
+        tables = [open_target(sandbox.lakehouse, spec) for spec in specs]
+        start(sandbox.consumer(Dataset(spark, data_dir).telemetry_topic), *tables).wait()
+        return sandbox.keep(tables[0].read())

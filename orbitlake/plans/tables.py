@@ -1,66 +1,56 @@
 """Plans that create, load, query and maintain catalog tables."""
 
-from collections.abc import Mapping
-from datetime import UTC, datetime
-from typing import Any
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake import maintenance, silver
+from orbitlake.functions.copies import join_repetitive
 from orbitlake.functions.numbers import finite
 from orbitlake.functions.times import SECONDS_PER_DAY, second_of_day, utc_day
 from orbitlake.operators import ingest
 from orbitlake.operators.messages import merge_messages, message_day, packets_size, reading
 from orbitlake.operators.weather import READING_KEY
 from orbitlake.plans.sandbox import Sandbox
+from orbitlake.schemas import MESSAGE_KEY
 from orbitlake.sources.datasets import Dataset
-from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER, Lakehouse, TableSpec
+from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER
 from orbitlake.sources.scratch import materialise
-from orbitlake.sources.tables import DEFAULT_FILE_BYTES
-
-# A notebook user's statement. `:telemetry` is bound to the bronze table's name.
-STATE_SUMMARY_STATEMENT = """
-SELECT event_date AS day,
-       state,
-       count(*) AS stored_rows,
-       count(DISTINCT satellite_id) AS satellites,
-       count_if(power.battery_v > double('-inf') AND power.battery_v < :low_v) AS low_battery_rows,
-       max(thermal.cpu_temp_c)
-           FILTER (WHERE abs(thermal.cpu_temp_c) < double('inf')) AS max_cpu_temp_c,
-       sum(coalesce(array_size(payload_packets.apid), 0)) AS packets
-FROM IDENTIFIER(:telemetry)
-GROUP BY event_date, state
-"""
+from orbitlake.sources.tables import DEFAULT_FILE_BYTES, DayTable
 
 
 def lakehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load both base tables, repeat the creation, and list their day partitions."""
-    data, lakehouse = Dataset(spark, data_dir), Sandbox(spark).lakehouse
-    lakehouse.set_up()
-    lakehouse.table(CLIMATE_WEATHER).append(data.weather)
-    lakehouse.table(BRONZE_TELEMETRY).append(data.telemetry)
-    lakehouse.set_up()
-    try:
-        lakehouse.create(BRONZE_TELEMETRY)
-    except AnalysisException as refusal:
-        if refusal.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-            raise
-    else:
-        raise RuntimeError("the catalog let the bronze table be created a second time")
-    return _day_partitions(lakehouse, CLIMATE_WEATHER).union(
-        _day_partitions(lakehouse, BRONZE_TELEMETRY)
-    )
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        lakehouse = sandbox.lakehouse
+        lakehouse.set_up()
+        weather, bronze = map(lakehouse.table, (CLIMATE_WEATHER, BRONZE_TELEMETRY))
+        weather.append(data.weather)
+        bronze.append(data.telemetry)
+        lakehouse.set_up()
+        try:
+            lakehouse.create(BRONZE_TELEMETRY)
+        except AnalysisException as refusal:
+            if refusal.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+        else:
+            raise RuntimeError("the catalog let the bronze table be created a second time")
+        days = _day_partitions(weather).union(_day_partitions(bronze))
+        plain_name = F.replace("table_name", F.lit(lakehouse.suffix))
+        return sandbox.keep(days.withColumn("table_name", plain_name))
 
 
 def weather_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the history, a batch and, as a rerun would, the batch again; return the table."""
     data = Dataset(spark, data_dir)
-    table = Sandbox(spark).lakehouse.ensure(CLIMATE_WEATHER)
-    for rows in (data.weather, data.weather_batch, data.weather_batch):
-        table.append(rows)
-    return table.read().withColumn("day", utc_day(table.time_column))
+    with Sandbox(spark) as sandbox:
+        table = sandbox.lakehouse.ensure(CLIMATE_WEATHER)
+        for rows in (data.weather, data.weather_batch, data.weather_batch):
+            table.append(rows)
+        return sandbox.keep(table.read().withColumn("day", utc_day(table.time_column)))
 
 
 def weather_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +58,9 @@ def weather_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `python -m orbitlake scan` does the same in the catalog that the session's settings name.
     """
-    rows = Sandbox(spark).table(CLIMATE_WEATHER, Dataset(spark, data_dir).weather).read()
+    with Sandbox(spark) as sandbox:
+        table = sandbox.table(CLIMATE_WEATHER, Dataset(spark, data_dir).weather)
+        rows = sandbox.keep(spark.sql(f"SELECT * FROM {table.name}"))
     rows.show(20)
     return rows
 
@@ -80,65 +72,57 @@ def bronze_time_range_scan(
     end: datetime = datetime(2026, 3, 16, 6, tzinfo=UTC),
 ) -> DataFrame:
     """State, position and voltage in one time range, read from only the days that it touches."""
-    bronze = Sandbox(spark).table(BRONZE_TELEMETRY, Dataset(spark, data_dir).telemetry)
-    return bronze.read_range(start, end).select(
-        "satellite_id",
-        "timestamp_utc",
-        "state",
-        *map(reading, ("latitude_deg", "longitude_deg", "battery_v")),
-    )
-
-
-def adhoc_sql_state_summary(
-    spark: SparkSession,
-    data_dir: str,
-    statement: str = STATE_SUMMARY_STATEMENT,
-    parameters: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """Run SQL text with parameters on the bronze table; by default, a summary per day and state."""
-    sandbox = Sandbox(spark)
-    bronze = sandbox.table(BRONZE_TELEMETRY, Dataset(spark, data_dir).telemetry)
-    values = {"telemetry": bronze.name, "low_v": 24.0, **(parameters or {})}
-    return sandbox.lakehouse.sql(statement, values)
+    readings = map(reading, ("latitude_deg", "longitude_deg", "battery_v"))
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, Dataset(spark, data_dir).telemetry)
+        return sandbox.keep(bronze.read_range(start, end).select(*MESSAGE_KEY, "state", *readings))
 
 
 def silver_telemetry_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `silver.telemetry`, one flat row per message, and return it."""
     data = Dataset(spark, data_dir)
-    return silver.TELEMETRY.build(Sandbox(spark).lakehouse, data.telemetry, data.fleet).read()
+    with Sandbox(spark) as sandbox:
+        table = silver.TELEMETRY.build(sandbox.lakehouse, data.telemetry, data.fleet)
+        return sandbox.keep(table.read())
+
+
+def packet_daily_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each satellite's packets as daily bundles per APID, and return their manifest."""
+    with Sandbox(spark) as sandbox:
+        manifest = silver.deliver_bundles(sandbox.lakehouse, Dataset(spark, data_dir).telemetry)
+        return sandbox.keep(manifest.read())
 
 
 def telemetry_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the bronze table, twice, and count what each satellite's days gained."""
-    data = Dataset(spark, data_dir)
-    bronze = Sandbox(spark).table(BRONZE_TELEMETRY, data.telemetry)
-    before = materialise(bronze.read().groupBy("satellite_id", message_day()).count())
-    for _ in range(2):
-        maintenance.backfill_missing(bronze, data.frames)
-    after = (
-        bronze.read()
-        .groupBy("satellite_id", message_day())
-        .agg(F.count("*").alias("rows_after"), F.min(finite(reading("battery_v"))).alias("least"))
-    )
-    rows_before = F.coalesce("count", F.lit(0))
+    data, rows_before = Dataset(spark, data_dir), F.coalesce("count", F.lit(0))
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
+        before = materialise(bronze.read().groupBy("satellite_id", message_day()).count())
+        for _ in range(2):
+            maintenance.backfill_missing(bronze, data.frames)
+        least = F.min(finite(reading("battery_v"))).alias("min_battery_v")
+        days = bronze.read().groupBy("satellite_id", message_day())
+        after = sandbox.keep(days.agg(F.count("*").alias("rows_after"), least))
     return after.join(before, ["satellite_id", "day"], "left").select(
         "satellite_id",
         "day",
         rows_before.alias("rows_before"),
         (F.col("rows_after") - rows_before).alias("inserted"),
         "rows_after",
-        F.col("least").alias("min_battery_v"),
+        "min_battery_v",
     )
 
 
 def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch into the weather table, and return the table with each row's `origin`."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
-    table = sandbox.table(CLIMATE_WEATHER, data.weather)
-    quarantine = sandbox.table(maintenance.WEATHER_QUARANTINE)
-    origins = maintenance.merge_weather(table, data.weather_batch, quarantine)
-    merged = table.read().join(origins, list(READING_KEY), "left")
-    return merged.select(*table.schema.names, F.coalesce("origin", F.lit("kept")).alias("origin"))
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        table = sandbox.table(CLIMATE_WEATHER, data.weather)
+        quarantine = sandbox.table(maintenance.WEATHER_QUARANTINE)
+        origins = maintenance.merge_weather(table, data.weather_batch, quarantine)
+        merged = join_repetitive(table.read(), origins, READING_KEY, "left")
+        return sandbox.keep(merged.select(*table.schema.names, "origin").fillna("kept", "origin"))
 
 
 def bronze_compaction(
@@ -149,41 +133,72 @@ def bronze_compaction(
 ) -> DataFrame:
     """Load the history one shift of the day at a time, compact it, and describe each day."""
     telemetry = Dataset(spark, data_dir).telemetry
-    bronze = Sandbox(spark).table(BRONZE_TELEMETRY)
     shift = F.floor(second_of_day("timestamp_utc") * appends_per_day / SECONDS_PER_DAY)
-    for number in range(appends_per_day):
-        bronze.append(telemetry.where(shift == number))
-
-    before = materialise(bronze.files_per_day().select("day", F.col("files").alias("files_before")))
-    bronze.compact(target_file_bytes)
-    after = bronze.files_per_day().select("day", F.col("files").alias("files_after"))
-    days = (
-        merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packets_size()))
-        .groupBy(message_day())
-        .agg(
-            F.sum("copies").alias("stored_rows"),
-            F.count("*").alias("distinct_messages"),
-            F.sum("size").alias("packet_bytes"),
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY)
+        for number in range(appends_per_day):
+            bronze.append(telemetry.where(shift == number))
+
+        before = materialise(bronze.files_per_day().selectExpr("day", "files AS files_before"))
+        bronze.compact(target_file_bytes)
+        bronze.expire(older_than_s=0)
+        after = bronze.files_per_day().selectExpr("day", "files AS files_after")
+        days = (
+            merge_messages(bronze.read(), copies=F.count("*"), size=F.sum(packets_size()))
+            .groupBy(message_day())
+            .agg(
+                F.sum("copies").alias("stored_rows"),
+                F.count("*").alias("distinct_messages"),
+                F.sum("size").alias("packet_bytes"),
+            )
         )
-    )
-    return days.join(before, "day").join(after, "day")
+        return sandbox.keep(days.join(before, "day").join(after, "day"))
+
+
+def bronze_retention(
+    spark: SparkSession,
+    data_dir: str,
+    first_cutoff: date = date(2026, 3, 30),
+    second_cutoff: date = date(2026, 4, 1),
+) -> DataFrame:
+    """Archive old days, ingest the topic, archive twice more, and describe both tiers."""
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
+        archive = sandbox.table(maintenance.TELEMETRY_ARCHIVE)
+
+        def retain(cutoff: date) -> None:
+            maintenance.archive_old_days(bronze, archive, cutoff)
+            bronze.expire(older_than_s=0)
+
+        retain(first_cutoff)
+        bronze.append(ingest.to_bronze(data.frames), cluster=False)
+        retain(second_cutoff)
+        retain(second_cutoff)
+        return sandbox.keep(_tier(bronze, "bronze").union(_tier(archive, "archive")))
 
 
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly rollup, add the topic's messages to bronze, and refresh only their days."""
-    data, sandbox = Dataset(spark, data_dir), Sandbox(spark)
-    bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
-    silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse)
-    bronze.append(ingest.to_bronze(data.frames), "arrivals", cluster=False)
-    touched = bronze.days_of_load("arrivals")
-    return silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse, days=touched).read()
-
-
-def _day_partitions(lakehouse: Lakehouse, spec: TableSpec) -> DataFrame:
-    time = spec.time_column
-    rows = lakehouse.table(spec).read()
-    return rows.groupBy(F.lit(str(spec)).alias("table_name"), utc_day(time).alias("day")).agg(
-        F.count("*").alias("stored_rows"),
-        F.min(time).alias("first_time"),
-        F.max(time).alias("last_time"),
-    )
+    data = Dataset(spark, data_dir)
+    with Sandbox(spark) as sandbox:
+        bronze = sandbox.table(BRONZE_TELEMETRY, data.telemetry)
+        silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse)
+        bronze.append(ingest.to_bronze(data.frames), "arrivals", cluster=False)
+        touched = bronze.days_of_load("arrivals")
+        return sandbox.keep(silver.HOURLY_ROLLUP.refresh(sandbox.lakehouse, days=touched).read())
+
+
+def _stored_times(time: str) -> list[Column]:
+    count = F.count("*").alias("stored_rows")
+    return [count, F.min(time).alias("first_time"), F.max(time).alias("last_time")]
+
+
+def _day_partitions(table: DayTable) -> DataFrame:
+    name, day = F.lit(table.name).alias("table_name"), utc_day(table.time_column).alias("day")
+    return table.read().groupBy(name, day).agg(*_stored_times(table.time_column))
+
+
+def _tier(table: DayTable, name: str) -> DataFrame:
+    days = table.read().groupBy(F.lit(name).alias("tier"), "satellite_id", message_day())
+    return days.agg(*_stored_times(table.time_column), F.sum(packets_size()).alias("packet_bytes"))

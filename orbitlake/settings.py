@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 from orbitlake.sources import offsets
 from orbitlake.sources.lakehouse import Lakehouse
 from orbitlake.sources.topics import BrokerTopic, FolderTopic, Topic
-from orbitlake.streaming.consumer import DEFAULT_MAX_FRAMES, DEFAULT_TRIGGER_SECONDS, Consumer
+from orbitlake.streaming.consumer import (
+    BACKFILL_MAX_FRAMES,
+    DEFAULT_MAX_FRAMES,
+    DEFAULT_TRIGGER_SECONDS,
+    Consumer,
+)
 
 # Each environment variable with its setting and type.
 _VARIABLES = {
@@ -40,8 +45,8 @@ class Settings:
 
     The topic is on the brokers unless `topic_folder` is set. Tables are Iceberg tables if the
     session's default catalog is Iceberg's, which `catalog_uri` arranges; otherwise they are plain
-    Parquet. A `max_frames_per_batch` of 0 lifts the cap. Credentials have no defaults, and the
-    master is left to `spark-submit` unless it is set.
+    Parquet. A `max_frames_per_batch` of 0 means the large batches of a backfill. Credentials
+    have no defaults, and the master is left to `spark-submit` unless it is set.
     """
 
     brokers: str = "localhost:9092"
@@ -86,6 +91,10 @@ class Settings:
             "spark.sql.session.timeZone": "UTC",
             # Lets a small cached micro-batch shrink to few tasks.
             "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+            # Gives times the statistics by which a filter skips files.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Keeps a long-running monitor's intermediate results from piling up.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.hadoop.fs.s3a.endpoint": self.storage_endpoint,
             "spark.hadoop.fs.s3a.access.key": self.access_key,
             "spark.hadoop.fs.s3a.secret.key": self.secret_key,
@@ -106,7 +115,9 @@ class Settings:
         catalog = spark.conf.get("spark.sql.defaultCatalog")
         if "iceberg" in spark.conf.get(f"spark.sql.catalog.{catalog}", ""):
             return Lakehouse(spark)
-        return Lakehouse(spark, self.parquet_warehouse or spark.conf.get("spark.sql.warehouse.dir"))
+        warehouse = self.parquet_warehouse or spark.conf.get("spark.sql.warehouse.dir")
+        forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return Lakehouse(spark, warehouse, reopenable=forgetful)
 
     def topic(self, spark: SparkSession, name: str | None = None) -> Topic:
         """The telemetry topic, or another one in the same place."""
@@ -123,7 +134,7 @@ class Settings:
             self.topic(spark),
             f"{checkpoint}-{job}" if job else checkpoint,
             self.start,
-            self.max_frames_per_batch or None,
+            self.max_frames_per_batch or BACKFILL_MAX_FRAMES,
             None if backlog_only else self.trigger_seconds,
         )
 

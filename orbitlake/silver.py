@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orbitlake.operators import fleet, messages, packets, states
+from orbitlake.operators import bundles, fleet, messages, packets, states
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, Lakehouse, TableSpec
 from orbitlake.sources.tables import Day, DayTable
 
@@ -52,8 +52,19 @@ PACKETS = SilverTable("packets", packets.packet_table, "timestamp_utc")
 PAYLOAD_VALUES = SilverTable("payload_values", packets.payload_values, "timestamp_utc")
 HOURLY_ROLLUP = SilverTable("hourly_rollup", fleet.hourly_rollup, "hour_start")
 STATE_EPISODES = SilverTable("state_episodes", states.state_episodes, "start_time", by_day=False)
+# Packets are bundled by their own clock, which may be on another day than their message.
+PACKET_BUNDLES = SilverTable("packet_bundles", bundles.bundle_chunks, "first_time", by_day=False)
+# Derived from the bundles, not from bronze rows.
+BUNDLE_MANIFEST = SilverTable(
+    "bundle_manifest", bundles.bundle_manifest, "first_time", by_day=False
+)
 
 TABLES = {
     table.name: table
     for table in (TELEMETRY, PACKETS, PAYLOAD_VALUES, HOURLY_ROLLUP, STATE_EPISODES)
 }
+
+
+def deliver_bundles(lakehouse: Lakehouse, telemetry: DataFrame) -> DayTable:
+    """Store the daily packet bundles, then store and return the manifest of what was stored."""
+    return BUNDLE_MANIFEST.build(lakehouse, PACKET_BUNDLES.build(lakehouse, telemetry).read())

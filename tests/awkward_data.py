@@ -47,6 +47,7 @@ def write_awkward_data(folder: Path, seed: int = 7) -> Path:
     tables = {
         "satellite_telemetry": (stored, schemas.TELEMETRY),
         "telemetry_frames": (sent, schemas.FRAME),
+        "relay_frames": (sent[::3], schemas.FRAME),
         "app_event_frames": (list(_app_events()), schemas.FRAME),
         "satellite_fleet": (fleet, schemas.FLEET),
         "state_profiles": (list(building.PROFILES), schemas.STATE_PROFILE),

@@ -34,13 +34,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the recorded data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture
 def lakehouse(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     """An empty lakehouse of Parquet tables."""
-    return Lakehouse(spark, str(tmp_path / "warehouse"), suffix=f"_{uuid.uuid4().hex[:8]}")
+    suffix = f"_{uuid.uuid4().hex[:8]}"
+    return Lakehouse(spark, str(tmp_path / "warehouse"), suffix, reopenable=True)
 
 
 @pytest.fixture

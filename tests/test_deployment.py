@@ -13,6 +13,7 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql.types import DoubleType
 
 import orbitlake
 from orbitlake import cli, schemas
@@ -21,6 +22,7 @@ from orbitlake.sources.iceberg_tables import IcebergTable
 from orbitlake.sources.lakehouse import CLIMATE_WEATHER, NAMESPACES, Lakehouse
 from orbitlake.sources.scratch import shared_folder
 from orbitlake.sources.topics import BrokerTopic, FolderTopic
+from orbitlake.streaming import sinks
 from tests.building import TOPIC, frames, message, table, weather, wire
 from tests.comparing import rows_of
 
@@ -35,6 +37,8 @@ def test_the_defaults_read_new_frames_from_a_broker_every_thirty_seconds(spark):
         "spark.app.name",
         "spark.sql.session.timeZone",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning",
+        "spark.sql.parquet.outputTimestampType",
+        "spark.cleaner.referenceTracking.cleanCheckpoints",
     }
 
 
@@ -80,7 +84,6 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_the_broker_is_read_with_a_cap_and_tolerates_expiry():
     session = MagicMock()
-    session.sparkContext.defaultParallelism = 1000
     BrokerTopic(session, "broker.example:9092", TOPIC).stream("earliest", 500_000)
     session.readStream.format.assert_called_once_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
@@ -89,14 +92,18 @@ def test_the_broker_is_read_with_a_cap_and_tolerates_expiry():
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "500000",
-        "minPartitions": "10",
+        "maxRecordsPerPartition": "50000",
     }
 
 
 def test_iceberg_tables_are_created_with_hidden_day_partitions(spark):
     session = MagicMock()
     Lakehouse(session).set_up()
-    Lakehouse(session).table(CLIMATE_WEATHER).compact()
+    climate = Lakehouse(session).table(CLIMATE_WEATHER)
+    climate.schema = schemas.WEATHER
+    climate.compact()
+    climate.expire()
+    climate.add_fields({"gusts": DoubleType()})
     statements = [call.args[0] for call in session.sql.call_args_list]
     for statement in statements:
         spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
@@ -105,6 +112,51 @@ def test_iceberg_tables_are_created_with_hidden_day_partitions(spark):
     assert "'write.parquet.compression-codec' = 'zstd'" in bronze
 
 
+def test_records_go_to_the_broker_with_their_delivery_id(spark):
+    records = MagicMock()
+    BrokerTopic(spark, "broker.example:9092", TOPIC).publish(records, "job.7")
+    one = spark.sql("SELECT binary('k') AS key, binary('v') AS value, now() AS timestamp")
+    assert one.select(*records.select.call_args.args).first() == (
+        (b"k", b"v", [("delivery_id", b"job.7")])
+    )
+    options = records.select().write.format().options.call_args.kwargs
+    assert (options["topic"], options["kafka.acks"]) == (TOPIC, "all")
+
+
+def fluent(*methods):
+    """A stand-in for a writer whose methods return the writer itself."""
+    writer = MagicMock()
+    for name in methods:
+        getattr(writer, name).return_value = writer
+    return writer
+
+
+def test_iceberg_loads_are_named_snapshots_and_overwrites_are_validated(spark, monkeypatch):
+    rows, writer = table(spark, [weather(0), weather(60)], schemas.WEATHER), fluent("option")
+    known = "SELECT 41 AS snapshot_id, 'main' AS name, map('orbitlake-load-id', 'job.1') AS summary"
+    climate = IcebergTable(spark, "climate.weather", "datetime")
+    climate.schema = schemas.WEATHER
+    monkeypatch.setattr(climate, "_metadata", lambda kind: spark.sql(known))
+    monkeypatch.setattr(type(rows), "writeTo", lambda *_: writer)
+
+    climate.append(rows, "job.1")
+    climate.append(rows, "job.2")
+    writer.append.assert_called_once()
+    writer.option.assert_called_once_with("snapshot-property.orbitlake-load-id", "job.2")
+    climate.replace_days(rows.limit(0), ["2026-04-01"])
+    writer.option.assert_called_with("validate-from-snapshot-id", 41)
+    assert rows.where(*writer.overwrite.call_args.args).collect() == rows.collect()[1:]
+
+
+def test_an_iceberg_catalog_is_streamed_into_by_its_own_sink(spark, monkeypatch):
+    consumer, writer = MagicMock(), fluent("format", "option")
+    consumer.stream.return_value = frames(spark, [wire()])
+    monkeypatch.setattr(sinks, "triggered", lambda rows, *_: writer)
+    sinks.start_snapshot_ingest(consumer, Lakehouse(MagicMock()))
+    writer.format.assert_called_once_with("iceberg")
+    writer.toTable.assert_called_once_with("bronze.satellite_telemetry")
+
+
 def test_iceberg_days_are_read_as_ranges_of_utc_time(spark):
     rows = [weather(59, 1.0), weather(60, 2.0), weather(86_460, 3.0), weather(None, 4.0)]
     table(spark, rows, schemas.WEATHER).createOrReplaceTempView("stand_in")
@@ -146,6 +198,10 @@ def test_weather_commands(spark, command, data_root):
     warm = spark.table("climate.weather").where("temp > 60").count()
     statement = "SELECT count(*) FROM climate.weather WHERE temp > :limit"
     assert f"|{warm} " in command("sql", statement, "--set", "limit=60")
+    command("add-field", "climate.weather", "gusts", "double")
+    insert = "INSERT INTO climate.weather (datetime, gusts) VALUES (TIMESTAMP '2030-01-02', 77)"
+    assert "|77.0" in command("sql", insert, "FROM climate.weather", "--since", "2030-01-01")
+    assert "only showing" not in command("sql", "FROM climate.weather LIMIT 30", "--rows", 30)
 
 
 def test_telemetry_commands(spark, command, environment, data_root, tmp_path):
@@ -162,6 +218,11 @@ def test_telemetry_commands(spark, command, environment, data_root, tmp_path):
     assert spark.table("silver.telemetry").count() == 2
     assert rows_of(spark.table("silver.hourly_rollup"), "messages") == [(2,)]
     assert rows_of(spark.table("silver.fleet_status"), "frames") == [(3,)]
+    command("bundles")
+    command("archive", "2026-04-01")
+    assert command("expire", "--older-than-s", 0) == ""
+    assert spark.table("bronze.satellite_telemetry_days").isEmpty()
+    assert spark.table("bronze.telemetry_archive").count() == 2
 
 
 def test_a_plan_can_be_run_by_name(spark, command, data_root, tmp_path):
@@ -176,6 +237,7 @@ def test_the_service_stops_cleanly_and_another_process_resumes(
     topic.deliver(frames(spark, [wire()]))
     home = str(Path(orbitlake.__file__).parents[1])
     variables = os.environ | environment | {"SPARK_MASTER": "local[2]", "PYTHONPATH": home}
+    variables["PYSPARK_SUBMIT_ARGS"] = "--conf spark.ui.enabled=false pyspark-shell"
     words = [sys.executable, "-m", "orbitlake", "ingest"]
     with subprocess.Popen(words, cwd=tmp_path, env=variables) as service:
         try:

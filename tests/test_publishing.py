@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orbitlake import maintenance, schemas
 from orbitlake.operators.export import keyed_records, wire_records
 from orbitlake.operators.ingest import to_bronze
+from orbitlake.operators.quality import frame_key_audit, ingest_lag_report
 from orbitlake.plans import publishing
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.topics import DeliveryError, FolderTopic
@@ -99,6 +100,16 @@ def test_deliveries_get_new_positions_and_a_retry_adds_nothing(spark, tmp_path):
     assert len(positions) == len(set(positions)) == 20
 
 
+def test_an_export_keeps_each_satellite_in_one_partition_and_in_order(spark, data_root, tmp_path):
+    history = Dataset(spark, str(data_root / "sf0.1")).telemetry
+    topic = FolderTopic(spark, str(tmp_path), "export")
+    topic.publish(wire_records(history.repartition(6)))
+    assert rows_of(frame_key_audit(topic.read()).select("ordered").distinct()) == [(True,)]
+    assert ingest_lag_report(topic.read()).where("out_of_order > 0").isEmpty()
+    by_key = topic.read().groupBy("frame_key").agg(F.count_distinct("_metadata.file_path"))
+    assert max(files for _, files in by_key.collect()) == 6
+
+
 def test_a_failed_delivery_is_reported(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     topic = FolderTopic(spark, str(tmp_path / "file" / "topic"), "numbers")

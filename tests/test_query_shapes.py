@@ -1,15 +1,18 @@
 """The physical plans have the shapes that let them scale."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from orbitlake.cli import all_plans
-from orbitlake.operators import ingest
+from orbitlake.functions.copies import join_repetitive
+from orbitlake.operators import ingest, proximity, quality
 from orbitlake.series import in_equal_slices, sum_before
 from orbitlake.sources.datasets import Dataset
-from orbitlake.sources.topics import FolderTopic
+from orbitlake.sources.topics import FolderTopic, spread_frames
+from tests.building import at, frames, message, telemetry, wire
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def test_the_ingest_neither_shuffles_nor_parses_in_a_filter(spark, data_root, pl
     frames = Dataset(spark, str(data_root / "sf0.001")).telemetry_topic.read()
     plan = plan_text(ingest.to_bronze(frames))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count('{"message":') == 1
+    assert plan.count('{"seal') == 2, "the value is wrapped, and so parsed, in one place"
     assert not re.search(r"Filter .*(from_json|RLIKE)", plan)
 
 
@@ -39,12 +42,15 @@ def test_an_archive_of_many_files_is_not_spread(spark, data_root, tmp_path):
     recorded = Dataset(spark, str(data_root / "sf0.1")).telemetry_topic.read()
     topic.deliver(recorded.repartition(spark.sparkContext.defaultParallelism))
     frames = topic.read()
-    assert topic.spread(frames) is frames
+    assert spread_frames(frames) is frames
 
 
 @pytest.mark.parametrize("name", ["packet_encode", "frame_packet_decode"])
-def test_codecs_stay_in_the_jvm_and_do_not_shuffle(plan_text, name):
-    assert not re.search("Exchange|Python|Pandas", plan_text(name))
+def test_codecs_stay_in_the_jvm_and_do_not_shuffle(spark, data_root, tmp_path, plan_text, name):
+    for table in ("telemetry_frames", "packet_inputs"):
+        rows = Dataset(spark, str(data_root / "sf0.001")).table(table)
+        rows.repartition(2).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert not re.search("Exchange|Python|Pandas", plan_text(all_plans()[name](spark, tmp_path)))
 
 
 def test_scans_read_only_the_nested_fields_they_need(plan_text):
@@ -73,7 +79,9 @@ def test_no_window_holds_a_whole_satellite(plan_text, configure, name):
     plan = plan_text(name)
     windows = re.findall(r"windowspecdefinition\((.*?)(?: ASC| DESC)", plan)
     assert windows and all(re.search(r"(_slice|_lane|block)#\w+, ", w) for w in windows)
-    assert not re.search("SinglePartition|Broadcast|Cartesian", plan)
+    assert not re.search("SinglePartition|NestedLoop|Cartesian", plan)
+    # Only the state profiles are broadcast, after their size was checked.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"state"}
 
 
 def test_payloads_that_share_one_time_are_numbered_by_many_tasks(spark, configure):
@@ -84,6 +92,38 @@ def test_payloads_that_share_one_time_are_numbered_by_many_tasks(spark, configur
     assert sum_before(sliced, order, F.lit(1), "place").where("place <> id").isEmpty()
 
 
+def test_frames_that_share_one_time_are_ordered_by_many_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes, max_before = [], quality.max_before
+
+    def measure_slices(rows, order, *arguments):
+        sizes.extend(n for _, n in rows.groupBy(order.slice_at(spark)).count().collect())
+        return max_before(rows, order, *arguments)
+
+    monkeypatch.setattr(quality, "max_before", measure_slices)
+    replay = frames(spark, [wire(message(n ^ 1)) for n in range(2000)])
+    report = quality.ingest_lag_report(replay.withColumn("frame_time", F.lit(at(0))))
+    assert report.first().out_of_order == 1000
+    assert len(sizes) == 8 and max(sizes) < 500
+
+
+def test_a_hot_row_and_a_hot_key_are_joined_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    value = F.when(F.col("id") < 200_000, -0.0).otherwise(F.col("id") - 200_000.0)
+    rows = spark.range(210_000).select(F.lit(1).alias("key"), value.alias("value"))
+    joined = join_repetitive(rows, spark.sql("SELECT 1 AS key, 'x' AS tag"), ["key"], "left")
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 70_000
+    assert joined.where("tag = 'x' AND string(value) = '-0.0'").count() == 200_000
+    assert joined.count() == 210_000
+
+
+def test_a_crowded_cell_is_salted_without_losing_or_doubling_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_TRACKS_PER_SALT", 4)
+    swarm = [message(satellite=f"S{n}", altitude_km=550.0 + n) for n in range(20)]
+    found = proximity.close_approaches(telemetry(spark, swarm)).collect()
+    assert [row.encounters for row in found] == [1] * math.comb(20, 2)
+
+
 def test_close_approaches_is_an_equi_join(plan_text):
     assert not re.search("Cartesian|NestedLoop", plan_text("close_approaches"))
 

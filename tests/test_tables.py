@@ -1,20 +1,23 @@
 """Parquet day tables: typed loads, pruning, atomic replacement and recovery."""
 
-import itertools
 import os
+import shutil
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from orbitlake import maintenance, schemas, silver
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER
+from orbitlake.sources.scripts import run_script
 from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.tables import ConcurrentWriteError
 from orbitlake.streaming.ingest import DEAD_LETTERS
 from tests.building import at, frames, message, table, telemetry, weather, wire
 from tests.comparing import rows_of
@@ -41,7 +44,12 @@ def temps(rows):
 
 
 def files_of(day_table):
-    return {Path(urlparse(name).path) for name in day_table.read().inputFiles()}
+    names = day_table.read().select(F.input_file_name()).distinct()
+    return {Path(unquote(urlparse(name).path)) for (name,) in names.collect()}
+
+
+def day_of(file):
+    return file.parents[2].name
 
 
 def test_setting_up_again_harms_nothing_and_creating_again_is_refused(spark, lakehouse):
@@ -62,7 +70,7 @@ def test_rows_are_typed_by_the_table_and_stored_as_zstd_by_utc_day(spark, climat
     assert climate.read().schema == schemas.WEATHER
     assert temps(climate.read()) == [1.0, 76.2]
     files = files_of(climate)
-    assert {f.parent.name for f in files} == {"event_date=2026-03-31", "event_date=2026-04-01"}
+    assert {day_of(f) for f in files} == {"event_date=2026-03-31", "event_date=2026-04-01"}
     assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
 
 
@@ -82,19 +90,10 @@ def test_a_named_load_is_stored_once_even_after_a_compaction(climate, readings):
     assert climate.read().count() == 3
 
 
-def test_a_load_that_lost_its_receipt_is_still_stored_once(climate, readings, monkeypatch):
-    def crash(*_):
-        raise Crash
-
-    climate.append(readings(weather()))
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(StoragePath, "move_to", crash)
-        climate.append(readings(weather()), "batch")
-    climate.compact()
-    climate.append(readings(weather()), "batch")
-    assert climate.read().count() == 2
-    climate.compact()
-    assert len(files_of(climate)) == 1
+def test_a_retry_completes_a_load_that_was_cut_short(climate, readings):
+    climate.append(readings(weather(0, 1.0)), "job.1")
+    climate.append(readings(weather(0, 1.0), weather(DAY, 2.0), weather(None, 3.0)), "job.1")
+    assert temps(climate.read()) == [1.0, 2.0, 3.0]
 
 
 def test_a_failed_write_shows_nothing(climate, readings):
@@ -111,7 +110,7 @@ def test_ranges_and_days_open_no_other_files(climate, readings):
     climate.append(readings(weather(59, 1.0), weather(60, 2.0), weather(60 + DAY, 3.0)))
     climate.append(readings(weather(None, 4.0)))
     for file in files_of(climate):
-        if file.parent.name.endswith(("03-31", "04-02")):
+        if day_of(file).endswith(("03-31", "04-02")):
             file.write_bytes(b"unreadable on purpose")
     assert temps(climate.read_range(at(60), at(60 + DAY))) == [2.0]
     assert temps(climate.read_range(datetime(2026, 4, 1), datetime(2026, 4, 2))) == [2.0]
@@ -124,9 +123,11 @@ def test_replacing_touches_only_the_days_named_or_written(climate, readings):
     before = files_of(climate)
     climate.replace_days(readings(weather(0, 2.0), weather(None, 3.0)), days=["2026-04-01"])
     assert temps(climate.read()) == [1.0, 2.0, 3.0]
-    assert [file.parent.name for file in before & files_of(climate)] == ["event_date=2026-04-02"]
-    assert set(climate.retired_folders()) == {str(f.parent) for f in before - files_of(climate)}
-    assert all(file.exists() for file in before)
+    assert [day_of(file) for file in before & files_of(climate)] == ["event_date=2026-04-02"]
+    assert climate.expire() == [] and all(file.exists() for file in before)
+    assert climate.expire(older_than_s=0) == []
+    assert {file for file in before if file.exists()} == before & files_of(climate)
+    assert temps(climate.read()) == [1.0, 2.0, 3.0]
 
 
 def test_far_days_can_be_stored_and_replaced(climate, readings):
@@ -134,6 +135,7 @@ def test_far_days_can_be_stored_and_replaced(climate, readings):
     rows = readings(weather()).withColumn("datetime", F.explode(F.array(*times)))
     climate.append(rows)
     climate.upsert(rows.withColumn("temp", F.lit(5.0)), ["datetime"])
+    climate.expire(older_than_s=0)
     assert temps(climate.read().drop("datetime")) == [5.0, 5.0]
 
 
@@ -156,57 +158,155 @@ def test_compaction_aims_at_the_target_size(spark, climate, readings):
     assert rows_of(climate.read()) == rows
 
 
-def test_a_compaction_cut_short_at_any_statement_keeps_every_row_once(
-    spark, climate, readings, monkeypatch
+@pytest.fixture
+def fragmented(climate, readings):
+    for temp in (1.0, 2.0):
+        climate.append(readings(weather(0, temp), weather(None, temp)))
+    return climate
+
+
+@pytest.fixture
+def meanwhile(monkeypatch):
+    """Run something once a table has written a new generation, but has not yet shown it."""
+
+    def arrange(day_table, action):
+        write = day_table._new_generation
+
+        def write_and_act(*arguments):
+            written = write(*arguments)
+            monkeypatch.undo()
+            action()
+            return written
+
+        monkeypatch.setattr(day_table, "_new_generation", write_and_act)
+
+    return arrange
+
+
+def crash():
+    raise Crash
+
+
+def test_a_compaction_that_is_cut_short_keeps_every_row_once(spark, fragmented, meanwhile):
+    meanwhile(fragmented, crash)
+    with pytest.raises(Crash):
+        fragmented.compact()
+    fragmented.expire(older_than_s=0)
+    assert temps(fragmented.read()) == [1.0, 1.0, 2.0, 2.0]
+    fragmented.compact()
+    fragmented.expire(older_than_s=0)
+    assert temps(spark.table(fragmented.stored_name)) == [1.0, 1.0, 2.0, 2.0]
+    assert len(files_of(fragmented)) == 2
+
+
+def test_overlapping_compactions_keep_every_row_once(lakehouse, fragmented, meanwhile):
+    other = lakehouse.table(CLIMATE_WEATHER)
+    meanwhile(fragmented, lambda: (other.compact(), other.expire(older_than_s=0)))
+    fragmented.compact()
+    assert temps(fragmented.read()) == [1.0, 1.0, 2.0, 2.0]
+    assert len(files_of(fragmented)) == 2
+
+
+def test_old_and_new_readers_see_every_row_once_around_each_statement_of_a_swap(
+    spark, fragmented, monkeypatch
 ):
-    run_sql = spark.sql
-    for allowed in itertools.count():
-        climate.append(readings(weather(0, float(allowed)), weather(None, float(allowed))))
-        climate.append(readings(weather(1, float(allowed))))
-        expected = rows_of(climate.read())
-        budget = iter(range(allowed))
-
-        def failing_sql(statement):
-            if statement.startswith(("ALTER", "CREATE")) and next(budget, None) is None:
-                raise Crash
-            return run_sql(statement)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(spark, "sql", failing_sql)
-            try:
-                climate.compact()
-                break
-            except Crash:
-                by_name = run_sql(f"SELECT * EXCEPT (event_date) FROM {climate.name}")
-                assert rows_of(by_name) == expected
-    assert allowed >= 5
-    assert rows_of(climate.read()) == expected
-    assert len(files_of(climate)) == 2
-
-
-def test_rows_appended_during_a_compaction_survive_it(climate, lakehouse, readings, monkeypatch):
-    climate.append(readings(weather(0, 1.0)))
-    climate.append(readings(weather(0, 2.0)))
-    write = climate._write
-
-    def write_after_an_append(*arguments):
+    early, run_sql, counts = fragmented.read(), spark.sql, []
+
+    def run_and_read(statement):
+        result = run_sql(statement)
+        counts.extend([early.count(), spark.newSession().table(fragmented.name).count()])
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    fragmented.compact()
+    assert set(counts) == {4} and len(files_of(fragmented)) == 2
+
+
+def test_rows_appended_during_a_rewrite_survive_it(fragmented, lakehouse, readings, meanwhile):
+    def append():
         lakehouse.table(CLIMATE_WEATHER).append(readings(weather(0, 3.0)))
-        return write(*arguments)
 
-    monkeypatch.setattr(climate, "_write", write_after_an_append)
-    climate.compact()
-    assert temps(climate.read()) == [1.0, 2.0, 3.0]
+    meanwhile(fragmented, append)
+    fragmented.compact()
+    meanwhile(fragmented, append)
+    with pytest.raises(ConcurrentWriteError, match="2026-03-31"):
+        fragmented.upsert(readings(weather(1, 9.0)), ["datetime"])
+    assert temps(fragmented.read()) == [1.0, 1.0, 2.0, 2.0, 3.0, 3.0]
 
 
 def test_a_new_catalog_finds_the_table_as_it_was_left(spark, lakehouse, climate, readings):
-    climate.append(readings(weather(0, 1.0), weather(DAY, 2.0)), "batch")
+    for number in range(6):
+        climate.append(readings(weather(0, 1.0), weather(DAY, 2.0)), f"job.{number}")
+    climate.compact()
+    climate.expire(older_than_s=0)
     climate.replace_days(readings(weather(0, 3.0)))
-    spark.sql(f"DROP VIEW {climate.name}")
-    spark.sql(f"DROP TABLE {climate.loads_table}")
-    lakehouse.reopen()
-    reopened = lakehouse.open("climate.weather")
-    assert temps(reopened.read()) == [2.0, 3.0]
-    assert reopened.has_load("batch")
+
+    later = replace(lakehouse, suffix=f"{lakehouse.suffix}_later")
+    shutil.copytree(lakehouse.folder_of("climate"), later.folder_of("climate"))
+    left = Path(later.folder_of("climate")).rglob("[!._]*")
+    assert len([path for path in left if path.is_file()]) == 4, "past batches must leave nothing"
+    later.reopen()
+    reopened = later.open("climate.weather")
+    assert temps(reopened.read()) == [2.0] * 6 + [3.0]
+    assert reopened.has_load("job.5") and not reopened.has_load("job.6")
+    (unowned,) = reopened.expire(older_than_s=0)
+    assert StoragePath(spark, unowned).names()
+
+
+def test_small_files_can_be_replaced_where_a_plain_rename_cannot(spark, tmp_path):
+    target, draft = (StoragePath(spark, str(tmp_path / name)) for name in ("target", "draft"))
+    target.replace_text("old")
+    draft.replace_text("newer")
+    target._rename_over(draft._path)
+    assert target.read_text() == "newer" and not draft.exists()
+
+
+def test_added_fields_are_null_in_old_rows_and_rewrite_nothing(spark, lakehouse):
+    bronze, fields = lakehouse.create(BRONZE_TELEMETRY), {"power.bus_a": DoubleType()}
+    bronze.append(telemetry(spark, [message(0), message(1) | {"power": None}]))
+    before = files_of(bronze)
+    bronze.add_fields(fields | {"firmware": StringType()})
+    bronze.add_fields(fields)
+    newer = wire(message(2), firmware=2.10, power={"battery_v": 1, "bus_a": 3.5})
+    maintenance.backfill_missing(bronze, frames(spark, [newer]))
+    assert before < files_of(bronze)
+    bronze.compact()
+    shown = bronze.read().select("timestamp_utc", "firmware", "power.bus_a", F.isnull("power"))
+    assert rows_of(shown) == [
+        (at(0), None, None, False),
+        (at(1), None, None, True),
+        (at(2), "2.1", 3.5, False),
+    ]
+    for path in ("power.bus_a", "state.inner", "nowhere.inner", "payload_packets.inner"):
+        with pytest.raises(ValueError):
+            bronze.add_fields({path: StringType()})
+
+
+def test_an_interrupted_archive_run_loses_and_doubles_nothing(spark, lakehouse, meanwhile):
+    bronze, archive = map(lakehouse.create, (BRONZE_TELEMETRY, maintenance.TELEMETRY_ARCHIVE))
+    old, cutoff = telemetry(spark, [message(59)]), date(2026, 4, 1)
+    bronze.append(telemetry(spark, [message(59), message(59), message(60)]))
+    before = files_of(bronze)
+    meanwhile(bronze, crash)
+    with pytest.raises(Crash):
+        maintenance.archive_old_days(bronze, archive, cutoff)
+    for copies in (3, 4):
+        bronze.append(old)
+        maintenance.archive_old_days(bronze, archive, cutoff)
+        maintenance.archive_old_days(bronze, archive, cutoff)
+        assert rows_of(archive.read().drop("archive_run")) == rows_of(old) * copies
+    bronze.expire(older_than_s=0)
+    assert rows_of(bronze.read(), "timestamp_utc") == [(at(60),)]
+    assert {file for file in before if file.exists()} == files_of(bronze)
+
+
+def test_days_stay_in_bronze_if_the_archive_lacks_their_rows(spark, lakehouse, monkeypatch):
+    bronze, archive = map(lakehouse.create, (BRONZE_TELEMETRY, maintenance.TELEMETRY_ARCHIVE))
+    bronze.append(telemetry(spark, [message()]))
+    monkeypatch.setattr(archive, "append", lambda rows: None)
+    with pytest.raises(maintenance.CopyMismatchError):
+        maintenance.archive_old_days(bronze, archive, date(2026, 4, 1))
+    assert bronze.read().count() == 1
 
 
 def test_a_warehouse_may_have_a_relative_and_awkward_path(lakehouse, readings, tmp_path):
@@ -219,8 +319,8 @@ def test_a_warehouse_may_have_a_relative_and_awkward_path(lakehouse, readings, t
 def test_sql_parameters_are_bound_not_pasted(lakehouse, climate, readings):
     climate.append(readings(weather()))
     statement = f"SELECT temp FROM {climate.name} WHERE cloud_coverage = :sky"
-    assert temps(lakehouse.sql(statement, {"sky": "Sunny"})) == [70.0]
-    assert temps(lakehouse.sql(statement, {"sky": "' OR '' = '"})) == []
+    assert temps(run_script(lakehouse, [statement], {"sky": "Sunny"})) == [70.0]
+    assert temps(run_script(lakehouse, [statement], {"sky": "' OR '' = '"})) == []
 
 
 def test_a_silver_rerun_replaces_its_days(spark, lakehouse):
@@ -259,7 +359,7 @@ def test_quarantining_again_adds_only_new_frames(spark, lakehouse):
 def test_merging_weather_twice_changes_nothing(lakehouse, climate, readings):
     quarantine = lakehouse.create(maintenance.WEATHER_QUARANTINE)
     climate.append(readings(weather(0, 1.0), weather(0, 2.0), weather(DAY, 3.0)))
-    untouched = {file for file in files_of(climate) if "04-01" in file.parent.name}
+    untouched = {file for file in files_of(climate) if "04-01" in day_of(file)}
     batch = readings(weather(0, 4.0), weather(0, None), weather(1, 5.0), *[weather(None, 6.0)] * 2)
     origins = maintenance.merge_weather(climate, batch, quarantine)
     maintenance.merge_weather(climate, batch.repartition(3), quarantine)
@@ -277,4 +377,4 @@ def test_a_rollup_refresh_redoes_only_the_given_days(spark, lakehouse):
     for _ in range(2):
         rollup = silver.HOURLY_ROLLUP.refresh(lakehouse, days=["2026-03-31"])
     assert rows_of(rollup.read(), "messages", "mean_battery_v") == [(1, 28.0), (2, 26.5)]
-    assert [file.parent.name for file in before & files_of(rollup)] == ["event_date=2026-04-01"]
+    assert [day_of(file) for file in before & files_of(rollup)] == ["event_date=2026-04-01"]
