@@ -26,7 +26,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     # The shuffle also keeps whatever made the edges from running beside this in the same task.
     edges = edges.toDF("node", "root").distinct()
     while True:
-        edges = materialise(edges.mapInArrow(_contract_batches, EDGES).distinct())
+        # Sorted edges fall into the same batches when a task is retried.
+        contracted = edges.sortWithinPartitions("root", "node").mapInArrow(_contract_batches, EDGES)
+        edges = materialise(contracted.distinct())
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges))
