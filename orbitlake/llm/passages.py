@@ -167,6 +167,16 @@ class _Block:
         return cls(rows["doc_id"].combine_chunks(), texts, *search.symbols(texts))
 
 
+@dataclass(frozen=True)
+class _Outgoing:
+    """The passages that a block sends, and how their verdicts give all its repeated windows."""
+
+    starts: np.ndarray
+    windows: np.ndarray
+    shards: np.ndarray
+    repeated_windows: Callable[[np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class _Router:
     """The steps of `remove_repeats` that run in tasks."""
@@ -185,13 +195,12 @@ class _Router:
     def send(self, rows: pa.Table, anchors: pa.Table) -> pa.Table:
         """Send the block's passages that may hold a repeat to their shards."""
         block = _Block.of(rows, self.search)
-        starts, windows, shards = self._candidates(block, anchors)
-        _, sent = self._stand_ins(block, starts, windows)
-        records = np.zeros(len(sent), self.search.record)
-        records["number"], records["windows"] = np.arange(len(sent)), windows[sent]
-        records["doc_id"], records["start"] = self._origins(block, starts[sent])
-        records["symbols"] = self._contents(block, starts[sent], windows[sent])
-        return _pack(records, shards[sent], rows["block"][0].as_py())
+        sent = self._outgoing(block, anchors)
+        records = np.zeros(len(sent.starts), self.search.record)
+        records["number"], records["windows"] = np.arange(len(records)), sent.windows
+        records["doc_id"], records["start"] = self._origins(block, sent.starts)
+        records["symbols"] = self._contents(block, sent.starts, sent.windows)
+        return _pack(records, sent.shards, rows["block"][0].as_py())
 
     def judge(self, parcels: pa.Table) -> pa.Table:
         """Search one shard, and answer with a bit for each window that also starts earlier."""
@@ -208,15 +217,11 @@ class _Router:
         return _pack(verdicts[repeats > 0], senders[repeats > 0], parcels["receiver"][0].as_py())
 
     def removal(self, block: _Block, anchors: pa.Table, verdicts: pa.Table) -> Removal:
-        """Give every candidate passage the verdict of its stand-in."""
-        starts, windows, _ = self._candidates(block, anchors)
-        numbers, sent = self._stand_ins(block, starts, windows)
-        answers, _ = _unpack(verdicts, _VERDICT)
-        repeats = np.zeros(len(sent), np.uint32)
+        """The symbols under the windows that the shards have found to be repeats."""
+        sent, (answers, _) = self._outgoing(block, anchors), _unpack(verdicts, _VERDICT)
+        repeats = np.zeros(len(sent.starts), np.int64)
         repeats[answers["number"]] = answers["repeats"]
-        repeats = repeats[numbers]
-        steps = range(self.search.windows_per_passage)
-        repeated = np.concatenate([starts[(repeats >> step) & 1 > 0] + step for step in steps])
+        repeated = sent.repeated_windows(repeats)
         flags = arrays.covered(repeated, self.search.window, len(block.symbols))
         return Removal(flags, block.offsets)
 
@@ -238,19 +243,29 @@ class _Router:
         starts, counts, source = arrays.split(starts, counts, np.full(len(starts), limit))
         return starts, counts, addresses[source]
 
-    def _candidates(self, block: _Block, anchors: pa.Table) -> tuple[np.ndarray, ...]:
-        """The start, number of windows and shard of each passage whose anchor is shared."""
+    def _outgoing(self, block: _Block, anchors: pa.Table) -> _Outgoing:
+        """Stand-ins for the passages with a shared anchor or, if it is hot, for their windows."""
         shared, shards = _unpack(anchors, _ANCHOR_COUNT)
         starts, windows, addresses = self._anchored(block)
-        found = pc.index_in(addresses, pa.array(shards << 32 | shared["tag"]))
-        found = found.fill_null(-1).to_numpy()
-        starts, windows, found = (column[found >= 0] for column in (starts, windows, found))
-        hot = shared["count"][found] >= self.sizing.hot_anchor_count
-        starts, windows, source = arrays.split(starts, windows, np.where(hot, 1, windows))
-        shards, hot = shards[found][source], hot[source]
-        own_hashes = _hashes_at(block.symbols, starts[hot], self.search.window)
-        shards[hot] = self._address(own_hashes) >> 32
-        return starts, windows, shards
+        anchor = pc.index_in(addresses, pa.array(shards << 32 | shared["tag"]))
+        anchor = anchor.fill_null(-1).to_numpy()
+        starts, windows, anchor = (column[anchor >= 0] for column in (starts, windows, anchor))
+        passage_stand_in, kept = self._stand_ins(block, starts, windows)
+
+        hot = shared["count"][anchor[kept]] >= self.sizing.hot_anchor_count
+        limits = np.where(hot, 1, windows[kept])
+        at, counts, source = arrays.split(starts[kept], windows[kept], limits)
+        shards, hot = shards[anchor[kept]][source], hot[source]
+        shards[hot] = self._address(_hashes_at(block.symbols, at[hot], self.search.window)) >> 32
+        piece_stand_in, sent = self._stand_ins(block, at, counts) if hot.any() else (source, source)
+
+        def repeated_windows(verdicts: np.ndarray) -> np.ndarray:
+            bits = np.zeros(len(kept), np.int64)
+            np.add.at(bits, source, verdicts[piece_stand_in] << (at - starts[kept][source]))
+            bits, steps = bits[passage_stand_in], range(self.search.windows_per_passage)
+            return np.concatenate([starts[(bits >> step) & 1 > 0] + step for step in steps])
+
+        return _Outgoing(at[sent], counts[sent], shards[sent], repeated_windows)
 
     def _stand_ins(
         self, block: _Block, starts: np.ndarray, windows: np.ndarray
