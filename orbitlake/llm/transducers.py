@@ -27,6 +27,10 @@ _NUMBER_PART = rf"(?:\b(?:{_NAME})\b|[0-9]+)"
 _GAP = r"\W+(?:dot\W+)?"
 _BRACKETED = r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]"
 _DISGUISED_DOMAIN = rf"[A-Za-z0-9-]++(?i:[ _]dot[ _]| ?{_BRACKETED})"
+_DOT = rf"(?:\bdot\b|{_BRACKETED})"
+_INSIDE_NUMBER = re.compile(
+    rf"\d\)? \0 \d|(?:\d[.-]|\+|plus |{_DOT} ?)\0|\0(?:[.-]\d| ?{_DOT})", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,16 @@ def _plain_character(match: re.Match) -> str:
     return folded if folded.isascii() else character
 
 
-def _plain_digit(match: re.Match) -> str:
-    return "+" if match["plus"] else _DIGITS.get(match["name"].casefold(), match[0])
+def _plain_digits(match: re.Match) -> str:
+    """A lone number word is ordinary prose, unless it stands inside a number."""
+    if match["plus"]:
+        return "+"
+    names = re.findall(r"\w+", match[0].casefold())
+    before = match.string[max(match.start() - 8, 0) : match.start()]
+    setting = f"{before}\0{match.string[match.end() : match.end() + 8]}"
+    if len(names) == 1 and not _INSIDE_NUMBER.search(setting):
+        return match[0]
+    return "".join(_DIGITS.get(name, name) for name in names)
 
 
 def _plain_separator(match: re.Match) -> str:
@@ -107,11 +119,10 @@ HOMOGLYPHS = Transducer(
 SPELLED_DIGITS = Transducer(
     trigger=rf"(?i)\b(?:{_NAME}|plus){_GAP}{_NUMBER_PART}|\d{_GAP}(?:{_NAME})\b",
     pattern=re.compile(
-        rf"\b(?:(?P<name>{_NAME})\b(?:(?:, |[ -])(?=(?:{_NAME})\b))?"
-        rf"|(?P<plus>plus )(?={_NUMBER_PART}))",
+        rf"\b(?:{_NAME})\b(?:(?:, |[ -])(?:{_NAME})\b)*+|\b(?P<plus>plus )(?={_NUMBER_PART})",
         re.IGNORECASE,
     ),
-    replacement=_plain_digit,
+    replacement=_plain_digits,
 )
 SPELLED_AT = Transducer(
     trigger=rf" AT | @ |(?i:[ _]dot[ _]|_at_|{_BRACKETED})",

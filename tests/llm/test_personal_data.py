@@ -26,6 +26,7 @@ DISGUISED = [
     ("card", "Four " + "one " * 14 + "one"),
     ("card", "٤" + "١" * 15),
     ("phone", "plus one, two zero two, five five five 0142"),
+    ("phone", "+1 (202) five 55-0142"),
     ("phone", "+49 drei null fünf fünf fünf null eins vier zwei"),
 ]
 HARMLESS = [
@@ -85,6 +86,7 @@ def test_disguised_spans_point_at_the_source_characters(spark):
 
 
 def test_ordinary_prose_has_no_spans(spark):
+    assert spans_of(spark, ["+1 202 555 0142 one day"]) == [[("phone", 0, 15, False)]]
     assert spans_of(spark, HARMLESS) == [[]] * len(HARMLESS)
 
 
