@@ -32,18 +32,23 @@ _FURNITURE_WORDS = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
-# Words in class or id that mark an article.
+# A class or id that consists of these words marks an article.
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption"}
 _PROSE_TAGS = _PARAGRAPH_TAGS | {"ul", "ol", "dl"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as `has-sidebar` or `comments-open` describe an element's state, not its purpose.
+_STATE_NAME = re.compile(r"(?:has|with|no|is|tag|category)[-_].*|.*[-_](?:open|closed|enabled)")
 
+_COMMAS = ",，、"
 _MIN_PARAGRAPH_CHARS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 25
 _SIBLING_SHARE = 0.2
+_MIN_SIBLING_POINTS = 10
+_MIN_SIBLING_CHARS = 80
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -71,11 +76,12 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 class _ScoredPage:
     def __init__(self, page: Page):
         self._page = page
-        self._names = {element: _name_words(element) for element in page.elements}
+        self._marked = set(filter(_is_marked_article, page.elements))
+        self._marks = self._marks_above()
         self._furniture = self._find_furniture()
         self._chars: Counter[Element] = Counter()
         self._link_chars: Counter[Element] = Counter()
-        self._points: defaultdict[Element, float] = defaultdict(float)
+        self._points: Counter[Element] = Counter()
         for block, text in self._measure().items():
             self._pass_points(block, text)
 
@@ -83,43 +89,50 @@ class _ScoredPage:
         candidates = [element for element in self._page.elements if element in self._points]
         if not candidates:
             return ""
-        best = self._widened(max(candidates, key=self._score))
-        parts = self._with_siblings(best)
-        dropped = self._furniture | self._link_lists(parts)
+        parts = self._with_siblings(self._widened(max(candidates, key=self._score)))
+        dropped = self._furniture | self._foreign_to(parts)
         texts = (
             "".join(text for text, at in self._page.pieces[e.start : e.end] if at not in dropped)
             for e in parts
         )
         return " ".join(" ".join(texts).split())
 
-    def _find_furniture(self) -> set[Element]:
-        """Forms and suspect names are forgiven on the wrappers of a marked-up article."""
-        wrappers: set[Element] = set()
+    def _marks_above(self) -> dict[Element | None, frozenset[str]]:
+        """The tags of the marked articles that each element is, or lies in."""
+        marks: dict[Element | None, frozenset[str]] = {None: frozenset()}
         for element in self._page.elements:
-            if element.tag in _ARTICLE_TAGS or self._is_named_article(element):
-                while (element := element.parent) and element not in wrappers:
-                    wrappers.add(element)
+            inherited = marks[element.parent]
+            marks[element] = inherited | {element.tag} if element in self._marked else inherited
+        return marks
+
+    def _find_furniture(self) -> set[Element]:
+        """A form or a suspect name is forgiven if it wraps the page's only article."""
+        wrappers = {element for element in self._marked if element.tag in _ARTICLE_TAGS}
+        for element in self._marked:
+            while (element := element.parent) and element not in wrappers:
+                wrappers.add(element)
 
         certain: set[Element] = set()
         suspect: set[Element] = set()
         for element in self._page.elements:
-            names = self._names[element]
-            if element.parent in certain or _is_furniture(element) or names & _COMMENT_WORDS:
+            words = set().union(*_names(element))
+            if element.parent in certain or _is_furniture(element) or words & _COMMENT_WORDS:
                 certain.add(element)
-            elif element.tag == "form" or names & _FURNITURE_WORDS:
-                forgivable = element in wrappers or element.tag in _ARTICLE_TAGS
-                (suspect if forgivable else certain).add(element)
+            elif element.tag == "form" or words & _FURNITURE_WORDS:
+                (suspect if element in wrappers else certain).add(element)
             elif element.parent in suspect:
                 suspect.add(element)
+        return certain if self._is_only_article(suspect, certain) else certain | suspect
+
+    def _is_only_article(self, suspect: set[Element], certain: set[Element]) -> bool:
+        if not suspect or any(e.tag == "article" for e in self._marked - suspect - certain):
+            return False
         chars: Counter[bool] = Counter()
-        for text, element in self._page.pieces if suspect else ():
+        for text, element in self._page.pieces:
             if element not in certain and element.tag != "a":
                 chars[element in suspect] += len(text.strip())
-        has_article_elsewhere = chars[False] > _SIBLING_SHARE * chars[True] or any(
-            e.tag == "article" and e not in suspect and e not in certain
-            for e in self._page.elements
-        )
-        return certain | suspect if has_article_elsewhere else certain
+        is_tagged = any(element.tag in _ARTICLE_TAGS for element in suspect)
+        return chars[False] <= (1 if is_tagged else _SIBLING_SHARE) * chars[True]
 
     def _measure(self) -> dict[Element, str]:
         """Count each element's characters, and return the text that lies directly in each block."""
@@ -127,7 +140,7 @@ class _ScoredPage:
         linked: set[Element] = set()
         for element in self._page.elements:
             block_of[element] = element if element.tag in BLOCKS else block_of[element.parent]
-            if element.parent in linked or element.tag == "a" and "href" in element.attributes:
+            if element.parent in linked or (element.tag == "a" and "href" in element.attributes):
                 linked.add(element)
 
         paragraphs: defaultdict[Element, list[str]] = defaultdict(list)
@@ -147,22 +160,18 @@ class _ScoredPage:
         """Loose text in a container counts as one of its paragraphs."""
         points = min(len(text) / 100, 3)
         if len(text) >= _MIN_PARAGRAPH_CHARS:
-            points += 1 + text.count(",") + text.count("，") + text.count("、")
+            points += 1 + sum(map(text.count, _COMMAS))
+        points *= 1 - self._link_density(block)
         for share, container in zip(_ANCESTOR_SHARES, _containers_from(block)):
             self._points[container] += share * points
 
     def _score(self, element: Element) -> float:
-        marked = element.tag in _ARTICLE_TAGS or self._names[element] & _ARTICLE_WORDS
-        points = self._points.get(element, 0) + (_ARTICLE_POINTS if marked else 0)
+        points = self._points[element] + _ARTICLE_POINTS * len(self._marks[element])
         return points * (1 - self._link_density(element))
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
 
-    def _is_named_article(self, element: Element) -> bool:
-        names = self._names[element]
-        return bool(names) and names <= _ARTICLE_WORDS
-
     def _widened(self, best: Element) -> Element:
         """The enclosing article, or else the outermost wrapper that adds no text."""
         for container in _containers_from(best):
@@ -173,38 +182,46 @@ class _ScoredPage:
         return best
 
     def _with_siblings(self, best: Element) -> list[Element]:
-        """A marked-up article is complete. Other containers may be one part of several."""
+        """An article element is complete. Other containers may be one part of several."""
         if best.tag == "article" or best.parent is None:
             return [best]
-        best_inside: dict[Element, float] = {}
+        best_inside: Counter[Element | None] = Counter()
         for element in reversed(self._page.elements):
-            score = self._points.get(element, 0) * (1 - self._link_density(element))
-            best_inside[element] = score = max(score, best_inside.get(element, 0))
-            best_inside[element.parent] = max(score, best_inside.get(element.parent, 0))
+            own = self._points[element] * (1 - self._link_density(element))
+            best_inside[element] = max(own, best_inside[element])
+            best_inside[element.parent] = max(best_inside[element], best_inside[element.parent])
+        enough = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * best_inside[best])
+        style, in_article = best.attributes.get("class"), bool(self._marks[best.parent])
 
         def belongs(sibling: Element) -> bool:
-            if self._link_density(sibling) > _MAX_LINK_DENSITY:
-                return False
-            style = best.attributes.get("class")
             alike = sibling.tag == best.tag and sibling.attributes.get("class") == style
-            if sibling.tag in _PROSE_TAGS or alike and (style or best.tag == "section"):
+            if sibling is best or (alike and (style or best.tag == "section")):
                 return True
-            return best_inside[sibling] >= max(10, _SIBLING_SHARE * best_inside[best])
+            if sibling.tag in HEADINGS:
+                return in_article or sibling.start < best.start
+            if self._marks[best] and not self._marks[sibling]:
+                return False
+            if sibling.tag in _PROSE_TAGS:
+                return in_article or self._chars[sibling] >= _MIN_SIBLING_CHARS
+            return best_inside[sibling] >= enough
 
         siblings = (element for element in self._page.elements if element.parent is best.parent)
-        return [sibling for sibling in siblings if sibling is best or belongs(sibling)]
+        return [e for e in siblings if belongs(e) and self._link_density(e) <= _MAX_LINK_DENSITY]
 
-    def _link_lists(self, parts: list[Element]) -> set[Element]:
-        """The containers in the kept parts that are mostly links, and everything in them."""
-        inside, dropped = set(parts), set()
+    def _foreign_to(self, parts: list[Element]) -> set[Element]:
+        """What the parts hold of nested articles, and of containers that are mostly links."""
+        inside, in_article, foreign = set(parts), set(), set()
         for element in self._page.elements:
-            if element in inside or element.parent in inside:
+            if element.tag == "article" or element.parent in in_article:
+                in_article.add(element)
+            if element.parent in inside:
                 inside.add(element)
                 container = element.tag in BLOCKS and element.tag not in _PARAGRAPH_TAGS
-                linky = container and self._link_density(element) > _MAX_LINK_DENSITY
-                if element.parent in dropped or linky and element.tag not in _ARTICLE_TAGS:
-                    dropped.add(element)
-        return dropped
+                is_links = container and self._link_density(element) > _MAX_LINK_DENSITY
+                is_nested = element.tag == "article" and element.parent in in_article
+                if element.parent in foreign or is_links or is_nested:
+                    foreign.add(element)
+        return foreign
 
 
 def _containers_from(element: Element | None) -> Iterator[Element]:
@@ -215,18 +232,25 @@ def _containers_from(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _name_words(element: Element) -> frozenset[str]:
-    """The words of class and id. On the page itself they describe the layout, not a part of it."""
+def _names(element: Element) -> list[set[str]]:
+    """The words of each class and of the id. On the page itself they describe only the layout."""
     if not element.attributes or element.tag in ("html", "body"):
-        return frozenset()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
+        return []
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    telling = (name for name in names if not _STATE_NAME.fullmatch(name))
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in telling]
+
+
+def _is_marked_article(element: Element) -> bool:
+    named = any(words and words <= _ARTICLE_WORDS for words in _names(element))
+    return named or element.tag in _ARTICLE_TAGS or element.attributes.get("role") == "main"
 
 
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
-    return element.tag in _FURNITURE_TAGS or bool(attributes) and (
-        attributes.get("role") in _FURNITURE_ROLES
+    return (
+        element.tag in _FURNITURE_TAGS
+        or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or "display:none" in attributes.get("style", "").replace(" ", "").lower()

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "script style title textarea noscript iframe noframes noembed".split()
+_FORMATTING = frozenset("b big code em font i nobr s small span strike strong tt u".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -110,7 +111,7 @@ class _Builder:
         if not self._open_tags[tag]:
             if tag in ("p", "br"):
                 self._separate()
-        elif tag in BLOCKS or tag == "a" or self._open[-1].tag not in BLOCKS:
+        elif tag not in _FORMATTING or self._open[-1].tag not in BLOCKS:
             while self._close_innermost() != tag:
                 pass
 

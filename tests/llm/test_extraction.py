@@ -37,6 +37,12 @@ LINKS = "".join(f"<p><a href='/{n}'>{NOISE}</a></p>" for n in range(9))
         f"<table><tr><td>{LINKS}<td>{ONE}<br>{TWO}<tr><td>Small print</table>",
         f"<title>{NOISE}</title><SCRIPT>x='</p><p>{NOISE}'</SCRIPT><!-- <p>{NOISE} -->{BODY}",
         f"<div title='a > b'><p><b>{ONE}<br><p>{TWO}</i></span></div></div>",
+        f"<div class='page with-sidebar'><div class='x comments-open'>{BODY}</div></div>",
+        f"<main><div class=a1>{BODY}</div><div class=b2><p>{NOISE}</p></div></main>",
+        f"<div id=story>{BODY}</div><p>{NOISE}</p><div>{f'<p>{NOISE}</p>' * 4}</div>",
+        f"<div>{BODY}</div><p>Small print</p><div class=text-muted>{NOISE}</div>",
+        f"<article>{BODY}<section><article><p>{NOISE}</p></article></section></article>",
+        f"<div><template><p>{NOISE}</template>{BODY}</div>",
         f"{ONE}\n\n{TWO}",
     ],
 )
