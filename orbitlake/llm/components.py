@@ -23,8 +23,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of non-null ids, in any order. Loops and repeated edges do no harm.
     """
-    # The shuffle also keeps whatever made the edges from running beside this in the same task.
-    edges = edges.toDF("node", "root").distinct()
+    # Otherwise a task might need two Python workers: one that makes edges, and one for this.
+    edges = materialise(edges.toDF("node", "root").distinct())
     while True:
         # Sorted edges fall into the same batches when a task is retried.
         contracted = edges.sortWithinPartitions("root", "node").mapInArrow(_contract_batches, EDGES)

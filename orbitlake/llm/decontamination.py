@@ -97,16 +97,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.offsets
 
 
-def _windows(width: int) -> Column:
-    """The hash of every `width` consecutive tokens of `text`."""
+def _windows(**widths: int) -> Column:
+    """A field for each width, with the hash of every so many consecutive tokens of `text`."""
 
     def hashes(texts: pa.Array) -> pa.Array:
-        tokens, offsets = _tokens(texts)
-        starts, _ = arrays.window_starts(offsets, width)
-        found = arrays.window_hashes(tokens, width)[starts]
-        return arrays.list_of(found.view(np.int64), np.searchsorted(starts, offsets))
+        (tokens, offsets), fields = _tokens(texts), {}
+        for name, width in widths.items():
+            starts, _ = arrays.window_starts(offsets, width)
+            found = arrays.window_hashes(tokens, width)[starts]
+            fields[name] = arrays.list_of(found.view(np.int64), np.searchsorted(starts, offsets))
+        return arrays.struct_of(**fields)
 
-    return text_function(hashes, "array<long>")("text")
+    return text_function(hashes, ", ".join(f"{name} array<long>" for name in widths))("text")
 
 
 def _tokens_under(positions: Column, width: int) -> Column:
@@ -117,17 +119,10 @@ def _tokens_under(positions: Column, width: int) -> Column:
 
 def _seeded_items(benchmark: DataFrame, settings: Contamination) -> DataFrame:
     """Per item: its tokens, its `probes`, and as `credit` the tokens under its other seeds."""
-    items = (
-        benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_of().alias("text"))
-        .distinct()
-        .select(
-            F.xxhash64("item_id", "text").alias("item"),
-            "item_id",
-            _windows(1).alias("tokens"),
-            _windows(settings.min_tile).alias("seeds"),
-        )
-    )
-    items = materialise(items)
+    texts = benchmark.select(F.col("item_id").cast("long"), text_of()).toDF("item_id", "text")
+    hashed = texts.distinct().withColumn("hashes", _windows(tokens=1, seeds=settings.min_tile))
+    key = F.xxhash64("item_id", "text").alias("item")
+    items = materialise(hashed.select(key, "item_id", "hashes.*"))
     seeds = items.select("item", F.posexplode("seeds").alias("position", "seed"))
     frequent = F.count("*") > settings.template_count
     flagged = with_group_summary(seeds, "seed", "item", template=frequent)
@@ -213,7 +208,7 @@ def _leaks_by_join(texts: DataFrame, items: DataFrame, settings: Contamination)
                 tilings.append(_tiling(item.values.to_numpy(), document, settings.min_tile))
         return pa.array(tilings, _TILING)
 
-    seed = F.explode(F.array_distinct(_windows(settings.min_tile)))
+    seed = F.explode(F.array_distinct(_windows(seeds=settings.min_tile)["seeds"]))
     seeds = texts.select("digest", seed.alias("seed"))
     probes = items.select("item", "credit", F.size("tokens").alias("length"), F.inline("probes"))
     reach = _tokens_under(F.col("positions"), settings.min_tile) + F.col("credit")
