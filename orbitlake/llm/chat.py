@@ -68,9 +68,9 @@ def format_conversations(
     numbered from 0, and their texts in that order make up the whole.
 
     A null text is empty, and long texts are kept whole. A null or unknown role gets the role that
-    fits best. Turns without a number come last. Turns with one number are all kept, in the order
-    of their hashes, so a repeated row is merged with its copy. A turn without `conv_id` belongs
-    to no conversation and is left out. Other columns are ignored. No turns give no rows.
+    fits best. Turns without a number come last. Different turns with one number are all kept, in
+    the order of their hashes, and a repeated row counts once. A turn without `conv_id` belongs to
+    no conversation and is left out. Other columns are ignored. No turns give no rows.
     """
     repair = RoleRepair(costs)
 
@@ -119,7 +119,7 @@ def _parts(turns: DataFrame, size: int) -> DataFrame:
         extension = F.when(F.col("count").isNull(), F.array()).otherwise(F.array(*finer))
         turns = turns.join(overfull, ["conv_id", "place"], "left")
         turns = turns.withColumn("place", F.concat("place", extension)).drop("count")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "tie", "role", "text")))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "tie", "role", "text")))
     return turns.groupBy("conv_id", "place").agg(in_order.alias("turns"))
 
 

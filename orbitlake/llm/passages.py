@@ -144,7 +144,7 @@ def remove_repeats(
     reports = dealt.groupBy("block").applyInArrow(lambda rows: router.report(rows), _PARCELS)
     shared = at_shards(reports, _shared_anchors)
     passages = at_blocks(shared, lambda rows, anchors: router.send(rows, anchors), _PARCELS)
-    verdicts = at_shards(passages, lambda parcels: router.judge(parcels))
+    verdicts = at_shards(passages, lambda parcels: router.answer(parcels))
     answers = shared.withColumn("verdict", F.lit(False)).unionByName(
         verdicts.withColumn("verdict", F.lit(True))
     )
@@ -202,7 +202,7 @@ class _Router:
         records["symbols"] = self._contents(block, sent.starts, sent.windows)
         return _pack(records, sent.shards, rows["block"][0].as_py())
 
-    def judge(self, parcels: pa.Table) -> pa.Table:
+    def answer(self, parcels: pa.Table) -> pa.Table:
         """Search one shard, and answer with a bit for each window that also starts earlier."""
         records, senders = _unpack(parcels, self.search.record)
         order = np.lexsort((records["start"], records["doc_id"]))

@@ -90,7 +90,7 @@ def test_odd_turns(spark):
     found = format_conversations(turns(spark, rows), template=BRIEF).select("conv_id", "text")
     assert dict(found.collect()) == {
         1: f"[user:][assistant:{long}]",
-        2: "[user:twice+twice][assistant:]",
+        2: "[user:twice][assistant:]",
     }
     assert format_conversations(turns(spark, [])).isEmpty()
 
