@@ -18,7 +18,7 @@ from orbitlake.sources.storage import StoragePath
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 # Neighbouring frames stay in one task, so that it writes to few days.
-_LOT_BITS = 9
+_LOT_BITS = 11
 
 _FRAMES_PER_TASK = 50_000
 

@@ -2,7 +2,7 @@
 
 Spark's file source can limit only files and bytes, in no order that a topic cares about. So the
 new files are read range by range, of positions or of arrivals, through a filter that reaches the
-scan. Only counts per file and per range come to the driver.
+scan. Only counts per file and per range are collected.
 """
 
 import math

@@ -11,12 +11,21 @@ from pyspark.sql import SparkSession
 from orbitlake.sources.lakehouse import Lakehouse
 from tests.awkward_data import write_awkward_data
 
+# Settings that shorten thousands of tiny jobs, whose time goes into compiling and creating files.
+MANY_SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, so that any reliance on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=MANY_SMALL_JOBS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
