@@ -4,8 +4,6 @@ A tile pairs a run of an item's tokens with an equal run in a document. The long
 the unmarked tokens becomes a tile, again and again, so the order of the runs does not matter.
 """
 
-import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +12,9 @@ from orbitlake.llm import arrays
 
 _FIRST_SEARCH_LENGTH = 20
 
+# Marked tokens, and both ends, are overwritten with codes that match nothing on the other side.
+_ITEM_MARK, _DOCUMENT_MARK = 0, 1
+
 
 class Tile(NamedTuple):
     """`length` tokens from `item_start` in the item, and from `start` in the document."""
@@ -26,57 +27,52 @@ class Tile(NamedTuple):
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_length: int) -> list[Tile]:
     """All tiles of at least `min_length` tokens. Of equally long matches, the earliest wins.
 
-    Long matches are sought first, with long hashes that have few hits. The search length is then
-    halved, and only what is still unmarked takes part.
+    Long matches are sought first, with long hashes that have few hits. A match that a new tile has
+    cut into calls for another scan. When a scan is used up, the search length is halved.
+    """
+    codes = np.split(arrays.dense_codes(np.concatenate([item, document])) + 2, [len(item)])
+    item = np.pad(codes[0], 1, constant_values=_ITEM_MARK)
+    document = np.pad(codes[1], 1, constant_values=_DOCUMENT_MARK)
+    tiles, search = [], max(_FIRST_SEARCH_LENGTH, min_length)
+    while (item != _ITEM_MARK).sum() >= min_length:
+        laid = len(tiles)
+        for a, b, length in map(np.ndarray.tolist, _maximal_matches(item, document, search)):
+            if np.array_equal(item[a : a + length], document[b : b + length]):
+                item[a : a + length], document[b : b + length] = _ITEM_MARK, _DOCUMENT_MARK
+                tiles.append(Tile(a - 1, b - 1, length))
+            elif len(tiles) > laid:
+                break
+        else:
+            if search == min_length:
+                break
+            search = max(search // 2, min_length)
+    return tiles
+
+
+def _maximal_matches(item: np.ndarray, document: np.ndarray, search: int) -> np.ndarray:
+    """Rows of item start, document start and length, at least `search` long, the longest first.
+
+    Only a match's first and last hash hit are listed, so repetitive text stays cheap. Along a
+    diagonal, first and last hits alternate.
     """
-    tiles: list[Tile] = []
-    item_free, free = np.ones(len(item), bool), np.ones(len(document), bool)
-    search = max(min(_FIRST_SEARCH_LENGTH, len(item)), min_length)
-    while True:
-        queue = _maximal_matches(item, item_free, document, free, search)
-        while queue:
-            negative_length, item_start, start = heapq.heappop(queue)
-            in_item = slice(item_start, item_start - negative_length)
-            in_document = slice(start, start - negative_length)
-            equal = item[in_item] == document[in_document]
-            usable = equal & item_free[in_item] & free[in_document]
-            if usable.all():
-                item_free[in_item] = free[in_document] = False
-                tiles.append(Tile(item_start, start, -negative_length))
-            else:
-                for offset, length in _true_runs(usable, search):
-                    heapq.heappush(queue, (-length, item_start + offset, start + offset))
-            if not item_free.any():
-                return tiles
-        if search == min_length:
-            return tiles
-        search = max(search // 2, min_length)
-
-
-def _maximal_matches(
-    item: np.ndarray, item_free: np.ndarray, document: np.ndarray, free: np.ndarray, search: int
-) -> list[tuple[int, int, int]]:
-    """A heap of unmarked matches, the longest first: runs of hash hits along one diagonal."""
-    item_starts, item_hashes = _unmarked_windows(item, item_free, search)
-    starts, hashes = _unmarked_windows(document, free, search)
-    by_hash = np.argsort(item_hashes)
-    left, right = arrays.lookup(item_hashes[by_hash], hashes)
-    item_starts, starts = item_starts[by_hash[left]], starts[right]
-
-    order = np.lexsort((starts, starts - item_starts))
-    item_starts, starts = item_starts[order], starts[order]
-    firsts, hits = arrays.runs(starts - item_starts, starts - np.arange(len(starts)))
-    columns = (1 - search - hits, item_starts[firsts], starts[firsts])
-    return sorted(zip(*(column.tolist() for column in columns)))
-
-
-def _unmarked_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    marks = arrays.offsets_of(~free)
-    starts = np.flatnonzero(marks[width:] == marks[:-width])
-    return starts, arrays.window_hashes(tokens, width)[starts]
-
-
-def _true_runs(flags: np.ndarray, min_length: int) -> Iterator[tuple[int, int]]:
-    starts, lengths = arrays.runs(flags)
-    wanted = flags[starts] & (lengths >= min_length)
-    return zip(starts[wanted].tolist(), lengths[wanted].tolist())
+    sides = (item, document)
+    scrambled = (arrays.mix(side[1:-1].view(np.uint64)) for side in sides)
+    hashes = [arrays.window_hashes(tokens, search) for tokens in scrambled]
+    windows = np.split(arrays.dense_codes(np.concatenate(hashes)) << 32, [len(hashes[0])])
+    a, b = _hits_that_end(windows, [side[: len(own)] for side, own in zip(sides, windows)])
+    last, _ = _hits_that_end(windows, [side[search + 1 :] for side in sides])
+    lengths = last - a + search
+    return np.column_stack([a + 1, b + 1, lengths])[np.lexsort((b, a, -lengths))]
+
+
+def _hits_that_end(windows: list[np.ndarray], beside: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The pairs of equal windows with different tokens beside them, diagonal by diagonal."""
+    own, other = (window | token for window, token in zip(windows, beside))
+    order = np.argsort(own)
+    bounds = (windows[1], other, other + 1, windows[1] + (1 << 32))
+    first, alike, unlike, end = (np.searchsorted(own[order], bound) for bound in bounds)
+    counts = np.concatenate([alike - first, end - unlike])
+    a = order[arrays.ranges(np.concatenate([first, unlike]), counts)]
+    b = np.repeat(np.tile(np.arange(len(other)), 2), counts)
+    by_diagonal = np.lexsort((a, b - a))
+    return a[by_diagonal], b[by_diagonal]

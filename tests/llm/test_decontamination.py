@@ -45,6 +45,12 @@ def test_tiles_are_those_of_the_plain_greedy_rule(item, document, min_length):
     assert greedy_tiles(item, document, min_length) == plain_tiles(item, document, min_length)
 
 
+def test_a_long_repetitive_text_is_tiled_whole():
+    item, document = np.array([7] * 60 + [8], np.uint64), np.full(500_000, 7, np.uint64)
+    document[-1] = 8
+    assert greedy_tiles(item, document, 5) == [(0, 500_000 - 61, 61)]
+
+
 def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string").selectExpr("*", "0 AS tokens")
 
