@@ -5,7 +5,7 @@ An element is a range of the page's text pieces. Nothing is recursive, so any de
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 # Element categories of the HTML standard.
@@ -85,7 +85,7 @@ class _Builder:
         root = Element("html", {}, None, 0)
         self._page = Page([root])
         self._open = [root]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if text:
@@ -94,21 +94,22 @@ class _Builder:
     def start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in _IMPLIED_ENDS:
             self._end_implied(*_IMPLIED_ENDS[tag])
-        if tag in BLOCKS and self._open_tags["p"]:
+        if tag in BLOCKS and self._depths["p"]:
             self.end_tag("p")
         if tag in BLOCKS or tag == "br":
             self._separate()
-        if tag in _VOID or tag == "head" or attribute_text.endswith("/") and tag in ("svg", "math"):
+        closes_itself = attribute_text.endswith("/") and tag in ("svg", "math")
+        if tag in _VOID or tag == "head" or closes_itself:
             return
         found = _ATTRIBUTE.findall(attribute_text)
         attributes = {name.lower(): "".join(values) for name, *values in found}
         element = Element(tag, attributes, self._open[-1], len(self._page.pieces))
         self._page.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def end_tag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             if tag in ("p", "br"):
                 self._separate()
         elif tag not in _FORMATTING or self._open[-1].tag not in BLOCKS:
@@ -122,15 +123,14 @@ class _Builder:
         return self._page
 
     def _end_implied(self, tags: set[str], fences: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            nearest = next(e.tag for e in reversed(self._open) if e.tag in tags or e.tag in fences)
-            if nearest in tags:
-                self.end_tag(nearest)
+        nearest = max(tags | fences, key=lambda tag: self._depths[tag][-1:])
+        if nearest in tags:
+            self.end_tag(nearest)
 
     def _close_innermost(self) -> str:
         element = self._open.pop()
         element.end = len(self._page.pieces)
-        self._open_tags[element.tag] -= 1
+        self._depths[element.tag].pop()
         if element.tag in BLOCKS:
             self._separate()
         return element.tag
