@@ -33,8 +33,8 @@ def operating_mode_clusters(
         raise ValueError("clusters and passes must be positive, and the tolerance a share below 1")
     messages = merge_messages(telemetry, *SENSOR_READINGS).dropna(subset=SENSOR_READINGS)
     points = _standardised(materialise(messages))
-    if points.isEmpty():
-        return points.select(*MESSAGE_KEY, F.lit(0).alias("cluster_id"))
+    if points is None:
+        return messages.select(*MESSAGE_KEY, F.lit(0).alias("cluster_id"))
 
     previous, current = F.lit(-1), _nearest(_first_centres(points, clusters))
     for _ in range(max_passes):
@@ -50,15 +50,18 @@ def operating_mode_clusters(
     raise RuntimeError(f"the clusters did not settle within {max_passes} passes")
 
 
-def _standardised(messages: DataFrame) -> DataFrame:
+def _standardised(messages: DataFrame) -> DataFrame | None:
+    """The readings in standard deviations, a constant one as 0; None if all are constant."""
     moments = messages.agg(
         *(F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)) for n in SENSOR_READINGS)
     ).first()
     scaled = {
-        name: (F.col(name) - mean) / spread if varies and 0 < spread < np.inf else F.lit(0.0)
+        name: (F.col(name) - mean) / spread
         for name, (mean, spread, varies) in zip(SENSOR_READINGS, moments)
+        if varies and 0 < spread < np.inf
     }
-    return messages.withColumns(scaled)
+    constant = dict.fromkeys(SENSOR_READINGS, F.lit(0.0))
+    return messages.withColumns(constant | scaled) if scaled else None
 
 
 def _size_and_mean() -> list[Column]:
