@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from orbitlake.llm.decontamination import drop_contaminated
 from orbitlake.llm.near_duplicates import keep_one_per_class
+from orbitlake.llm.packing import cut_pieces, place_pieces
 from orbitlake.llm.personal_data import redact_personal_data
 from orbitlake.llm.quality import keep_accepted
-from orbitlake.llm.queries import packing_manifest
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.scratch import shared_folder
 
@@ -47,8 +47,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. A null or empty text is its end token alone."""
-    return packing_manifest(docs)
+    """Place every row's token ids in sequences, piece by piece and with their checksums.
+
+    A null or empty text is its end id alone. `assemble_sequences` makes one row of each sequence.
+    """
+    return place_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

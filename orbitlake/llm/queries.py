@@ -87,15 +87,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(_documents(spark, data_dir))
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents with a checksum in place of each piece's ids, so the ids are not shuffled."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    pieces = cut_pieces(documents).select("doc_id", "start", "length", checksum, "doc_tokens")
-    return place_pieces(pieces)
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    pieces, checksum = cut_pieces(_documents(spark, data_dir)), F.crc32("ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
