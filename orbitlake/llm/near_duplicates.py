@@ -214,8 +214,9 @@ def _families(documents: DataFrame, settings: NearDuplicates) -> DataFrame:
         return arrays.struct_of(total=bags.totals(), entries=arrays.list_of(entries, bags.offsets))
 
     bag_of = text_function(bag, "total long, entries array<struct<shingle: long, weight: long>>")
+    # Before an inner `inline`, Catalyst would compute each bag once more to test it for emptiness.
     entries = documents.withColumn("bag", bag_of("text")).select(
-        "doc_id", "class_id", "bag.total", F.inline("bag.entries")
+        "doc_id", "class_id", "bag.total", F.inline_outer("bag.entries")
     )
     across_classes = with_group_summary(
         entries,
