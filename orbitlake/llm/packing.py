@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 2048
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "at")
 _MIN_LOTS = 64
-_PIECES_PER_LOT = 100_000
+_PIECES_PER_LOT = 500
 
 
 def cut_pieces(
