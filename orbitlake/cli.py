@@ -33,7 +33,7 @@ from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming import alerts, counters, dashboards, ingest
 from orbitlake.streaming.batches import StreamJob
 from orbitlake.streaming.consumer import Consumer
-from orbitlake.streaming.sinks import start_snapshot_ingest
+from orbitlake.streaming.sinks import reopen_file_sink, start_snapshot_ingest
 from orbitlake.streaming.summaries import SummarySpec, open_target
 from orbitlake.streaming.supervisor import RestartPolicy, interrupt_signals, supervise
 
@@ -75,6 +75,7 @@ def run(arguments: Arguments, settings: Settings, spark: SparkSession) -> None:
     """Run a parsed command in the caller's session."""
     lakehouse = settings.lakehouse(spark)
     lakehouse.reopen()
+    reopen_file_sink(lakehouse)
     for spec in (spec for _, *specs in MONITORS.values() for spec in specs):
         if isinstance(spec, SummarySpec) and spark.catalog.tableExists(str(spec.parts)):
             open_target(lakehouse, spec)
@@ -184,7 +185,8 @@ def _setup(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> No
 
 def _ingest(arguments: Arguments, settings: Settings, lakehouse: Lakehouse) -> None:
     """Stream the telemetry topic into the bronze table."""
-    consumer = settings.consumer(lakehouse.spark, backlog_only=arguments.backlog_only)
+    job = "snapshots" if arguments.snapshot_sink else None
+    consumer = settings.consumer(lakehouse.spark, job, backlog_only=arguments.backlog_only)
     if arguments.snapshot_sink:
         if arguments.dead_letters or arguments.ledger:
             raise ValueError("a table format's own sink writes the bronze table only")

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orbitlake import schemas
-from orbitlake.sources.topics import FolderTopic, spread_frames
-
-_BATCH_BYTES = 16 << 30
+from orbitlake.sources.topics import FILE_BYTES_PER_BATCH, FolderTopic, spread_frames
 
 
 @dataclass(frozen=True)
@@ -30,7 +28,7 @@ class Dataset:
     def stream(self, name: str, schema: StructType) -> DataFrame:
         """Any table as a stream."""
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        return reader.option("maxBytesPerTrigger", _BATCH_BYTES).parquet(self.path(name))
+        return reader.option("maxBytesPerTrigger", FILE_BYTES_PER_BATCH).parquet(self.path(name))
 
     @property
     def telemetry(self) -> DataFrame:

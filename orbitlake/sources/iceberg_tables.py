@@ -19,6 +19,7 @@ from orbitlake.sources.tables import (
     DayTable,
     sql_name,
     sql_text,
+    table_properties,
 )
 
 _LOAD_PROPERTY = "orbitlake-load-id"
@@ -40,7 +41,8 @@ class IcebergTable(DayTable):
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def has_load(self, load_id: str) -> bool:
-        return not self._snapshots_of(load_id).isEmpty()
+        recorded = table_properties(self.spark, self.name).get(_property_for(load_id))
+        return recorded == load_id or not self._snapshots_of(load_id).isEmpty()
 
     def days_of_load(self, load_id: str) -> list[Day]:
         snapshots = self._snapshots_of(load_id)
@@ -82,6 +84,9 @@ class IcebergTable(DayTable):
         check()
         with cached(rows):
             writer.overwrite(self._on_days([*days, *self.days_of(rows)]))
+        if load_id:
+            setting = f"{sql_text(_property_for(load_id))} = {sql_text(load_id)}"
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
 
     def files_per_day(self) -> DataFrame:
         files = self._metadata("data_files")
@@ -129,3 +134,8 @@ class IcebergTable(DayTable):
         midnight = F.unix_date(F.lit(day).cast("date")).cast("long") * SECONDS_PER_DAY
         start, end = F.timestamp_seconds(midnight), F.timestamp_seconds(midnight + SECONDS_PER_DAY)
         return (time >= start) & (time < end)
+
+
+def _property_for(load_id: str) -> str:
+    """The table property that names a writer's latest replacement, even once that has expired."""
+    return f"{_LOAD_PROPERTY}.{load_id.partition('.')[0]}"

@@ -22,6 +22,9 @@ _LOT_BITS = 11
 
 _FRAMES_PER_TASK = 50_000
 
+# The size of a micro-batch, for the streams that read whole files in no particular order.
+FILE_BYTES_PER_BATCH = 16 << 30
+
 
 def spread_single_file(rows: DataFrame, *lot: Column | str) -> DataFrame:
     """Deal out the rows of a lone file, which may be one row group that only one task can read."""
@@ -113,12 +116,15 @@ class FolderTopic:
         paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for url in urls)
         return self._own(self.spark.read.schema(schemas.FRAME).parquet(*paths))
 
-    def stream(self) -> DataFrame:
-        """The topic's frames, and those that arrive later. Files that have expired are skipped."""
+    def stream(self, **limits: int) -> DataFrame:
+        """The topic's frames, and those that arrive later. Files that have expired are skipped.
+
+        `limits` are options of Spark's file source, such as `maxBytesPerTrigger`.
+        """
         self.folder.make_folder()
         # By default Spark forgets, and then skips, files a week older than the newest one.
         options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d"}
-        reader = self.spark.readStream.schema(schemas.FRAME).options(**options)
+        reader = self.spark.readStream.schema(schemas.FRAME).options(**options, **limits)
         return self._own(reader.parquet(self.path))
 
     def deliver(self, frames: DataFrame, delivery_id: str | None = None) -> None:

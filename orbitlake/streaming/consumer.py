@@ -48,11 +48,11 @@ class Consumer:
         whole_topic = cls(topic, checkpoint, offsets.EARLIEST, BACKFILL_MAX_FRAMES, None)
         return replace(whole_topic, **changes)
 
-    def stream(self) -> DataFrame:
-        """The topic's frames from the start on. A folder gives whole files, without the cap."""
+    def stream(self, **file_limits: int) -> DataFrame:
+        """The topic's frames from the start on. A folder gives whole files, within the limits."""
         if isinstance(self.topic, BrokerTopic):
             return self.topic.stream(self.start, self.max_frames_per_batch)
-        return self.topic.stream().where(self._from_start())
+        return self.topic.stream(**file_limits).where(self._from_start())
 
     def consume(
         self,

@@ -6,6 +6,9 @@ from orbitlake.functions.times import utc_day
 from orbitlake.operators.ingest import to_bronze
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, Lakehouse, TableSpec
 from orbitlake.sources.parquet_tables import DAY_COLUMN
+from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.tables import sql_text
+from orbitlake.sources.topics import FILE_BYTES_PER_BATCH
 from orbitlake.streaming.batches import StreamJob, triggered
 from orbitlake.streaming.consumer import Consumer
 
@@ -25,18 +28,33 @@ def start_snapshot_ingest(consumer: Consumer, lakehouse: Lakehouse) -> StreamJob
     without the day column. That table cannot be compacted, belongs to one checkpoint, and needs
     `REFRESH TABLE` in a session that has read it before.
     """
-    spec, rows = snapshot_table(lakehouse), to_bronze(consumer.stream())
+    rows = to_bronze(consumer.stream(maxBytesPerTrigger=FILE_BYTES_PER_BATCH))
     if not lakehouse.warehouse:
         writer = triggered(rows, consumer.checkpoint, consumer.trigger_seconds).format("iceberg")
-        name = lakehouse.ensure(spec).name
+        name = lakehouse.ensure(BRONZE_TELEMETRY).name
         return StreamJob(writer.option("fanout-enabled", "true").toTable(name))
 
-    lakehouse.create_namespace(spec.namespace)
-    stored = f"{lakehouse.name_of(spec)}_days"
-    dated = rows.withColumn(DAY_COLUMN, utc_day(spec.time_column))
-    layout = f"({spec.schema.toDDL()}, {DAY_COLUMN} DATE) USING parquet"
-    lakehouse.define("TABLE", stored, f"{layout} PARTITIONED BY ({DAY_COLUMN})")
-    without_day = f"AS SELECT * EXCEPT ({DAY_COLUMN}) FROM {stored}"
-    lakehouse.define("VIEW", lakehouse.name_of(spec), without_day)
+    dated = rows.withColumn(DAY_COLUMN, utc_day(FILE_SINK_TELEMETRY.time_column))
     writer = triggered(dated, consumer.checkpoint, consumer.trigger_seconds).partitionBy(DAY_COLUMN)
-    return StreamJob(writer.toTable(stored, format="parquet", compression="zstd"))
+    return StreamJob(writer.toTable(_file_sink(lakehouse), format="parquet", compression="zstd"))
+
+
+def reopen_file_sink(lakehouse: Lakehouse) -> None:
+    """Enter the file sink's table into the catalog, if an earlier process has left it."""
+    if lakehouse.reopenable and StoragePath(lakehouse.spark, _sink_folder(lakehouse)).exists():
+        _file_sink(lakehouse)
+
+
+def _sink_folder(lakehouse: Lakehouse) -> str:
+    return f"{lakehouse.folder_of(FILE_SINK_TELEMETRY.namespace)}/{FILE_SINK_TELEMETRY.name}_days"
+
+
+def _file_sink(lakehouse: Lakehouse) -> str:
+    """Define the sink's table and its view, and return the table's name."""
+    name, columns = lakehouse.name_of(FILE_SINK_TELEMETRY), FILE_SINK_TELEMETRY.schema.toDDL()
+    layout = f"({columns}, {DAY_COLUMN} DATE) USING parquet PARTITIONED BY ({DAY_COLUMN})"
+    location = f" LOCATION {sql_text(_sink_folder(lakehouse))}" if lakehouse.reopenable else ""
+    lakehouse.create_namespace(FILE_SINK_TELEMETRY.namespace)
+    lakehouse.define("TABLE", f"{name}_days", layout + location)
+    lakehouse.define("VIEW", name, f"AS SELECT * EXCEPT ({DAY_COLUMN}) FROM {name}_days")
+    return f"{name}_days"

@@ -137,6 +137,7 @@ def test_iceberg_loads_are_named_snapshots_and_overwrites_are_validated(spark, m
     climate = IcebergTable(spark, "climate.weather", "datetime")
     climate.schema = schemas.WEATHER
     monkeypatch.setattr(climate, "_metadata", lambda kind: spark.sql(known))
+    monkeypatch.setattr("orbitlake.sources.iceberg_tables.table_properties", lambda *_: {})
     monkeypatch.setattr(type(rows), "writeTo", lambda *_: writer)
 
     climate.append(rows, "job.1")
@@ -225,6 +226,16 @@ def test_telemetry_commands(spark, command, environment, data_root, tmp_path):
     assert spark.table("bronze.telemetry_archive").count() == 2
 
 
+def test_the_snapshot_sink_resumes_in_a_catalog_that_forgot_it(spark, command, environment):
+    for offset in range(2):
+        FolderTopic(spark, environment["TOPIC_FOLDER"]).deliver(frames(spark, [wire()], offset))
+        command("ingest", "--backlog-only", "--snapshot-sink")
+        spark.sql("DROP VIEW bronze.streamed_telemetry")
+        spark.sql("DROP TABLE bronze.streamed_telemetry_days")
+    assert "|2 " in command("sql", "SELECT count(*) FROM bronze.streamed_telemetry")
+    assert spark.table("bronze.streamed_telemetry").columns == schemas.TELEMETRY.names
+
+
 def test_a_plan_can_be_run_by_name(spark, command, data_root, tmp_path):
     command("run", "fleet_roster_check", data_root / "sf0.001", "--output", tmp_path / "roster")
     assert "status" in spark.read.parquet(str(tmp_path / "roster")).columns
