@@ -76,9 +76,9 @@ def near_duplicate_classes(
     further = _links_in_families(materialise(unsettled), settings)
     roots = component_roots(roots.union(further))
 
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    by_digest = _with_class(firsts, roots).select("digest", "class_id")
-    classes = sketches.join(by_digest, "digest").select("doc_id", "class_id")
+    own_classes = _with_class(sketches.select("doc_id", "digest"), roots)
+    copies = with_group_summary(own_classes, "digest", "doc_id", original=F.min("class_id"))
+    classes = copies.selectExpr("doc_id", "original AS class_id")
     return id_and_text(documents).select("doc_id").join(classes, "doc_id", "left")
 
 
