@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitlake.llm.role_repair import ROLES, RepairCosts, RoleRepair, closing_turns
+from orbitlake.llm.role_repair import ROLES, START, RepairCosts, RoleRepair, closing_turns
 from orbitlake.llm.texts import text_of
 from orbitlake.sources.scratch import materialise
 
@@ -72,35 +72,20 @@ def format_conversations(
     the order of their hashes, and a repeated row counts once. A turn without `conv_id` belongs to
     no conversation and is left out. Other columns are ignored. No turns give no rows.
     """
-    repair = RoleRepair(costs)
-
-    @F.arrow_udf("array<double>")
-    def transfer(roles: pa.Array) -> pa.Array:
-        return pa.array(map(repair.transfer, roles.to_pylist()), pa.list_(pa.float64()))
-
-    @F.arrow_udf("array<string>")
-    def route(transfers: pa.Array) -> pa.Array:
-        return pa.array(map(repair.route, transfers.to_pylist()), pa.list_(pa.string()))
-
-    parts = _parts(turns, turns_per_part)
-    summary = F.struct("place", transfer("turns.role").alias("transfer"))
-    seams = (
-        parts.select("conv_id", summary.alias("summary"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("summary")).alias("parts"))
-        .withColumn("states", route("parts.transfer"))
-        .select("conv_id", F.inline(F.transform("parts", _seam)))
-    )
+    repair, parts = RoleRepair(costs), _parts(turns, turns_per_part)
+    alone = {"part": F.lit(0), "entry": F.lit(START), "last": F.lit(True)}
+    whole, split = parts.where("size(place) = 0").withColumns(alone), parts.where("size(place) > 0")
     script = _scripter(repair, costs)("turns.role", "entry", "final", "last")
     return (
-        parts.join(seams, ["conv_id", "place"])
+        split.join(_seams(split, repair), ["conv_id", "place"])
+        .unionByName(whole, allowMissingColumns=True)
         .select("conv_id", "part", "last", "turns", F.inline(F.array(script)))
         .select("conv_id", "part", _rendered(template).alias("text"), *_repair_report())
     )
 
 
 def _parts(turns: DataFrame, size: int) -> DataFrame:
-    """Ordered lists of turns, each with the `place` that orders it in its conversation."""
+    """Ordered lists of turns, each with its `place` in a conversation; none if it is the whole."""
     label = F.lower(F.trim(F.col("role").cast("string")))
     role = F.coalesce(*(F.when(label.isin(name, *ROLE_ALIASES[name]), name) for name in ROLES))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
@@ -123,6 +108,27 @@ def _parts(turns: DataFrame, size: int) -> DataFrame:
     return turns.groupBy("conv_id", "place").agg(in_order.alias("turns"))
 
 
+def _seams(parts: DataFrame, repair: RoleRepair) -> DataFrame:
+    """Each part's number, and the states in which the cheapest repair enters and leaves it."""
+
+    @F.arrow_udf("array<double>")
+    def transfer(roles: pa.Array) -> pa.Array:
+        return pa.array(map(repair.transfer, roles.to_pylist()), pa.list_(pa.float64()))
+
+    @F.arrow_udf("array<string>")
+    def route(transfers: pa.Array) -> pa.Array:
+        return pa.array(map(repair.route, transfers.to_pylist()), pa.list_(pa.string()))
+
+    summary = F.struct("place", transfer("turns.role").alias("transfer"))
+    return (
+        parts.select("conv_id", summary.alias("summary"))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("summary")).alias("parts"))
+        .withColumn("states", route("parts.transfer"))
+        .select("conv_id", F.inline(F.transform("parts", _seam)))
+    )
+
+
 def _seam(part: Column, number: Column) -> Column:
     return F.struct(
         part["place"].alias("place"),
@@ -138,7 +144,8 @@ def _scripter(repair: RoleRepair, costs: RepairCosts) -> Callable[..., Column]:
     edit = pa.struct({"inserted": names, "role": pa.string(), "merged": pa.bool_()})
     script_type = pa.struct({"edits": pa.list_(edit), "closing": names, "cost": pa.int64()})
 
-    def script(roles: list[str | None], entry: str, final: str, last: bool) -> tuple:
+    def script(roles: list[str | None], entry: str, final: str | None, last: bool) -> tuple:
+        final = final or repair.route([repair.transfer(roles)])[-1]
         edits = repair.edits(roles, entry, final)
         closing = closing_turns(final) if last else ()
         cost = sum(edit.cost for edit in edits) + costs.insert * len(closing)
