@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each `start_...` function returns a running `StreamJob`.
 
-Every job stores each micro-batch exactly once, whatever is retried or restarted. Jobs that
-depend on arrival order sort each micro-batch themselves, in slices, and keep what they must
-remember in a table with a row per key. So a backlog in which one satellite holds much of the data
-is still worked off by all executors.
+Every job stores each micro-batch exactly once, whatever is retried or restarted. Batches are
+bounded in size. Jobs that depend on arrival order sort each batch themselves, in
+slices, and keep what they must remember in a `Summary` with a row per key. So a backlog in which
+one satellite holds much of the data is still worked off by all executors.
 """
