@@ -7,7 +7,7 @@ capacity alone and not on the number of items.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 
@@ -18,6 +18,11 @@ class Pattern:
     counts: dict[int, int]
     windows: int
 
+    @property
+    def filled(self) -> int:
+        """The total length in one window."""
+        return sum(length * count for length, count in self.counts.items())
+
 
 def minimum_bin_slack(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     """Patterns that use up exactly `histogram[length]` items of each length."""
@@ -37,6 +42,24 @@ def minimum_bin_slack(histogram: Mapping[int, int], capacity: int) -> Iterator[P
         yield Pattern(dict(counts), windows)
 
 
+def dissolve_loosest(
+    patterns: Iterable[Pattern], capacity: int, max_slack: float
+) -> tuple[list[Pattern], Counter[int]]:
+    """The tightest patterns whose slack is within a share of all lengths, and the others' items.
+
+    Nothing is dissolved unless those items, laid end to end, would need fewer windows.
+    """
+    patterns = list(patterns)
+    total = sum(pattern.filled * pattern.windows for pattern in patterns)
+    slack = capacity * sum(pattern.windows for pattern in patterns) - total
+    tight, loose, freed = sorted(patterns, key=lambda pattern: -pattern.filled), Counter(), 0
+    while slack - freed > max_slack * total:
+        pattern = tight.pop()
+        loose.update({length: n * pattern.windows for length, n in pattern.counts.items()})
+        freed += (capacity - pattern.filled) * pattern.windows
+    return (tight, loose) if freed >= capacity else (patterns, Counter())
+
+
 def fullest_subset(available: Mapping[int, int], room: int) -> Counter[int]:
     """The multiset with the largest sum up to `room`, made of the earliest lengths that reach it.
 

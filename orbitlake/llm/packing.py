@@ -1,26 +1,30 @@
 """Packing tokenised documents into sequences of a fixed size, by minimum bin slack.
 
-A document is cut only where it exceeds a sequence. The plan is made from the histogram of piece
-lengths, which has at most one row per length. Each piece then finds its place in the plan from
-its rank among the pieces of its length.
+A document is first cut only where it exceeds a sequence. The plan is made from the histogram of
+piece lengths, which has at most one row per length. Each piece then finds its place in the plan
+from its rank among the pieces of its length.
+
+Some histograms have no good plan: many copies of a text just over half a sequence long leave
+nearly half of theirs empty. The pieces of such sequences are laid end to end and cut once more.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake.llm import arrays
-from orbitlake.llm.bin_slack import Pattern, minimum_bin_slack
+from orbitlake.llm.bin_slack import Pattern, dissolve_loosest, minimum_bin_slack
 from orbitlake.llm.texts import id_and_text
 from orbitlake.llm.tokenizing import broadcast_encoder
 from orbitlake.sources.scratch import materialise
 
 SEQUENCE_TOKENS = 2048
+MAX_PADDING = 0.005
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "at")
 _MIN_LOTS = 64
@@ -62,26 +66,42 @@ def cut_pieces(
     return id_and_text(documents).mapInArrow(pieces, columns)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Give each piece a `sequence_id` and an `offset`. Both count from 0 without gaps.
 
-    Pieces need `doc_id`, `start` and `length`. Other columns pass through, except those that the
-    two new ones replace. Pieces of one length are placed in a fixed order, so results repeat.
+    Padding stays within `max_padding` times the number of tokens, plus one sequence. A piece is cut
+    in two only if that bound needs it. A `digest`, such as `F.crc32`, replaces the `ids` of each
+    final piece. Only the ids of pieces that may be cut are then stored and shuffled, at the price
+    of computing `pieces` again if there are any.
+
+    Pieces need `doc_id`, `start`, `length` and `ids`. Other columns pass through, except those that
+    the two new ones replace. Pieces of one length are placed in a fixed order, so results repeat.
     """
-    pieces = materialise(pieces.drop("sequence_id", "offset"))
-    histogram = dict(pieces.groupBy("length").count().collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(minimum_bin_slack(histogram, capacity)))
+    if max_padding < 0:
+        raise ValueError("the share of padding cannot be negative")
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ids", digest(F.col("ids"))) if digest else rows
+
+    pieces = pieces.drop("sequence_id", "offset")
+    stored = materialise(digested(pieces))
+    histogram = dict(stored.groupBy("length").count().collect())
     lots = max(math.ceil(max(histogram.values(), default=0) / _PIECES_PER_LOT), _MIN_LOTS)
-    in_slot = "length = slot_length AND rank >= first_rank AND rank < end_rank"
-    return (
-        _ranked(pieces, lots)
-        .join(F.broadcast(slots), F.expr(in_slot))
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-            "at + (rank - first_rank) % per_sequence * length AS offset",
-        )
-    )
+    tight, loose = dissolve_loosest(minimum_bin_slack(histogram, capacity), capacity, max_padding)
+    # The loose pieces come last, as one overlong sequence.
+    slots = pieces.sparkSession.createDataFrame(_slots([*tight, Pattern(loose, 1)]))
+    if not loose:
+        return _placed(stored, slots, lots)
+
+    may_be_cut = F.col("length").isin(list(loose))
+    with_ids = materialise(pieces.where(may_be_cut)) if digest else stored.where(may_be_cut)
+    cut = _cut_at_sequence_ends(_placed(with_ids, slots, lots), capacity)
+    return _placed(stored.where(~may_be_cut), slots, lots).union(digested(cut))
 
 
 def assemble_sequences(
@@ -117,6 +137,37 @@ def _slots(patterns: Iterable[Pattern]) -> pa.Table:
     return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
 
 
+def _placed(pieces: DataFrame, slots: DataFrame, lots: int) -> DataFrame:
+    """Put pieces in their slots, whose number the capacity bounds. A length must come whole."""
+    in_slot = "length = slot_length AND rank >= first_rank AND rank < end_rank"
+    return (
+        _ranked(pieces, lots)
+        .join(F.broadcast(slots), F.expr(in_slot))
+        .selectExpr(
+            "piece.*",
+            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+            "at + (rank - first_rank) % per_sequence * length AS offset",
+        )
+    )
+
+
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Spread an overlong sequence over the following ones. Other pieces stay as they are."""
+    steps = F.expr(f"sequence(offset div {capacity}, (offset + length - 1) div {capacity})")
+    parts = placed.select(F.struct("*").alias("piece"), F.explode(steps).alias("step"))
+    piece, opening = F.col("piece"), F.col("step") * capacity
+    skipped = F.greatest(opening - piece["offset"], F.lit(0))
+    length = F.least(opening + capacity - piece["offset"], piece["length"]) - skipped
+    changed = {
+        "start": piece["start"] + skipped,
+        "length": length,
+        "ids": F.substring(piece["ids"], (4 * skipped + 1).cast("int"), (4 * length).cast("int")),
+        "sequence_id": piece["sequence_id"] + F.col("step"),
+        "offset": piece["offset"] + skipped - opening,
+    }
+    return parts.select(*(changed.get(name, piece[name]).alias(name) for name in placed.columns))
+
+
 def _ranked(pieces: DataFrame, lots: int) -> DataFrame:
     """Number the pieces of each length, lot by lot, as one length may be very common."""
     lot = F.pmod(F.xxhash64("doc_id", "start"), F.lit(lots))

@@ -88,8 +88,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
-    pieces, checksum = cut_pieces(_documents(spark, data_dir)), F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces = cut_pieces(_documents(spark, data_dir))
+    ordered = pieces.select("doc_id", "start", "length", "ids", "doc_tokens")
+    return place_pieces(ordered, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

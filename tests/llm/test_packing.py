@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orbitlake.llm import queries
-from orbitlake.llm.bin_slack import Pattern, fullest_subset, minimum_bin_slack
+from orbitlake.llm.bin_slack import Pattern, dissolve_loosest, fullest_subset, minimum_bin_slack
 from orbitlake.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tests.llm.corpus import documents, library_ids, odd_documents, prose
 
@@ -44,6 +45,23 @@ def test_it_fills_windows_that_first_fit_decreasing_leaves_open():
         list(minimum_bin_slack({11: 1}, 10))
 
 
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**9)), st.sampled_from([0, 0.005, 0.2]))
+def test_dissolving_bounds_the_slack_of_any_histogram(histogram, share):
+    tight, loose = dissolve_loosest(minimum_bin_slack(histogram, 64), 64, share)
+    used = Counter(loose)
+    for pattern in tight:
+        used += {length: count * pattern.windows for length, count in pattern.counts.items()}
+    windows = sum(pattern.windows for pattern in tight) + (total(loose) + 63) // 64
+    assert used == histogram
+    assert 64 * windows - total(histogram) < share * total(histogram) + 64
+
+
+def test_only_the_loosest_patterns_are_dissolved_and_only_to_save_a_window():
+    full, nearly, half = Pattern({5: 2}, 50), Pattern({9: 1}, 2), Pattern({6: 1}, 3)
+    assert dissolve_loosest([half, full, nearly], 10, 0.01) == ([full, nearly], {6: 3})
+    assert dissolve_loosest([Pattern({6: 1}, 2)], 10, 0) == ([Pattern({6: 1}, 2)], {})
+
+
 def filled_sequences(pieces, capacity):
     """Each sequence's number of tokens, after checking that its pieces leave no gap."""
     ends = Counter()
@@ -75,6 +93,32 @@ def test_every_id_of_odd_rows_lands_in_one_sequence(spark):
         assert sequence.ids[4 * ends[number] :] == b"\x09\0\0\0" * (256 - ends[number])
 
 
+def test_copies_just_over_half_a_sequence_long_are_cut_to_fit(spark):
+    copied = prose(1, 40)
+    capacity = 2 * len(library_ids(copied))
+    texts = dict.fromkeys(range(300), copied) | {300 + n: prose(n, 3 * n) for n in range(40)}
+    pieces = cut_pieces(documents(spark, list(texts.items())), capacity=capacity)
+    pieces = pieces.selectExpr("*", "7 AS piece", "8 AS step")
+    found = place_pieces(pieces, capacity).collect()
+
+    ends = filled_sequences(found, capacity)
+    assert capacity * (len(ends) - 1) < 1.005 * ends.total()
+    rebuilt = dict.fromkeys(texts, b"")
+    for part in sorted(found, key=lambda part: part.start):
+        assert (4 * part.start, 4 * part.length) == (len(rebuilt[part.doc_id]), len(part.ids))
+        assert part.length > 0 and (part.piece, part.step) == (7, 8)
+        rebuilt[part.doc_id] += part.ids
+    for doc_id, text in texts.items():
+        assert rebuilt[doc_id] == np.array([*library_ids(text), 1], "<u4").tobytes()
+    assert max(Counter(part.doc_id for part in found if part.doc_id < 300).values()) == 2
+
+    digests = place_pieces(pieces, capacity, digest=F.crc32).collect()
+    assert {(p.doc_id, p.start): (p.sequence_id, p.offset, p.ids) for p in digests} == {
+        (p.doc_id, p.start): (p.sequence_id, p.offset, zlib.crc32(p.ids)) for p in found
+    }
+    assert place_pieces(pieces, capacity, max_padding=1).count() == pieces.count()
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, [])))).isEmpty()
 
