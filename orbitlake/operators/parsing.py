@@ -17,6 +17,8 @@ _SEAL = f"seal{secrets.token_hex(16)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"NaN|-?(?:Infinity|(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+# What Spark makes of a number that is given for text, if not its digits: 1.50 is 1.5, and -0 is 0.
+_RESPELLED = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"?-?Infinity"?)\z'
 _UP_TO_BARE_NAN = rf'\G((?:{_STRING}|[^"NI-]++|-(?!I))*+)(?:NaN|-?Infinity)'
 
 
@@ -26,11 +28,9 @@ def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     `from_json` stops after the first object and ignores what follows. So the value is put in a
     list, followed by a seal, and counts only if that list has exactly those two elements. A value
     cannot forge the list's name or the seal, so it cannot break out. A sound value is parsed
-    once; only one with a wrong type or broken syntax gets a second look.
+    once; only one with a wrong type, broken syntax or a number as text gets a second look.
     """
     text = F.try_validate_utf8(F.col("frame_value").cast("string"))
-    # Spark would respell a number that is given for text, 1.50 as 1.5.
-    text = _replace_values(text, schema, StringType, rf"({_NUMBER})(?=\s*[,}}])", '"$2"')
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
     sealed = schema
     if isinstance(schema, StructType):
@@ -38,12 +38,16 @@ def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     wrapper = record(**{_SEAL: ArrayType(sealed)}, flawed=StringType())
     parsed = frames.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
 
+    quoted = _replace_values(wrapped, schema, StringType, rf"({_NUMBER})(?=\s*[,}}])", '"$2"')
+    respelled = F.expr(_any_text_like(_RESPELLED, f"get({_SEAL}, 0)", schema))
+    respelled &= F.octet_length(quoted) > F.octet_length(wrapped)
+    sound = F.isnull("flawed") | _is_json(F.col("flawed"))
+
     # Python producers write bare NaN and Infinity. The setting that reads those would also take
     # the string "NaN" for a number, so it gets only the values that need it, without such strings.
-    flawed = F.col("flawed")
-    sound_but_for_nan = _is_json(F.regexp_replace(flawed, _UP_TO_BARE_NAN, "$1 0 "))
-    numbers_only = _replace_values(flawed, schema, DoubleType, _STRING, "[$2]")
-    reading = F.when(flawed.isNull() | _is_json(flawed), F.col(_SEAL)).when(
+    sound_but_for_nan = _is_json(F.regexp_replace(wrapped, _UP_TO_BARE_NAN, "$1 0 "))
+    numbers_only = _replace_values(quoted, schema, DoubleType, _STRING, "[$2]")
+    reading = F.when(sound & ~respelled, F.col(_SEAL)).when(
         sound_but_for_nan, F.from_json(numbers_only, wrapper, _LENIENT)[_SEAL]
     )
     checked = parsed.select(*frames.columns, F.explode(F.array(reading)).alias(_SEAL))
@@ -77,6 +81,17 @@ def _is_json(wrapped: Column) -> Column:
     return F.json_object_keys(wrapped).isNotNull()
 
 
+def _any_text_like(pattern: str, value: str, kind: DataType) -> str:
+    """SQL, never null, for whether any text inside a value of some type matches a pattern."""
+    if isinstance(kind, StructType):
+        inner = {f"{value}.`{field.name.replace('`', '``')}`": field.dataType for field in kind}
+        return " OR ".join(["false", *(_any_text_like(pattern, *pair) for pair in inner.items())])
+    if isinstance(kind, ArrayType):
+        in_element = _any_text_like(pattern, "element", kind.elementType)
+        return f"exists({value}, element -> {in_element}) IS TRUE"
+    return f"rlike({value}, r'{pattern}') IS TRUE" if isinstance(kind, StringType) else "false"
+
+
 def _replace_values(text: Column, schema: DataType, kind: type, value: str, new: str) -> Column:
     """Rewrite the values of the fields whose names the schema uses for one type only."""
     fields = list(_all_fields(schema))

@@ -112,12 +112,21 @@ def test_quoted_text_stays_text_beside_a_bare_nan(spark):
 
 
 def test_a_number_given_for_text_keeps_its_digits(spark):
-    numbers = ["12345678.5", "1.50", "-0", "1e3", "NaN"]
+    numbers = ["12345678.5", "1.50", "-0", "0", "1e3", "-1E-7", "1e999", "9" * 30, "NaN"]
     values = [GOOD.replace(b'"A"', number.encode()) for number in numbers]
     rows = ingest.to_bronze(frames(spark, values)).collect()
     assert [row.satellite_id for row in rows] == numbers
 
 
+def test_a_number_as_a_packets_text_leaves_the_other_fields_alone(spark):
+    power, packets = {"battery_v": "NaN", "solar_w": 2.50}, [None, {"packet_type": "?"}]
+    sent = wire(state="1.50", power=power, payload_packets=packets)
+    row = stored(spark, sent.replace(b'"?"', b"2.500"))
+    assert [element["packet_type"] for element in row["payload_packets"]] == [None, "2.500"]
+    assert row["power"] == {"battery_v": None, "solar_w": 2.5, "consumption_w": None}
+    assert row["state"] == "1.50"
+
+
 def test_odd_list_elements_keep_their_places(spark):
     elements = [None, {"apid": "1", "cds_ms": 2**31, "raw_b64": "QQ="}]
     row = stored(spark, wire(payload_packets=[*elements, {"apid": 100, "raw_b64": "QQ"}]))
