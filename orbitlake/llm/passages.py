@@ -15,7 +15,8 @@ Hot content stays spread out. Of a passage's copies, a block sends the first, an
 for all later ones. The windows of a very frequent anchor are routed one by one, by their own
 hashes. Hashes only route: a collision costs work, and the index decides on the symbols.
 
-What a block says to a shard travels as one row, a compressed *parcel* of NumPy records.
+What a block says to a shard travels as one row, a *parcel* of NumPy records. The more shards there
+are, the fewer records a parcel holds, down to one, so only those that gain by it are compressed.
 """
 
 import math
@@ -31,9 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitlake.llm import arrays
-from orbitlake.llm.texts import id_and_text
+from orbitlake.llm.texts import id_and_text, utf8_bytes
 
-_PARCELS = "receiver int, sender int, records binary"
+_PARCELS = "receiver int, sender int, compressed boolean, records binary"
+_MIN_COMPRESSED_BYTES = 256
 _ANCHOR_COUNT = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _VERDICT = np.dtype([("number", "<u4"), ("repeats", "<u4")])
 _MAX_WINDOWS_PER_PASSAGE = 32
@@ -349,20 +351,28 @@ def _pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     order = np.argsort(receivers, kind="stable")
     records, receivers = np.asarray(records).take(order), receivers[order]
     starts, counts = arrays.runs(receivers)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(records[at : at + count].tobytes()) for at, count in zip(starts, counts)]
+    sizes = counts * records.itemsize
+    parcels = arrays.binary_rows(records.view(np.uint8), arrays.offsets_of(sizes))
+    compressed = pa.array(sizes >= _MIN_COMPRESSED_BYTES)
     return pa.table(
         {
             "receiver": pa.array(receivers[starts], pa.int32()),
             "sender": np.full(len(starts), sender, np.int32),
-            "records": pa.array(parcels, pa.binary()),
+            "compressed": compressed,
+            "records": _recoded(parcels, compressed, zstandard.ZstdCompressor(level=1).compress),
         }
     )
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels, and the sender of each record."""
-    contents = list(map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist()))
-    counts = np.fromiter(map(len, contents), np.int64) // record.itemsize
-    senders = np.repeat(parcels["sender"].to_numpy().astype(np.int64), counts)
-    return np.frombuffer(bytearray().join(contents), record), senders
+    contents, compressed = (parcels[name].combine_chunks() for name in ("records", "compressed"))
+    decompress = zstandard.ZstdDecompressor().decompress
+    data, offsets = utf8_bytes(_recoded(contents, compressed, decompress))
+    counts = np.diff(offsets) // record.itemsize
+    return data.copy().view(record), np.repeat(parcels["sender"].to_numpy().astype(int), counts)
+
+
+def _recoded(parcels: pa.Array, chosen: pa.Array, code: Callable[[bytes], bytes]) -> pa.Array:
+    recoded = pa.array(map(code, parcels.filter(chosen).to_pylist()), parcels.type)
+    return pc.replace_with_mask(parcels, chosen, recoded)
