@@ -127,6 +127,14 @@ def test_a_number_as_a_packets_text_leaves_the_other_fields_alone(spark):
     assert row["state"] == "1.50"
 
 
+def test_numbers_keep_their_digits_in_nested_lists_with_odd_names(spark):
+    schema = StructType.fromDDL("element array<array<struct<`a.b``c`: string>>>")
+    values = [b'{"element": [null, [{"a.b`c": "x"}, {"a.b`c": 1.50}]]}', b"{}"]
+    nested, empty = parse_frames(frames(spark, values), schema).collect()
+    assert nested.element == [None, [("x",), ("1.50",)]]
+    assert empty.is_object and empty.element is None
+
+
 def test_odd_list_elements_keep_their_places(spark):
     elements = [None, {"apid": "1", "cds_ms": 2**31, "raw_b64": "QQ="}]
     row = stored(spark, wire(payload_packets=[*elements, {"apid": 100, "raw_b64": "QQ"}]))
