@@ -73,9 +73,9 @@ def rejection_reason() -> Column:
     )
 
 
-def dead_letters(parsed: DataFrame) -> DataFrame:
-    """The parsed frames that are not accepted, byte for byte, each with its `reason`."""
-    marked = parsed.select(*schemas.FRAME.names, rejection_reason().alias("reason"))
+def dead_letters(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The frames that are not accepted, byte for byte, with their `reason` and `kept` columns."""
+    marked = parsed.select(*schemas.FRAME.names, rejection_reason().alias("reason"), *kept)
     return marked.dropna(subset="reason")
 
 

@@ -182,7 +182,7 @@ class _Crashing(Consumer):
 
     crashes: set[str] = field(default_factory=lambda: {"before", "after"})
 
-    def consume(self, prepare: Callable, store: Callable, **options: bool) -> StreamJob:
+    def consume(self, prepare: Callable, store: Callable, **options: object) -> StreamJob:
         def crash(moment: str) -> None:
             if moment in self.crashes:
                 self.crashes.remove(moment)
@@ -193,7 +193,8 @@ class _Crashing(Consumer):
             store(batch)
             crash("after")
 
-        return super().consume(prepare, store_between_crashes, **options)
+        # Drafted batches would be committed without passing the crashes.
+        return super().consume(prepare, store_between_crashes, **options | {"draft": None})
 
 
 def _sent_before(time: datetime) -> Column:

@@ -1,8 +1,9 @@
 """Day tables in Spark's session catalog, for clusters without a transactional table format.
 
 Rows lie in an ordinary Spark table, `<name>_days`, partitioned by day, generation and load. A load
-is one `INSERT`, which becomes visible when Spark adds its partitions to the catalog. The table's
-own name is a view that hides those three columns and shows one generation of each day.
+becomes visible when its partitions are added to the catalog: by one `INSERT` or, if its files were
+drafted, by one `ADD PARTITION`. The table's own name is a view that hides those three columns and
+shows one generation of each day.
 
 A day is replaced by inserting a whole new generation and redefining the view. So no mixture of old
 and new rows can be seen, and a query keeps the generations that it was planned on until they are
@@ -14,8 +15,9 @@ import math
 import threading
 import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from itertools import accumulate
@@ -29,11 +31,13 @@ from pyspark.sql.types import DataType, StructType
 
 from orbitlake.functions.rows import lookup
 from orbitlake.functions.times import as_utc, utc_day
-from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.storage import StoragePath, TemporaryFolder
 from orbitlake.sources.tables import (
     DEFAULT_FILE_BYTES,
     KEEP_REPLACED_SECONDS,
+    LOAD_COLUMN,
     TIME_PROPERTY,
+    Commit,
     ConcurrentWriteError,
     Day,
     DayTable,
@@ -43,7 +47,6 @@ from orbitlake.sources.tables import (
 )
 
 DAY_COLUMN = "event_date"
-LOAD_COLUMN = "load_id"
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DAY_TEXT = f"coalesce(CAST({DAY_COLUMN} AS STRING), '{_NULL_DAY}')"
@@ -54,6 +57,9 @@ _PARTITIONS_PER_CALL = "spark.sql.addPartitionInBatch.size"
 
 _commit_locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
+# How often this process has defined each view. Until that changes, a view need not be read again.
+_definitions: Counter[str] = Counter()
+
 
 class Partition(NamedTuple):
     """The rows that one load brought to one generation of one day."""
@@ -62,6 +68,12 @@ class Partition(NamedTuple):
     generation: str
     load_id: str
 
+    @classmethod
+    def at(cls, path: str) -> "Partition":
+        """The partition that Spark keeps at a path below the table's folder."""
+        day, *rest = map(_value_of, path.split("/"))
+        return cls(None if day == _NULL_DAY else day, *rest)
+
     def spec(self) -> str:
         """The partition as DDL names it."""
         pairs = zip((DAY_COLUMN, "generation", LOAD_COLUMN), self)
@@ -194,10 +206,30 @@ class ParquetTable(DayTable):
                 dated = dated.where(~_on_days(done).eqNullSafe(True))
             load_id = load_id or _unnamed_load()
             self._insert(dated, F.expr(view.generation_sql()), load_id)
-            if (latest := self._view()) != view and load_id not in latest.rewritten.values():
-                written = {partition.day for partition in self._listed(LOAD_COLUMN, load_id)}
-                if missed := written.difference(self.days_of_load(load_id)):
-                    raise ConcurrentWriteError(self.name, missed)
+            self._check_shown(load_id, view)
+
+    @contextmanager
+    def drafts(self, rows: DataFrame) -> Iterator[Commit]:
+        """One job writes all loads to a hidden folder, so a commit reads and writes no rows."""
+        home = StoragePath(self.spark, self._described()["location"])
+        view, known = self._view(), None
+        dated = self._dated(rows, view, False, LOAD_COLUMN)
+        with TemporaryFolder(home, "_drafts") as folder, super().drafts(rows) as append:
+            dated.write.parquet(str(folder), "append", [LOAD_COLUMN, DAY_COLUMN], "zstd")
+            names = {_value_of(name): name for name in folder.names()}
+
+            def commit(load_id: str) -> None:
+                nonlocal view, known
+                with _commit_locks[self.name]:
+                    if known != _definitions[self.name]:
+                        known, view = _definitions[self.name], self._view()
+                    if load_id not in names or load_id in view.rewritten.values():
+                        return
+                    if not self._adopt(folder, names[load_id], home, view):
+                        append(load_id)
+                    view = self._check_shown(load_id, view)
+
+            yield commit
 
     def replace_days(
         self,
@@ -252,8 +284,7 @@ class ParquetTable(DayTable):
             return []
         specs = ", ".join(partition.spec() for partition in replaced)
         self.spark.sql(f"ALTER TABLE {self.stored_name} DROP IF EXISTS {specs}")
-        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.stored_name} AS JSON").first()
-        table = json.loads(described)
+        table = self._described()
         folders = {f"{DAY_COLUMN}={p.day or _NULL_DAY}/generation={p.generation}" for p in replaced}
         left = sorted(f"{table['location']}/{folder}" for folder in folders)
         return [] if table["type"] == "MANAGED" else left
@@ -283,6 +314,10 @@ class ParquetTable(DayTable):
             f"PARTITIONED BY ({DAY_COLUMN}, generation, {LOAD_COLUMN}) {location}"
         )
 
+    def _described(self) -> dict:
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.stored_name} AS JSON").first()
+        return json.loads(described)
+
     def _view(self) -> _View:
         return _View(**json.loads(table_properties(self.spark, self.name)[_VIEW_PROPERTY]))
 
@@ -297,25 +332,47 @@ class ParquetTable(DayTable):
 
     def _define(self, view: _View, verb: str = "CREATE OR REPLACE") -> None:
         self.spark.sql(self._view_ddl(view, verb))
+        _definitions[self.name] += 1
         if self._definition:
             self._definition.replace_text(json.dumps(asdict(view)))
 
     def _stored(self, view: _View) -> DataFrame:
         return self.spark.table(self.stored_name).where(f"generation = {view.generation_sql()}")
 
-    def _dated(self, rows: DataFrame, view: _View, cluster: bool) -> DataFrame:
+    def _dated(self, rows: DataFrame, view: _View, cluster: bool, *kept: str) -> DataFrame:
         day = utc_day(self.time_column).alias(DAY_COLUMN)
-        dated = self.typed(rows).select(*view.stored_columns(), day)
+        dated = self.typed(rows, *kept).select(*view.stored_columns(), day, *kept)
         # Unlike a repartition, a rebalance splits a large day over many tasks.
         return dated.hint("rebalance", DAY_COLUMN) if cluster else dated
 
     def _insert(self, dated: DataFrame, generation: Column, load_id: str) -> None:
         """The overwrite is dynamic: it clears only what a failed attempt left of this load."""
-        # Spark would add a long list of partitions in several calls, each visible by itself.
-        dated.sparkSession.conf.set(_PARTITIONS_PER_CALL, 2**31 - 1)
+        _add_partitions_together(dated.sparkSession)
         rows = dated.withColumns({"generation": generation, LOAD_COLUMN: F.lit(load_id)})
         rows.write.insertInto(self.stored_name, overwrite=True)
 
+    def _adopt(self, drafts: StoragePath, name: str, home: StoragePath, view: _View) -> bool:
+        """Move a drafted load in and commit it. False if an earlier attempt is in the way."""
+        draft, specs = drafts / name, []
+        for day in draft.names():
+            parent = f"{day}/generation={view.generation_of(_value_of(day))}"
+            if (target := home / f"{parent}/{name}").exists():
+                return False
+            (home / parent).make_folder()
+            (draft / day).move_to(target)
+            specs.append(Partition.at(f"{parent}/{name}").spec())
+        _add_partitions_together(self.spark)
+        self.spark.sql(f"ALTER TABLE {self.stored_name} ADD IF NOT EXISTS {' '.join(specs)}")
+        return True
+
+    def _check_shown(self, load_id: str, view: _View) -> _View:
+        """The latest view. Raises if a load's days were replaced since `view`, without its rows."""
+        if (latest := self._view()) != view and load_id not in latest.rewritten.values():
+            written = {partition.day for partition in self._listed(LOAD_COLUMN, load_id)}
+            if missed := written.difference(self.days_of_load(load_id)):
+                raise ConcurrentWriteError(self.name, missed)
+        return latest
+
     def _new_generation(self, dated: DataFrame, view: _View, load_id: str) -> tuple[str, set[Day]]:
         """Write rows that no reader sees yet, and return their generation and its days."""
         newest = max(map(_time_of, view.generations.values()), default=0)
@@ -336,8 +393,17 @@ class ParquetTable(DayTable):
     def _listed(self, column: str | None = None, value: str | None = None) -> list[Partition]:
         only = f" PARTITION ({column} = {sql_text(value)})" if column else ""
         paths = self.spark.sql(f"SHOW PARTITIONS {self.stored_name}{only}").collect()
-        found = ([unquote(part.partition("=")[2]) for part in path.split("/")] for (path,) in paths)
-        return [Partition(None if day == _NULL_DAY else day, *rest) for day, *rest in found]
+        return [Partition.at(path) for (path,) in paths]
+
+
+def _add_partitions_together(spark: SparkSession) -> None:
+    """Spark would add a long list of partitions in several calls, each visible by itself."""
+    spark.conf.set(_PARTITIONS_PER_CALL, 2**31 - 1)
+
+
+def _value_of(folder: str) -> str:
+    """The value in a partition folder's name, `column=value`."""
+    return unquote(folder.partition("=")[2])
 
 
 def _flat(path: str) -> str:

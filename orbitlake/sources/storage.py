@@ -85,8 +85,8 @@ class StoragePath:
 class TemporaryFolder(StoragePath):
     """A new folder below `parent`, removed when its `with` block ends."""
 
-    def __init__(self, parent: StoragePath):
-        super().__init__(parent._spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    def __init__(self, parent: StoragePath, prefix: str = "temporary"):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
     def __enter__(self) -> "TemporaryFolder":
         self.make_folder()

@@ -1,7 +1,8 @@
 """What every table of the lakehouse offers, whatever its format."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cached_property
 
@@ -17,6 +18,10 @@ from orbitlake.sources.scratch import cached
 # A UTC date as `yyyy-MM-dd`; None is the partition of the rows without a time.
 Day = str | None
 
+# The column that names a row's load, and a function that commits a drafted load by that name.
+LOAD_COLUMN = "load_id"
+Commit = Callable[[str], None]
+
 DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
 # Replaced rows are kept this long for the queries that are still reading them.
@@ -139,6 +144,19 @@ class DayTable(ABC):
         """The rows from `start` up to, but without, `end`. Only their days' files are opened."""
         return self.read().where(self._between(start, end))
 
+    @contextmanager
+    def drafts(self, rows: DataFrame) -> Iterator[Commit]:
+        """Prepare many small loads at once, to be appended one by one within a `with` block.
+
+        Each row names its load in `LOAD_COLUMN`. Readers see nothing of a load until it is
+        committed. The rows may be read again for each load, so they should be cached.
+        """
+
+        def commit(load_id: str) -> None:
+            self.append(rows.where(F.col(LOAD_COLUMN) == load_id), load_id, cluster=False)
+
+        yield commit
+
     @cached_property
     def schema(self) -> StructType:
         """The columns as the catalog knows them."""
@@ -154,14 +172,18 @@ class DayTable(ABC):
                 self._add_field(path, kind)
                 del self.schema
 
-    def typed(self, rows: DataFrame | Iterable[tuple]) -> DataFrame:
-        """Give rows the table's columns and types: a DataFrame by name, tuples by position."""
+    def typed(self, rows: DataFrame | Iterable[tuple], *kept: str) -> DataFrame:
+        """Give rows the table's columns and types: a DataFrame by name, tuples by position.
+
+        A DataFrame's `kept` columns follow as they are.
+        """
         if not isinstance(rows, DataFrame):
             return self.spark.createDataFrame(rows, self.schema)
-        rows = rows.select(*self.schema.names)
-        if rows.schema.simpleString() == self.schema.simpleString():
+        rows = rows.select(*self.schema.names, *kept)
+        schema = StructType([*self.schema, *(rows.schema[name] for name in kept)])
+        if rows.schema.simpleString() == schema.simpleString():
             return rows
-        return rows.to(self.schema)
+        return rows.to(schema)
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The day partitions that rows fall in."""

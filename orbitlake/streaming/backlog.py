@@ -11,15 +11,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from orbitlake.schemas import POSITION
 from orbitlake.sources.tables import sql_text
 from orbitlake.sources.topics import FolderTopic
+from orbitlake.streaming.batches import BATCH_COLUMN
 
 # A frame's values in the columns of an order. Times are microseconds, which hold any year.
 Key = tuple[int | str, ...]
 
 _RANGES_PER_BATCH = 16
 _MAX_RANGES_PER_STEP = 4096
+_TASKS_PER_GROUP = 24
 
 
 class _Range(NamedTuple):
@@ -64,6 +68,19 @@ class Backlog:
         upper = "true" if upto is None else f"NOT {self._beyond(upto)}"
         return self._topic.read_files(files).where(self._wanted).where(f"{lower} AND {upper}")
 
+    def read_group(self, after: Key | None, ends: Sequence[Key], first_number: int) -> DataFrame:
+        """Consecutive batches from one scan, numbered in `BATCH_COLUMN` and dealt out whole."""
+        frames = self.read(after, ends[-1]).withColumn("key", F.struct(*self._key_columns()))
+        listed = ", ".join(f"struct({', '.join(map(_literal, end))})" for end in ends)
+        bounds = F.expr(f"array({listed})").cast(ArrayType(frames.schema["key"].dataType))
+        # A binary search counts the batches that end before a frame.
+        frames, place = frames.withColumn(BATCH_COLUMN, F.lit(0)), F.col(BATCH_COLUMN)
+        for step in (1 << bit for bit in reversed(range(len(ends).bit_length()))):
+            beyond = F.col("key") > F.get(bounds, place + (step - 1))
+            frames = frames.withColumn(BATCH_COLUMN, F.when(beyond, place + step).otherwise(place))
+        dealt = frames.drop("key").repartitionById(min(len(ends), _TASKS_PER_GROUP), place)
+        return dealt.withColumn(BATCH_COLUMN, place.cast("long") + first_number)
+
     def _cut(self, after: Key | None, whole: _Range, max_frames: int) -> Iterator[_Range]:
         """Split a range evenly, along the first column that varies in it, until the parts fit."""
         if whole.frames <= max_frames or whole.first == whole.last:
@@ -71,16 +88,36 @@ class Backlog:
             return
         bounds = zip(self._key_columns(), whole.first, whole.last)
         part, low, high = next(bound for bound in bounds if bound[1] != bound[2])
+        frames, finer = self.read(after, whole.last), None
         if isinstance(low, int):
-            parts = _RANGES_PER_BATCH * math.ceil(whole.frames / max_frames)
-            part = F.floor((part - low) / (high - low) * min(parts, _MAX_RANGES_PER_STEP))
-        for inner in sorted(self._summarise(self.read(after, whole.last), part).values()):
+            wanted = _RANGES_PER_BATCH * math.ceil(whole.frames / max_frames)
+            parts = min(wanted, _MAX_RANGES_PER_STEP)
+            place = (part - low) / (high - low) * parts
+            part = F.floor(place)
+            finer = F.floor(place * _RANGES_PER_BATCH) if high - low > parts else None
+        found = self._summarise(frames, part)
+        ranges = list(found.values())
+        crowded = [number for number, inner in found.items() if inner.frames > max_frames]
+        if finer is not None and len(crowded) > 1:
+            # Bursts are split together, which saves a job for each.
+            ranges = [inner for inner in ranges if inner.frames <= max_frames]
+            ranges += self._summarise(frames.where(part.isin(crowded)), finer).values()
+        for inner in sorted(ranges):
             yield from self._cut(after, inner, max_frames)
             after = inner.last
 
     def _summarise(self, frames: DataFrame, group: Column) -> dict[object, _Range]:
-        key = F.struct(*self._key_columns())
-        found = frames.groupBy(group).agg(F.min(key), F.max(key), F.count("*")).collect()
+        low = high = F.struct(*self._key_columns())
+        frames, count = frames.withColumn("part", group), F.count("*")
+        if self._order == POSITION:
+            # Spark sorts its input to find the least struct, but not to find the least number.
+            frames = frames.groupBy("part", "topic", "frame_partition").agg(
+                F.struct("topic", "frame_partition", F.min("frame_offset")).alias("low"),
+                F.struct("topic", "frame_partition", F.max("frame_offset")).alias("high"),
+                count.alias("frames"),
+            )
+            low, high, count = F.col("low"), F.col("high"), F.sum("frames")
+        found = frames.groupBy("part").agg(F.min(low), F.max(high), count).collect()
         return {name: _Range(tuple(first), tuple(last), n) for name, first, last, n in found}
 
     def _key_columns(self) -> list[Column]:
@@ -90,7 +127,11 @@ class Backlog:
         """Plain comparisons, which Parquet can test on its statistics."""
         condition = "false"
         for name, value in reversed(list(zip(self._order, key))):
-            literal = sql_text(value) if isinstance(value, str) else str(value)
+            literal = _literal(value)
             literal = f"timestamp_micros({literal})" if name == "frame_time" else literal
             condition = f"({name} > {literal} OR {name} = {literal} AND {condition})"
         return condition
+
+
+def _literal(value: int | str) -> str:
+    return sql_text(value) if isinstance(value, str) else str(value)

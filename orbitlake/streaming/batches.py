@@ -2,15 +2,26 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orbitlake.sources.storage import StoragePath
+from orbitlake.sources.tables import LOAD_COLUMN, Commit
+
+# The column that tells apart the rows of micro-batches that are read as a group.
+BATCH_COLUMN = "_batch"
+
+# Writes the rows of such a group, which name their loads in `LOAD_COLUMN`, but commits none.
+Draft = Callable[[DataFrame], AbstractContextManager[Commit]]
 
 _POLL_SECONDS = 0.5
+_NUMBER_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -59,11 +70,17 @@ class StreamJob:
         self.stop()
 
 
+def _uncut(found: DataFrame, trigger: int) -> Iterator[tuple[DataFrame, Iterable[int]]]:
+    yield found, [trigger]
+
+
 class StoringJob(StreamJob):
     """A job that hands a stream to `store`, one micro-batch at a time.
 
     `cut` may turn what one trigger has found, and that trigger's number, into several batches
-    with numbers of their own.
+    with numbers of their own. Rows that come with a `BATCH_COLUMN` are a group of batches, which
+    goes to `draft` instead. Its batches are committed singly and in order, while the executors
+    draft the next group.
     """
 
     def __init__(
@@ -72,9 +89,10 @@ class StoringJob(StreamJob):
         store: Callable[[MicroBatch], None],
         checkpoint: str,
         trigger_seconds: float | None,
-        cut: Callable[[DataFrame, int], Iterable[tuple[DataFrame, int]]] = lambda *whole: [whole],
+        cut: Callable[[DataFrame, int], Iterable[tuple[DataFrame, Iterable[int]]]] = _uncut,
+        draft: Draft | None = None,
     ):
-        self._store, self._cut = store, cut
+        self._store, self._cut, self._draft = store, cut, draft
         self._storing = threading.Lock()
         self._stopping = False
         saved_id = StoragePath(stream.sparkSession, checkpoint) / "writer-id"
@@ -89,10 +107,40 @@ class StoringJob(StreamJob):
             self.query.stop()
 
     def _handle(self, found: DataFrame, trigger: int) -> None:
-        for rows, number in self._cut(found, trigger):
-            if self._stopping or not self._storing.acquire(blocking=False):
-                raise InterruptedError("the job is stopping; this batch is left to its next start")
-            try:
-                self._store(MicroBatch(rows, number, f"{self._writer_id}.{number:010d}"))
-            finally:
-                self._storing.release()
+        earlier: Future[None] = Future()
+        earlier.set_result(None)
+        with ThreadPoolExecutor(1) as committer:
+            for rows, numbers in self._cut(found, trigger):
+                if self._draft and BATCH_COLUMN in rows.columns:
+                    with ExitStack() as drafts:
+                        commit = drafts.enter_context(self._draft(self._with_load_ids(rows)))
+                        earlier.result()
+                        earlier = committer.submit(self._commit, numbers, commit, drafts.pop_all())
+                else:
+                    earlier.result()
+                    (number,) = numbers
+                    with self._uninterrupted():
+                        self._store(MicroBatch(rows, number, self._load_id(number)))
+        earlier.result()
+
+    def _commit(self, numbers: Iterable[int], commit: Commit, drafts: ExitStack) -> None:
+        with drafts:
+            for number in numbers:
+                with self._uninterrupted():
+                    commit(self._load_id(number))
+
+    @contextmanager
+    def _uninterrupted(self) -> Iterator[None]:
+        if self._stopping or not self._storing.acquire(blocking=False):
+            raise InterruptedError("the job is stopping; this batch is left to its next start")
+        try:
+            yield
+        finally:
+            self._storing.release()
+
+    def _load_id(self, number: int) -> str:
+        return f"{self._writer_id}.{number:0{_NUMBER_DIGITS}d}"
+
+    def _with_load_ids(self, rows: DataFrame) -> DataFrame:
+        digits = F.lpad(F.col(BATCH_COLUMN).cast("string"), _NUMBER_DIGITS, "0")
+        return rows.withColumn(LOAD_COLUMN, F.concat(F.lit(f"{self._writer_id}."), digits))

@@ -1,8 +1,9 @@
 """A topic's consumer: where it starts, how fast it reads and where it keeps its progress."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,18 @@ from orbitlake.schemas import ARRIVAL_ORDER, POSITION
 from orbitlake.sources import offsets
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.topics import BrokerTopic, Topic, spread_frames
-from orbitlake.streaming.backlog import Backlog
-from orbitlake.streaming.batches import MicroBatch, StoringJob, StreamJob
+from orbitlake.streaming.backlog import Backlog, Key
+from orbitlake.streaming.batches import Draft, MicroBatch, StoringJob, StreamJob
 
 DEFAULT_MAX_FRAMES = 10_000
 BACKFILL_MAX_FRAMES = 20_000_000
 DEFAULT_TRIGGER_SECONDS = 30
 
+# A batch this small takes longer to plan than to run, so a backlog of them is read in groups.
+_SMALL_BATCH_FRAMES = 50_000
+_GROUP_FRAMES = 1_000_000
+_GROUP_BATCHES = 96
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -60,24 +66,31 @@ class Consumer:
         store: Callable[[MicroBatch], None],
         *,
         in_order: bool = False,
+        draft: Draft | None = None,
     ) -> StreamJob:
         """Start a job: `prepare` transforms frames row by row, and `store` gets each batch.
 
         Batches follow each partition's offsets. From a folder they can instead come `in_order` of
         arrival across all partitions; a broker orders only the frames of one key.
+
+        A folder's backlog of small batches goes to `draft`, if given, in groups of bounded size.
+        `prepare` must then keep `BATCH_COLUMN` if the frames have it.
         """
         frames, schedule = self.stream(), (self.checkpoint, self.trigger_seconds)
         if isinstance(self.topic, BrokerTopic):
             return StoringJob(prepare(frames), store, *schedule)
         order, wanted = ARRIVAL_ORDER if in_order else POSITION, self._from_start()
+        at_once = 1
+        if draft and self.max_frames_per_batch <= _SMALL_BATCH_FRAMES:
+            at_once = min(_GROUP_BATCHES, _GROUP_FRAMES // self.max_frames_per_batch)
 
-        def cut(listing: DataFrame, trigger: int) -> Iterator[tuple[DataFrame, int]]:
+        def cut(listing: DataFrame, trigger: int) -> Iterator[tuple[DataFrame, Iterable[int]]]:
             backlog = Backlog(self.topic, listing, order, wanted)
-            for batch, number in self._batches(backlog, trigger):
-                yield prepare(spread_frames(batch)), number
+            for rows, numbers in self._batches(backlog, trigger, at_once):
+                yield prepare(rows), numbers
 
         listing = frames.select(F.col("_metadata.file_path").alias("file"), *order)
-        return StoringJob(listing, store, *schedule, cut)
+        return StoringJob(listing, store, *schedule, cut, draft)
 
     def _from_start(self) -> Column:
         """Where a folder topic is read from is resolved at the first start, and saved."""
@@ -88,17 +101,39 @@ class Consumer:
         saved = StoragePath(self.topic.spark, self.checkpoint) / "first-offsets.json"
         return offsets.at_or_after(offsets.parse_offsets(saved.remember(resolve)))
 
-    def _batches(self, backlog: Backlog, trigger: int) -> Iterator[tuple[DataFrame, int]]:
-        """Each range is saved before it is read, so a restart repeats that one and goes on."""
-        saved = StoragePath(self.topic.spark, self.checkpoint) / "range.json"
-        number, after = -1, None
+    def _batches(
+        self, backlog: Backlog, trigger: int, at_once: int
+    ) -> Iterator[tuple[DataFrame, Iterable[int]]]:
+        """The frames and numbers of up to `at_once` batches at a time.
+
+        Taking a number records its batch as begun, so a restart repeats that one and goes on. The
+        ranges of a group are saved together, and the name of one empty folder tells how far it got.
+        """
+        checkpoint = StoragePath(self.topic.spark, self.checkpoint)
+        saved, begun = checkpoint / "range.json", checkpoint / "begun"
+
+        def numbers(first: int, bounds: Sequence[Key | None]) -> Iterator[int]:
+            saved.replace_text(json.dumps([trigger, first, *bounds]))
+            yield first
+            for number in range(first + 1, first + len(bounds) - 1):
+                if marks := begun.names():
+                    (begun / marks[0]).move_to(begun / str(number))
+                else:
+                    (begun / str(number)).make_folder()
+                yield number
+
+        last, after = -1, None
         if saved.exists():
-            last_trigger, number, start, end = json.loads(saved.read_text())
+            last_trigger, first, *bounds = json.loads(saved.read_text())
+            last = max([first, *map(int, begun.names())])
             if last_trigger == trigger:
-                after = tuple(end)
-                yield backlog.read(start and tuple(start), after), number
-        for end in backlog.batch_ends(after, self.max_frames_per_batch):
-            number += 1
-            saved.replace_text(json.dumps([trigger, number, after, end]))
-            yield backlog.read(after, end), number
-            after = end
+                start, after = bounds[last - first], tuple(bounds[last - first + 1])
+                yield spread_frames(backlog.read(start and tuple(start), after)), [last]
+        remaining = backlog.batch_ends(after, self.max_frames_per_batch)
+        while ends := list(islice(remaining, at_once)):
+            if len(ends) == 1:
+                frames = spread_frames(backlog.read(after, ends[0]))
+            else:
+                frames = backlog.read_group(after, ends, last + 1)
+            yield frames, numbers(last + 1, [after, *ends])
+            last, after = last + len(ends), ends[-1]

@@ -1,6 +1,7 @@
 """Streams from a topic into append-only tables, and from any stream into a topic."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ from orbitlake.schemas import (
 )
 from orbitlake.sources.lakehouse import TableSpec
 from orbitlake.sources.scratch import cached
-from orbitlake.sources.tables import DayTable
+from orbitlake.sources.tables import LOAD_COLUMN, Commit, DayTable
 from orbitlake.sources.topics import Topic
-from orbitlake.streaming.batches import MicroBatch, StoringJob, StreamJob
+from orbitlake.streaming.batches import BATCH_COLUMN, MicroBatch, StoringJob, StreamJob
 from orbitlake.streaming.consumer import Consumer
 
 _TRACED = record(**fields_of(TELEMETRY), **fields_of(FRAME, *POSITION))
@@ -79,29 +80,26 @@ def start_telemetry_ingest(
     tables that have the batch already. Fields that were added to the bronze table are filled too.
     """
     parse = partial(ingest.parse_telemetry, message=wire_message_of(bronze.schema))
-    if dead_letters is None and ledger is None:
-        return consumer.consume(
-            lambda frames: ingest.accepted(parse(frames)).select(*bronze.schema.names),
-            lambda batch: _append(bronze, batch.rows, batch),
-        )
-
     is_accepted = ingest.rejection_reason().isNull()
 
+    def messages(frames: DataFrame) -> DataFrame:
+        return ingest.accepted(parse(frames)).select(*bronze.schema.names, *_batch_columns(frames))
+
+    if dead_letters is None and ledger is None:
+        return _start_appending(consumer, messages, {bronze: lambda rows: rows})
+
     def prepare(frames: DataFrame) -> DataFrame:
         # Only rejected frames need their bytes from here on.
         raw = F.when(~is_accepted, F.col("frame_value"))
         return parse(frames).withColumn("frame_value", raw).drop("timestamp_text")
 
-    def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as parsed:
-            _append(bronze, ingest.accepted(parsed), batch)
-            if dead_letters is not None:
-                _append(dead_letters, ingest.dead_letters(parsed), batch)
-            if ledger is not None:
-                entries = {"accepted": is_accepted, "batch_id": F.lit(batch.number).cast("long")}
-                _append(ledger, parsed.withColumns(entries), batch)
-
-    return consumer.consume(prepare, store)
+    outputs = {bronze: ingest.accepted}
+    if dead_letters is not None:
+        outputs[dead_letters] = lambda rows: ingest.dead_letters(rows, *_batch_columns(rows))
+    if ledger is not None:
+        entries = {"accepted": is_accepted, "batch_id": F.col(BATCH_COLUMN)}
+        outputs[ledger] = lambda rows: rows.withColumns(entries)
+    return _start_appending(consumer, prepare, outputs)
 
 
 def json_table(name: str, schema: StructType) -> TableSpec:
@@ -157,5 +155,36 @@ def start_publishing(
     )
 
 
+def _start_appending(
+    consumer: Consumer,
+    prepare: Callable[[DataFrame], DataFrame],
+    outputs: Mapping[DayTable, Callable[[DataFrame], DataFrame]],
+) -> StreamJob:
+    """Append to each table what its function makes of the prepared rows, in a commit per batch."""
+
+    @contextmanager
+    def draft(rows: DataFrame) -> Iterator[Commit]:
+        with cached(rows), ExitStack() as drafts:
+            commits = [drafts.enter_context(to.drafts(pick(rows))) for to, pick in outputs.items()]
+
+            def commit_everywhere(load_id: str) -> None:
+                for commit in commits:
+                    commit(load_id)
+
+            yield commit_everywhere
+
+    def store(batch: MicroBatch) -> None:
+        with cached(batch.rows) if len(outputs) > 1 else nullcontext():
+            rows = batch.rows.withColumn(BATCH_COLUMN, F.lit(batch.number).cast("long"))
+            for table, pick in outputs.items():
+                _append(table, pick(rows), batch)
+
+    return consumer.consume(prepare, store, draft=draft)
+
+
+def _batch_columns(rows: DataFrame) -> list[str]:
+    return [name for name in (BATCH_COLUMN, LOAD_COLUMN) if name in rows.columns]
+
+
 def _append(table: DayTable, rows: DataFrame, batch: MicroBatch) -> None:
     table.append(rows, batch.load_id, cluster=False)

@@ -3,6 +3,7 @@
 import threading
 import time
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ from orbitlake.plans.ingest import telemetry_paced_ingest
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.lakehouse import BRONZE_TELEMETRY
 from orbitlake.sources.parquet_tables import ParquetTable
+from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.topics import FolderTopic
 from orbitlake.streaming import alerts, dashboards, ingest, summaries
 from orbitlake.streaming.consumer import Consumer
@@ -276,6 +278,60 @@ def test_the_paced_plan_reads_every_frame_once_within_the_cap(spark, awkward_dat
     assert all(a[-1] <= b[-1] for a, b in pairwise(ledger) if a[:2] == b[:2])
 
 
+def test_small_batches_share_spark_jobs_but_are_committed_one_by_one(
+    spark, lakehouse, topic, consumer, bronze, monkeypatch
+):
+    ledger, visible, run = lakehouse.create(ingest.FRAME_LEDGER), [], spark.sql
+
+    def run_and_look(statement):
+        result = run(statement)
+        if statement.startswith(f"ALTER TABLE {bronze.stored_name}"):
+            visible.append(len(bronze.partitions()))
+        return result
+
+    # Each batch of two messages spans two days.
+    topic.deliver(frames(spark, [wire(message(n % 2 * 86_400 + n)) for n in range(40)]))
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    job = ingest.start_telemetry_ingest(consumer(max_frames_per_batch=2), bronze, ledger=ledger)
+    job.wait()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.query.runId)) < 20
+    assert visible == list(range(2, 42, 2))
+    assert rows_of(ledger.read(), "frame_offset", "batch_id") == [(n, n // 2) for n in range(40)]
+    assert sorted(stored_offsets(bronze)) == list(range(40))
+
+
+@pytest.mark.parametrize("failing", ["satellite_telemetry", "frame_ledger"])
+def test_a_crash_within_a_group_of_batches_loses_and_doubles_nothing(
+    spark, lakehouse, topic, consumer, monkeypatch, tmp_path, failing
+):
+    lakehouse = replace(lakehouse, warehouse=str(tmp_path / "it's 100% odd"))
+    specs = (BRONZE_TELEMETRY, ingest.DEAD_LETTERS, ingest.FRAME_LEDGER)
+    bronze, dead_letters, ledger = tables = [lakehouse.create(spec) for spec in specs]
+    move = StoragePath.move_to
+
+    def move_and_die(path, target):
+        move(path, target)
+        if f"/{failing}_days/" in str(target) and str(target).endswith(".0000000001"):
+            raise OSError("made-up crash")
+
+    topic.deliver(frames(spark, [wire(message(n)) if n % 3 else None for n in range(24)]))
+    monkeypatch.setattr("orbitlake.streaming.consumer._GROUP_BATCHES", 4)
+    monkeypatch.setattr(StoragePath, "move_to", move_and_die)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        ingest.start_telemetry_ingest(consumer(max_frames_per_batch=3), *tables).wait()
+    assert stored_offsets(bronze) == ([1, 2, 4, 5] if failing == "frame_ledger" else [1, 2])
+    assert ledger.read().count() == 3
+
+    bronze.compact()
+    ingest.start_telemetry_ingest(consumer(max_frames_per_batch=2), *tables).wait()
+    assert stored_offsets(bronze) == [n for n in range(24) if n % 3]
+    assert rows_of(dead_letters.read(), "frame_offset") == [(n,) for n in range(0, 24, 3)]
+    assert rows_of(ledger.read(), "frame_offset", "accepted", "batch_id") == [
+        (n, n % 3 > 0, n // 3 if n < 6 else n // 2 - 1) for n in range(24)
+    ]
+    assert not list(tmp_path.rglob("_drafts-*"))
+
+
 def test_a_silence_alert_opens_without_the_satellite_and_closes_on_its_return(
     spark, lakehouse, topic, consumer
 ):

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from orbitlake import maintenance, schemas, silver
-from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER
+from orbitlake.sources.lakehouse import BRONZE_TELEMETRY, CLIMATE_WEATHER, TableSpec
 from orbitlake.sources.scripts import run_script
 from orbitlake.sources.storage import StoragePath
 from orbitlake.sources.tables import ConcurrentWriteError
@@ -378,3 +378,17 @@ def test_a_rollup_refresh_redoes_only_the_given_days(spark, lakehouse):
         rollup = silver.HOURLY_ROLLUP.refresh(lakehouse, days=["2026-03-31"])
     assert rows_of(rollup.read(), "messages", "mean_battery_v") == [(1, 28.0), (2, 26.5)]
     assert [day_of(file) for file in before & files_of(rollup)] == ["event_date=2026-04-01"]
+
+
+def test_a_drafted_load_appears_only_with_its_commit_and_only_once(spark, lakehouse):
+    spec = TableSpec("bronze", "ticks", schemas.record(time=TimestampType()), "time")
+    ticks = lakehouse.create(spec)
+    seconds = [(None, "a=1"), (-62_135_600_000, "a=1"), (253_402_400_000, "a=1"), (0, "b")]
+    rows = spark.createDataFrame(seconds, "second long, load_id string")
+    for _ in range(2):
+        with ticks.drafts(rows.withColumn("time", F.timestamp_seconds("second"))) as commit:
+            commit("a=1")
+            commit("without-rows")
+            stored = [second for (second,) in ticks.read().select(F.unix_seconds("time")).collect()]
+        assert len(stored) == 3 and set(stored) == {second for second, _ in seconds[:3]}
+    assert ticks.has_load("a=1") and not ticks.has_load("b")
