@@ -1,8 +1,9 @@
 """Backfills, corrections, retention and checks for stored tables. Each is safe to rerun."""
 
+import math
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -22,6 +23,8 @@ TELEMETRY_ARCHIVE = TableSpec(
     "timestamp_utc",
 )
 
+_COMPARED_ROWS_PER_TASK = 200_000
+
 
 class CopyMismatchError(RuntimeError):
     """A copy of a table does not hold the same rows as its source."""
@@ -92,7 +95,8 @@ def archive_old_days(bronze: DayTable, archive: DayTable, cutoff: date) -> None:
 def verify_copy(source: DataFrame, copy: DataFrame) -> None:
     """Raise unless a copy made through a topic holds the source's bronze rows, equally often.
 
-    The wire turns NaN and infinities into null, and a null packet into one of null fields.
+    The wire turns NaN and infinities into null, and a null packet into one of null fields. Whole
+    rows are compared, by as many tasks as it takes to keep the share of each bounded.
     """
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
@@ -107,8 +111,19 @@ def verify_copy(source: DataFrame, copy: DataFrame) -> None:
         return rows.select(content.alias("row")).select("row.*", F.lit(weight).alias("surplus"))
 
     both = weighted(copy, 1).unionByName(weighted(source, -1))
-    balance = both.groupBy(*both.columns[:-1]).agg(F.sum("surplus").alias("surplus"))
-    if differing := balance.where(F.col("surplus") != 0).count():
+    columns, tasks = both.columns[:-1], math.ceil(both.count() / _COMPARED_ROWS_PER_TASK) or 1
+
+    def unbalanced(rows: DataFrame, *salt: Column) -> DataFrame:
+        # Rows are nearly all distinct, so summing before the shuffle would hold a whole file split.
+        dealt = rows.withColumn("lot", F.xxhash64(*columns, *salt)).repartition(tasks, "lot")
+        balance = dealt.groupBy("lot", *columns).agg(F.sum("surplus").alias("surplus"))
+        return balance.where(F.col("surplus") != 0)
+
+    # The copies of a very frequent message are summed in several tasks first.
+    message = F.xxhash64(*schemas.MESSAGE_KEY).alias("message")
+    (frequent,) = both.select(message).freqItems(["message"], max(0.5 / tasks, 1e-4)).first()
+    salt = F.when(message.isin(frequent), F.spark_partition_id())
+    if differing := unbalanced(unbalanced(both, salt)).count():
         raise CopyMismatchError(f"{differing} distinct rows differ between source and copy")
 
 

@@ -22,6 +22,9 @@ _LOT_BITS = 11
 
 _FRAMES_PER_TASK = 50_000
 
+# A task reads whole row groups, and JSON takes over ten times its compressed size in memory.
+_ROW_GROUP_BYTES = 8 << 20
+
 # The size of a micro-batch, for the streams that read whole files in no particular order.
 FILE_BYTES_PER_BATCH = 16 << 30
 
@@ -133,7 +136,8 @@ class FolderTopic:
         if target.exists():
             return
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        frames.select(*schemas.FRAME.names).write.parquet(str(draft), compression="zstd")
+        writer = frames.select(*schemas.FRAME.names).write.option("compression", "zstd")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(draft))
         draft.move_to(target)
 
     def publish(self, records: DataFrame, delivery_id: str | None = None) -> None:

@@ -6,7 +6,9 @@ scan. Only counts per file and per range are collected.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,8 @@ Key = tuple[int | str, ...]
 _RANGES_PER_BATCH = 16
 _MAX_RANGES_PER_STEP = 4096
 _TASKS_PER_GROUP = 24
+_FRAMES_PER_SCAN = 2_000_000
+_MAX_SCANS = 32
 
 
 class _Range(NamedTuple):
@@ -66,7 +70,7 @@ class Backlog:
         ]
         lower = "true" if after is None else self._beyond(after)
         upper = "true" if upto is None else f"NOT {self._beyond(upto)}"
-        return self._topic.read_files(files).where(self._wanted).where(f"{lower} AND {upper}")
+        return self._scan(files).where(self._wanted).where(f"{lower} AND {upper}")
 
     def read_group(self, after: Key | None, ends: Sequence[Key], first_number: int) -> DataFrame:
         """Consecutive batches from one scan, numbered in `BATCH_COLUMN` and dealt out whole."""
@@ -81,6 +85,19 @@ class Backlog:
         dealt = frames.drop("key").repartitionById(min(len(ends), _TASKS_PER_GROUP), place)
         return dealt.withColumn(BATCH_COLUMN, place.cast("long") + first_number)
 
+    def _scan(self, files: Sequence[str]) -> DataFrame:
+        """Many frames are read by several scans, each of which Spark deals over all cores.
+
+        Within one scan only compressed bytes limit a task, which may then get millions of frames.
+        """
+        total = sum(self._files[file].frames for file in files)
+        per_scan = max(_FRAMES_PER_SCAN, math.ceil(total / _MAX_SCANS))
+        scans, before = defaultdict(list), 0
+        for file in sorted(files):
+            scans[before // per_scan].append(file)
+            before += self._files[file].frames
+        return reduce(DataFrame.union, map(self._topic.read_files, scans.values() or [[]]))
+
     def _cut(self, after: Key | None, whole: _Range, max_frames: int) -> Iterator[_Range]:
         """Split a range evenly, along the first column that varies in it, until the parts fit."""
         if whole.frames <= max_frames or whole.first == whole.last:

@@ -3,6 +3,7 @@
 import json
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from orbitlake.operators.quality import frame_key_audit, ingest_lag_report
 from orbitlake.plans import publishing
 from orbitlake.sources.datasets import Dataset
 from orbitlake.sources.topics import DeliveryError, FolderTopic
+from orbitlake.streaming.consumer import Consumer
 from tests.building import at, message, packet, telemetry, wire
 from tests.comparing import assert_same_rows, records_of, rows_of
 
@@ -92,6 +94,47 @@ def test_a_copy_must_hold_each_row_equally_often(spark):
             maintenance.verify_copy(source, telemetry(spark, rows))
 
 
+def test_a_larger_copy_is_verified_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "_COMPARED_ROWS_PER_TASK", 4, raising=False)
+    tracker = spark.sparkContext.statusTracker()
+
+    def most_tasks(size):
+        rows = telemetry(spark, [message(second) for second in range(size)]).coalesce(1)
+        earlier = set(tracker.getJobIdsForGroup())
+        maintenance.verify_copy(rows, rows)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    assert [most_tasks(20), most_tasks(60)] == [10, 30]
+
+
+def test_the_copies_of_a_frequent_row_balance_however_they_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "_COMPARED_ROWS_PER_TASK", 10)
+    rows = [message(solar_w=0.0)] * 30 + [message(1)]
+    source = telemetry(spark, [message(solar_w=-0.0), *rows[1:]]).repartition(5)
+    maintenance.verify_copy(source, telemetry(spark, rows).coalesce(1))
+    maintenance.verify_copy(source.limit(0), source.limit(0))
+    with pytest.raises(maintenance.CopyMismatchError, match="^2 distinct rows"):
+        maintenance.verify_copy(source, telemetry(spark, rows[1:-1]))
+
+
+def test_a_large_delivery_is_read_in_bounded_shares(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("orbitlake.sources.topics._ROW_GROUP_BYTES", 2048, raising=False)
+    monkeypatch.setattr("orbitlake.streaming.backlog._FRAMES_PER_SCAN", 2000, raising=False)
+    configure("spark.sql.files.minPartitionNum", 1)
+    topic, shares = FolderTopic(spark, str(tmp_path / "topic"), "numbers"), []
+
+    def store(batch):
+        shares.extend(rows_of(batch.rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+    topic.publish(keyed_records(spark.range(0, 6000, numPartitions=6), "id"))
+    Consumer.backfill(topic, str(tmp_path / "checkpoint")).consume(lambda rows: rows, store).wait()
+    assert shares == [(2000,)] * 3
+    assert all(pq.ParquetFile(file).num_row_groups > 1 for file in tmp_path.rglob("*.parquet"))
+
+
 def test_deliveries_get_new_positions_and_a_retry_adds_nothing(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), "numbers")
     for delivery_id in ("first", "first", "second"):
