@@ -14,6 +14,7 @@ _STRICT = _LENIENT | {"allowNonNumericNumbers": "false"}
 
 # A field name that no sender can know.
 _SEAL = f"seal{secrets.token_hex(16)}"
+_WRAPPED = f"{_SEAL}_text"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"NaN|-?(?:Infinity|(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
@@ -31,12 +32,13 @@ def parse_objects(frames: DataFrame, schema: DataType) -> DataFrame:
     once; only one with a wrong type, broken syntax or a number as text gets a second look.
     """
     text = F.try_validate_utf8(F.col("frame_value").cast("string"))
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    in_list = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    texts, wrapped = frames.withColumn(_WRAPPED, in_list), F.col(_WRAPPED)
     sealed = schema
     if isinstance(schema, StructType):
         sealed = record(**fields_of(schema), **{_SEAL: StringType()})
     wrapper = record(**{_SEAL: ArrayType(sealed)}, flawed=StringType())
-    parsed = frames.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
+    parsed = texts.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT))))
 
     quoted = _replace_values(wrapped, schema, StringType, rf"({_NUMBER})(?=\s*[,}}])", '"$2"')
     respelled = F.expr(_any_text_like(_RESPELLED, f"get({_SEAL}, 0)", schema))
